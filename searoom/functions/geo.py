@@ -19,6 +19,13 @@ class Point(NamedTuple):
     lon: Column
 
 
+class TrackOffset(NamedTuple):
+    """A vector as seen from a vessel: `along` its course, and `across` it to starboard."""
+
+    along: Column
+    across: Column
+
+
 class Vector(NamedTuple):
     """A displacement or velocity on the local plane."""
 
@@ -46,6 +53,11 @@ class Vector(NamedTuple):
         """The Euclidean length."""
         return F.hypot(self.east, self.north)
 
+    def seen_along(self, course: ColumnOrName) -> TrackOffset:
+        """The components along and across a course."""
+        ahead = along_course(F.lit(1.0), course)
+        return TrackOffset(self.dot(ahead), self.east * ahead.north - self.north * ahead.east)
+
 
 def point(struct: str | None = None) -> Point:
     """The `latitude` and `longitude` of the row, or of one of its struct columns."""
@@ -135,6 +147,12 @@ def along_course(length: Column, course: ColumnOrName) -> Vector:
     return Vector(length * F.sin(angle), length * F.cos(angle))
 
 
+def mean_course(course: ColumnOrName, weight: Column) -> Column:
+    """Aggregate: the direction of the weighted sum of courses, from 0 to 360."""
+    east, north = (F.sum(component) for component in along_course(weight, course))
+    return F.pmod(F.degrees(F.atan2(east, north)), F.lit(360.0))
+
+
 def grid_cell(position: Point, grid_deg: float) -> tuple[Column, Column]:
     """The map cell of a position, as the columns `grid_lat` and `grid_lon`."""
     return (

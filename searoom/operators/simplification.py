@@ -11,7 +11,7 @@ from searoom.functions.arrays import metres_apart, wrapped
 from searoom.functions.times import from_epoch_seconds, time_bucket
 from searoom.operators.cleaning import FIX
 from searoom.operators.tracks import POSITION
-from searoom.primitives.chunks import CHUNK_POINTS, POINT_SCHEMA, apply_to_chunks, in_chunks
+from searoom.primitives.chunks import CHUNK_POINTS, apply_to_chunks, in_chunks
 from searoom.primitives.sequences import as_span, session_blocks
 from searoom.settings import DEFAULTS, Settings
 
@@ -37,7 +37,7 @@ def simplified_tracks(
     spans = chunked.withColumn("ts", ts).select("mmsi", *as_span("ts"))
     segments = session_blocks(spans, ["mmsi"], gap_s)
     return (
-        apply_to_chunks(chunked, thin, POINT_SCHEMA)
+        apply_to_chunks(chunked, thin)
         .withColumn("ts", ts)
         .withColumn("block", time_bucket("ts", gap_s))
         .join(segments, ["mmsi", "block"])

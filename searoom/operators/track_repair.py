@@ -40,7 +40,7 @@ def last_good_speed_filter(
 
     fixes = points.select("mmsi", *FIX)
     compared = F.col("basis") < F.col("second")
-    return scan_tracks(fixes, judge, "basis bigint, speed_kn double", chunk_points).select(
+    return scan_tracks(fixes, judge, chunk_points, basis="bigint", speed_kn="double").select(
         "mmsi",
         from_epoch_seconds("second").alias("ts"),
         *POSITION,
@@ -53,7 +53,7 @@ def last_good_speed_filter(
 def assign_tracks(
     points: DataFrame, settings: Settings = DEFAULTS, chunk_points: int = CHUNK_POINTS
 ) -> DataFrame:
-    """Give each fix a `track_id`, so that vessels sharing an mmsi, and stray points, come apart.
+    """Give each point a `track_id`, so that vessels sharing an mmsi, and stray points, come apart.
 
     A point joins the most recently extended track from whose end it can be reached in time, and
     otherwise opens a track. Ids are unique within an mmsi and have no order.
@@ -76,10 +76,8 @@ def assign_tracks(
         still_open = chunk.index.isin(list(ends)) & (chunk["second"] >= second[-1] - gap_s)
         return chunk.assign(track_id=track_id, handed_on=still_open)
 
-    scanned = scan_tracks(points.select("mmsi", *FIX), follow, "track_id bigint", chunk_points)
-    return _unite_across_chunks(scanned).select(
-        "mmsi", from_epoch_seconds("second").alias("ts"), *POSITION, "track_id"
-    )
+    united = _unite_across_chunks(scan_tracks(points, follow, chunk_points, track_id="bigint"))
+    return united.withColumn("ts", from_epoch_seconds("second")).select(*points.columns, "track_id")
 
 
 def _unite_across_chunks(scanned: DataFrame) -> DataFrame:

@@ -114,6 +114,22 @@ def each_between(first: Column, last: Column) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
+def positions_at(asked: DataFrame, points: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the struct `position` to the rows whose vessel's place is known at their `second`."""
+    second, first, last = F.col("second"), F.col("first_second"), F.col("last_second")
+    minutes = each_between(F.floor(first / MINUTE_S), F.floor(last / MINUTE_S))
+    questions = asked.select(
+        "mmsi", "second", F.floor(second / MINUTE_S).alias("minute"), F.struct("*").alias("asked")
+    )
+    return (
+        track_legs(points, settings)
+        .withColumn("minute", minutes)
+        .join(questions, ["mmsi", "minute"])
+        .where(second.between(first, last))
+        .select("asked.*", F.struct(*position_on_leg(second)).alias("position"))
+    )
+
+
 def resampled_tracks(
     points: DataFrame, settings: Settings = DEFAULTS, every_s: int = MINUTE_S
 ) -> DataFrame:

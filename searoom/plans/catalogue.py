@@ -9,9 +9,9 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame
 
-from searoom.plans import audits, encounters, maintenance, search, streams, tracks, traffic
+from searoom.plans import audits, encounters, maintenance, models, search, streams, tracks, traffic
 
-_MODULES = (search, maintenance, audits, encounters, tracks, traffic, streams)
+_MODULES = (search, maintenance, audits, encounters, tracks, traffic, streams, models)
 _SQL_FOLDER = files("searoom.plans") / "sql"
 _USES = "-- uses:"
 _CENTRAL_ANGLE = re.compile(r"central_angle\(([\w.]+), ([\w.]+), ([\w.]+), ([\w.]+)\)")
@@ -33,6 +33,11 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def writes_files(query: Callable[..., DataFrame]) -> bool:
+    """Whether a query takes an `output_dir`."""
+    return "output_dir" in inspect.signature(query).parameters
+
+
 def has_definition(name: str) -> bool:
     """Whether SQL states what a query returns."""
     return (_SQL_FOLDER / f"{name}.sql").is_file()

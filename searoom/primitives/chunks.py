@@ -19,6 +19,7 @@ from searoom.functions.times import epoch_seconds
 from searoom.primitives.copies import shuffle_partitions
 from searoom.primitives.joins import lookup_join, sized_join
 from searoom.sources.scratch import materialize
+from searoom.sources.tables import ddl
 from searoom.units import HOUR_S
 
 # The few functions that run in Python travel with their tasks, so executors need no installation.
@@ -26,7 +27,6 @@ cloudpickle.register_pickle_by_value(searoom)
 
 CHUNK_POINTS = 100_000
 CHUNK_KEY = ["mmsi", "chunk"]
-POINT_SCHEMA = "mmsi bigint, chunk int, second bigint, latitude double, longitude double"
 
 Kernel = Callable[[pd.DataFrame], pd.DataFrame]
 
@@ -52,8 +52,9 @@ def in_chunks(points: DataFrame, chunk_points: int = CHUNK_POINTS) -> tuple[Data
     return chunked.fillna(0, ["chunk"]).drop("hour"), later_hours.select(*CHUNK_KEY).distinct()
 
 
-def apply_to_chunks(chunked: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """Call `kernel` on each chunk's rows in time order."""
+def apply_to_chunks(chunked: DataFrame, kernel: Kernel, **added: str) -> DataFrame:
+    """Call `kernel` on each chunk's rows in time order. `added` types the columns that it adds."""
+    schema = ddl(dict(chunked.dtypes) | added)
 
     def in_time_order(chunk: pd.DataFrame) -> pd.DataFrame:
         return kernel(chunk.sort_values("second", ignore_index=True))
@@ -64,12 +65,12 @@ def apply_to_chunks(chunked: DataFrame, kernel: Kernel, schema: str) -> DataFram
 
 
 def scan_tracks(
-    points: DataFrame, kernel: Kernel, added: str, chunk_points: int = CHUNK_POINTS
+    points: DataFrame, kernel: Kernel, chunk_points: int = CHUNK_POINTS, **added: str
 ) -> DataFrame:
     """Run a scan whose memory is a few earlier points over whole tracks, with the exact result.
 
     `kernel` gets a chunk's points behind the `carried` ones that the chunk before handed on. It
-    returns all these rows with the columns of the schema `added`, and with `handed_on` true for
+    returns all these rows with the `added` columns, and with `handed_on` true for
     those it must remember at the chunk's end.
 
     All chunks first run at once without memory. Then each pass runs again just the chunks whose
@@ -78,8 +79,11 @@ def scan_tracks(
     """
     chunked, later_chunks = in_chunks(points, chunk_points)
     own = chunked.withColumn("carried", F.lit(False))
-    schema = f"{POINT_SCHEMA}, carried boolean, handed_on boolean, {added}"
-    results = [materialize(apply_to_chunks(own, kernel, schema))]
+
+    def run(chunks: DataFrame) -> DataFrame:
+        return materialize(apply_to_chunks(chunks, kernel, handed_on="boolean", **added))
+
+    results = [run(own)]
     inherited = own.limit(0)
     while not later_chunks.isEmpty():
         handed_on = materialize(
@@ -97,6 +101,6 @@ def scan_tracks(
         again = lookup_join(own.unionByName(inherited), stale, CHUNK_KEY, "left_semi")
         results = [
             lookup_join(reduce(DataFrame.unionByName, results), stale, CHUNK_KEY, "left_anti"),
-            materialize(apply_to_chunks(again, kernel, schema)),
+            run(again),
         ]
     return reduce(DataFrame.unionByName, results).where(~F.col("carried")).drop("carried", "handed_on")

@@ -78,16 +78,18 @@ class SphereGrid:
         return F.shiftleft(band, 32) + column
 
 
-def within_reach(left: DataFrame, right: DataFrame, on: Sequence[str], reach_m: float) -> DataFrame:
+def within_reach(
+    left: DataFrame, right: DataFrame, on: Sequence[str], reach_m: float, crowded: bool | None = None
+) -> DataFrame:
     """Pairs of a left row `a` and a right row `b` that agree in `on` and lie within reach.
 
     Both sides have `latitude` and `longitude`. Returns `on`, the structs `a` and `b`, and `dist_m`.
-    The right side is read twice.
+    The right side is read twice, unless `crowded` says whether a cell can hold very many of it.
     """
     grid = SphereGrid.for_reach(reach_m)
     probes = grid.cover(left.select(*on, _packed(left, on).alias("a")), point("a"), F.lit(reach_m))
     targets = right.select(*on, grid.cell(point()).alias("cell"), _packed(right, on).alias("b"))
-    return _keep_within(pairing_join(probes, targets, [*on, "cell"]), on, reach_m)
+    return _keep_within(pairing_join(probes, targets, [*on, "cell"], crowded), on, reach_m)
 
 
 def close_pairs(

@@ -72,12 +72,12 @@ class StreamJob(ABC):
             for name, sink in self.sinks(self.read_feed(feed_dir)).items()
         ]
 
-    def catch_up(self, feed_dir: str) -> None:
-        """Process the files that have arrived since the last run, then stop."""
-        queries = self.start(feed_dir)
+    def run(self, feed_dir: str, interval: str | None = None) -> None:
+        """`start` the job and wait for it. If one of its writes fails, the others are stopped."""
+        queries = self.start(feed_dir, interval)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(timeout=5) for query in queries]):
+                continue
         finally:
             for query in queries:
                 query.stop()
@@ -87,7 +87,7 @@ class StreamJob(ABC):
         feed_dir = scratch_path(self.spark)
         for part in parts:
             self.deliver(part, feed_dir)
-            self.catch_up(feed_dir)
+            self.run(feed_dir)
         return self.result()
 
     def parquet_sink(self, rows: DataFrame, table: str) -> DataStreamWriter:
