@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from searoom.functions.columns import all_of
+from searoom.functions.columns import all_of, any_of
 from searoom.functions.geo import Point, distance_nm, point
 from searoom.functions.times import instant
 from searoom.settings import Settings
@@ -118,12 +118,13 @@ def is_moving(settings: Settings) -> Column:
 
 def mentions(keywords: Sequence[str], whole_word: bool = False) -> Column:
     """The name or ship type holds one of the keywords, in any case. Null text holds none."""
-    if not keywords:
-        return F.lit(False)
-    pattern = "|".join(re.escape(keyword.upper()) for keyword in keywords)
-    if whole_word:
-        pattern = rf"(?<!\p{{L}})(?:{pattern})(?!\p{{L}})"
-    return F.upper(F.concat_ws("\n", "vessel_name", "ship_type")).rlike(pattern)
+    text = F.upper(F.concat_ws("\n", "vessel_name", "ship_type"))
+    words = [keyword.upper() for keyword in keywords]
+    anywhere = any_of(F.contains(text, F.lit(word)) for word in words)
+    if not whole_word:
+        return anywhere
+    # The plain search is several times faster and spares most rows the pattern.
+    return anywhere & text.rlike(rf"(?<!\p{{L}})(?:{'|'.join(map(re.escape, words))})(?!\p{{L}})")
 
 
 def is_service_craft(settings: Settings) -> Column:

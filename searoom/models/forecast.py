@@ -18,7 +18,7 @@ from searoom.functions.geo import destination, plane_offset_m, point
 from searoom.functions.times import epoch_seconds
 from searoom.operators.encounters import can_meet
 from searoom.operators.tracks import POSITION, positions_at
-from searoom.primitives.sequences import overlapping_slices
+from searoom.primitives.sequences import lagged, overlapping_slices
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.files import Files
 from searoom.sources.scratch import materialize
@@ -39,8 +39,7 @@ def with_drift(points: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     good over at most that span exceeds the reported velocity, or 0 if there is no usable one.
     """
     in_slice = Window.partitionBy("mmsi", "slice").orderBy("ts")
-    fix = F.struct("second", *POSITION)
-    names = [f"back_{count}" for count in LOOKBACK_POINTS]
+    past = {f"back_{n}": lagged(["second", *POSITION], n, in_slice) for n in LOOKBACK_POINTS}
 
     def way_since(name: str) -> Column:
         way = plane_offset_m(point(name), point()).seen_along("cog")
@@ -52,15 +51,15 @@ def with_drift(points: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         )
 
     def longest_within(span_s: int) -> Column:
-        ways = map(F.col, names)
+        ways = map(F.col, past)
         return F.coalesce(*(F.when((way["age_s"] <= span_s) & _is_noise(way), way) for way in ways))
 
     longest = F.array(*map(longest_within, LOOKBACK_S))
     return (
         overlapping_slices(points.withColumn("second", epoch_seconds("ts")), DAY_S, max(LOOKBACK_S))
-        .withColumns({name: F.lag(fix, n).over(in_slice) for name, n in zip(names, LOOKBACK_POINTS)})
+        .withColumns(past)
         .where(F.col("at_home") & can_meet(settings))
-        .withColumns({name: way_since(name) for name in names})
+        .withColumns({name: way_since(name) for name in past})
         .select(*points.columns, *(F.transform(longest[axis], F.zeroifnull).alias(axis) for axis in AXES))
     )
 

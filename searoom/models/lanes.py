@@ -109,7 +109,7 @@ def _flow_elements(points: DataFrame, settings: Settings, lanes: LaneSettings) -
 def _surroundings(centres: DataFrame, others: DataFrame, reach_nm: float) -> DataFrame:
     """Pairs `a` and `b`, with b's miles `along` and `across` a's course and their course `apart`."""
     offset = plane_offset_m(point("a"), point("b")).seen_along("a.course")
-    return within_reach(centres, others, [], reach_nm * METRES_PER_NM, crowded=False).withColumns(
+    return within_reach(centres, others, [], reach_nm * METRES_PER_NM).withColumns(
         {
             "along": offset.along / METRES_PER_NM,
             "across": offset.across / METRES_PER_NM,

@@ -109,7 +109,7 @@ def port_passages(stops: DataFrame, max_duration_s: int = DAY_S) -> DataFrame:
     calls = stops.where(F.col("port_id").isNotNull()).select("mmsi", "start_ts", "end_ts", "port_id")
     duration_s = seconds_between("previous.end_ts", "start_ts")
     return (
-        with_neighbours(calls, ["mmsi"], ["start_ts"], ["end_ts", "port_id"], slice_s=DAY_S)
+        with_neighbours(calls, ["mmsi"], ["start_ts"], ["end_ts", "port_id"])
         .where((F.col("previous.port_id") != F.col("port_id")) & (duration_s <= max_duration_s))
         .select(
             "mmsi",

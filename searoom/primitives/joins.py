@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from searoom.functions.columns import holds
 from searoom.functions.times import time_bucket
 from searoom.primitives.copies import shuffle_partitions
 from searoom.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 LOOKUP_SALTS = 16
-MAX_ROWS_PER_KEY = 2_000
+MAX_ROWS_PER_KEY = 1_000
+BLOCK_ROWS = 250
 WINDOW_BIN_S = 600
 
 
@@ -36,54 +38,58 @@ def sized_join(
     """`lookup_join` for a lookup that is known to have at most `lookup_rows` rows."""
     if lookup_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    salts = F.lit(LOOKUP_SALTS)
-    joined = _with_one_salt(rows, salts).join(_with_every_salt(lookup, salts), [*keys, "_salt"], how)
-    return joined.drop("_salt")
-
-
-def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with too many rows for one task to pair up, and how many `_salts` each needs."""
-    return (
-        rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > MAX_ROWS_PER_KEY)
-        .select(*keys, F.ceil(F.col("count") * 8 / MAX_ROWS_PER_KEY).alias("_salts"))
-    )
+    # A hash of the row, unlike a random number, gives the same salt when a task is run again.
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(LOOKUP_SALTS)))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def pairing_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], crowded: bool | None = None
+    left: DataFrame, right: DataFrame, keys: Sequence[str], ascending: tuple[str, str] | None = None
 ) -> DataFrame:
-    """An inner join in which both sides may have many rows per key.
+    """An inner join in which both sides may have many rows per key. The right is read repeatedly.
+
+    If `ascending` names a left and a right column, only pairs whose left value is lower are kept.
 
-    The work for a key is the product of its two sides, so Spark's own skew handling, which goes
-    by bytes, steps in far too late. Here the right rows of a crowded key are dealt out over salts
-    and its left rows go to each salt; other keys are not copied. Pass `crowded` if it is already
-    known whether there can be such a key.
+    The work for a key is the product of its two sides, so Spark's own skew handling, which goes by
+    bytes, steps in far too late. Here a crowded key's right rows are cut into blocks, in the order
+    of the `ascending` column, and each left row goes to the blocks that hold a higher value. So the
+    key is spread over many tasks, and one vessel's flood of reports is not compared with itself.
     """
-    if crowded is None:
-        crowded = not crowded_keys(right, keys).isEmpty()
-    if not crowded:
-        return left.join(right, list(keys))
-    plan = materialize(crowded_keys(right, keys))
-    n_crowded = plan.count()
-    salts, salted_keys = F.coalesce("_salts", F.lit(1)), [*keys, "_salt"]
-    copied = _with_every_salt(sized_join(left, plan, n_crowded, keys, "left"), salts)
-    dealt = _with_one_salt(sized_join(right, plan, n_crowded, keys, "left"), salts)
+    lower, higher = map(F.col, ascending) if ascending else (F.lit(0), F.lit(1))
+    crowded = right.groupBy(*keys).count().where(F.col("count") > MAX_ROWS_PER_KEY).drop("count")
+    if crowded.isEmpty():
+        return left.join(right, list(keys)).where(lower < higher)
+
+    right = right.withColumn("_value", higher)
+    end = F.sum("count").over(Window.partitionBy(*keys).orderBy("_value"))
+    runs = materialize(
+        lookup_join(right, crowded, keys, "left_semi")
+        .groupBy(*keys, "_value")
+        .count()
+        .select(*keys, "_value", (end - F.col("count")).alias("_start"), end.alias("_end"))
+    )
+    start, end = F.col("_start"), F.col("_end")
+    spanned = F.sequence(F.floor(start / BLOCK_ROWS), F.floor((end - 1) / BLOCK_ROWS))
+    blocks = (
+        runs.withColumn("_block", F.explode(spanned))
+        .groupBy(*keys, "_block")
+        .agg(F.max("_value").alias("_highest"))
+    )
+    place = start + F.pmod(F.xxhash64(*right.columns), end - start)
+    dealt = sized_join(right, runs, runs.count(), [*keys, "_value"], "left").withColumn(
+        "_block", F.floor(place / BLOCK_ROWS)
+    )
+    # Copying is work too, and a crowded key's left rows may all come from one file.
+    scattered = left.repartition(shuffle_partitions(left), *left.columns)
+    copied = lookup_join(scattered, blocks, keys, "left").where(~holds(lower >= F.col("_highest")))
     copied, dealt = (
-        side.drop("_salts").repartition(shuffle_partitions(side), *salted_keys)
+        side.withColumn("_block", F.zeroifnull("_block"))
+        .drop("_highest", "_value", "_start", "_end")
+        .repartition(shuffle_partitions(side), *keys, "_block")
         for side in (copied, dealt)
     )
-    return copied.join(dealt.hint("merge"), salted_keys).drop("_salt")
-
-
-def _with_one_salt(rows: DataFrame, salts: Column) -> DataFrame:
-    # A hash of the row, unlike a random number, gives the same salt when a task is run again.
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
-
-
-def _with_every_salt(rows: DataFrame, salts: Column) -> DataFrame:
-    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
+    return copied.join(dealt.hint("merge"), [*keys, "_block"]).where(lower < higher).drop("_block")
 
 
 def window_join(windows: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from searoom.functions.geo import Point, distance_m, point
 from searoom.functions.times import seconds, seconds_between, time_bucket
-from searoom.primitives.joins import crowded_keys, pairing_join, sized_join
+from searoom.primitives.joins import pairing_join, sized_join
 from searoom.units import METRES_PER_DEGREE
 
 # With cells four times as wide as the reach, a probe visits 2.25 of them on average.
@@ -79,17 +79,29 @@ class SphereGrid:
 
 
 def within_reach(
-    left: DataFrame, right: DataFrame, on: Sequence[str], reach_m: float, crowded: bool | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    reach_m: float,
+    ascending: str | None = None,
 ) -> DataFrame:
     """Pairs of a left row `a` and a right row `b` that agree in `on` and lie within reach.
 
-    Both sides have `latitude` and `longitude`. Returns `on`, the structs `a` and `b`, and `dist_m`.
-    The right side is read twice, unless `crowded` says whether a cell can hold very many of it.
+    Both sides have `latitude` and `longitude`, and the right one is read repeatedly. If `ascending`
+    names a column, it must be lower in `a`. Returns `on`, the structs `a` and `b`, and `dist_m`.
+
+    A left row is copied only to the cells that its circle touches, and a right row lies in exactly
+    one, so no pair comes twice.
     """
     grid = SphereGrid.for_reach(reach_m)
-    probes = grid.cover(left.select(*on, _packed(left, on).alias("a")), point("a"), F.lit(reach_m))
+    probes = grid.cover(left, point(), F.lit(reach_m)).select(*on, "cell", _packed(left, on).alias("a"))
     targets = right.select(*on, grid.cell(point()).alias("cell"), _packed(right, on).alias("b"))
-    return _keep_within(pairing_join(probes, targets, [*on, "cell"], crowded), on, reach_m)
+    order = (f"a.{ascending}", f"b.{ascending}") if ascending else None
+    return (
+        pairing_join(probes, targets, [*on, "cell"], order)
+        .select(*on, "a", "b", distance_m(point("a"), point("b")).alias("dist_m"))
+        .where(F.col("dist_m") <= reach_m)
+    )
 
 
 def close_pairs(
@@ -104,59 +116,16 @@ def close_pairs(
     Close in time means in the same bucket, or, if `tolerance_s` is given, at most that far apart.
     Only reports that agree in the `scope` columns are paired. Returns `scope`, `a`, `b` and
     `dist_m`. The reports are read several times.
-
-    Reports are never compared wholesale. A vessel's reports in one bucket and cell are first summed
-    up as a patch, a small circle. Only patches are searched for neighbours, and reports are fetched
-    just for the patches that nearly touch. So a vessel that floods the feed is not compared with
-    itself, and the many vessels that sail alone drop out before any report is shuffled twice.
     """
-    grid = SphereGrid.for_reach(max_dist_m)
-    place = [*scope, "bucket", "cell"]
-    placed = reports.withColumns({"bucket": time_bucket("ts", bucket_s), "cell": grid.cell(point())})
-    crowded = not crowded_keys(placed, place).isEmpty()
-
-    patches = _patches(placed, [*place, "mmsi"])
-    probes = patches.select(*scope, "bucket", _packed(patches, scope).alias("a"))
+    probes = targets = reports.withColumn("bucket", time_bucket("ts", bucket_s))
+    in_time = F.lit(True)
     if tolerance_s is not None:
-        buckets = F.sequence(
-            time_bucket(F.col("a.first_ts") - seconds(tolerance_s), bucket_s),
-            time_bucket(F.col("a.last_ts") + seconds(tolerance_s), bucket_s),
-        )
-        probes = probes.withColumn("bucket", F.explode(buckets))
-    probes = grid.cover(probes, point("a"), F.col("a.radius_m") + max_dist_m)
-    targets = patches.select(*place, _packed(patches, scope).alias("b"))
-    touching = (F.col("a.radius_m") + F.col("b.radius_m") + max_dist_m) * SLACK
-    patch_key = ("bucket", "cell", "mmsi")
-    pairs = (
-        pairing_join(probes, targets, place, crowded)
-        .where(F.col("a.mmsi") < F.col("b.mmsi"))
-        .where(distance_m(point("a"), point("b")) <= touching)
-        .select(*scope, *(F.col(f"{s}.{k}").alias(f"{s}_{k}") for s in "ab" for k in patch_key))
-    )
-
-    for side in "ab":
-        key = [F.col(name).alias(f"{side}_{name}") for name in patch_key]
-        members = placed.select(*scope, *key, _packed(reports, scope).alias(side))
-        pairs = pairing_join(pairs, members, members.columns[:-1], crowded)
-    if tolerance_s is not None:
-        pairs = pairs.where(F.abs(seconds_between("a.ts", "b.ts")) <= tolerance_s)
-    return _keep_within(pairs, scope, max_dist_m)
-
-
-def _patches(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the time span of its reports and a circle that holds them all."""
-    south, north = F.min("latitude"), F.max("latitude")
-    west, east = F.min("longitude"), F.max("longitude")
-    middle = (south + north) / 2
-    # The way from the centre to a corner along a parallel and a meridian bounds every distance.
-    to_corner = ((east - west) * F.cos(F.radians(middle)) + (north - south)) / 2
-    return placed.groupBy(*keys).agg(
-        middle.alias("latitude"),
-        ((west + east) / 2).alias("longitude"),
-        (to_corner * METRES_PER_DEGREE).alias("radius_m"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-    )
+        ts, tolerance = F.col("ts"), seconds(tolerance_s)
+        buckets = F.sequence(time_bucket(ts - tolerance, bucket_s), time_bucket(ts + tolerance, bucket_s))
+        probes = reports.withColumn("bucket", F.explode(buckets))
+        in_time = F.abs(seconds_between("a.ts", "b.ts")) <= tolerance_s
+    pairs = within_reach(probes, targets, [*scope, "bucket"], max_dist_m, ascending="mmsi")
+    return pairs.where(in_time).drop("bucket")
 
 
 def near_circles(
@@ -176,8 +145,3 @@ def near_circles(
 
 def _packed(rows: DataFrame, without: Sequence[str]) -> Column:
     return F.struct(*(name for name in rows.columns if name not in without))
-
-
-def _keep_within(pairs: DataFrame, shared: Sequence[str], reach_m: float) -> DataFrame:
-    measured = pairs.select(*shared, "a", "b", distance_m(point("a"), point("b")).alias("dist_m"))
-    return measured.where(F.col("dist_m") <= reach_m)

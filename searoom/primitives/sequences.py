@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from searoom.functions.columns import any_of
 from searoom.functions.times import epoch_seconds, seconds, time_bucket
+from searoom.primitives.copies import shuffle_partitions
 from searoom.sources.scratch import materialize
-from searoom.units import DAY_S, HOUR_S
+from searoom.units import DAY_S, HOUR_S, MINUTE_S
 
 Merge = Callable[[str], Column]
 
@@ -26,29 +26,42 @@ def with_neighbours(
     order: Sequence[str],
     columns: Sequence[str],
     following: bool = False,
-    slice_s: int = HOUR_S,
 ) -> DataFrame:
     """Add the struct `previous`, and on request `following`, with the adjacent row's `columns`.
 
     `order` starts with a timestamp and has no ties within a key. The neighbour may be any time
     away; it is null only at the ends of the key's rows.
     """
-    sides = {"previous": F.lag, "following": F.lead} if following else {"previous": F.lag}
-    row = F.struct(*columns)
+    sides = {"previous": 1, "following": -1} if following else {"previous": 1}
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {
+            side: F.when(F.lag(order[0], back).over(window).isNotNull(), lagged(columns, back, window))
+            for side, back in sides.items()
+        }
+
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    linked = (
-        rows.withColumn("_slice", time_bucket(order[0], slice_s))
-        .withColumns({side: step(row).over(in_slice) for side, step in sides.items()})
-        .withColumn("_ends_slice", F.lead(order[0]).over(in_slice).isNull())
+    linked = rows.withColumn("_slice", time_bucket(order[0], _slice_length_s(rows))).withColumns(
+        neighbours(in_slice) | {"_ends_slice": F.lead(order[0]).over(in_slice).isNull()}
     )
-    at_seam = any_of([F.col("previous").isNull(), F.col("_ends_slice")])
-    across = Window.partitionBy(*keys).orderBy(*order)
+    at_seam = F.col("previous").isNull() | F.col("_ends_slice")
+    across_slices = neighbours(Window.partitionBy(*keys).orderBy(*order))
     mended = linked.where(at_seam).withColumns(
-        {side: F.coalesce(side, step(row).over(across)) for side, step in sides.items()}
+        {side: F.coalesce(side, across) for side, across in across_slices.items()}
     )
     return linked.where(~at_seam).unionByName(mended).drop("_slice", "_ends_slice")
 
 
+def lagged(columns: Sequence[str], back: int, window: WindowSpec) -> Column:
+    """A struct of columns from `back` rows earlier. Lagging a struct would shuffle them twice."""
+    return F.struct(*(F.lag(name, back).over(window).alias(name) for name in columns))
+
+
+def _slice_length_s(rows: DataFrame) -> int:
+    """At most an hour, and on a large cluster so short that one key's week fills every task."""
+    return max(MINUTE_S, min(HOUR_S, 7 * DAY_S // shuffle_partitions(rows)))
+
+
 def with_near_neighbours(
     points: DataFrame, columns: Sequence[str], reach_s: int, following: bool = False
 ) -> DataFrame:
@@ -56,12 +69,13 @@ def with_near_neighbours(
 
     A neighbour more than `reach_s` away is null. That allows a single pass with overlapping slices.
     """
-    row, ts = F.struct("ts", *columns), F.col("ts")
     in_slice = Window.partitionBy("mmsi", "slice").orderBy("ts")
-    before, after = F.lag(row).over(in_slice), F.lead(row).over(in_slice)
-    sides = {"previous": F.when(before["ts"] >= ts - seconds(reach_s), before)}
-    if following:
-        sides["following"] = F.when(after["ts"] <= ts + seconds(reach_s), after)
+
+    def neighbour(back: int) -> Column:
+        near = F.abs(F.col("ts") - F.lag("ts", back).over(in_slice)) <= seconds(reach_s)
+        return F.when(near, lagged(["ts", *columns], back, in_slice))
+
+    sides = {"previous": neighbour(1)} | ({"following": neighbour(-1)} if following else {})
     sliced = overlapping_slices(points, DAY_S, reach_s, reach_s if following else 0)
     return sliced.withColumns(sides).where("at_home").drop("slice", "at_home")
 
