@@ -30,6 +30,15 @@ def parse_decimal(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
+def evaluated_once(*columns: ColumnOrName) -> Column:
+    """Generator: the named columns, computed once per row however many later filters test them.
+
+    Spark moves a filter below a projection by repeating the projected expression in it, which is
+    costly for parsing. It cannot move one below a generator.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def holds(condition: Column) -> Column:
     """The condition, with unknown counted as false."""
     return F.coalesce(condition, F.lit(False))

@@ -63,9 +63,10 @@ def floor_time(ts: ColumnOrName, length_s: int) -> Column:
 def parse_report_time(text: ColumnOrName) -> Column:
     """Read exactly dd/MM/yyyy HH:mm:ss; any other text or an impossible date gives null."""
     text = as_column(text)
-    year, month, day_of_month = text.substr(7, 4), text.substr(4, 2), text.substr(1, 2)
-    iso = F.concat(F.concat_ws("-", year, month, day_of_month), text.substr(11, 9))
-    return F.when(text.rlike(_REPORT_TIME), iso.try_cast("timestamp_ntz"))
+    # Cut as bytes, which is much faster than counting characters and the same for this shape.
+    raw, dash = text.cast("binary"), F.lit(b"-")
+    iso = F.concat(raw.substr(7, 4), dash, raw.substr(4, 2), dash, raw.substr(1, 2), raw.substr(11, 9))
+    return F.when(text.rlike(_REPORT_TIME), iso.cast("string").try_cast("timestamp_ntz"))
 
 
 def parse_result_time(text: ColumnOrName) -> Column:

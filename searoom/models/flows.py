@@ -14,7 +14,7 @@ from searoom.functions import rules
 from searoom.functions.geo import along_course
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize
-from searoom.sources.tables import ddl
+from searoom.sources.tables import ddl, empty_table
 from searoom.units import NM_PER_DEGREE
 
 COORDINATES = ("east_nm", "north_nm", "east_kn", "north_kn")
@@ -44,7 +44,7 @@ def traffic_flow_clusters(vectors: DataFrame, k: int = 16, max_gain: float = 0.0
     """
     spark, vectors = vectors.sparkSession, materialize(vectors)
     if vectors.isEmpty():
-        return spark.createDataFrame([], _SCHEMA)
+        return empty_table(spark, _SCHEMA)
     features = vectors.select(array_to_vector(F.array(*COORDINATES)).alias("features"), "copies")
     fitted = KMeans(k=k, weightCol="copies", maxIter=15, tol=0.05, seed=0).fit(features)
     centres = [centre.tolist() for centre in fitted.clusterCenters()]

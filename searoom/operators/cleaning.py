@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions import rules
-from searoom.functions.columns import all_of, finite, holds, least_by, total
+from searoom.functions.columns import all_of, evaluated_once, finite, holds, least_by, total
 from searoom.functions.geo import distance_nm, grid_cell, knots, point
 from searoom.functions.times import parse_report_time, seconds_between, time_bucket
 from searoom.primitives.copies import collapse_copies
@@ -36,9 +36,8 @@ REPORT_COLUMNS = ("mmsi", *REPORT_ORDER)
 def parse_reports(raw: DataFrame) -> DataFrame:
     """Add the parsed time `ts` and turn NaN and infinite numbers into null. No row is dropped."""
     numbers = {name: finite(name) for name in ("latitude", "longitude", "sog", "cog")}
-    # Filters cannot move below a generator, so the text is parsed once, not once per filter on ts.
-    parsed_once = F.explode(F.array(parse_report_time("ts_text")))
-    return raw.withColumn("ts", parsed_once).withColumns(numbers)
+    ts = parse_report_time("ts_text").alias("ts")
+    return raw.select("*", evaluated_once(ts)).withColumns(numbers)
 
 
 def valid_reports(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import searoom
 from searoom.functions.times import epoch_seconds
-from searoom.primitives.copies import shuffle_partitions
+from searoom.primitives.copies import spread
 from searoom.primitives.joins import lookup_join, sized_join
 from searoom.sources.scratch import materialize
 from searoom.sources.tables import ddl
@@ -59,9 +59,7 @@ def apply_to_chunks(chunked: DataFrame, kernel: Kernel, **added: str) -> DataFra
     def in_time_order(chunk: pd.DataFrame) -> pd.DataFrame:
         return kernel(chunk.sort_values("second", ignore_index=True))
 
-    # Python work is heavy for its bytes, so the tasks must not be merged by size.
-    spread = chunked.repartition(shuffle_partitions(chunked), *CHUNK_KEY)
-    return spread.groupBy(*CHUNK_KEY).applyInPandas(in_time_order, schema)
+    return spread(chunked, *CHUNK_KEY).groupBy(*CHUNK_KEY).applyInPandas(in_time_order, schema)
 
 
 def scan_tracks(

@@ -20,13 +20,12 @@ def expand_copies(counted: DataFrame, block: int = COPIES_PER_BLOCK) -> DataFram
     scanned twice, so pass rows that are cheap to read again.
     """
     copies = F.col("copies")
-    dealt_out = (
+    blocks = (
         counted.where(copies > block)
         .withColumn("_offset", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(block))))
         .withColumn("copies", F.least(F.lit(block), copies - F.col("_offset")))
-        .repartition(shuffle_partitions(counted), "_offset", *counted.columns)
-        .drop("_offset")
     )
+    dealt_out = spread(blocks, *blocks.columns).drop("_offset")
     return (
         counted.where(copies <= block)
         .unionByName(dealt_out)
@@ -35,6 +34,11 @@ def expand_copies(counted: DataFrame, block: int = COPIES_PER_BLOCK) -> DataFram
     )
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by keys into tasks that Spark won't merge, for work that is heavy for its bytes."""
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's shuffle width. Naming it in `repartition` stops Spark from merging tasks."""
+    """The session's shuffle width."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

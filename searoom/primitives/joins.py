@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searoom.functions.columns import holds
 from searoom.functions.times import time_bucket
-from searoom.primitives.copies import shuffle_partitions
+from searoom.primitives.copies import spread
 from searoom.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
@@ -47,27 +46,45 @@ def sized_join(
 def pairing_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], ascending: tuple[str, str] | None = None
 ) -> DataFrame:
-    """An inner join in which both sides may have many rows per key. The right is read repeatedly.
+    """An inner join in which both sides may have many rows per key. Both are read repeatedly.
 
     If `ascending` names a left and a right column, only pairs whose left value is lower are kept.
 
     The work for a key is the product of its two sides, so Spark's own skew handling, which goes by
-    bytes, steps in far too late. Here a crowded key's right rows are cut into blocks, in the order
-    of the `ascending` column, and each left row goes to the blocks that hold a higher value. So the
-    key is spread over many tasks, and one vessel's flood of reports is not compared with itself.
+    bytes, steps in far too late. The keys are therefore counted first, and the crowded ones are
+    joined apart from the rest, each spread over many tasks.
     """
     lower, higher = map(F.col, ascending) if ascending else (F.lit(0), F.lit(1))
-    crowded = right.groupBy(*keys).count().where(F.col("count") > MAX_ROWS_PER_KEY).drop("count")
+    crowded = materialize(
+        right.groupBy(*keys).count().where(F.col("count") > MAX_ROWS_PER_KEY).drop("count")
+    )
     if crowded.isEmpty():
         return left.join(right, list(keys)).where(lower < higher)
 
+    n_crowded = crowded.count()
+    calm_left, calm_right, busy_left, busy_right = (
+        sized_join(side, crowded, n_crowded, keys, how)
+        for how in ("left_anti", "left_semi")
+        for side in (left, right)
+    )
+    busy = _join_in_blocks(busy_left, busy_right, keys, lower, higher)
+    return calm_left.join(calm_right, list(keys)).unionByName(busy).where(lower < higher)
+
+
+def _join_in_blocks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], lower: Column, higher: Column
+) -> DataFrame:
+    """Cut each key's right rows into blocks and copy the left rows to the blocks they may match.
+
+    Blocks follow the order of `higher`, and a left row goes only to those that hold a value above
+    its `lower`. So one vessel's flood of reports is not compared with itself.
+    """
     right = right.withColumn("_value", higher)
-    end = F.sum("count").over(Window.partitionBy(*keys).orderBy("_value"))
+    reached = F.sum("count").over(Window.partitionBy(*keys).orderBy("_value"))
     runs = materialize(
-        lookup_join(right, crowded, keys, "left_semi")
-        .groupBy(*keys, "_value")
+        right.groupBy(*keys, "_value")
         .count()
-        .select(*keys, "_value", (end - F.col("count")).alias("_start"), end.alias("_end"))
+        .select(*keys, "_value", (reached - F.col("count")).alias("_start"), reached.alias("_end"))
     )
     start, end = F.col("_start"), F.col("_end")
     spanned = F.sequence(F.floor(start / BLOCK_ROWS), F.floor((end - 1) / BLOCK_ROWS))
@@ -77,19 +94,16 @@ def pairing_join(
         .agg(F.max("_value").alias("_highest"))
     )
     place = start + F.pmod(F.xxhash64(*right.columns), end - start)
-    dealt = sized_join(right, runs, runs.count(), [*keys, "_value"], "left").withColumn(
-        "_block", F.floor(place / BLOCK_ROWS)
+    dealt = (
+        sized_join(right, runs, runs.count(), [*keys, "_value"])
+        .withColumn("_block", F.floor(place / BLOCK_ROWS))
+        .drop("_value", "_start", "_end")
     )
     # Copying is work too, and a crowded key's left rows may all come from one file.
-    scattered = left.repartition(shuffle_partitions(left), *left.columns)
-    copied = lookup_join(scattered, blocks, keys, "left").where(~holds(lower >= F.col("_highest")))
-    copied, dealt = (
-        side.withColumn("_block", F.zeroifnull("_block"))
-        .drop("_highest", "_value", "_start", "_end")
-        .repartition(shuffle_partitions(side), *keys, "_block")
-        for side in (copied, dealt)
-    )
-    return copied.join(dealt.hint("merge"), [*keys, "_block"]).where(lower < higher).drop("_block")
+    scattered = spread(left, *left.columns)
+    copied = lookup_join(scattered, blocks, keys).where(lower < F.col("_highest")).drop("_highest")
+    block = [*keys, "_block"]
+    return spread(copied, *block).join(spread(dealt, *block).hint("merge"), block).drop("_block")
 
 
 def window_join(windows: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:

@@ -87,8 +87,8 @@ def within_reach(
 ) -> DataFrame:
     """Pairs of a left row `a` and a right row `b` that agree in `on` and lie within reach.
 
-    Both sides have `latitude` and `longitude`, and the right one is read repeatedly. If `ascending`
-    names a column, it must be lower in `a`. Returns `on`, the structs `a` and `b`, and `dist_m`.
+    Both sides have `latitude` and `longitude` and are read repeatedly. If `ascending` names a
+    column, it must be lower in `a`. Returns `on`, the structs `a` and `b`, and `dist_m`.
 
     A left row is copied only to the cells that its circle touches, and a right row lies in exactly
     one, so no pair comes twice.
@@ -124,7 +124,8 @@ def close_pairs(
         buckets = F.sequence(time_bucket(ts - tolerance, bucket_s), time_bucket(ts + tolerance, bucket_s))
         probes = reports.withColumn("bucket", F.explode(buckets))
         in_time = F.abs(seconds_between("a.ts", "b.ts")) <= tolerance_s
-    pairs = within_reach(probes, targets, [*scope, "bucket"], max_dist_m, ascending="mmsi")
+    # Both sides are the same size, so neither is worth broadcasting.
+    pairs = within_reach(probes, targets.hint("merge"), [*scope, "bucket"], max_dist_m, "mmsi")
     return pairs.where(in_time).drop("bucket")
 
 

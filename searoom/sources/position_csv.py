@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from searoom.functions.columns import parse_decimal
+from searoom.functions.columns import evaluated_once, parse_decimal
 from searoom.primitives.joins import lookup_join
 from searoom.sources.scratch import materialize
 from searoom.sources.tables import REPORT_FIELDS, ddl
@@ -17,24 +19,30 @@ _TEXT_SCHEMA = ddl(dict.fromkeys(REPORT_FIELDS, "string"))
 _SPLIT_OPTIONS = {"escape": '"', "maxColumns": "1000000"}
 
 
-def read_position_files(spark: SparkSession, pattern: str) -> DataFrame:
+def read_position_files(
+    spark: SparkSession, pattern: str, null_tokens: Sequence[str] = ()
+) -> DataFrame:
     """One typed row, with its `file_name`, per line after the header that isn't blank.
 
-    `pattern` is a file, a folder or a glob. Missing and unreadable fields are null and extra
-    fields are ignored. Raises `FileNotFoundError` if nothing matches.
+    `pattern` is a file, a folder or a glob. Fields that are missing, unreadable or among the
+    `null_tokens` are null, and extra fields are ignored. Raises `FileNotFoundError` if nothing
+    matches.
     """
     reader = spark.read.format("csv").schema(_TEXT_SCHEMA).options(header=True, **_SPLIT_OPTIONS)
-    return _load(reader, pattern).select(_file_name(), *_typed_fields())
+    texts = _load(reader, pattern).select(_file_name(), "*")
+    if null_tokens:
+        texts = texts.replace(list(null_tokens), None, list(REPORT_FIELDS))
+    return _with_numbers(texts)
 
 
 def stream_position_files(
     spark: SparkSession, pattern: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """`read_position_files` as a stream of the files that appear in a folder, without file names."""
+    """`read_position_files` as a stream of the files that appear in a folder, without names."""
     reader = spark.readStream.schema(_TEXT_SCHEMA).options(header=True, **_SPLIT_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("recursiveFileLookup", True).csv(pattern).select(*_typed_fields())
+    return _with_numbers(reader.option("recursiveFileLookup", True).csv(pattern))
 
 
 def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
@@ -67,13 +75,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """The data lines among numbered lines, with their typed fields and their count `n_fields`."""
     unquoted = F.regexp_replace("line_text", '"[^"]*"', "")
     n_fields = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
-    # The generator keeps later filters from splitting the line once more for each field they test.
-    split_once = F.inline(F.array(F.from_csv("line_text", _TEXT_SCHEMA, _SPLIT_OPTIONS)))
-    return (
-        lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
-        .select("*", split_once)
-        .select(*lines.columns, n_fields.alias("n_fields"), *_typed_fields())
-    )
+    fields = F.inline(F.array(F.from_csv("line_text", _TEXT_SCHEMA, _SPLIT_OPTIONS)))
+    data = lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
+    return _with_numbers(data.select("*", n_fields.alias("n_fields"), fields))
 
 
 def normalize_column_names(rows: DataFrame) -> DataFrame:
@@ -93,11 +97,15 @@ def _load(reader: DataFrameReader, pattern: str) -> DataFrame:
     return rows
 
 
-def _typed_fields() -> list[Column]:
-    return [
-        (parse_decimal(name) if kind == "double" else F.col(name).try_cast(kind)).alias(name)
+def _with_numbers(texts: DataFrame) -> DataFrame:
+    numbers = {
+        name: parse_decimal(name) if kind == "double" else F.col(name).try_cast(kind)
         for name, kind in REPORT_FIELDS.items()
-    ]
+        if kind != "string"
+    }
+    others = [name for name in texts.columns if name not in numbers]
+    parsed = evaluated_once(*(number.alias(name) for name, number in numbers.items()))
+    return texts.select(*others, parsed).select(*texts.columns)
 
 
 def _file_name() -> Column:

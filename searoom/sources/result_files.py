@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from searoom.functions.times import format_result_time
 from searoom.sources.files import Files
 from searoom.sources.scratch import scratch_path
+from searoom.sources.tables import empty_table
 
 # Names of the result files, and the track file's header by the column that each title stands for.
 SUMMARY_FILE = "collision_summary.txt"
@@ -42,8 +43,8 @@ _CSV_OPTIONS = {
 
 def write_summary(lines: DataFrame, heading: Sequence[str], folder: str) -> None:
     """Write the heading and then the numbered lines as the summary file."""
-    numbered = list(enumerate(heading, start=1))
-    text = lines.unionByName(lines.sparkSession.createDataFrame(numbered, lines.schema))
+    title = lines.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(list(heading))))
+    text = lines.union(title)
     ordered = text.repartition(1).sortWithinPartitions("line_no").select("line_text")
     _write_as_one_file(ordered, f"{folder}/{SUMMARY_FILE}", lambda writer, path: writer.text(path))
 
@@ -110,7 +111,7 @@ def _read_per_folder(
 ) -> DataFrame:
     pattern = f"{folders}/{name}"
     if not Files(spark).matches(pattern):
-        return spark.createDataFrame([], f"case_id string, {schema}").limit(0)
+        return empty_table(spark, f"case_id string, {schema}")
     folder = F.regexp_replace("_metadata.file_path", "/[^/]+$", "").alias("case_id")
     rows = reader.schema(schema).options(**options).load(pattern)
     return rows.select(folder, *rows.columns)

@@ -49,6 +49,11 @@ SCHEMAS = {
 }
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table; it may be one file or a folder of files."""
     return f"{data_dir}/{name}.parquet"
