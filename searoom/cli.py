@@ -18,15 +18,18 @@ from searoom.jobs.ingest import Ingest
 from searoom.jobs.merges import EncounterTable, PositionTable, VesselRegister
 from searoom.jobs.search import search_files
 from searoom.jobs.separate_searches import backfill_daily_searches, search_watch_areas
-from searoom.plans.catalogue import all_queries, writes_files
+from searoom.plans.catalogue import all_queries, run_query
+from searoom.session import session_builder
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.position_csv import read_position_files
-from searoom.sources.tables import read_reports, read_table
+from searoom.sources.reports import read_reports
+from searoom.sources.tables import read_table
 from searoom.streaming.alerts import SilenceAlerts, SpeedAlerts
 from searoom.streaming.encounters import EncounterCandidates, EncounterEpisodes
 from searoom.streaming.positions import FileIngest, LatestPositions, UniqueReports
 from searoom.streaming.traffic import AreaTraffic
 
+Parser = argparse.ArgumentParser
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
 
@@ -80,8 +83,8 @@ def merge_vessels(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def refresh_encounters(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bring the table of encounter candidates up to date and count the changes."""
-    changes = EncounterTable(spark, args.output, args.settings).refresh(read_reports(spark, args.tables))
-    return changes.groupBy("change_type").count()
+    table = EncounterTable(spark, args.output, args.settings)
+    return table.refresh(read_reports(spark, args.tables)).groupBy("change_type").count()
 
 
 def backfill(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -103,7 +106,8 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     if STREAM_JOBS[args.job] is AreaTraffic:
         if not args.tables:
             raise FileNotFoundError("area-traffic needs --tables, a data folder with watch_areas")
-        job = AreaTraffic(spark, args.output, read_table(spark, args.tables, "watch_areas"), args.settings)
+        areas = read_table(spark, args.tables, "watch_areas")
+        job = AreaTraffic(spark, args.output, areas, args.settings)
     else:
         job = STREAM_JOBS[args.job](spark, args.output, args.settings)
     job.run(args.feed, args.every)
@@ -111,18 +115,16 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Run a ready-made query on a data folder, with the default settings."""
-    function = all_queries()[args.name]
-    options = {"output_dir": args.output} if writes_files(function) else {}
-    return function(spark, args.tables, **options)
+    """Run a ready-made query on a data folder."""
+    return run_query(args.name, spark, args.tables, settings=args.settings, output_dir=args.output)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser() -> Parser:
     """The parser of all commands. `--data` and `--output` fall back on DATA_GLOB and OUTPUT_DIR."""
-    parser = argparse.ArgumentParser(prog="searoom", description="Vessel encounter analytics on Spark.")
+    parser = Parser(prog="searoom", description="Vessel encounter analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Command, *inputs: Callable[[argparse.ArgumentParser], None]) -> argparse.ArgumentParser:
+    def add(command: Command, *inputs: Callable[[Parser], None]) -> Parser:
         name = command.__name__.replace("_", "-")
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
@@ -132,25 +134,27 @@ def build_parser() -> argparse.ArgumentParser:
         return options
 
     for command in (run, search, ingest):
-        add(command, _csv_input, _job_options)
+        add(command, _csv_input, _output_folder, _settings_file)
     for command in (merge_positions, merge_vessels, refresh_encounters, search_areas):
-        add(command, _table_input, _job_options)
+        add(command, _table_input, _output_folder, _settings_file)
 
     options = add(chart, _output_folder)
     options.add_argument("--results", help="one run's folder, or many runs; by default --output")
 
-    options = add(backfill, _table_input, _job_options)
+    options = add(backfill, _table_input, _output_folder, _settings_file)
     options.add_argument("--first-day", type=date.fromisoformat, default=date.min)
     options.add_argument("--last-day", type=date.fromisoformat, default=date.max)
-    options.add_argument("--days-per-step", type=int, help="days to finish at a time; by default all")
+    options.add_argument(
+        "--days-per-step", type=int, help="days to finish at a time; by default all"
+    )
 
-    options = add(stream, _job_options)
+    options = add(stream, _output_folder, _settings_file)
     options.add_argument("job", choices=STREAM_JOBS)
     options.add_argument("--feed", required=True, help="the folder in which files arrive")
     options.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
     options.add_argument("--tables", help="a data folder with watch_areas, for area-traffic")
 
-    options = add(query, _table_input)
+    options = add(query, _table_input, _settings_file)
     options.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     options.add_argument("--output", help="the folder for the files that the query writes, if any")
     return parser
@@ -161,10 +165,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("searoom").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("searoom").config("spark.ui.enabled", "false").getOrCreate()
+    spark = session_builder().getOrCreate()
     try:
         result = args.command(spark, args)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, FileExistsError) as error:
         print(f"searoom: {error}", file=sys.stderr)
         return 1
     if args.save_as:
@@ -174,28 +178,34 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _csv_input(options: argparse.ArgumentParser) -> None:
-    _from_environment(options, "--data", "DATA_GLOB", "a file, folder or pattern of daily CSV files")
+def _csv_input(options: Parser) -> None:
+    _from_environment(
+        options, "--data", "DATA_GLOB", "a file, folder or pattern of daily CSV files"
+    )
 
 
-def _table_input(options: argparse.ArgumentParser) -> None:
-    options.add_argument("--tables", required=True, help="a data folder with ais_reports.parquet")
+def _table_input(options: Parser) -> None:
+    options.add_argument("--tables", required=True, help="a folder of tables or daily CSV files")
 
 
-def _output_folder(options: argparse.ArgumentParser) -> None:
+def _output_folder(options: Parser) -> None:
     _from_environment(options, "--output", "OUTPUT_DIR", "the folder for the results")
 
 
-def _job_options(options: argparse.ArgumentParser) -> None:
-    _output_folder(options)
+def _settings_file(options: Parser) -> None:
     options.add_argument(
-        "--settings", type=_read_settings, default=DEFAULTS, help="a JSON file of settings to change"
+        "--settings",
+        type=_read_settings,
+        default=DEFAULTS,
+        help="a JSON file of settings to change",
     )
 
 
-def _from_environment(options: argparse.ArgumentParser, flag: str, variable: str, purpose: str) -> None:
+def _from_environment(options: Parser, flag: str, variable: str, purpose: str) -> None:
     default = os.environ.get(variable)
-    options.add_argument(flag, default=default, required=not default, help=f"{purpose}; else ${variable}")
+    options.add_argument(
+        flag, default=default, required=not default, help=f"{purpose}; else ${variable}"
+    )
 
 
 def _read_settings(path: str) -> Settings:

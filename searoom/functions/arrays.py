@@ -35,6 +35,7 @@ def speed_gauge(points: pd.DataFrame) -> Callable[[int, int], float]:
         north = math.sin(math.radians(lat[end] - lat[start]) / 2) ** 2
         east = math.sin(math.radians(lon[end] - lon[start]) / 2) ** 2
         half_chord = math.sqrt(min(north + narrowing[start] * narrowing[end] * east, 1.0))
-        return 2 * EARTH_RADIUS_NM * math.asin(half_chord) / ((second[end] - second[start]) / HOUR_S)
+        hours = (second[end] - second[start]) / HOUR_S
+        return 2 * EARTH_RADIUS_NM * math.asin(half_chord) / hours
 
     return speed_kn

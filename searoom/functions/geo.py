@@ -9,7 +9,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from searoom.functions.columns import ColumnOrName, as_column
-from searoom.units import EARTH_RADIUS_M, EARTH_RADIUS_NM, HOUR_S, METRES_PER_DEGREE
+from searoom.units import (
+    EARTH_RADIUS_M,
+    EARTH_RADIUS_NM,
+    HOUR_S,
+    METRES_PER_DEGREE,
+    METRES_PER_SECOND_PER_KNOT,
+)
 
 
 class Point(NamedTuple):
@@ -100,7 +106,7 @@ def course_difference(first: ColumnOrName, second: ColumnOrName) -> Column:
 
 def signed_angle(degrees: Column) -> Column:
     """An angle from -540 to 540 brought into -180 to 180; one already there stays exact."""
-    return F.when(degrees > 180, degrees - 360).when(degrees < -180, degrees + 360).otherwise(degrees)
+    return degrees + F.when(degrees > 180, -360).when(degrees < -180, 360).otherwise(0)
 
 
 def initial_bearing(start: Point, end: Point) -> Column:
@@ -147,6 +153,12 @@ def along_course(length: Column, course: ColumnOrName) -> Vector:
     return Vector(length * F.sin(angle), length * F.cos(angle))
 
 
+def velocity(struct: str | None = None) -> Vector:
+    """Metres a second by the `sog` and `cog` of the row, or of one of its struct columns."""
+    prefix = f"{struct}." if struct else ""
+    return along_course(F.col(f"{prefix}sog") * METRES_PER_SECOND_PER_KNOT, f"{prefix}cog")
+
+
 def mean_course(course: ColumnOrName, weight: Column) -> Column:
     """Aggregate: the direction of the weighted sum of courses, from 0 to 360."""
     east, north = (F.sum(component) for component in along_course(weight, course))

@@ -65,7 +65,7 @@ def on_earth() -> Column:
 
 
 def box_around_circle(settings: Settings) -> tuple[Range, Range]:
-    """Bounds that hold the search circle; all longitudes if it meets a pole or the 180th meridian."""
+    """Bounds of the search circle; all longitudes if it meets a pole or the 180th meridian."""
     half_height = settings.radius_nm / NM_PER_DEGREE
     latitudes = (settings.center_lat - half_height, settings.center_lat + half_height)
     if abs(settings.center_lat) + half_height >= 90:
@@ -104,6 +104,11 @@ def area_rules(settings: Settings) -> dict[str, Column]:
     }
 
 
+def in_search_area(settings: Settings) -> Column:
+    """The position passes all the `area_rules`."""
+    return all_of(area_rules(settings).values())
+
+
 def has_ordinary_status(settings: Settings) -> Column:
     """The status is none of the excluded ones; a null status passes only if the settings say so."""
     status = F.col("navigational_status")

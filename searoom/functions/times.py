@@ -65,7 +65,8 @@ def parse_report_time(text: ColumnOrName) -> Column:
     text = as_column(text)
     # Cut as bytes, which is much faster than counting characters and the same for this shape.
     raw, dash = text.cast("binary"), F.lit(b"-")
-    iso = F.concat(raw.substr(7, 4), dash, raw.substr(4, 2), dash, raw.substr(1, 2), raw.substr(11, 9))
+    day, month, year = raw.substr(1, 2), raw.substr(4, 2), raw.substr(7, 4)
+    iso = F.concat(year, dash, month, dash, day, raw.substr(11, 9))
     return F.when(text.rlike(_REPORT_TIME), iso.cast("string").try_cast("timestamp_ntz"))
 
 

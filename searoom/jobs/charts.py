@@ -65,10 +65,11 @@ def _skipped_cases(summaries: DataFrame, tracks: DataFrame, events: DataFrame) -
         "no_tracks": F.col("has_tracks"),
         "bad_summary": rules.has_fields(*EVENT),
     }
+    with_tracks = tracks.select("case_id", F.lit(True).alias("has_tracks")).distinct()
     return (
         summaries.select("case_id", F.lit(True).alias("has_summary"))
         .join(events, "case_id", "left")
-        .join(tracks.select("case_id", F.lit(True).alias("has_tracks")).distinct(), "case_id", "full")
+        .join(with_tracks, "case_id", "full")
         .select("case_id", first_failed(requirements).alias("reason"))
         .where(F.col("reason").isNotNull())
     )

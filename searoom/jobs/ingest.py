@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from searoom.functions import rules
 from searoom.functions.columns import first_failed
 from searoom.operators.cleaning import parse_reports
+from searoom.primitives.joins import lookup_join
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.position_csv import parse_lines, read_numbered_lines
 from searoom.sources.scratch import materialize
@@ -32,21 +33,31 @@ REJECTIONS = {
 def judge_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The data lines with their typed fields and their `outcome`."""
     requirements = {"short_line": F.col("n_fields") >= len(REPORT_FIELDS)}
-    requirements |= {REJECTIONS[name]: rule for name, rule in rules.validity_rules(settings).items()}
+    requirements |= {
+        REJECTIONS[name]: rule for name, rule in rules.validity_rules(settings).items()
+    }
     outcome = F.coalesce(first_failed(requirements), F.lit(ACCEPTED))
     return parse_reports(parse_lines(lines)).withColumn("outcome", outcome).drop("n_fields")
 
 
+def count_lines(judged: DataFrame) -> DataFrame:
+    """The number of lines and the first line per file and outcome."""
+    return judged.groupBy("file_name", "outcome").agg(
+        F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no")
+    )
+
+
 class Ingest:
-    """The tables `reports`, partitioned by report day, and `quarantine` in one folder.
+    """The tables `reports`, partitioned by report day, `quarantine` and `ledger` in one folder.
 
-    Each table notes the files it holds, so loading a file again, also after a stop between the two
-    writes, duplicates nothing.
+    A load counts once the ledger lists its files, and those are skipped from then on. What a load
+    wrote before stopping short of that is replaced by the next one, so nothing is ever duplicated.
     """
 
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
         self.reports = StoredTable(spark, f"{folder}/reports", partition_by="report_date")
         self.quarantine = StoredTable(spark, f"{folder}/quarantine")
+        self.ledger = StoredTable(spark, f"{folder}/ledger")
         self._spark = spark
         self._settings = settings
 
@@ -56,37 +67,28 @@ class Ingest:
 
     def load_lines(self, lines: DataFrame) -> None:
         """Load whole files, given as numbered lines."""
-        names = {row.file_name for row in lines.select("file_name").distinct().collect()}
-        finished = _files_in(self.reports) & _files_in(self.quarantine) & names
-        log.info("%d files to load, %d loaded before", len(names - finished), len(finished))
+        if self.ledger.exists:
+            loaded = self.ledger.read().select("file_name").distinct()
+            lines = lookup_join(lines, loaded, ["file_name"], "left_anti")
         accepted = F.col("outcome") == ACCEPTED
         judged = materialize(
-            judge_lines(_without_files(lines, finished), self._settings)
+            judge_lines(lines, self._settings)
             .withColumn("line_text", F.when(~accepted, F.col("line_text")))
             .withColumn("report_date", F.to_date("ts"))
         )
-        contents = (
-            (self.reports, judged.where(accepted).drop("line_text", "outcome", "ts_text")),
-            (self.quarantine, judged.where(~accepted).select(*lines.columns, "outcome")),
-        )
-        for table, rows in contents:
-            loaded = _files_in(table)
-            if names - loaded or not table.exists:
-                table.append(_without_files(rows, loaded & names), files=sorted(loaded | names))
+        contents = {
+            self.reports: judged.where(accepted).drop("line_text", "outcome", "ts_text"),
+            self.quarantine: judged.where(~accepted).select(*lines.columns, "outcome"),
+            self.ledger: count_lines(judged),
+        }
+        load_no = self.ledger.progress.get("load_no", 0) + 1
+        for table, rows in contents.items():
+            if table.progress.get("load_no") == load_no:
+                table.replace_last_write(rows)
+            else:
+                table.append(rows, load_no=load_no)
+        log.info("load %d is complete", load_no)
 
     def account(self) -> DataFrame:
-        """From the two tables, the number of lines and the first line per file and outcome."""
-        stored = self.reports.read().select("file_name", "line_no", F.lit(ACCEPTED).alias("outcome"))
-        return (
-            stored.unionByName(self.quarantine.read().drop("line_text"))
-            .groupBy("file_name", "outcome")
-            .agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no"))
-        )
-
-
-def _files_in(table: StoredTable) -> set[str]:
-    return set(table.progress.get("files", []))
-
-
-def _without_files(lines: DataFrame, names: set[str]) -> DataFrame:
-    return lines.where(~F.col("file_name").isin(sorted(names)))
+        """For every file loaded so far, what became of its lines."""
+        return self.ledger.read()

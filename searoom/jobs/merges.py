@@ -114,7 +114,8 @@ class EncounterTable:
         add or remove its encounters on any other day. Only days that differ are rewritten.
         """
         day = F.to_date("time_1").alias("encounter_date")
-        found = find_candidates(clean_positions(raw, self._settings), self._settings).select("*", day)
+        clean = clean_positions(raw, self._settings)
+        found = find_candidates(clean, self._settings).select("*", day)
         if not self.table.exists:
             self.table.replace(found)
             new = self.table.read()

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from searoom.functions import rules
 from searoom.jobs.merges import days_after_loading, unloaded_days
-from searoom.operators.cleaning import clean_positions, implied_speeds, moving_traffic, valid_reports
+from searoom.operators.cleaning import (
+    clean_positions,
+    implied_speeds,
+    moving_traffic,
+    valid_reports,
+)
 from searoom.operators.encounters import VESSEL_PAIR, find_candidates, top_encounters
 from searoom.operators.places import in_watch_areas
 from searoom.settings import DEFAULTS, Settings

@@ -81,7 +81,8 @@ def incident_examples(
     nearby = materialize(rows_in_windows(valid, windows))
 
     offset, sog = seconds_between("event_ts", "ts"), F.col("sog")
-    sog_before, sog_after = F.avg(F.when(offset < -event_s, sog)), F.avg(F.when(offset > event_s, sog))
+    sog_before = F.avg(F.when(offset < -event_s, sog))
+    sog_after = F.avg(F.when(offset > event_s, sog))
     conduct = {
         "sog_before": sog_before,
         "speed_kept": F.try_divide(F.coalesce(sog_after, F.lit(0.0)), sog_before),
@@ -104,8 +105,9 @@ def incident_examples(
         complete_incidents(timed), ["incident_id"], "event_ts", nearby, settings, event_s
     )
     nearness = F.coalesce(1 / (1 + F.col("aligned_dist_m")), F.lit(0.0))
+    dangerous = F.col("verdict").isin(*DANGEROUS_VERDICTS)
     rows = (
-        timed.select("incident_id", "event_ts", F.col("verdict").isin(*DANGEROUS_VERDICTS).alias("dangerous"))
+        timed.select("incident_id", "event_ts", dangerous.alias("dangerous"))
         .join(behaviour, "incident_id", "left")
         .join(separation, "incident_id", "left")
         .withColumn("nearness", nearness)
@@ -127,7 +129,7 @@ def _with_changes(points: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _movement_features(settings: Settings) -> dict[str, Column]:
-    """Aggregates over `_with_changes`. All are sums at heart, so they combine before the shuffle."""
+    """Aggregates over `_with_changes`. All of them combine before the shuffle."""
     moving = F.col("sog") >= settings.min_row_sog
     speed = F.when(moving, F.col("sog"))
     direction = along_course(F.when(moving, 1.0), "cog")

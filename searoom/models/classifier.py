@@ -69,7 +69,9 @@ class Classifier:
     def load(cls, spark: SparkSession, folder: str) -> Classifier:
         """The model that was last saved in a folder."""
         saved = Files(spark).read_json(f"{folder}/model.json")
-        forest = saved["forest"] and RandomForestClassificationModel.load(f"{folder}/{saved['forest']}")
+        forest = saved["forest"] and RandomForestClassificationModel.load(
+            f"{folder}/{saved['forest']}"
+        )
         return cls(saved["features"], saved["classes"], forest)
 
     def _predict(self, rows: DataFrame) -> DataFrame:
@@ -79,5 +81,7 @@ class Classifier:
 
 
 def _vector(features: Sequence[str]) -> Column:
-    values = (F.coalesce(finite(F.col(name).cast("double")), F.lit(MISSING_FEATURE)) for name in features)
+    values = (
+        F.coalesce(finite(F.col(name).cast("double")), F.lit(MISSING_FEATURE)) for name in features
+    )
     return array_to_vector(F.array(*values))

@@ -55,7 +55,11 @@ def traffic_flow_clusters(vectors: DataFrame, k: int = 16, max_gain: float = 0.0
         means = F.array(*(F.sum(F.col(name) * weight) / F.sum(weight) for name in COORDINATES))
         clusters = sorted(
             assigned.groupBy("place")
-            .agg(F.sum(weight).alias("n"), means.alias("mean"), F.sum(F.col("cost") * weight).alias("cost"))
+            .agg(
+                F.sum(weight).alias("n"),
+                means.alias("mean"),
+                F.sum(F.col("cost") * weight).alias("cost"),
+            )
             .collect()
         )
         cost = sum(cluster.cost for cluster in clusters)
@@ -74,7 +78,9 @@ def traffic_flow_clusters(vectors: DataFrame, k: int = 16, max_gain: float = 0.0
 def _with_nearest_centre(vectors: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add the nearest centre's `place` in the list, the first on ties, and its squared distance."""
     squared_distances = (
-        F.expr(" + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(COORDINATES, centre)))
+        F.expr(
+            " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(COORDINATES, centre))
+        )
         for centre in centres
     )
     return (

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searoom.functions.geo import destination, plane_offset_m, point
-from searoom.functions.times import epoch_seconds
+from searoom.functions.times import epoch_seconds, instant, seconds
 from searoom.operators.encounters import can_meet
 from searoom.operators.tracks import POSITION, positions_at
 from searoom.primitives.sequences import lagged, overlapping_slices
@@ -60,7 +61,10 @@ def with_drift(points: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         .withColumns(past)
         .where(F.col("at_home") & can_meet(settings))
         .withColumns({name: way_since(name) for name in past})
-        .select(*points.columns, *(F.transform(longest[axis], F.zeroifnull).alias(axis) for axis in AXES))
+        .select(
+            *points.columns,
+            *(F.transform(longest[axis], F.zeroifnull).alias(axis) for axis in AXES),
+        )
     )
 
 
@@ -79,7 +83,8 @@ class PositionForecaster:
         asked = with_drift(points, settings).withColumn("second", epoch_seconds("ts") + horizon_s)
         way = plane_offset_m(point(), point("position")).seen_along("cog")
         error = F.struct(
-            (way.along / horizon_s - _speed()).alias("along"), (way.across / horizon_s).alias("across")
+            (way.along / horizon_s - _speed()).alias("along"),
+            (way.across / horizon_s).alias("across"),
         )
         # Least squares would chase the turns ahead that nothing foretells, so those are left out.
         examples = materialize(
@@ -92,15 +97,24 @@ class PositionForecaster:
 
         def weights_of(axis: str) -> list[float]:
             rows = examples.select(
-                array_to_vector(F.col(axis)).alias("features"), F.col(f"error.{axis}").alias("label")
+                array_to_vector(F.col(axis)).alias("features"),
+                F.col(f"error.{axis}").alias("label"),
             )
             regression = LinearRegression(fitIntercept=False, regParam=1e-3, solver="normal")
             return regression.fit(rows).coefficients.toArray().tolist()
 
         return cls(horizon_s, {axis: weights_of(axis) for axis in AXES})
 
-    def predict(self, points: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-        """`pred_lat` and `pred_lon` for each track point under way, using no later point."""
+    def predict(
+        self, points: DataFrame, settings: Settings = DEFAULTS, since: datetime | None = None
+    ) -> DataFrame:
+        """`pred_lat` and `pred_lon` for each track point under way, using no later point.
+
+        Points before `since` get no forecast, and are read only as far as they serve as a past.
+        """
+        if since:
+            needed = points.where(F.col("ts") >= instant(since) - seconds(max(LOOKBACK_S)))
+            return self.predict(needed, settings).where(F.col("ts") >= instant(since))
         along, across = (
             sum(F.col(axis)[place] * weight for place, weight in enumerate(self.weights[axis]))
             for axis in AXES
@@ -112,7 +126,9 @@ class PositionForecaster:
         }
         goal = destination(point(), F.col("bearing"), F.col("metres"))
         corrected = with_drift(points, settings).withColumns(heading)
-        return corrected.select("mmsi", "ts", goal.lat.alias("pred_lat"), goal.lon.alias("pred_lon"))
+        return corrected.select(
+            "mmsi", "ts", goal.lat.alias("pred_lat"), goal.lon.alias("pred_lon")
+        )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model."""

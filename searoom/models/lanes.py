@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searoom.functions.columns import least_by, total
+from searoom.functions.columns import ColumnOrName, as_column, least_by, total
 from searoom.functions.geo import (
     course_difference,
     destination,
@@ -24,7 +24,8 @@ from searoom.functions.geo import (
 from searoom.operators.encounters import can_meet
 from searoom.operators.tracks import POSITION, with_step
 from searoom.primitives.components import connected_components
-from searoom.primitives.proximity import SphereGrid, within_reach
+from searoom.primitives.copies import spread
+from searoom.primitives.proximity import SphereGrid, as_probes, as_targets, keep_in_reach
 from searoom.primitives.sequences import with_near_neighbours
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize
@@ -81,8 +82,8 @@ def shipping_lane_network(
     )
 
 
-def _weighted_mean(value: Column | str, weight: Column) -> Column:
-    return F.try_divide(F.sum(weight * (F.col(value) if isinstance(value, str) else value)), F.sum(weight))
+def _weighted_mean(value: ColumnOrName, weight: Column) -> Column:
+    return F.try_divide(F.sum(weight * as_column(value)), F.sum(weight))
 
 
 def _gathered(rows: DataFrame, cell_nm: float, *averaged: str) -> DataFrame:
@@ -107,9 +108,12 @@ def _flow_elements(points: DataFrame, settings: Settings, lanes: LaneSettings) -
 
 
 def _surroundings(centres: DataFrame, others: DataFrame, reach_nm: float) -> DataFrame:
-    """Pairs `a` and `b`, with b's miles `along` and `across` a's course and their course `apart`."""
+    """Pairs `a` and `b`, with b's miles `along` and `across` a's course, and degrees `apart`."""
     offset = plane_offset_m(point("a"), point("b")).seen_along("a.course")
-    return within_reach(centres, others, [], reach_nm * METRES_PER_NM).withColumns(
+    reach_m = reach_nm * METRES_PER_NM
+    probes = spread(as_probes(centres, [], reach_m), "cell")
+    joined = probes.join(as_targets(others, [], reach_m).hint("merge"), "cell")
+    return keep_in_reach(joined, reach_m).withColumns(
         {
             "along": offset.along / METRES_PER_NM,
             "across": offset.across / METRES_PER_NM,
@@ -119,7 +123,7 @@ def _surroundings(centres: DataFrame, others: DataFrame, reach_nm: float) -> Dat
 
 
 def _centre_on_lane(moving: DataFrame, elements: DataFrame, lanes: LaneSettings) -> DataFrame:
-    """One step of mean shift: move each row sideways into the middle of the traffic going its way."""
+    """One step of mean shift: move each row sideways to the middle of the traffic its way."""
     in_strip = (F.abs("along") <= lanes.half_length_nm) & (F.abs("across") <= lanes.half_width_nm)
     weight = F.when(F.col("apart") <= lanes.max_course_diff, F.col("b.miles"))
     shift = _weighted_mean("across", weight)
@@ -138,7 +142,9 @@ def _centre_on_lane(moving: DataFrame, elements: DataFrame, lanes: LaneSettings)
         )
         .where(F.col("n_passages") > 0)
         .withColumns({"latitude": middle.lat, "longitude": middle.lon})
-        .select("a.id", "a.miles", "a.mean_sog", *POSITION, "course", "width_m", "n_passages", "share")
+        .select(
+            "a.id", "a.miles", "a.mean_sog", *POSITION, "course", "width_m", "n_passages", "share"
+        )
     )
 
 
@@ -147,7 +153,9 @@ def _waypoints(centred: DataFrame, lanes: LaneSettings) -> DataFrame:
     busy = (F.col("n_passages") >= lanes.min_passages) & (F.col("share") >= lanes.min_share)
     gathered = _gathered(centred.where(busy), lanes.waypoint_nm, "width_m", "n_passages")
     # A lane that merely clips a cell's corner leaves few of its miles there.
-    return materialize(gathered.where(F.col("miles") >= F.col("n_passages") * lanes.waypoint_nm / 4))
+    return materialize(
+        gathered.where(F.col("miles") >= F.col("n_passages") * lanes.waypoint_nm / 4)
+    )
 
 
 def _links(waypoints: DataFrame, lanes: LaneSettings) -> DataFrame:
@@ -191,7 +199,9 @@ def _legs_with_lane(links: DataFrame, lanes: LaneSettings) -> DataFrame:
     for end in ("start", "end"):
         at_end = lane_of.toDF(f"{end}_id", f"{end}_lane")
         links = links.join(at_end, F.col(f"{end}.id") == F.col(f"{end}_id"))
-    own_lane = F.when(F.col("junction") == "split", F.col("end_lane")).otherwise(F.col("start_lane"))
+    own_lane = F.when(F.col("junction") == "split", F.col("end_lane")).otherwise(
+        F.col("start_lane")
+    )
     between_lanes = F.col("start_lane") != F.col("end_lane")
     return materialize(
         links.where(F.col("junction").isNull() | between_lanes).withColumn("lane_id", own_lane)
@@ -199,14 +209,16 @@ def _legs_with_lane(links: DataFrame, lanes: LaneSettings) -> DataFrame:
 
 
 def _with_crossings(legs: DataFrame, lanes: LaneSettings) -> DataFrame:
-    """Mark the legs that cut through a leg of another lane that runs neither with nor against it."""
+    """Mark the legs that cut through a leg of another lane at an angle."""
 
     def side(end: str, of_leg: str) -> Column:
         leg = plane_offset_m(point(f"{of_leg}.start"), point(f"{of_leg}.end"))
         to_end = plane_offset_m(point(f"{of_leg}.start"), point(end))
         return leg.east * to_end.north > leg.north * to_end.east
 
-    placed = legs.select("start", "end", "lane_id", "start.latitude", "start.longitude", "start.course")
+    placed = legs.select(
+        "start", "end", "lane_id", "start.latitude", "start.longitude", "start.course"
+    )
     crossed = (
         _surroundings(placed, placed, 2 * lanes.max_link_nm)
         .where(F.col("a.lane_id") != F.col("b.lane_id"))

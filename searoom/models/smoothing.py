@@ -1,13 +1,12 @@
 """A vessel's true position and velocity, with their uncertainty, from noisy and stale reports.
 
 Spark separates the tracks behind each id, measures the feed's noise and cuts the tracks into
-overlapping slices. Each slice then goes through a Kalman filter and a Rauch-Tung-Striebel pass.
+overlapping slices of a day. Only the recursive filter over one slice runs in Python.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -15,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.arrays import wrapped
-from searoom.functions.geo import Vector, along_course, destination, plane_offset_m, point
+from searoom.functions.geo import destination, plane_offset_m, point, velocity
 from searoom.functions.times import epoch_seconds, from_epoch_seconds, seconds_between
+from searoom.models.kalman import Noise, smooth
 from searoom.operators.tracks import POSITION
 from searoom.primitives.chunks import apply_to_chunks
 from searoom.primitives.sequences import overlapping_slices, with_near_neighbours
@@ -26,38 +26,26 @@ from searoom.units import DAY_S, METRES_PER_DEGREE, METRES_PER_SECOND_PER_KNOT
 CONTEXT_S = 1200
 # A track with fewer points is taken for stray positions of the track heard before it.
 MIN_TRACK_POINTS = 3
-# A position this many standard deviations off the prediction is ignored, but only so often in a row.
-GATE_SIGMAS = 6.0
-MAX_IGNORED_IN_A_ROW = 3
-# Variances that stand for "no idea", in square metres and square metres per square second.
-UNKNOWN_POSITION, UNKNOWN_VELOCITY = 1e8, 100.0
-# The median length of a two-dimensional normal error, in standard deviations per axis.
-_MEDIAN_ERROR = math.sqrt(2 * math.log(2))
-
-
-@dataclass(frozen=True)
-class Noise:
-    """Standard deviations per axis of a report, and how fast a steady vessel's velocity wanders."""
-
-    position_m: float = 5.0
-    velocity_m_per_s: float = 0.1
-    wander_m2_per_s3: float = 2e-5
-
-    @classmethod
-    def measure(cls, points: DataFrame, within_s: int = 30) -> Noise:
-        """Estimate the noise from how far reports in quick succession typically disagree."""
-        before, now = _velocity("previous."), _velocity("")
-        elapsed = seconds_between("previous.ts", "ts")
-        unexplained = plane_offset_m(point("previous"), point()).plus(before.plus(now), -elapsed / 2)
-        steps = with_near_neighbours(points, [*POSITION, "sog", "cog"], within_s)
-        position, velocity = steps.agg(
-            *(F.percentile_approx(gap.length(), 0.5) for gap in (unexplained, now.plus(before, -1.0)))
-        ).first()
-        if position is None:
-            return cls()
-        of_one_report = 1 / (_MEDIAN_ERROR * math.sqrt(2))
-        # Two significant decimals keep the result from depending on how the sketch was merged.
-        return cls(max(round(position * of_one_report, 1), 1.0), max(round(velocity * of_one_report, 2), 0.02))
+# The median distance between two reports of one truth, in standard deviations per axis.
+_MEDIAN_DISAGREEMENT = 2 * math.sqrt(math.log(2))
+_ESTIMATES = ("shift_m", "shift_deg", "speed", "course", "position_sd_m", "velocity_sd", "used")
+
+
+def measure_noise(points: DataFrame, within_s: int = 30) -> Noise:
+    """Estimate the feed's noise from how far reports in quick succession typically disagree."""
+    before, now = velocity("previous"), velocity()
+    elapsed = seconds_between("previous.ts", "ts")
+    unexplained = plane_offset_m(point("previous"), point()).plus(before.plus(now), -elapsed / 2)
+    deviations = [
+        F.percentile_approx(gap.length(), 0.5) / _MEDIAN_DISAGREEMENT
+        for gap in (unexplained, now.plus(before, -1.0))
+    ]
+    steps = with_near_neighbours(points, [*POSITION, "sog", "cog"], within_s)
+    position_sd, velocity_sd = steps.agg(*deviations).first()
+    if position_sd is None:
+        return Noise()
+    # Few decimals keep the result from depending on how the sketch was merged.
+    return Noise(max(round(position_sd, 1), 1.0), max(round(velocity_sd, 2), 0.02))
 
 
 def smoothed_tracks(assigned: DataFrame, noise: Noise) -> DataFrame:
@@ -67,16 +55,24 @@ def smoothed_tracks(assigned: DataFrame, noise: Noise) -> DataFrame:
     false where the reported position was stale or a jump and the estimate rests on its neighbours.
     """
 
-    def smooth(piece: pd.DataFrame) -> pd.DataFrame:
-        tracks = (_smooth_track(track, noise) for _, track in _adopt_strays(piece).groupby("track_id"))
-        return pd.concat(tracks).query("at_home").drop(columns="stray")
-
-    sliced = overlapping_slices(assigned, DAY_S, CONTEXT_S, CONTEXT_S)
-    pieces = sliced.withColumnRenamed("slice", "chunk").withColumn("second", epoch_seconds("ts")).drop("ts")
-    estimates = ("shift_m", "shift_deg", "speed", "course", "position_sd_m", "velocity_sd")
-    smoothed = apply_to_chunks(pieces, smooth, position_used="boolean", **dict.fromkeys(estimates, "double"))
+    def estimate(piece: pd.DataFrame) -> pd.DataFrame:
+        points, stray = _adopt_strays(piece.to_records(index=False))
+        by_track = np.argsort(points.track_id, kind="stable")
+        estimates = np.empty((len(_ESTIMATES), len(points)))
+        for track in np.split(by_track, np.flatnonzero(np.diff(points.track_id[by_track])) + 1):
+            estimates[:, track] = _estimate_track(points[track], stray[track], noise)
+        given = {name: points[name] for name in piece.columns}
+        return pd.DataFrame(given | dict(zip(_ESTIMATES, estimates)))
+
+    pieces = (
+        overlapping_slices(assigned, DAY_S, CONTEXT_S, CONTEXT_S)
+        .withColumnRenamed("slice", "chunk")
+        .withColumn("second", epoch_seconds("ts"))
+        .drop("ts")
+    )
+    smoothed = apply_to_chunks(pieces, estimate, **dict.fromkeys(_ESTIMATES, "double"))
     place = destination(point(), F.col("shift_deg"), F.col("shift_m"))
-    return smoothed.select(
+    return smoothed.where("at_home").select(
         "mmsi",
         from_epoch_seconds("second").alias("ts"),
         place.lat.alias("latitude"),
@@ -86,104 +82,42 @@ def smoothed_tracks(assigned: DataFrame, noise: Noise) -> DataFrame:
         "position_sd_m",
         (F.col("velocity_sd") / METRES_PER_SECOND_PER_KNOT).alias("sog_sd_kn"),
         F.degrees(F.atan2("velocity_sd", "speed")).alias("cog_sd_deg"),
-        "position_used",
+        (F.col("used") > 0).alias("position_used"),
     )
 
 
-def _velocity(prefix: str) -> Vector:
-    return along_course(F.col(f"{prefix}sog") * METRES_PER_SECOND_PER_KNOT, f"{prefix}cog")
-
-
-def _adopt_strays(piece: pd.DataFrame) -> pd.DataFrame:
-    """Move stray points, without their position, into the proper track heard shortly before."""
-    _, track, sizes = np.unique(piece["track_id"], return_inverse=True, return_counts=True)
-    own, second = np.arange(len(piece)), piece["second"].to_numpy()
+def _adopt_strays(points: np.recarray) -> tuple[np.recarray, np.ndarray]:
+    """Put stray points into the proper track heard shortly before, and tell which they were."""
+    _, track, sizes = np.unique(points.track_id, return_inverse=True, return_counts=True)
+    own = np.arange(len(points))
     last_proper = np.maximum.accumulate(np.where(sizes[track] >= MIN_TRACK_POINTS, own, -1))
-    source = np.where((last_proper >= 0) & (second - second[last_proper] <= CONTEXT_S / 2), last_proper, own)
-    adopted = {name: piece[name].to_numpy()[source] for name in ("track_id", *POSITION)}
-    return piece.assign(stray=source != own, **adopted)
-
-
-def _smooth_track(track: pd.DataFrame, noise: Noise) -> pd.DataFrame:
-    """Smooth one track on a plane of complex numbers: north is real, east imaginary."""
-    lat, lon, sog, cog = (track[name].to_numpy() for name in (*POSITION, "sog", "cog"))
-    elapsed = np.diff(track["second"].to_numpy(), prepend=track["second"].iloc[0])
-    eastward = wrapped(np.diff(lon)) * np.cos(np.radians((lat[1:] + lat[:-1]) / 2))
-    moved = np.r_[0, np.diff(lat) + 1j * eastward] * METRES_PER_DEGREE
-    speed = sog * METRES_PER_SECOND_PER_KNOT
+    recent = (last_proper >= 0) & (points.second - points.second[last_proper] <= CONTEXT_S / 2)
+    source = np.where(recent, last_proper, own)
+    adopted = points.copy()
+    for name in ("track_id", *POSITION):
+        adopted[name] = points[name][source]
+    return adopted, source != own
+
+
+def _estimate_track(track: np.recarray, stray: np.ndarray, noise: Noise) -> tuple[np.ndarray, ...]:
+    """The `_ESTIMATES` of one track, unrolled on a plane where north is real and east imaginary."""
+    lat, speed = track.latitude, track.sog * METRES_PER_SECOND_PER_KNOT
+    elapsed = np.diff(track.second, prepend=track.second[0])
+    eastward = wrapped(np.diff(track.longitude)) * np.cos(np.radians((lat[1:] + lat[:-1]) / 2))
+    moved = np.append(0, np.diff(lat) + 1j * eastward) * METRES_PER_DEGREE
     stale = (moved == 0) & (speed * elapsed > 3 * noise.position_m)
     reported = np.cumsum(moved)
-    positions = np.where(stale | track["stray"].to_numpy(), np.nan, reported)
-    velocities = np.where(speed == 0, 0, speed * np.exp(1j * np.radians(cog)))
-
-    position, velocity, position_var, velocity_var, used = _kalman_smooth(
-        elapsed.tolist(), positions.tolist(), velocities.tolist(), noise
+    positions = np.where(stale | stray, np.nan, reported)
+    velocities = np.where(speed == 0, 0, speed * np.exp(1j * np.radians(track.cog)))
+
+    beliefs, used = smooth(zip(elapsed.tolist(), positions.tolist(), velocities.tolist()), noise)
+    x, v, xx, _, vv = np.array(beliefs).T
+    return (
+        np.abs(x - reported),
+        np.angle(x - reported, deg=True),
+        np.abs(v),
+        np.angle(v, deg=True),
+        np.sqrt(np.abs(xx)),
+        np.sqrt(np.abs(vv)),
+        np.array(used),
     )
-    return track.assign(
-        shift_m=np.abs(position - reported),
-        shift_deg=np.angle(position - reported, deg=True),
-        speed=np.abs(velocity),
-        course=np.angle(velocity, deg=True),
-        position_sd_m=np.sqrt(position_var),
-        velocity_sd=np.sqrt(velocity_var),
-        position_used=used,
-    )
-
-
-def _kalman_smooth(
-    elapsed: list[int], positions: list[complex], velocities: list[complex], noise: Noise
-) -> tuple[np.ndarray, ...]:
-    """Positions, velocities, their variances, and which positions were used. NaN is "not measured".
-
-    The state is a position `x` and a velocity `v`. Both axes share one covariance `xx`, `xv`, `vv`.
-    """
-    position_var, velocity_var = noise.position_m**2, noise.velocity_m_per_s**2
-    x, v, xx, xv, vv = 0j, 0j, UNKNOWN_POSITION, 0.0, UNKNOWN_VELOCITY
-    predicted, filtered, used, ignored = [], [], [], 0
-    for dt, seen_x, seen_v in zip(elapsed, positions, velocities):
-        has_x, has_v = seen_x == seen_x, seen_v == seen_v
-        change = noise.wander_m2_per_s3 * dt
-        # A velocity far from the expected one is a manoeuvre, which the filter must not lag behind.
-        if dt and has_v and abs(seen_v - v) ** 2 > 16 * (vv + change + velocity_var):
-            change += abs(seen_v - v) ** 2
-        x += v * dt
-        xx += dt * (2 * xv + dt * (vv + change / 3))
-        xv += dt * (vv + change / 2)
-        vv += change
-        if has_x and abs(seen_x - x) ** 2 > GATE_SIGMAS**2 * (xx + position_var):
-            ignored += 1
-            has_x = ignored > MAX_IGNORED_IN_A_ROW
-            xx += UNKNOWN_POSITION * has_x
-        predicted.append((x, v, xx, xv, vv))
-        if has_x:
-            ignored, spread, miss = 0, xx + position_var, seen_x - x
-            x, v = x + miss * xx / spread, v + miss * xv / spread
-            xx, xv, vv = xx * position_var / spread, xv * position_var / spread, vv - xv * xv / spread
-        if has_v:
-            spread, miss = vv + velocity_var, seen_v - v
-            x, v = x + miss * xv / spread, v + miss * vv / spread
-            xx, xv, vv = xx - xv * xv / spread, xv * velocity_var / spread, vv * velocity_var / spread
-        filtered.append((x, v, xx, xv, vv))
-        used.append(has_x)
-
-    smoothed = [filtered[-1]]
-    for place in range(len(filtered) - 1, 0, -1):
-        (x, v, xx, xv, vv), dt = filtered[place - 1], elapsed[place]
-        *_, next_xx, next_xv, next_vv = predicted[place]
-        dx, dv, dxx, dxv, dvv = (s - p for s, p in zip(smoothed[-1], predicted[place]))
-        determinant = next_xx * next_vv - next_xv * next_xv
-        (a, b), (c, d) = (
-            ((with_x * next_vv - with_v * next_xv) / determinant, (with_v * next_xx - with_x * next_xv) / determinant)
-            for with_x, with_v in ((xx + dt * xv, xv), (xv + dt * vv, vv))
-        )
-        smoothed.append(
-            (
-                x + a * dx + b * dv,
-                v + c * dx + d * dv,
-                xx + a * a * dxx + 2 * a * b * dxv + b * b * dvv,
-                xv + a * c * dxx + (a * d + b * c) * dxv + b * d * dvv,
-                vv + c * c * dxx + 2 * c * d * dxv + d * d * dvv,
-            )
-        )
-    x, v, xx, _, vv = map(np.array, zip(*reversed(smoothed)))
-    return x, v, np.abs(xx), np.abs(vv), np.array(used)

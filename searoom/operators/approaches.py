@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from searoom.functions import rules
 from searoom.functions.columns import greatest_by, least_by
-from searoom.functions.geo import Vector, along_course, plane_offset_m, point
+from searoom.functions.geo import Vector, plane_offset_m, point, velocity
 from searoom.functions.times import floor_time, seconds_between
 from searoom.operators.cleaning import FIX
 from searoom.operators.encounters import (
@@ -21,7 +21,7 @@ from searoom.primitives.proximity import close_pairs, within_reach
 from searoom.primitives.sequences import as_span, sessions
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize
-from searoom.units import METRES_PER_NM, METRES_PER_SECOND_PER_KNOT, MINUTE_S
+from searoom.units import METRES_PER_NM, MINUTE_S
 
 # Over a mile or so, a great-circle distance never exceeds the plane's by this factor.
 PLANE_ALLOWANCE = 1.01
@@ -63,17 +63,13 @@ def closest_point_of_approach(
     """
     steering = clean.where(rules.is_under_way(settings) & rules.is_real_direction())
     latest = _last_per_minute(steering, "sog", "cog")
-    pairs = within_reach(latest, latest, ["minute_ts"], reach_m * PLANE_ALLOWANCE)
-
-    def velocity(side: str) -> Vector:
-        return along_course(F.col(f"{side}.sog") * METRES_PER_SECOND_PER_KNOT, f"{side}.cog")
-
+    pairs = within_reach(latest, latest, ["minute_ts"], reach_m * PLANE_ALLOWANCE, ascending="mmsi")
     ts = F.greatest("a.ts", "b.ts")
     reported = plane_offset_m(point("a"), point("b"))
     aligned = reported.plus(velocity("b"), seconds_between("b.ts", ts)).plus(
         velocity("a"), -seconds_between("a.ts", ts)
     )
-    relative = pairs.where((F.col("a.mmsi") < F.col("b.mmsi")) & (reported.length() <= reach_m)).select(
+    relative = pairs.where(reported.length() <= reach_m).select(
         F.col("a.mmsi").alias("mmsi_1"),
         F.col("b.mmsi").alias("mmsi_2"),
         ts.alias("ts"),

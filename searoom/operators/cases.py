@@ -20,6 +20,7 @@ from searoom.functions.columns import (
 from searoom.functions.geo import map_aspect
 from searoom.functions.times import format_result_time, parse_result_time, seconds
 from searoom.operators.cleaning import FIX
+from searoom.primitives.copies import collapse_copies
 from searoom.settings import DEFAULTS, Settings
 
 # The first two lines of a summary file; the labelled lines follow.
@@ -103,8 +104,8 @@ def _parse_tracks(tracks: DataFrame) -> DataFrame:
 
 
 def chart_points(events: DataFrame, tracks: DataFrame) -> DataFrame:
-    """The track rows that can be drawn, for the `case_events` that have a time and a place."""
-    drawable = _parse_tracks(tracks).where("drawable").select(*LINE_ORDER)
+    """The counted track rows that can be drawn, for the `case_events` with a time and a place."""
+    drawable = collapse_copies(_parse_tracks(tracks).where("drawable").select(*LINE_ORDER))
     return drawable.join(events.where(rules.has_fields(*EVENT)), "case_id", "left_semi")
 
 
@@ -115,7 +116,7 @@ def chart_marks(events: DataFrame, points: DataFrame) -> DataFrame:
     number = F.col("mmsi").cast("string")
     lines = points.groupBy("case_id", "mmsi").agg(
         F.format_string("%s (%s)", F.coalesce(first_name, number), number).alias("label"),
-        F.count("*").alias("n_points"),
+        F.sum("copies").alias("n_points"),
         first["latitude"].alias("start_lat"),
         first["longitude"].alias("start_lon"),
         last["latitude"].alias("end_lat"),

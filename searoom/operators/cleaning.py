@@ -56,7 +56,7 @@ def area_positions(
 ) -> DataFrame:
     """The valid reports inside the search area, with `dist_from_center_nm`."""
     # On the raw columns, the boxes reach the scan and spare distant reports the parsing.
-    inside = raw.where(all_of(rules.area_rules(settings).values()))
+    inside = raw.where(rules.in_search_area(settings))
     distance = rules.distance_from_center_nm(settings)
     return valid_reports(inside, settings, keep).withColumn("dist_from_center_nm", distance)
 

@@ -14,9 +14,11 @@ from searoom.primitives.joins import rows_in_windows
 from searoom.primitives.proximity import close_pairs
 from searoom.primitives.ranks import top_rows
 from searoom.settings import DEFAULTS, Settings
+from searoom.sources.scratch import materialize
 
 VESSEL_PAIR = ("mmsi_1", "mmsi_2")
 CANDIDATE_KEY = (*VESSEL_PAIR, "time_1", "time_2")
+CLOSEST_FIRST = ("dist_m", *CANDIDATE_KEY)
 # The columns of a candidate, in the order of the top-encounters file.
 CANDIDATE_COLUMNS = (
     "mmsi_1",
@@ -49,7 +51,7 @@ _SIDE_NAMES = {
 
 
 def flatten_pairs(pairs: DataFrame) -> DataFrame:
-    """Add `course_diff`, and the fields of the reports `a` and `b` as `mmsi_1`, `time_2` and so on."""
+    """Add `course_diff`, and the fields of `a` and `b` as `mmsi_1`, `time_2` and so on."""
     present = pairs.schema["a"].dataType.names
     sides = [
         F.col(f"{struct}.{field}").alias(f"{name}_{number}")
@@ -105,7 +107,7 @@ def find_candidates(
 
 def top_encounters(candidates: DataFrame, k: int, scope: Sequence[str] = ()) -> DataFrame:
     """The `k` closest candidates with their `rank_no`; ties go by vessels and times."""
-    return top_rows(candidates, ["dist_m", *CANDIDATE_KEY], k, scope)
+    return top_rows(candidates, CLOSEST_FIRST, k, scope)
 
 
 def midpoint(first: str, second: str) -> Column:
@@ -115,7 +117,8 @@ def midpoint(first: str, second: str) -> Column:
 
 def closest_encounter(candidates: DataFrame) -> DataFrame:
     """The closest candidate as an event of vessels A and B; no row if there is no candidate."""
-    return top_encounters(candidates.select(*CANDIDATE_COLUMNS), 1).select(
+    closest = candidates.orderBy(*CLOSEST_FIRST).limit(1)
+    return closest.select(
         F.col("mmsi_1").alias("mmsi_a"),
         F.col("mmsi_2").alias("mmsi_b"),
         F.col("vessel_1").alias("name_a"),
@@ -155,7 +158,9 @@ def extract_tracks(
 
 def vessel_pairs(candidates: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per vessel pair, its closest candidate and the number of all its candidates."""
-    closest = least_by("dist_m", F.col("time_1").alias("event_ts"), "time_2", "vessel_1", "vessel_2")
+    closest = least_by(
+        "dist_m", F.col("time_1").alias("event_ts"), "time_2", "vessel_1", "vessel_2"
+    )
     shown = [f"closest.{name}" for name in ("vessel_1", "vessel_2", "event_ts", "dist_m")]
     return (
         candidates.groupBy(*scope, *VESSEL_PAIR)
@@ -207,10 +212,10 @@ def minute_edge_misses(tolerant: DataFrame) -> DataFrame:
 
 
 def encounter_minutes(points: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per vessel pair and minute, how many pairs of points meet the encounter rules, how closely."""
+    """Per vessel pair and minute, the pairs of points that meet the encounter rules."""
     minute = floor_time("time_1", settings.bucket_s).alias("minute_ts")
     return (
-        encounter_pairs(motion(points), settings)
+        encounter_pairs(materialize(motion(points).where(can_meet(settings))), settings)
         .groupBy(*VESSEL_PAIR, minute)
         .agg(F.count("*").alias("n_pairs"), F.min("dist_m").alias("min_dist_m"))
     )

@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 from searoom.functions import rules
 from searoom.functions.columns import any_of, greatest_by
 from searoom.functions.geo import distance_m, initial_bearing, point
-from searoom.functions.times import (
-    epoch_seconds,
-    from_epoch_seconds,
-    seconds,
-    seconds_between,
-    time_bucket,
-)
+from searoom.functions.times import epoch_seconds, from_epoch_seconds, seconds_between, time_bucket
 from searoom.operators.encounters import VESSEL_PAIR, midpoint, vessel_windows
 from searoom.operators.tracks import (
     POSITION,
@@ -79,9 +73,11 @@ def time_aligned_separation(
 ) -> DataFrame:
     """How close the vessels really came, comparing interpolated positions at the same second.
 
-    A candidate compares reports sent up to a minute apart, in which a ship sails hundreds of metres.
+    A candidate compares reports up to a minute apart, in which a ship sails hundreds of metres.
     """
-    separations = closest_aligned_second(episodes, EPISODE_KEY, "closest_ts", valid, settings, reach_s)
+    separations = closest_aligned_second(
+        episodes, EPISODE_KEY, "closest_ts", valid, settings, reach_s
+    )
     return episodes.join(separations, list(EPISODE_KEY), "left").select(
         *EPISODE_KEY,
         F.col("min_dist_m").alias("reported_dist_m"),
@@ -217,8 +213,9 @@ def rescue_responses(
     service_craft = senders.where(rules.is_service_craft(settings)).select("mmsi").distinct()
     points = track_points(lookup_join(valid, service_craft, ["mmsi"], "left_semi"), "longitude")
     period = time_bucket("closest_ts", within_s)
+    periods = F.explode(F.array(period, period + 1)).alias("period")
     scenes = episodes.where(F.col("min_dist_m") <= max_episode_dist_m).select(
-        *EPISODE_KEY, "closest_ts", *POSITION, F.explode(F.array(period, period + 1)).alias("period")
+        *EPISODE_KEY, "closest_ts", *POSITION, periods
     )
     timed_points = points.withColumn("period", time_bucket("ts", within_s))
     responder = F.col("a.mmsi")
@@ -238,7 +235,7 @@ def rescue_responses(
 
 
 def with_near_encounter(moments: DataFrame, episodes: DataFrame, reach_s: int = 300) -> DataFrame:
-    """Add to distinct rows with `mmsi` and `ts` whether that vessel had an encounter around then."""
+    """Add to rows with `mmsi` and `ts` whether that vessel had an encounter around then."""
     events = episodes.select(*VESSEL_PAIR, "closest_ts")
     around = vessel_windows(events, VESSEL_PAIR, "closest_ts", -reach_s, reach_s)
     # The windows that reach into one block are at least as long as it, so each covers its start or

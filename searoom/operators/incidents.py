@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions import rules
-from searoom.functions.columns import all_of, holds, least_by
+from searoom.functions.columns import least_by
 from searoom.functions.times import seconds, seconds_between, time_bucket
 from searoom.operators.encounters import VESSEL_PAIR, vessel_windows
 from searoom.operators.episodes import points_in_windows
@@ -84,7 +84,7 @@ def _stages_passed(
     windows: DataFrame, valid: DataFrame, clean: DataFrame, settings: Settings
 ) -> DataFrame:
     """Per incident, the stages that the best report of its worse-off vessel passed."""
-    in_area = all_of(rules.area_rules(settings).values())
+    in_area = rules.in_search_area(settings)
     heard = valid.select("mmsi", "ts", F.when(in_area, 2).otherwise(1).alias("stages"))
     staged = heard.unionByName(clean.select("mmsi", "ts", F.lit(3).alias("stages")))
     per_second = (

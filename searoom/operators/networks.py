@@ -32,7 +32,9 @@ def encounter_network_components(candidates: DataFrame) -> DataFrame:
     )
 
 
-def multi_vessel_situations(episodes: DataFrame, gap_s: int = 300, min_vessels: int = 3) -> DataFrame:
+def multi_vessel_situations(
+    episodes: DataFrame, gap_s: int = 300, min_vessels: int = 3
+) -> DataFrame:
     """Chains of episodes that share a vessel and follow each other within `gap_s`.
 
     Episodes are not paired with each other, which would be quadratic for a busy vessel. Each
@@ -69,7 +71,8 @@ def encounter_hotspots(episodes: DataFrame, settings: Settings = DEFAULTS) -> Da
     """Cells with more episodes than average, united with those they touch and ranked."""
     cells = materialize(episodes_per_cell(episodes, settings).drop("min_dist_m"))
     n_cells, n_episodes = cells.agg(F.count("*"), total("n_episodes")).first()
-    hot = cells.where(F.col("n_episodes") * n_cells > n_episodes).withColumn("node", F.struct(*CELL))
+    above_average = F.col("n_episodes") * n_cells > n_episodes
+    hot = cells.where(above_average).withColumn("node", F.struct(*CELL))
     touching = spread_to_neighbours(hot.select(*CELL, F.col("node").alias("source"))).join(
         hot.select(*CELL, F.col("node").alias("target")), list(CELL)
     )

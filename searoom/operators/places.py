@@ -106,7 +106,9 @@ def with_nearest_port(places: DataFrame, ports: DataFrame) -> DataFrame:
 
 def port_passages(stops: DataFrame, max_duration_s: int = DAY_S) -> DataFrame:
     """Each trip of a vessel from a stop in one port to its next port stop, if that is elsewhere."""
-    calls = stops.where(F.col("port_id").isNotNull()).select("mmsi", "start_ts", "end_ts", "port_id")
+    calls = stops.where(F.col("port_id").isNotNull()).select(
+        "mmsi", "start_ts", "end_ts", "port_id"
+    )
     duration_s = seconds_between("previous.end_ts", "start_ts")
     return (
         with_neighbours(calls, ["mmsi"], ["start_ts"], ["end_ts", "port_id"])
@@ -121,7 +123,7 @@ def port_passages(stops: DataFrame, max_duration_s: int = DAY_S) -> DataFrame:
 
 
 def port_to_port_flows(stops: DataFrame) -> DataFrame:
-    """Per ordered pair of ports, the passages, the vessels that made them and the usual duration."""
+    """Per ordered pair of ports, the passages, their vessels and the usual duration."""
     route = ["from_port_id", "to_port_id"]
     passages = materialize(port_passages(stops))
     counts = passages.groupBy(*route).agg(

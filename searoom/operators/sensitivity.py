@@ -150,7 +150,9 @@ def _clean_under_any(steps: DataFrame, variants: Mapping[str, Settings]) -> Data
         )
         for name, variant in variants.items()
     }
-    stored = materialize(motion(steps.where("plausible").withColumns(verdicts), "copies", *variants))
+    stored = materialize(
+        motion(steps.where("plausible").withColumns(verdicts), "copies", *variants)
+    )
     idle_under = {
         f"idle_{name}": ~is_moving_vessel(mean_sog(F.col(f"{name}.ordinary")), variant)
         for name, variant in variants.items()

@@ -21,12 +21,14 @@ def daily_vessel_sketches(points: DataFrame, areas: DataFrame) -> DataFrame:
     return (
         in_watch_areas(points, areas)
         .groupBy("area_id", F.to_date("ts").alias("report_date"))
-        .agg(F.count("*").alias("n_points"), F.hll_sketch_agg("mmsi", HLL_PRECISION).alias("vessels"))
+        .agg(
+            F.count("*").alias("n_points"), F.hll_sketch_agg("mmsi", HLL_PRECISION).alias("vessels")
+        )
     )
 
 
 def running_vessel_estimates(sketches: DataFrame) -> DataFrame:
-    """From daily sketches, the distinct vessels of each day, its trailing week and all days so far."""
+    """From daily sketches, the distinct vessels of each day, its last week and all so far."""
     by_day = Window.partitionBy("area_id").orderBy(F.unix_date("report_date"))
 
     def since(first_day: int) -> Column:

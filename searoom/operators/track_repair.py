@@ -100,7 +100,9 @@ def _unite_across_chunks(scanned: DataFrame) -> DataFrame:
             F.struct("mmsi", F.col("last_second").alias("track_id")).alias("target"),
         )
     )
-    united = connected_components(seams).select("node.*", F.col("component.track_id").alias("whole"))
+    united = connected_components(seams).select(
+        "node.*", F.col("component.track_id").alias("whole")
+    )
     renamed = lookup_join(scanned, united, ["mmsi", "track_id"], "left")
     return renamed.withColumn("track_id", F.coalesce("whole", "track_id"))
 

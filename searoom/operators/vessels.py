@@ -111,6 +111,5 @@ def vessel_name_history(valid: DataFrame) -> DataFrame:
     )
     versions = with_running_count(changes, ["mmsi"], "valid_from", F.lit(True), "version_no")
     valid_to = F.col("following.valid_from").alias("valid_to")
-    return with_neighbours(versions, ["mmsi"], ["valid_from"], ["valid_from"], following=True).select(
-        "mmsi", "version_no", "vessel_name", "valid_from", valid_to
-    )
+    linked = with_neighbours(versions, ["mmsi"], ["valid_from"], ["valid_from"], following=True)
+    return linked.select("mmsi", "version_no", "vessel_name", "valid_from", valid_to)

@@ -1,6 +1,6 @@
 """Ready-made queries. Each takes a session and a data folder, and returns a DataFrame.
 
-They run with the default settings. Those that write files take an optional `output_dir` and
-otherwise write to a new folder under `spark.checkpoint.dir`, which they log. Where plain SQL can
-say what a query returns, `sql/<query>.sql` does, and the tests hold the query to it.
+Those that depend on limits take optional `settings`. Those that write files take an optional
+`output_dir` and otherwise write to a new folder under `spark.checkpoint.dir`, which they log.
+Where plain SQL can say what a query returns, `sql/<query>.sql` does, and the tests hold it to that.
 """

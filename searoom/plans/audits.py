@@ -5,18 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.operators import cases, cleaning, quality, sketches, tracks, vessels
-from searoom.plans import stages
-from searoom.sources.tables import read_reports, read_table
+from searoom.plans.stages import Stages
+from searoom.settings import DEFAULTS, Settings
+from searoom.sources.reports import read_reports
+from searoom.sources.tables import read_table
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many reports each cleaning rule receives and removes."""
-    return quality.cleaning_funnel(read_reports(spark, data_dir))
+    return quality.cleaning_funnel(read_reports(spark, data_dir), settings)
 
 
-def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_quality_profile(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Missing and out-of-range values per field and delivery day."""
-    return quality.field_quality_profile(read_reports(spark, data_dir))
+    return quality.field_quality_profile(read_reports(spark, data_dir), settings)
 
 
 def feed_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,44 +33,66 @@ def heavy_transmitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.heavy_transmitters(read_reports(spark, data_dir))
 
 
-def keyword_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_exclusion_audit(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The vessels that service keywords hit, and those hit only inside a longer word."""
-    return quality.keyword_exclusion_audit(stages.in_area(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return quality.keyword_exclusion_audit(data.in_area, settings)
 
 
-def status_speed_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_speed_conflicts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Vessels hidden from the search because they sail under a stationary status."""
-    return quality.status_speed_conflicts(stages.in_area(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return quality.status_speed_conflicts(data.in_area, settings)
 
 
-def two_sided_glitches(spark: SparkSession, data_dir: str) -> DataFrame:
+def two_sided_glitches(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """True position jumps, told from the good reports after them by looking both ways."""
-    return cleaning.two_sided_glitches(stages.in_area(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return cleaning.two_sided_glitches(data.in_area, settings)
 
 
-def clean_positions_revised(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_positions_revised(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Clean positions by rules that lose fewer good reports and let no service craft through."""
-    return cleaning.clean_positions_revised(stages.in_area(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return cleaning.clean_positions_revised(data.in_area, settings)
 
 
-def approx_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_speed_quantiles(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The upper quantiles of implied speed per ship type, to judge the speed limit by."""
-    return sketches.implied_speed_quantiles(stages.steps(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return sketches.implied_speed_quantiles(data.steps)
 
 
-def shared_mmsi_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_mmsi_suspects(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The ids and days with so many jumps that several vessels must be sending the id."""
-    return tracks.shared_mmsi_suspects(stages.points(spark, data_dir, "longitude"))
+    data = Stages(spark, data_dir, settings)
+    return tracks.shared_mmsi_suspects(data.points(through="longitude"), settings)
 
 
-def vessel_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def vessel_activity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every vessel in the area: name, ends of track, mean speed and what survives cleaning."""
-    return vessels.vessel_activity(stages.steps(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return vessels.vessel_activity(data.steps, settings)
 
 
-def vessel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def vessel_name_history(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The names that each vessel sent, with the period in which each held."""
-    return vessels.vessel_name_history(stages.valid(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return vessels.vessel_name_history(data.valid)
 
 
 def summary_file_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,9 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from searoom.plans import audits, encounters, maintenance, models, search, streams, tracks, traffic
 
@@ -33,9 +34,11 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def writes_files(query: Callable[..., DataFrame]) -> bool:
-    """Whether a query takes an `output_dir`."""
-    return "output_dir" in inspect.signature(query).parameters
+def run_query(name: str, spark: SparkSession, data_dir: str, **options: Any) -> DataFrame:
+    """Run a query with those of the options, such as `settings` or `output_dir`, that it takes."""
+    query = all_queries()[name]
+    taken = inspect.signature(query).parameters
+    return query(spark, data_dir, **{key: value for key, value in options.items() if key in taken})
 
 
 def has_definition(name: str) -> bool:

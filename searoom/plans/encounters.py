@@ -5,119 +5,168 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.operators import approaches, encounters, episodes, incidents, networks, sensitivity
-from searoom.plans import stages
-from searoom.settings import DEFAULTS
-from searoom.sources.scratch import materialize
+from searoom.plans.stages import Stages, output_folder
+from searoom.settings import DEFAULTS, Settings
 from searoom.sources.stored_table import StoredTable
-from searoom.sources.tables import read_table
 
 
-def pair_rule_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_rule_funnel(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many pairs of neighbouring reports there are, and how many each pair rule leaves."""
-    return sensitivity.pair_rule_funnel(stages.clean(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return sensitivity.pair_rule_funnel(data.clean, settings)
 
 
-def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How the findings change with the limits on distance, speed and course difference."""
-    return sensitivity.threshold_sweep(stages.clean(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return sensitivity.threshold_sweep(data.clean, settings)
 
 
-def exclusion_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclusion_rule_comparison(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The vessel pairs that would lead if fishing vessels or service craft were let in."""
-    return sensitivity.exclusion_rule_comparison(stages.steps(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return sensitivity.exclusion_rule_comparison(data.steps, settings)
 
 
-def encounters_within_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounters_within_tolerance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Close pairs of reports up to a minute apart, also across the end of a clock minute."""
-    return encounters.encounters_within_tolerance(stages.clean(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return encounters.encounters_within_tolerance(data.clean, settings)
 
 
-def minute_edge_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+def minute_edge_misses(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The vessel pairs that the same-minute rule misses or shows as farther apart."""
-    return encounters.minute_edge_misses(encounters_within_tolerance(spark, data_dir))
+    return encounters.minute_edge_misses(encounters_within_tolerance(spark, data_dir, settings))
 
 
-def top_vessel_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_vessel_pairs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The ten closest distinct vessel pairs."""
-    return encounters.top_vessel_pairs(stages.candidates(spark, data_dir), DEFAULTS.top_k)
+    data = Stages(spark, data_dir, settings)
+    return encounters.top_vessel_pairs(data.candidates, settings.top_k)
 
 
-def worldwide_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+def worldwide_encounters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Close encounters anywhere on Earth, per vessel pair and minute."""
-    eligible = stages.points(spark, data_dir).where(encounters.can_meet(DEFAULTS))
-    return encounters.encounter_minutes(materialize(eligible))
+    data = Stages(spark, data_dir, settings)
+    return encounters.encounter_minutes(data.points(), settings)
 
 
-def closest_point_of_approach(spark: SparkSession, data_dir: str) -> DataFrame:
+def closest_point_of_approach(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How closely and how soon nearby vessels will pass if they hold speed and course."""
-    return approaches.closest_point_of_approach(stages.clean(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return approaches.closest_point_of_approach(data.clean, settings)
 
 
-def nearest_vessel_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_vessel_per_minute(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each moving vessel's neighbours within a mile, and the nearest, minute by minute."""
-    return approaches.nearest_vessel_per_minute(stages.clean(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return approaches.nearest_vessel_per_minute(data.clean)
 
 
-def parallel_sailing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def parallel_sailing_spells(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Tows, escorts and slow overtakings, which the course rule hides."""
-    return approaches.parallel_sailing_spells(stages.clean(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return approaches.parallel_sailing_spells(data.clean, settings)
 
 
-def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_episodes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """One row per meeting of two vessels, with its start, end and closest moment."""
-    return episodes.encounter_episodes(stages.candidates(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return episodes.encounter_episodes(data.candidates, settings)
 
 
-def time_aligned_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_aligned_separation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each episode's least distance between positions at the very same second."""
-    found, valid = stages.episodes(spark, data_dir), stages.valid(spark, data_dir)
-    return episodes.time_aligned_separation(found, valid)
+    data = Stages(spark, data_dir, settings)
+    return episodes.time_aligned_separation(data.episodes, data.valid, settings)
 
 
-def encounter_aftermath(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_aftermath(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Signs of real contact: vessels that slow sharply or fall silent after an episode."""
-    found, valid = stages.episodes(spark, data_dir), stages.valid(spark, data_dir)
-    return episodes.encounter_aftermath(found, valid)
+    data = Stages(spark, data_dir, settings)
+    return episodes.encounter_aftermath(data.episodes, data.valid)
 
 
-def encounter_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_geometry(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each episode as head-on, crossing or overtaking."""
-    found, valid = stages.episodes(spark, data_dir), stages.valid(spark, data_dir)
-    return episodes.encounter_geometry(found, valid)
+    data = Stages(spark, data_dir, settings)
+    return episodes.encounter_geometry(data.episodes, data.valid)
 
 
-def rescue_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescue_responses(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Service craft that came to the place of a very close episode, and how soon."""
-    found, valid = stages.episodes(spark, data_dir), stages.valid(spark, data_dir)
-    return episodes.rescue_responses(found, valid)
+    data = Stages(spark, data_dir, settings)
+    return episodes.rescue_responses(data.episodes, data.valid, settings)
 
 
-def episode_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def episode_review_sample(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """A weighted sample of episodes from each distance band, for checking by hand."""
-    return episodes.review_sample(stages.episodes(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return episodes.review_sample(data.episodes)
 
 
-def encounter_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_network_components(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The groups of vessels that chains of encounters link together."""
-    return networks.encounter_network_components(stages.candidates(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return networks.encounter_network_components(data.candidates)
 
 
-def multi_vessel_situations(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_vessel_situations(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Episodes that share vessels and time, united into situations of three or more vessels."""
-    return networks.multi_vessel_situations(stages.episodes(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return networks.multi_vessel_situations(data.episodes)
 
 
-def incident_tracks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def incident_tracks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """The tracks around every reported incident, stored sorted so that one is quick to look up."""
-    reported = read_table(spark, data_dir, "incident_reports")
-    tracks = incidents.incident_tracks(reported, stages.valid(spark, data_dir))
-    table = StoredTable(spark, stages.output_folder(spark, output_dir, "incident_tracks"))
-    table.replace(tracks.repartition("incident_id").sortWithinPartitions("incident_id", "mmsi", "ts"))
+    data = Stages(spark, data_dir, settings)
+    tracks = incidents.incident_tracks(data.table("incident_reports"), data.valid, settings)
+    order = ["incident_id", "mmsi", "ts"]
+    table = StoredTable(spark, output_folder(spark, output_dir, "incident_tracks"))
+    table.replace(tracks.repartition("incident_id").sortWithinPartitions(*order))
     return table.read()
 
 
-def incident_match_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_match_check(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which reported incidents the search found, and why it missed the others."""
-    reported, clean = read_table(spark, data_dir, "incident_reports"), stages.clean(spark, data_dir)
-    found, valid = stages.episodes_of(clean), stages.valid(spark, data_dir)
-    return incidents.incident_match_check(reported, found, valid, clean)
+    data = Stages(spark, data_dir, settings)
+    reported = data.table("incident_reports")
+    return incidents.incident_match_check(reported, data.episodes, data.valid, data.clean, settings)

@@ -10,34 +10,46 @@ from pyspark.sql import functions as F
 from searoom.jobs.ingest import Ingest
 from searoom.jobs.merges import EncounterTable, PositionTable, VesselRegister
 from searoom.plans.stages import output_folder
+from searoom.settings import DEFAULTS, Settings
 from searoom.sources.deliveries import split_by_file_date
-from searoom.sources.tables import read_reports, read_table
+from searoom.sources.reports import read_reports
+from searoom.sources.tables import read_table
 
 
 def ingest_with_quarantine(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store the good CSV lines, quarantine the others, and account for every line of each file."""
-    ingest = Ingest(spark, output_folder(spark, output_dir, "ingest_with_quarantine"))
+    ingest = Ingest(spark, output_folder(spark, output_dir, "ingest_with_quarantine"), settings)
     ingest.load_lines(read_table(spark, data_dir, "ais_csv_lines"))
     return ingest.account()
 
 
 def daily_position_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    n_batches: int = 2,
 ) -> DataFrame:
     """Merge the reports, batch by batch, into a table with one position per vessel and second."""
-    positions = PositionTable(spark, output_folder(spark, output_dir, "daily_position_merge"))
+    folder = output_folder(spark, output_dir, "daily_position_merge")
+    positions = PositionTable(spark, folder, settings)
     for batch in split_by_file_date(read_reports(spark, data_dir), n_batches):
         positions.merge(batch)
     return positions.read()
 
 
 def vessel_registry_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    n_batches: int = 2,
 ) -> DataFrame:
     """Merge the reports, batch by batch, into a register of each vessel's latest particulars."""
-    register = VesselRegister(spark, output_folder(spark, output_dir, "vessel_registry_upsert"))
+    folder = output_folder(spark, output_dir, "vessel_registry_upsert")
+    register = VesselRegister(spark, folder, settings)
     for batch in split_by_file_date(read_reports(spark, data_dir), n_batches):
         register.merge(batch)
     return register.read()
@@ -46,11 +58,12 @@ def vessel_registry_upsert(
 def encounter_table_refresh(
     spark: SparkSession,
     data_dir: str,
+    settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     old_version_until: date = date(2021, 12, 15),
 ) -> DataFrame:
-    """Store the candidates known on one day, refresh them with all later files, and list changes."""
-    table = EncounterTable(spark, output_folder(spark, output_dir, "encounter_table_refresh"))
-    reports = read_reports(spark, data_dir)
+    """Store the candidates known on one day, refresh them with later files and list changes."""
+    folder = output_folder(spark, output_dir, "encounter_table_refresh")
+    table, reports = EncounterTable(spark, folder, settings), read_reports(spark, data_dir)
     table.refresh(reports.where(F.col("file_date") <= old_version_until))
     return table.refresh(reports)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searoom.jobs import charts, search, separate_searches
+from searoom.jobs import charts, search
+from searoom.jobs.separate_searches import backfill_daily_searches, search_watch_areas
 from searoom.operators import cases, cleaning, encounters
-from searoom.plans import stages
+from searoom.plans.stages import Stages, output_folder
 from searoom.primitives.copies import expand_copies
-from searoom.settings import DEFAULTS
+from searoom.settings import DEFAULTS, Settings
 from searoom.sources import result_files
 from searoom.sources.deliveries import deliver_csv_files
 from searoom.sources.position_csv import read_position_files
+from searoom.sources.reports import read_reports
 from searoom.sources.scratch import materialize, scratch_path
 from searoom.sources.stored_table import StoredTable
-from searoom.sources.tables import read_reports, read_table
+from searoom.sources.tables import read_table
 
 
 def _restored_csv_files(spark: SparkSession, data_dir: str) -> str:
@@ -28,108 +30,122 @@ def load_position_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_position_files(spark, _restored_csv_files(spark, data_dir))
 
 
-def valid_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_reports(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The reports that are complete, from the period under study and sent by a vessel."""
-    return stages.valid(spark, data_dir)
+    return Stages(spark, data_dir, settings).valid
 
 
-def area_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The valid reports in the search area, with their distance from its centre."""
-    return stages.in_area(spark, data_dir)
+    return Stages(spark, data_dir, settings).in_area
 
 
-def implied_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def implied_speeds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each report in the area with the speed it implies, and whether that is plausible."""
-    return expand_copies(materialize(stages.steps(spark, data_dir)))
+    data = Stages(spark, data_dir, settings)
+    return expand_copies(materialize(data.steps))
 
 
-def clean_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The plausible reports of moving vessels that are neither stationary, fishing nor on duty."""
-    clean = stages.clean(spark, data_dir)
-    search.report_clean_rows(clean)
-    return expand_copies(clean)
+    data = Stages(spark, data_dir, settings)
+    search.report_clean_rows(data.clean)
+    return expand_copies(data.clean)
 
 
-def bucketed_positions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bucketed_positions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """Store the clean positions with their cell and minute, so later searches need not clean."""
-    table = StoredTable(spark, stages.output_folder(spark, output_dir, "bucketed_positions"))
-    table.replace(expand_copies(cleaning.with_buckets(stages.clean(spark, data_dir))))
+    data = Stages(spark, data_dir, settings)
+    table = StoredTable(spark, output_folder(spark, output_dir, "bucketed_positions"))
+    table.replace(expand_copies(cleaning.with_buckets(data.clean, settings)))
     return table.read()
 
 
-def encounter_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_candidates(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """All pairs of reports in which two vessels under way come close on differing courses."""
-    candidates = materialize(stages.candidates(spark, data_dir))
+    candidates = materialize(Stages(spark, data_dir, settings).candidates)
     search.report_candidates(candidates)
     return candidates
 
 
-def top_encounters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def top_encounters(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """The ten closest candidates, also written as a CSV file."""
-    top = materialize(encounters.top_encounters(stages.candidates(spark, data_dir), DEFAULTS.top_k))
-    result_files.write_top_encounters(top, stages.output_folder(spark, output_dir, "top_encounters"))
+    data = Stages(spark, data_dir, settings)
+    top = materialize(encounters.top_encounters(data.candidates, settings.top_k))
+    result_files.write_top_encounters(top, output_folder(spark, output_dir, "top_encounters"))
     return top
 
 
-def closest_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
+def closest_encounter(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The closest encounter as one row: both vessels, their reports and the place between them."""
-    return encounters.closest_encounter(stages.candidates(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return encounters.closest_encounter(data.candidates)
 
 
 def closest_encounter_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """The closest encounter as labelled lines, also written as a text file."""
-    lines = materialize(cases.summary_lines(closest_encounter(spark, data_dir)))
+    lines = materialize(cases.summary_lines(closest_encounter(spark, data_dir, settings)))
     if not lines.isEmpty():
-        folder = stages.output_folder(spark, output_dir, "closest_encounter_summary")
+        folder = output_folder(spark, output_dir, "closest_encounter_summary")
         result_files.write_summary(lines, cases.SUMMARY_HEADING, folder)
     return lines
 
 
 def closest_encounter_tracks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Both vessels' clean reports around the closest encounter, also written as a CSV file."""
-    clean = stages.clean(spark, data_dir)
-    tracks = search.event_tracks(clean, encounters.closest_encounter(encounters.find_candidates(clean)))
-    folder = stages.output_folder(spark, output_dir, "closest_encounter_tracks")
-    result_files.write_tracks(tracks, folder)
+    data = Stages(spark, data_dir, settings)
+    event = encounters.closest_encounter(data.candidates)
+    tracks = search.event_tracks(data.clean, event, settings)
+    result_files.write_tracks(tracks, output_folder(spark, output_dir, "closest_encounter_tracks"))
     return tracks
 
 
 def closest_encounter_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """The main job on the archived CSV files: clean, search and write the three result files."""
-    folder = stages.output_folder(spark, output_dir, "closest_encounter_job")
-    return search.search_files(spark, _restored_csv_files(spark, data_dir), folder)
+    folder = output_folder(spark, output_dir, "closest_encounter_job")
+    return search.search_files(spark, _restored_csv_files(spark, data_dir), folder, settings)
 
 
 def plot_data_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What the chart of each archived run shows: lines, labels, their ends and the event."""
-    folder = stages.output_folder(spark, output_dir, "plot_data_job")
+    folder = output_folder(spark, output_dir, "plot_data_job")
     return charts.chart_results(spark, data_dir, folder)
 
 
 def search_then_plot_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """The search and then the chart preparation, handing over through the written files."""
-    folder = stages.output_folder(spark, output_dir, "search_then_plot_job")
-    return charts.search_then_chart(read_reports(spark, data_dir), folder)
+    folder = output_folder(spark, output_dir, "search_then_plot_job")
+    return charts.search_then_chart(read_reports(spark, data_dir), folder, settings)
 
 
 def daily_search_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Each delivery day's closest encounter, from a separate search of that day's reports."""
-    folder = stages.output_folder(spark, output_dir, "daily_search_backfill")
-    return separate_searches.backfill_daily_searches(read_reports(spark, data_dir), folder)
+    folder = output_folder(spark, output_dir, "daily_search_backfill")
+    return backfill_daily_searches(read_reports(spark, data_dir), folder, settings)
 
 
-def multi_area_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def multi_area_search(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """Each watched area's closest encounter, from a separate search of that area."""
-    folder = stages.output_folder(spark, output_dir, "multi_area_search")
-    areas = read_table(spark, data_dir, "watch_areas")
-    return separate_searches.search_watch_areas(read_reports(spark, data_dir), areas, folder)
+    data = Stages(spark, data_dir, settings)
+    folder = output_folder(spark, output_dir, "multi_area_search")
+    return search_watch_areas(data.raw, data.table("watch_areas"), folder, settings)

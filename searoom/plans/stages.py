@@ -1,8 +1,10 @@
-"""The stages that many queries start from, for a data folder."""
+"""The stages that many queries start from."""
 
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,50 +12,64 @@ from searoom.operators import cleaning
 from searoom.operators.encounters import find_candidates
 from searoom.operators.episodes import encounter_episodes
 from searoom.operators.tracks import track_points
+from searoom.settings import DEFAULTS, Settings
+from searoom.sources.reports import read_reports
 from searoom.sources.scratch import fresh_output_folder, materialize
-from searoom.sources.tables import read_reports
+from searoom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid reports."""
-    return cleaning.valid_reports(read_reports(spark, data_dir))
-
-
-def in_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid reports in the search area."""
-    return cleaning.area_positions(read_reports(spark, data_dir))
-
-
-def steps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counted reports in the search area, with their implied speeds."""
-    return cleaning.implied_speeds(in_area(spark, data_dir))
-
-
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counted clean reports."""
-    return cleaning.clean_positions(read_reports(spark, data_dir))
-
-
-def candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encounter candidates."""
-    return find_candidates(clean(spark, data_dir))
-
-
-def episodes_of(clean_reports: DataFrame) -> DataFrame:
-    """The episodes among counted clean reports, stored for repeated reading."""
-    return materialize(encounter_episodes(find_candidates(clean_reports)))
-
-
-def episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The episodes, stored for repeated reading."""
-    return episodes_of(clean(spark, data_dir))
-
-
-def points(spark: SparkSession, data_dir: str, through: str = "cog") -> DataFrame:
-    """The track points, with the columns up to `through`."""
-    return track_points(valid(spark, data_dir), through)
+@dataclass(frozen=True)
+class Stages:
+    """A data folder's reports at each stage of the search. A stage is built when first used."""
+
+    spark: SparkSession
+    data_dir: str
+    settings: Settings = DEFAULTS
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        """The reports as they were received."""
+        return read_reports(self.spark, self.data_dir)
+
+    @cached_property
+    def valid(self) -> DataFrame:
+        """The valid reports."""
+        return cleaning.valid_reports(self.raw, self.settings)
+
+    @cached_property
+    def in_area(self) -> DataFrame:
+        """The valid reports in the search area."""
+        return cleaning.area_positions(self.raw, self.settings)
+
+    @cached_property
+    def steps(self) -> DataFrame:
+        """The counted reports in the search area, with their implied speeds."""
+        return cleaning.implied_speeds(self.in_area, self.settings)
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        """The counted clean reports, stored for repeated reading."""
+        return cleaning.moving_traffic(self.steps, self.settings)
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """The encounter candidates."""
+        return find_candidates(self.clean, self.settings)
+
+    @cached_property
+    def episodes(self) -> DataFrame:
+        """The episodes, stored for repeated reading."""
+        return materialize(encounter_episodes(self.candidates, self.settings))
+
+    def points(self, through: str = "cog") -> DataFrame:
+        """The track points, with the columns up to `through`."""
+        return track_points(self.valid, through)
+
+    def table(self, name: str) -> DataFrame:
+        """One of the folder's other tables."""
+        return read_table(self.spark, self.data_dir, name)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, label: str) -> str:

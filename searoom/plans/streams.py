@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.plans.stages import output_folder
+from searoom.settings import DEFAULTS, Settings
 from searoom.sources.deliveries import split_by_file, split_by_file_date
-from searoom.sources.tables import read_reports, read_table
+from searoom.sources.reports import read_reports
+from searoom.sources.tables import read_table
 from searoom.streaming.alerts import SilenceAlerts, SpeedAlerts
 from searoom.streaming.encounters import EncounterCandidates, EncounterEpisodes
 from searoom.streaming.job import StreamJob
@@ -20,64 +22,67 @@ def _replay_reports(job: StreamJob, data_dir: str) -> DataFrame:
     return job.replay(split_by_file_date(read_reports(job.spark, data_dir), REPLAY_DELIVERIES))
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
     """Watch a folder for CSV files and append their valid reports from the search area."""
-    job = FileIngest(spark, output_folder(spark, output_dir, "stream_file_ingest"))
-    return job.replay(split_by_file(read_table(spark, data_dir, "ais_csv_lines"), REPLAY_DELIVERIES))
+    folder = output_folder(spark, output_dir, "stream_file_ingest")
+    parts = split_by_file(read_table(spark, data_dir, "ais_csv_lines"), REPLAY_DELIVERIES)
+    return FileIngest(spark, folder, settings).replay(parts)
 
 
 def stream_unique_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Pass on each timely position of a feed once, and set untimely reports aside."""
-    job = UniqueReports(spark, output_folder(spark, output_dir, "stream_unique_reports"))
-    return _replay_reports(job, data_dir)
+    folder = output_folder(spark, output_dir, "stream_unique_reports")
+    return _replay_reports(UniqueReports(spark, folder, settings), data_dir)
 
 
 def stream_latest_positions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a live table of every vessel's last known position."""
-    job = LatestPositions(spark, output_folder(spark, output_dir, "stream_latest_positions"))
-    return _replay_reports(job, data_dir)
+    folder = output_folder(spark, output_dir, "stream_latest_positions")
+    return _replay_reports(LatestPositions(spark, folder, settings), data_dir)
 
 
 def stream_speed_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Alert whenever a vessel on a feed seems to move implausibly fast."""
-    job = SpeedAlerts(spark, output_folder(spark, output_dir, "stream_speed_alerts"))
-    return _replay_reports(job, data_dir)
+    folder = output_folder(spark, output_dir, "stream_speed_alerts")
+    return _replay_reports(SpeedAlerts(spark, folder, settings), data_dir)
 
 
 def stream_silence_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Alert when a vessel under way in the search area stops reporting."""
-    job = SilenceAlerts(spark, output_folder(spark, output_dir, "stream_silence_alerts"))
-    return _replay_reports(job, data_dir)
+    folder = output_folder(spark, output_dir, "stream_silence_alerts")
+    return _replay_reports(SilenceAlerts(spark, folder, settings), data_dir)
 
 
 def stream_encounter_candidates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Detect close encounters on a feed."""
-    job = EncounterCandidates(spark, output_folder(spark, output_dir, "stream_encounter_candidates"))
-    return _replay_reports(job, data_dir)
+    folder = output_folder(spark, output_dir, "stream_encounter_candidates")
+    return _replay_reports(EncounterCandidates(spark, folder, settings), data_dir)
 
 
 def stream_encounter_episodes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Keep one alert per meeting of two vessels on a feed."""
-    job = EncounterEpisodes(spark, output_folder(spark, output_dir, "stream_encounter_episodes"))
-    return _replay_reports(job, data_dir)
+    folder = output_folder(spark, output_dir, "stream_encounter_episodes")
+    return _replay_reports(EncounterEpisodes(spark, folder, settings), data_dir)
 
 
 def stream_area_traffic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Follow the traffic in each watched area over a sliding hour."""
+    folder = output_folder(spark, output_dir, "stream_area_traffic")
     areas = read_table(spark, data_dir, "watch_areas")
-    job = AreaTraffic(spark, output_folder(spark, output_dir, "stream_area_traffic"), areas)
-    return _replay_reports(job, data_dir)
+    return _replay_reports(AreaTraffic(spark, folder, areas, settings), data_dir)

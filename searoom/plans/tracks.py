@@ -6,59 +6,82 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searoom.operators import places, simplification, track_repair, tracks
 from searoom.operators.episodes import with_near_encounter
-from searoom.plans import stages
-from searoom.sources.tables import read_table
+from searoom.plans.stages import Stages
+from searoom.settings import DEFAULTS, Settings
 
 
-def track_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_points(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One usable point per vessel and second, with the reports and positions it stands for."""
-    return tracks.counted_track_points(stages.valid(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return tracks.counted_track_points(data.valid)
 
 
-def track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def track_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Tracks cut at long silences, with each segment's duration, distance and speed."""
-    return tracks.track_segments(stages.points(spark, data_dir, "sog"))
+    data = Stages(spark, data_dir, settings)
+    return tracks.track_segments(data.points(through="sog"), settings)
 
 
-def resampled_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def resampled_tracks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each vessel's position at every full minute at which it is known."""
-    return tracks.resampled_tracks(stages.points(spark, data_dir, "longitude"))
+    data = Stages(spark, data_dir, settings)
+    return tracks.resampled_tracks(data.points(through="longitude"), settings)
 
 
-def simplified_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def simplified_tracks(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Tracks thinned so that every dropped position is still known within 50 metres."""
-    return simplification.simplified_tracks(stages.points(spark, data_dir, "longitude"))
+    data = Stages(spark, data_dir, settings)
+    return simplification.simplified_tracks(data.points(through="longitude"), settings)
 
 
-def last_good_speed_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def last_good_speed_filter(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each track point, accepted if it can be reached from the last accepted one."""
-    return track_repair.last_good_speed_filter(stages.points(spark, data_dir, "longitude"))
+    data = Stages(spark, data_dir, settings)
+    return track_repair.last_good_speed_filter(data.points(through="longitude"), settings)
 
 
-def shared_mmsi_track_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_mmsi_track_split(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The separate tracks behind each id: vessels that share it, and stray points."""
-    assigned = track_repair.assign_tracks(stages.points(spark, data_dir, "longitude"))
+    data = Stages(spark, data_dir, settings)
+    assigned = track_repair.assign_tracks(data.points(through="longitude"), settings)
     return track_repair.split_tracks(assigned)
 
 
-def sharp_manoeuvres(spark: SparkSession, data_dir: str) -> DataFrame:
+def sharp_manoeuvres(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Sudden turns and losses of speed, and whether they happened around an encounter."""
-    manoeuvres = tracks.sharp_manoeuvres(stages.points(spark, data_dir))
-    return with_near_encounter(manoeuvres, stages.episodes(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return with_near_encounter(tracks.sharp_manoeuvres(data.points(), settings), data.episodes)
 
 
-def stationary_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+def stationary_stops(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """When and where vessels lay still, in a port or at sea."""
-    ports = read_table(spark, data_dir, "ports")
-    return places.stationary_stops(stages.points(spark, data_dir, "sog"), ports)
+    data = Stages(spark, data_dir, settings)
+    return places.stationary_stops(data.points(through="sog"), data.table("ports"), settings)
 
 
-def port_to_port_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def port_to_port_flows(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The passages between each two ports and their usual duration."""
-    return places.port_to_port_flows(stationary_stops(spark, data_dir))
+    return places.port_to_port_flows(stationary_stops(spark, data_dir, settings))
 
 
-def watch_area_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def watch_area_visits(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each stay of a vessel in a watched area, and whether it was seen leaving."""
-    areas = read_table(spark, data_dir, "watch_areas")
-    return places.watch_area_visits(stages.points(spark, data_dir, "longitude"), areas)
+    data = Stages(spark, data_dir, settings)
+    points = data.points(through="longitude")
+    return places.watch_area_visits(points, data.table("watch_areas"), settings)

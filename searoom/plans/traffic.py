@@ -6,49 +6,65 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searoom.operators import networks, sketches, traffic
 from searoom.operators.vessels import vessel_register
-from searoom.plans import stages
+from searoom.plans.stages import Stages, output_folder
+from searoom.settings import DEFAULTS, Settings
 from searoom.sources.stored_table import StoredTable
-from searoom.sources.tables import read_table
 
 
-def traffic_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_density_grid(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Moving traffic per map cell, for each day and for the whole period."""
-    return traffic.traffic_density_grid(stages.clean(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return traffic.traffic_density_grid(data.clean, settings)
 
 
-def neighbourhood_congestion(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbourhood_congestion(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How crowded the water around each map cell gets, and when."""
-    return traffic.neighbourhood_congestion(stages.clean(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return traffic.neighbourhood_congestion(data.clean, settings)
 
 
-def encounter_risk_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_risk_grid(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Where encounters are frequent for the amount of traffic."""
-    clean = stages.clean(spark, data_dir)
-    return traffic.encounter_risk_grid(clean, stages.episodes_of(clean))
+    data = Stages(spark, data_dir, settings)
+    return traffic.encounter_risk_grid(data.clean, data.episodes, settings)
 
 
-def encounter_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def encounter_hotspots(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The connected stretches of water where encounters concentrate."""
-    return networks.encounter_hotspots(stages.episodes(spark, data_dir))
+    data = Stages(spark, data_dir, settings)
+    return networks.encounter_hotspots(data.episodes, settings)
 
 
-def vessel_encounter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def vessel_encounter_rates(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Vessels ranked by their encounters, beside their time under way."""
-    clean = stages.clean(spark, data_dir)
-    return traffic.vessel_encounter_rates(clean, stages.episodes_of(clean))
+    data = Stages(spark, data_dir, settings)
+    return traffic.vessel_encounter_rates(data.clean, data.episodes)
 
 
-def ship_type_encounter_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def ship_type_encounter_matrix(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Which kinds of ships meet, how often and how closely."""
-    register = vessel_register(stages.valid(spark, data_dir))
-    return traffic.ship_type_encounter_matrix(stages.episodes(spark, data_dir), register)
+    data = Stages(spark, data_dir, settings)
+    return traffic.ship_type_encounter_matrix(data.episodes, vessel_register(data.valid))
 
 
 def approx_distinct_vessels(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store a sketch per watched area and day, and estimate distinct vessels from the sketches."""
-    areas = read_table(spark, data_dir, "watch_areas")
-    table = StoredTable(spark, stages.output_folder(spark, output_dir, "approx_distinct_vessels"))
-    table.replace(sketches.daily_vessel_sketches(stages.points(spark, data_dir, "longitude"), areas))
+    data = Stages(spark, data_dir, settings)
+    points = data.points(through="longitude")
+    table = StoredTable(spark, output_folder(spark, output_dir, "approx_distinct_vessels"))
+    table.replace(sketches.daily_vessel_sketches(points, data.table("watch_areas")))
     return sketches.running_vessel_estimates(table.read())

@@ -101,4 +101,5 @@ def scan_tracks(
             lookup_join(reduce(DataFrame.unionByName, results), stale, CHUNK_KEY, "left_anti"),
             run(again),
         ]
-    return reduce(DataFrame.unionByName, results).where(~F.col("carried")).drop("carried", "handed_on")
+    scanned = reduce(DataFrame.unionByName, results)
+    return scanned.where(~F.col("carried")).drop("carried", "handed_on")

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.columns import least_by
+from searoom.primitives.joins import broadcast_if_small
 from searoom.sources.scratch import materialize
 
 
@@ -23,11 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges: list[DataFrame] = []
     edges = materialize(edges.select("source", "target"))
-    for seed in count():
-        merges.append(_leaders(edges, seed))
-        edges = materialize(_contract(edges, merges[-1]))
-        if edges.isEmpty():
-            break
+    while (n_edges := edges.count()) or not merges:
+        merges.append(_leaders(edges, seed=len(merges)))
+        edges = materialize(_contract(edges, broadcast_if_small(merges[-1], 2 * n_edges)))
 
     labels = merges.pop()
     for earlier in reversed(merges):

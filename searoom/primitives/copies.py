@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,21 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch, without a shuffle; repeats across batches stay.
+
+    On a stream, Spark removes repeats only after the shuffle, which would send a whole flood of
+    copies to one task. This step leaves it one copy in ten thousand.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def expand_copies(counted: DataFrame, block: int = COPIES_PER_BLOCK) -> DataFrame:
     """Each row as many times as its `copies` column says.
 

@@ -43,6 +43,11 @@ def sized_join(
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
+    """Mark narrow rows for broadcast if a known bound on their number allows it."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+
+
 def pairing_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], ascending: tuple[str, str] | None = None
 ) -> DataFrame:
@@ -79,7 +84,10 @@ def _join_in_blocks(
     Blocks follow the order of `higher`, and a left row goes only to those that hold a value above
     its `lower`. So one vessel's flood of reports is not compared with itself.
     """
-    right = right.withColumn("_value", higher)
+    # A serial number tells even copies apart. It is stored, so a repeated task sees the same.
+    right = materialize(
+        right.withColumns({"_value": higher, "_serial": F.monotonically_increasing_id()})
+    )
     reached = F.sum("count").over(Window.partitionBy(*keys).orderBy("_value"))
     runs = materialize(
         right.groupBy(*keys, "_value")
@@ -93,11 +101,11 @@ def _join_in_blocks(
         .groupBy(*keys, "_block")
         .agg(F.max("_value").alias("_highest"))
     )
-    place = start + F.pmod(F.xxhash64(*right.columns), end - start)
+    place = start + F.pmod(F.xxhash64("_serial"), end - start)
     dealt = (
         sized_join(right, runs, runs.count(), [*keys, "_value"])
         .withColumn("_block", F.floor(place / BLOCK_ROWS))
-        .drop("_value", "_start", "_end")
+        .drop("_value", "_serial", "_start", "_end")
     )
     # Copying is work too, and a crowded key's left rows may all come from one file.
     scattered = spread(left, *left.columns)

@@ -15,7 +15,7 @@ from searoom.units import METRES_PER_DEGREE
 
 # With cells four times as wide as the reach, a probe visits 2.25 of them on average.
 CELL_WIDTH_IN_REACHES = 4
-# A circle whose radius is at most a quarter of a cell touches fewer cells than this, even at a pole.
+# A circle within a grid's reach touches fewer cells than this, even at a pole.
 MAX_CELLS_PER_CIRCLE = 16
 # Coarse tests are this much too generous, so that floating-point error never loses a pair.
 SLACK = 1.001
@@ -93,14 +93,32 @@ def within_reach(
     A left row is copied only to the cells that its circle touches, and a right row lies in exactly
     one, so no pair comes twice.
     """
-    grid = SphereGrid.for_reach(reach_m)
-    probes = grid.cover(left, point(), F.lit(reach_m)).select(*on, "cell", _packed(left, on).alias("a"))
-    targets = right.select(*on, grid.cell(point()).alias("cell"), _packed(right, on).alias("b"))
+    probes, targets = as_probes(left, on, reach_m), as_targets(right, on, reach_m)
     order = (f"a.{ascending}", f"b.{ascending}") if ascending else None
+    return keep_in_reach(pairing_join(probes, targets, [*on, "cell"], order), reach_m)
+
+
+def as_probes(rows: DataFrame, on: Sequence[str], reach_m: float) -> DataFrame:
+    """`on` and the rest of each row as the struct `a`, once for every `cell` within its reach."""
+    covered = SphereGrid.for_reach(reach_m).cover(rows, point(), F.lit(reach_m))
+    return covered.select(*on, "cell", _packed(rows, on).alias("a"))
+
+
+def as_targets(rows: DataFrame, on: Sequence[str], reach_m: float) -> DataFrame:
+    """`on` and the rest of each row as the struct `b`, with the one `cell` that holds it."""
+    cell = SphereGrid.for_reach(reach_m).cell(point())
+    return rows.select(*on, cell.alias("cell"), _packed(rows, on).alias("b"))
+
+
+def keep_in_reach(joined: DataFrame, reach_m: float) -> DataFrame:
+    """Of probes and targets that share a cell, the pairs that are in reach, with their `dist_m`."""
+    # Most pairs of a cell fail on latitude alone, which takes no trigonometry.
+    level = F.abs(F.col("a.latitude") - F.col("b.latitude")) <= reach_m * SLACK / METRES_PER_DEGREE
     return (
-        pairing_join(probes, targets, [*on, "cell"], order)
-        .select(*on, "a", "b", distance_m(point("a"), point("b")).alias("dist_m"))
+        joined.where(level)
+        .withColumn("dist_m", distance_m(point("a"), point("b")))
         .where(F.col("dist_m") <= reach_m)
+        .drop("cell")
     )
 
 
@@ -121,7 +139,9 @@ def close_pairs(
     in_time = F.lit(True)
     if tolerance_s is not None:
         ts, tolerance = F.col("ts"), seconds(tolerance_s)
-        buckets = F.sequence(time_bucket(ts - tolerance, bucket_s), time_bucket(ts + tolerance, bucket_s))
+        buckets = F.sequence(
+            time_bucket(ts - tolerance, bucket_s), time_bucket(ts + tolerance, bucket_s)
+        )
         probes = reports.withColumn("bucket", F.explode(buckets))
         in_time = F.abs(seconds_between("a.ts", "b.ts")) <= tolerance_s
     # Both sides are the same size, so neither is worth broadcasting.

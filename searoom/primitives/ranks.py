@@ -63,4 +63,5 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -
     twice_reached, n = F.col("_reached") * 2, F.col("_n")
     lower = F.min(F.when(twice_reached >= n, F.col("_value")))
     upper = F.min(F.when(twice_reached > n, F.col("_value")))
-    return tally.withColumn("_reached", reached).groupBy(*keys).agg(((lower + upper) / 2).alias(name))
+    median = ((lower + upper) / 2).alias(name)
+    return tally.withColumn("_reached", reached).groupBy(*keys).agg(median)

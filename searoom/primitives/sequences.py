@@ -36,7 +36,9 @@ def with_neighbours(
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         return {
-            side: F.when(F.lag(order[0], back).over(window).isNotNull(), lagged(columns, back, window))
+            side: F.when(
+                F.lag(order[0], back).over(window).isNotNull(), lagged(columns, back, window)
+            )
             for side, back in sides.items()
         }
 

@@ -63,6 +63,13 @@ class Settings:
     segment_gap_s: int = 1800
     interpolation_gap_s: int = 600
 
+    # What models never learn from, so that they can be judged on it.
+    held_out_from: datetime = datetime(2021, 12, 22)
+    held_out_one_vessel_in: int = 5
+
+    # Over how many tasks a stream spreads each cell's pairs. It must not change for a checkpoint.
+    stream_salts: int = 2
+
     def __post_init__(self) -> None:
         if self.period_start >= self.period_end:
             raise ValueError("period_start must lie before period_end")
@@ -99,6 +106,8 @@ _POSITIVE = (
     "episode_gap_s",
     "segment_gap_s",
     "interpolation_gap_s",
+    "held_out_one_vessel_in",
+    "stream_salts",
 )
 
 DEFAULTS = Settings()

@@ -51,7 +51,9 @@ def stream_reports(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS["ais_reports"]).parquet(folder)
 
 
-def deliver_csv_files(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
+def deliver_csv_files(
+    lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE
+) -> None:
     """Add archived, numbered lines to a folder as CSV files again.
 
     Each file becomes a folder `file_name=<name>` of pieces, each behind a header, so that a huge

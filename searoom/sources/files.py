@@ -48,6 +48,11 @@ class Files:
         location.getFileSystem(self._conf).deleteOnExit(location)
         return path
 
+    def remove(self, folder: str) -> None:
+        """Delete a folder that the caller has made itself."""
+        system, location = self._locate(folder)
+        system.delete(location, True)
+
     def copy(self, source: str, target: str) -> None:
         """Write the content of one file to another, whether or not that exists."""
         self._hadoop.FileUtil.copy(*self._locate(source), *self._locate(target), False, self._conf)

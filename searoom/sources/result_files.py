@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from searoom.functions.times import format_result_time
@@ -29,7 +29,7 @@ TRACK_HEADER = {
 # Says whether the result files beside it belong to the folder's latest run.
 STATUS_FILE = "run_status.json"
 
-_TRACK_FILE_SCHEMA = (
+_TRACK_SCHEMA = (
     "mmsi bigint, vessel_name string, ts_text string, latitude double, longitude double, sog double"
 )
 # Text is kept as it is: nothing is trimmed, and a quote is written twice.
@@ -82,23 +82,18 @@ def read_cases(spark: SparkSession, folders: str) -> tuple[DataFrame, DataFrame]
 
     A run's `case_id` is its folder. Files that a later run has left outdated are skipped.
     """
-    summaries = _read_per_folder(
-        spark, folders, SUMMARY_FILE, "summary_text string", spark.read.format("text"), wholetext=True
-    )
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]+$", "").alias("case_id")
+
+    def read(name: str, kind: str, schema: str, **options: Any) -> DataFrame:
+        pattern = f"{folders}/{name}"
+        if not Files(spark).matches(pattern):
+            return empty_table(spark, f"case_id string, {schema}")
+        return spark.read.load(pattern, kind, schema, **options).select(folder, "*")
+
+    summaries = read(SUMMARY_FILE, "text", "summary_text string", wholetext=True)
     # With a null marker that never occurs, an empty field is null and "" is an empty name.
-    tracks = _read_per_folder(
-        spark,
-        folders,
-        TRACKS_FILE,
-        _TRACK_FILE_SCHEMA,
-        spark.read.format("csv"),
-        multiLine=True,
-        nullValue="\0",
-        **_CSV_OPTIONS,
-    )
-    statuses = _read_per_folder(
-        spark, folders, STATUS_FILE, "has_results boolean", spark.read.format("json"), multiLine=True
-    )
+    tracks = read(TRACKS_FILE, "csv", _TRACK_SCHEMA, multiLine=True, nullValue="\0", **_CSV_OPTIONS)
+    statuses = read(STATUS_FILE, "json", "has_results boolean", multiLine=True)
     outdated = statuses.where(~F.col("has_results"))
     return (
         summaries.join(outdated, "case_id", "left_anti"),
@@ -106,19 +101,10 @@ def read_cases(spark: SparkSession, folders: str) -> tuple[DataFrame, DataFrame]
     )
 
 
-def _read_per_folder(
-    spark: SparkSession, folders: str, name: str, schema: str, reader: DataFrameReader, **options: Any
-) -> DataFrame:
-    pattern = f"{folders}/{name}"
-    if not Files(spark).matches(pattern):
-        return empty_table(spark, f"case_id string, {schema}")
-    folder = F.regexp_replace("_metadata.file_path", "/[^/]+$", "").alias("case_id")
-    rows = reader.schema(schema).options(**options).load(pattern)
-    return rows.select(folder, *rows.columns)
-
-
 def _write_csv_file(rows: DataFrame, path: str) -> None:
-    times = {name: format_result_time(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    times = {
+        name: format_result_time(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"
+    }
     _write_as_one_file(
         rows.withColumns(times), path, lambda writer, draft: writer.csv(draft, **_CSV_OPTIONS)
     )

@@ -54,5 +54,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark)
     # Times and coordinates hardly repeat; trying a dictionary on them takes a third of the write.
     plain = [name for name, kind in rows.dtypes if kind in ("double", "timestamp_ntz")]
-    rows.write.options(**{f"parquet.enable.dictionary#{name}": False for name in plain}).parquet(path)
+    options = {f"parquet.enable.dictionary#{name}": False for name in plain}
+    rows.write.options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -7,8 +7,8 @@ takes effect only when a small commit file names them:
     <path>/data/[<partition column>=<value>/]write=<id>/*.parquet
     <path>/commits/<number>.json
 
-Nothing is ever deleted; `superseded_folders` lists what a retention policy may remove. A table has
-one writer at a time.
+A write deletes nothing, so readers are never disturbed; `superseded_folders` lists what a retention
+policy may remove. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -33,8 +33,9 @@ class StoredTable:
         self._files = Files(spark)
         self._partition_by = partition_by
         commits = self._files.glob(f"{path}/commits/*.json")
-        unwritten = {"number": 0, "schema": None, "folders": [], "progress": {}}
+        unwritten = {"number": 0, "schema": None, "folders": [], "added": [], "progress": {}}
         self._commit = self._files.read_json(commits[-1]) if commits else unwritten
+        self._written_here: set[str] = set()
 
     @property
     def exists(self) -> bool:
@@ -47,7 +48,7 @@ class StoredTable:
         return self._commit["progress"]
 
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
-        """The committed rows, of all partitions or of some. Later writes don't affect the result."""
+        """The committed rows, of all partitions or of some. Later writes don't change them."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written at {self.path}")
         schema = StructType.fromJson(self._commit["schema"])
@@ -63,34 +64,50 @@ class StoredTable:
 
     def append(self, rows: DataFrame, **progress: Any) -> None:
         """Add rows and update the notes, both or neither."""
-        self.replace(rows, partitions=[], **progress)
+        self._write(rows, [], progress)
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[Any] | None = None, **progress: Any
     ) -> None:
         """Drop the named partitions, by default all, add rows and update the notes, as one step."""
+        self._write(rows, self._folders_of(partitions), progress)
+
+    def replace_last_write(self, rows: DataFrame, **progress: Any) -> None:
+        """Put rows in place of those that the latest write added, to repeat a job's last step."""
+        self._write(rows, self._commit["added"], progress)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that the table no longer uses: replaced ones and those of unfinished writes."""
+        unused = set(self._folders_on_disk("*")) - set(self._commit["folders"])
+        return [f"{self.path}/data/{folder}" for folder in sorted(unused)]
+
+    def discard_own_superseded(self) -> None:
+        """Delete the folders that this very object has written and since replaced."""
+        for folder in self._written_here - set(self._commit["folders"]):
+            self._files.remove(f"{self.path}/data/{folder}")
+            self._written_here.remove(folder)
+
+    def _write(self, rows: DataFrame, dropped: list[str], progress: dict[str, Any]) -> None:
         write_id = f"w{uuid.uuid4().hex}"
-        writing = rows.withColumn("write", F.lit(write_id))
         if self._partition_by:
             # Spark gathers each small partition in one task and spreads a large one over several.
-            writing = writing.hint("rebalance", self._partition_by)
-        layout = [*filter(None, [self._partition_by]), "write"]
-        writing.write.mode("append").partitionBy(*layout).parquet(f"{self.path}/data")
+            arranged = rows.hint("rebalance", self._partition_by)
+            writer = arranged.withColumn("write", F.lit(write_id)).write.mode("append")
+            writer.partitionBy(self._partition_by, "write").parquet(f"{self.path}/data")
+        else:
+            rows.write.parquet(f"{self.path}/data/write={write_id}")
 
-        kept = set(self._commit["folders"]) - set(self._folders_of(partitions))
+        added = self._folders_on_disk(write_id)
         commit = {
             "number": self._commit["number"] + 1,
             "schema": rows.schema.jsonValue(),
-            "folders": sorted([*kept, *self._folders_on_disk(write_id)]),
+            "folders": sorted({*self._commit["folders"], *added} - set(dropped)),
+            "added": added,
             "progress": self.progress | progress,
         }
         self._files.publish_json(f"{self.path}/commits/{commit['number']:010d}.json", commit)
         self._commit = commit
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses: replaced ones and those of unfinished writes."""
-        unused = set(self._folders_on_disk("*")) - set(self._commit["folders"])
-        return [f"{self.path}/data/{folder}" for folder in sorted(unused)]
+        self._written_here.update(added)
 
     def _folders_of(self, partitions: Iterable[Any] | None) -> list[str]:
         if partitions is None:

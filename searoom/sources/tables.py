@@ -62,8 +62,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw position reports: the 14 fields and the day of the file that delivered them."""
-    return read_table(spark, data_dir, "ais_reports")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.functions import rules
-from searoom.functions.columns import all_of, greatest_by, holds
+from searoom.functions.columns import greatest_by, holds
 from searoom.functions.times import seconds
 from searoom.operators.cleaning import FIX, area_positions, valid_reports, with_implied_speed
 from searoom.primitives.sequences import as_span, sessions, with_neighbours
@@ -51,7 +51,7 @@ class SilenceAlerts(SettlingJob):
     silence_s = 900
 
     def observe(self, feed: DataFrame) -> DataFrame:
-        watched = rules.is_under_way(self.settings) & all_of(rules.area_rules(self.settings).values())
+        watched = rules.is_under_way(self.settings) & rules.in_search_area(self.settings)
         timely = valid_reports(feed, self.settings, keep=["file_date"]).where(is_timely())
         return timely.select("mmsi", *as_span("ts"), F.when(watched, F.col("ts")).alias("last_ts"))
 

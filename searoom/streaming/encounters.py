@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from searoom.functions import rules
-from searoom.functions.geo import distance_m, point
 from searoom.functions.times import seconds
 from searoom.operators.cleaning import area_positions
 from searoom.operators.encounters import (
@@ -19,22 +18,22 @@ from searoom.operators.encounters import (
     motion,
     on_differing_courses,
 )
-from searoom.primitives.proximity import SphereGrid
+from searoom.primitives.copies import thin_copies
+from searoom.primitives.proximity import as_probes, as_targets, keep_in_reach
 from searoom.primitives.sequences import as_span, sessions
 from searoom.settings import Settings
 from searoom.streaming.job import StreamJob, is_timely, with_event_time
 from searoom.streaming.settling import SettlingJob
 
-# A stream's plan cannot adapt to a crowded cell, so every cell's vessels are always split this way.
-CELL_SALTS = 2
 
-
-def stream_pairs(feed: DataFrame, settings: Settings, salts: int = CELL_SALTS) -> DataFrame:
+def stream_pairs(feed: DataFrame, settings: Settings) -> DataFrame:
     """The pairs of timely reports that meet the encounter rules, as a stream-to-stream join.
 
     Only rules that judge a single report apply; implied and mean speeds need a vessel's future.
-    Repeats are dropped before the join, and the watermark clears its state bucket by bucket.
+    Repeats are dropped before the join, and the watermark clears its state bucket by bucket. A
+    stream's plan cannot adapt to a crowded cell, so every cell is split into `stream_salts` parts.
     """
+    salts = settings.stream_salts
     eligible = motion(
         area_positions(feed, settings, keep=["file_date"]).where(
             is_timely()
@@ -43,23 +42,13 @@ def stream_pairs(feed: DataFrame, settings: Settings, salts: int = CELL_SALTS) -
             & ~rules.is_service_craft(settings)
         )
     )
-    reports = with_event_time(eligible, settings.bucket_s).distinct()
-    grid, report = SphereGrid.for_reach(settings.max_dist_m), F.struct(*eligible.columns)
-    probes = grid.cover(
-        reports.select("event_time", report.alias("a")), point("a"), F.lit(settings.max_dist_m)
-    ).withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    targets = reports.select(
-        "event_time",
-        grid.cell(point()).alias("cell"),
-        F.pmod(F.hash("mmsi"), F.lit(salts)).alias("salt"),
-        report.alias("b"),
-    )
-    pairs = (
-        probes.join(targets, ["event_time", "cell", "salt"])
-        .where(F.col("a.mmsi") < F.col("b.mmsi"))
-        .withColumn("dist_m", distance_m(point("a"), point("b")))
-        .where(F.col("dist_m") <= settings.max_dist_m)
-    )
+    reports = with_event_time(thin_copies(eligible), settings.bucket_s).distinct()
+    probes = as_probes(reports, ["event_time"], settings.max_dist_m)
+    targets = as_targets(reports, ["event_time"], settings.max_dist_m)
+    copied = probes.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    dealt = targets.withColumn("salt", F.pmod(F.hash("b"), F.lit(salts)))
+    joined = copied.join(dealt, ["event_time", "cell", "salt"])
+    pairs = keep_in_reach(joined.where(F.col("a.mmsi") < F.col("b.mmsi")), settings.max_dist_m)
     return flatten_pairs(pairs).where(on_differing_courses(settings))
 
 
@@ -95,7 +84,8 @@ class EncounterEpisodes(SettlingJob):
         return merged.drop("session_no")
 
     def derive(self, state: DataFrame, newest: Column) -> DataFrame:
-        return state.select("*", "closest.*", self._settles_at().alias("settles_at")).drop("closest")
+        settles_at = self._settles_at().alias("settles_at")
+        return state.select("*", "closest.*", settles_at).drop("closest")
 
     def still_needed(self, state: DataFrame, horizon: Column) -> DataFrame:
         return state.where(self._settles_at() > horizon)

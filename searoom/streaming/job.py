@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from searoom.functions.times import time_bucket
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources import deliveries
+from searoom.sources.files import Files
 from searoom.sources.scratch import scratch_path
 from searoom.units import DAY_S
 
@@ -62,32 +64,19 @@ class StreamJob(ABC):
         """Add archived rows to the feed, in the form that `read_feed` expects."""
         deliveries.deliver_reports(rows, feed_dir)
 
-    def start(self, feed_dir: str, interval: str | None = None) -> list[StreamingQuery]:
-        """Look for new files every `interval`, such as `5 minutes`; without one, just once."""
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            sink.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-            .trigger(**trigger)
-            .start()
-            for name, sink in self.sinks(self.read_feed(feed_dir)).items()
-        ]
-
     def run(self, feed_dir: str, interval: str | None = None) -> None:
-        """`start` the job and wait for it. If one of its writes fails, the others are stopped."""
-        queries = self.start(feed_dir, interval)
-        try:
-            while not all([query.awaitTermination(timeout=5) for query in queries]):
-                continue
-        finally:
-            for query in queries:
-                query.stop()
+        """Look for new files every `interval`, such as `5 minutes`; without one, just once."""
+        self._run(self.sinks(self.read_feed(feed_dir)), interval)
 
     def replay(self, parts: Iterable[DataFrame]) -> DataFrame:
-        """Feed an archive through the job part by part, resuming for each, and return the result."""
-        feed_dir = scratch_path(self.spark)
+        """Feed an archive through a new job part by part, resuming for each; return the result."""
+        if Files(self.spark).exists(f"{self.folder}/checkpoints"):
+            raise FileExistsError(f"{self.folder} has been fed before; a replay needs a new folder")
+        feed_dir, sinks = scratch_path(self.spark), None
         for part in parts:
             self.deliver(part, feed_dir)
-            self.run(feed_dir)
+            sinks = sinks or self.sinks(self.read_feed(feed_dir))
+            self._run(sinks)
         return self.result()
 
     def parquet_sink(self, rows: DataFrame, table: str) -> DataStreamWriter:
@@ -97,3 +86,30 @@ class StreamJob(ABC):
     def read_sink(self, table: str, schema: str) -> DataFrame:
         """The rows that `parquet_sink` has appended to a table, possibly none yet."""
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}")
+
+    def _run(self, sinks: Mapping[str, DataStreamWriter], interval: str | None = None) -> None:
+        """Start the writes and wait for them. If one fails, the others are stopped."""
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        queries: list[StreamingQuery] = []
+        try:
+            with _without_idle_batches(self.spark):
+                for name, sink in sinks.items():
+                    checkpoint = f"{self.folder}/checkpoints/{name}"
+                    queries.append(sink.trigger(**trigger).start(checkpointLocation=checkpoint))
+            while not all([query.awaitTermination(timeout=5) for query in queries]):
+                continue
+        finally:
+            for query in queries:
+                query.stop()
+
+
+@contextmanager
+def _without_idle_batches(spark: SparkSession) -> Iterator[None]:
+    """No result here waits for the watermark, so old state may as well go with the next data."""
+    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, False)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

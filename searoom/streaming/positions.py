@@ -10,6 +10,7 @@ from searoom.functions import rules
 from searoom.functions.columns import greatest_by
 from searoom.operators.cleaning import FIX, area_positions, valid_reports
 from searoom.operators.encounters import motion
+from searoom.primitives.copies import thin_copies
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.deliveries import deliver_csv_files
 from searoom.sources.position_csv import stream_position_files
@@ -43,7 +44,7 @@ class UniqueReports(StreamJob):
 
     def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         valid = valid_reports(feed, self.settings, keep=["file_date"])
-        timely = with_event_time(motion(valid.where(is_timely())))
+        timely = with_event_time(thin_copies(motion(valid.where(is_timely()))))
         unique = motion(timely.dropDuplicates(["mmsi", "event_time", "latitude", "longitude"]))
         return {
             "positions": self.parquet_sink(unique, "positions"),

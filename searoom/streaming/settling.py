@@ -64,12 +64,13 @@ class SettlingJob(StreamJob):
         return self.results.read().drop("stage")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Update the state, then the results. Each table takes a batch once, however often it comes."""
+        """Update the state, then the results. Each takes a batch once, however often it comes."""
         settled = datetime.fromisoformat(self.results.progress.get("horizon", "0001-01-02"))
         if self.state.progress.get("batch_id", -1) < batch_id:
             if self.state.exists:
                 batch = batch.unionByName(self.still_needed(self.state.read(), instant(settled)))
             self.state.replace(self.merge(batch), batch_id=batch_id)
+            self.state.discard_own_superseded()
         else:
             # Stateful operators upstream commit only if the repeated batch is read to its end.
             batch.write.format("noop").mode("append").save()

@@ -50,7 +50,12 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     reports, incidents = _traffic(chance)
     reports = _spoiled(reports, chance)
     summaries, tracks = _cases(chance)
-    circles = [(*CENTRE, 50.0), (*CENTRE, 0.4), *((*place, 30.0) for place in FAR_PLACES), (-40, 60, 5)]
+    circles = [
+        (*CENTRE, 50.0),
+        (*CENTRE, 0.4),
+        *((*place, 30.0) for place in FAR_PLACES),
+        (-40, 60, 5),
+    ]
     return write_tables(
         folder,
         ais_reports=reports,
@@ -74,16 +79,24 @@ def _traffic(chance: random.Random) -> tuple[list[Report], list[tuple]]:
             times = sorted(chance.sample(range(when - 900, when + 900), 70))
             near = moved(place, chance.uniform(0, 360), chance.uniform(0, 150))
             course, speed = round(chance.uniform(0, 359), 1), round(chance.uniform(4, 16), 1)
-            status = chance.choice(["Under way using engine"] * 7 + ["Engaged in fishing", "Moored"])
+            status = chance.choice(
+                ["Under way using engine"] * 7 + ["Engaged in fishing", "Moored"]
+            )
             reports += voyage(mmsi, times, near, when, course, speed, navigational_status=status)
         helper = {"vessel_name": chance.choice(["RESCUE 1", "Tug-7", "PORTUGAL"])}
-        reports += voyage(FIRST_MMSI + 30 + number % 4, range(when, when + 1500, 97), place, when + 200, **helper)
+        reports += voyage(
+            FIRST_MMSI + 30 + number % 4, range(when, when + 1500, 97), place, when + 200, **helper
+        )
         for other in (group[1], chance.choice([None, group[0], FIRST_MMSI + 30, 5])):
-            incidents.append((group[0], other, at(when + chance.choice([0, 90.5, -700])), "routine"))
+            incidents.append(
+                (group[0], other, at(when + chance.choice([0, 90.5, -700])), "routine")
+            )
     incidents.append((FIRST_MMSI, FIRST_MMSI + 1, None, None))
 
     for escort in (40, 41):
-        reports += voyage(FIRST_MMSI + escort, range(5000, 7000, escort), moved(CENTRE, 90, escort * 100))
+        reports += voyage(
+            FIRST_MMSI + escort, range(5000, 7000, escort), moved(CENTRE, 90, escort * 100)
+        )
     for call in range(9):
         start = call * 9000 + MIDNIGHT - 18_500
         times = sorted(chance.sample(range(start, start + 5000), chance.choice([4, 21])))
@@ -114,9 +127,19 @@ def _csv_lines(reports: list[Report], chance: random.Random) -> list[tuple]:
     for row in reports:
         numbers = {name: "Unknown" for name, value in row.items() if str(value) in ("nan", "-inf")}
         line = csv_line(row | numbers)
-        junk = ["", "   ", HEADER, "~" * 3000, line[:60], line + ",1,2", line.replace(",", ";")[:40]]
+        junk = [
+            "",
+            "   ",
+            HEADER,
+            "~" * 3000,
+            line[:60],
+            line + ",1,2",
+            line.replace(",", ";")[:40],
+        ]
         name = f"a+b %20={row['file_date'].day % 4}.csv"
-        files.setdefault(name, [line]).append(chance.choice(junk) if chance.random() < 0.1 else line)
+        files.setdefault(name, [line]).append(
+            chance.choice(junk) if chance.random() < 0.1 else line
+        )
     return [(name, no, line) for name, lines in files.items() for no, line in enumerate(lines, 1)]
 
 

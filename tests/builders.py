@@ -38,9 +38,12 @@ def at(second: float) -> datetime:
 def moved(place: Place, course: float, metres: float) -> Place:
     """The place so far along a great circle, to six decimals as in a report."""
     lat, heading, arc = math.radians(place[0]), math.radians(course), metres / 6371000
-    end = math.asin(math.sin(lat) * math.cos(arc) + math.cos(lat) * math.sin(arc) * math.cos(heading))
+    end = math.asin(
+        math.sin(lat) * math.cos(arc) + math.cos(lat) * math.sin(arc) * math.cos(heading)
+    )
     east = math.atan2(
-        math.sin(heading) * math.sin(arc) * math.cos(lat), math.cos(arc) - math.sin(lat) * math.sin(end)
+        math.sin(heading) * math.sin(arc) * math.cos(lat),
+        math.cos(arc) - math.sin(lat) * math.sin(end),
     )
     return round(math.degrees(end), 6), round((place[1] + math.degrees(east) + 180) % 360 - 180, 6)
 
@@ -88,13 +91,21 @@ def voyage(
     **fields: Any,
 ) -> list[Report]:
     """Reports of a vessel that sails straight and passes `through` a place at second `when`."""
-    places = {second: moved(through, cog, (second - when) * sog * 1852 / 3600) for second in seconds}
-    return [report(mmsi, second, place, cog=cog, sog=sog, **fields) for second, place in places.items()]
+    speed, details = sog * 1852 / 3600, {"cog": cog, "sog": sog, **fields}
+    return [
+        report(mmsi, second, moved(through, cog, (second - when) * speed), **details)
+        for second in seconds
+    ]
 
 
-def meeting(first: int, other: int, second: int = 0, metres: float = 100.0, **fields: Any) -> list[Report]:
+def meeting(
+    first: int, other: int, second: int = 0, metres: float = 100.0, **fields: Any
+) -> list[Report]:
     """Two reports that make one encounter candidate."""
-    return [report(first, second, **fields), report(other, second, north(metres), cog=90.0, **fields)]
+    return [
+        report(first, second, **fields),
+        report(other, second, north(metres), cog=90.0, **fields),
+    ]
 
 
 def delayed(reports: Iterable[Report], days: int) -> list[Report]:

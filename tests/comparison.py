@@ -30,7 +30,7 @@ def defined_rows(name: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """The same columns, types and rows in any order; computed numbers may differ in the last bits."""
+    """The same columns, types and rows in any order; numbers may differ in the last bits."""
     actual, expected = (_sorted(rows) for rows in (actual, expected))
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows

@@ -8,23 +8,32 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from searoom.session import session_builder
+from tests.awkward import write_awkward_tables
+
 pytest.register_assert_rewrite("tests.comparison")
 
+# Tests run many short jobs, which never repay the optimising compiler or careful process starts.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+    "-Djdk.lang.Process.launchMechanism=VFORK"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A local session in an awkward time zone, which no result may depend on."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.leafNodeDefaultParallelism", "2")
         .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .getOrCreate()
     )
@@ -42,3 +51,9 @@ def sample_dir() -> str:
 def large_sample_dir() -> str:
     """A month with enough vessels and incidents to judge models by."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small data folder full of nulls, repeats, damaged fields and edge cases."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

@@ -6,10 +6,9 @@ from functools import cache
 
 import pytest
 
-from searoom.plans import stages
 from searoom.plans.catalogue import all_queries, has_definition
+from searoom.plans.stages import Stages
 from searoom.sources.scratch import materialize
-from tests.awkward import write_awkward_tables
 from tests.comparison import assert_same_rows, defined_rows
 
 DEFINED = [name for name in all_queries() if has_definition(name)]
@@ -18,21 +17,18 @@ DEFINED = [name for name in all_queries() if has_definition(name)]
 @pytest.fixture(scope="module", autouse=True)
 def shared_stages():
     """Compute the stages that dozens of queries start from only once per data folder."""
-    find_candidates = stages.candidates
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(stages, "clean", cache(stages.clean))
-        patch.setattr(stages, "episodes_of", cache(stages.episodes_of))
-        patch.setattr(stages, "candidates", cache(lambda *args: materialize(find_candidates(*args))))
-        yield
 
+    def stored(build):
+        return property(cache(lambda stages: materialize(build(stages))))
 
-@pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+    with pytest.MonkeyPatch.context() as patch:
+        for stage in ("valid", "in_area", "steps", "clean", "candidates", "episodes"):
+            patch.setattr(Stages, stage, stored(getattr(Stages, stage).func))
+        yield
 
 
-@pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+@pytest.mark.parametrize("name", DEFINED)
 def test_query_matches_its_definition(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     expected = defined_rows(name, data_dir)
