@@ -79,3 +79,8 @@ def total(amount: ColumnOrName, where: Column | None = None) -> Column:
     """Aggregate: the sum over the rows that meet `where`, and 0 if there are none."""
     amount = as_column(amount)
     return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))
+
+
+def weighted_mean(value: ColumnOrName, weight: Column) -> Column:
+    """Aggregate: the mean of a non-null value by weight; null if there is no weight."""
+    return F.try_divide(F.sum(weight * as_column(value)), F.sum(weight))

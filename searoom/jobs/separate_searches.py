@@ -25,6 +25,7 @@ from searoom.settings import DEFAULTS, Settings
 from searoom.sources.deliveries import of_file_dates
 from searoom.sources.scratch import materialize
 from searoom.sources.stored_table import StoredTable
+from searoom.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +51,8 @@ def backfill_daily_searches(
     while pending or not finished.exists:
         step = pending[:days_per_step]
         clean = clean_positions(of_file_dates(raw, step), settings, ["file_date"])
-        days = F.explode(F.lit(step).cast("array<date>")).alias("file_date")
-        outcomes = _search_each(spark.range(1).select(days), clean, tops, step, settings)
+        days = literal_table(spark, [(day,) for day in step], "file_date date")
+        outcomes = _search_each(days, clean, tops, step, settings)
         finished.append(outcomes, file_dates=days_after_loading(finished, step))
         pending = pending[len(step) :]
         log.info("searched %d days, %d to go", len(step), len(pending))

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions import rules
+from searoom.functions.columns import weighted_mean
 from searoom.functions.geo import along_course
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize
-from searoom.sources.tables import ddl, empty_table
+from searoom.sources.tables import ddl, literal_table
 from searoom.units import NM_PER_DEGREE
 
 COORDINATES = ("east_nm", "north_nm", "east_kn", "north_kn")
@@ -43,25 +44,19 @@ def traffic_flow_clusters(vectors: DataFrame, k: int = 16, max_gain: float = 0.0
     There are fewer than `k` only if there are fewer distinct vectors.
     """
     spark, vectors = vectors.sparkSession, materialize(vectors)
-    if vectors.isEmpty():
-        return empty_table(spark, _SCHEMA)
-    features = vectors.select(array_to_vector(F.array(*COORDINATES)).alias("features"), "copies")
-    fitted = KMeans(k=k, weightCol="copies", maxIter=15, tol=0.05, seed=0).fit(features)
-    centres = [centre.tolist() for centre in fitted.clusterCenters()]
+    centres = _first_centres(vectors, k)
+    if not centres:
+        return literal_table(spark, [], _SCHEMA)
 
     weight = F.col("copies")
+    totals = (
+        F.sum(weight).alias("n"),
+        F.array(*(weighted_mean(name, weight) for name in COORDINATES)).alias("mean"),
+        F.sum(F.col("cost") * weight).alias("cost"),
+    )
     while True:
         assigned = _with_nearest_centre(vectors, centres)
-        means = F.array(*(F.sum(F.col(name) * weight) / F.sum(weight) for name in COORDINATES))
-        clusters = sorted(
-            assigned.groupBy("place")
-            .agg(
-                F.sum(weight).alias("n"),
-                means.alias("mean"),
-                F.sum(F.col("cost") * weight).alias("cost"),
-            )
-            .collect()
-        )
+        clusters = sorted(assigned.groupBy("place").agg(*totals).collect())
         cost = sum(cluster.cost for cluster in clusters)
         gain = sum(c.n * math.dist(c.mean, centres[c.place]) ** 2 for c in clusters)
         if len(clusters) < k and cost > 0:
@@ -72,7 +67,18 @@ def traffic_flow_clusters(vectors: DataFrame, k: int = 16, max_gain: float = 0.0
             centres = [cluster.mean for cluster in clusters]
         else:
             rows = [(no, *centres[c.place], c.n) for no, c in enumerate(clusters, start=1)]
-            return spark.createDataFrame(rows, _SCHEMA)
+            return literal_table(spark, rows, _SCHEMA)
+
+
+def _first_centres(vectors: DataFrame, k: int) -> list[Centre]:
+    """The centres by Spark's k-means, which itself fails on fewer than two distinct vectors."""
+    bounds = (F.array(*map(bound, COORDINATES)) for bound in (F.min, F.max))
+    lowest, highest, n_rows = vectors.agg(*bounds, F.count("*")).first()
+    if lowest == highest:
+        return [lowest] if n_rows else []
+    features = vectors.select(array_to_vector(F.array(*COORDINATES)).alias("features"), "copies")
+    fitted = KMeans(k=k, weightCol="copies", maxIter=15, tol=0.05, seed=0).fit(features)
+    return [centre.tolist() for centre in fitted.clusterCenters()]
 
 
 def _with_nearest_centre(vectors: DataFrame, centres: Sequence[Centre]) -> DataFrame:

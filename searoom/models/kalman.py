@@ -77,17 +77,18 @@ class Belief(NamedTuple):
 
 
 def smooth(
-    measurements: Iterable[tuple[int, complex, complex]], noise: Noise
+    measurements: Iterable[tuple[int, float, complex, complex]], noise: Noise
 ) -> tuple[list[Belief], list[bool]]:
     """The belief at each measurement given all of them, and whether its position was used.
 
-    A measurement is the seconds since the one before, a position and a velocity.
+    A measurement is the seconds since the one before, the variance with which the velocity may have
+    changed meanwhile, a position and a velocity.
     """
     position_var, velocity_var = noise.position_m**2, noise.velocity_m_per_s**2
     belief, ignored = Belief(), 0
     steps, beliefs, used = [], [], []
-    for dt, position, velocity in measurements:
-        change, surprise = noise.wander_m2_per_s3 * dt, abs(velocity - belief.v) ** 2
+    for dt, change, position, velocity in measurements:
+        surprise = abs(velocity - belief.v) ** 2
         if dt and surprise > MANOEUVRE_SIGMAS**2 * (belief.vv + change + velocity_var):
             change += surprise
         belief, usable = belief.after(dt, change), not isnan(position)

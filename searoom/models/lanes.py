@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searoom.functions.columns import ColumnOrName, as_column, least_by, total
+from searoom.functions.columns import ColumnOrName, least_by, total, weighted_mean
 from searoom.functions.geo import (
     course_difference,
     destination,
@@ -82,19 +82,34 @@ def shipping_lane_network(
     )
 
 
-def _weighted_mean(value: ColumnOrName, weight: Column) -> Column:
-    return F.try_divide(F.sum(weight * as_column(value)), F.sum(weight))
-
-
-def _gathered(rows: DataFrame, cell_nm: float, *averaged: str) -> DataFrame:
+def _gathered(rows: DataFrame, cell_nm: float, **measures: Column) -> DataFrame:
     """Merge rows by cell and direction into one with an `id`, weighting them by their `miles`."""
     sector = F.pmod(F.floor(F.col("course") / (360 / N_SECTORS) + 0.5), F.lit(N_SECTORS))
     identity = SphereGrid(cell_nm / NM_PER_DEGREE).cell(point()) * N_SECTORS + sector
-    miles = F.col("miles")
     return rows.groupBy(identity.alias("id")).agg(
-        *(_weighted_mean(name, miles).alias(name) for name in (*POSITION, "mean_sog", *averaged)),
-        mean_course("course", miles).alias("course"),
-        F.sum(miles).alias("miles"),
+        *(_by_miles(name).alias(name) for name in (*POSITION, "mean_sog")),
+        *(measure.alias(name) for name, measure in measures.items()),
+        mean_course("course", F.col("miles")).alias("course"),
+        F.sum("miles").alias("miles"),
+    )
+
+
+def _by_miles(value: ColumnOrName) -> Column:
+    return weighted_mean(value, F.col("miles"))
+
+
+def _variance_across() -> Column:
+    """Aggregate: the variance, in square miles, of a cell's positions across their mean course."""
+
+    def covariance(first: str, second: str) -> Column:
+        return _by_miles(F.col(first) * F.col(second)) - _by_miles(first) * _by_miles(second)
+
+    course = F.radians(mean_course("course", F.col("miles")))
+    per_lat, per_lon = -F.sin(course), F.cos(course) * F.cos(F.radians(_by_miles("latitude")))
+    return NM_PER_DEGREE**2 * (
+        per_lat * per_lat * covariance("latitude", "latitude")
+        + per_lat * per_lon * covariance("latitude", "longitude") * 2
+        + per_lon * per_lon * covariance("longitude", "longitude")
     )
 
 
@@ -104,7 +119,7 @@ def _flow_elements(points: DataFrame, settings: Settings, lanes: LaneSettings) -
     sailed = steps.where(
         can_meet(settings) & (F.col("step_nm") > 0) & (F.col("step_kn") <= settings.max_speed_kn)
     ).withColumnsRenamed({"cog": "course", "sog": "mean_sog", "step_nm": "miles"})
-    return materialize(_gathered(sailed, lanes.element_nm))
+    return materialize(_gathered(sailed, lanes.element_nm, variance=_variance_across()))
 
 
 def _surroundings(centres: DataFrame, others: DataFrame, reach_nm: float) -> DataFrame:
@@ -126,8 +141,9 @@ def _centre_on_lane(moving: DataFrame, elements: DataFrame, lanes: LaneSettings)
     """One step of mean shift: move each row sideways to the middle of the traffic its way."""
     in_strip = (F.abs("along") <= lanes.half_length_nm) & (F.abs("across") <= lanes.half_width_nm)
     weight = F.when(F.col("apart") <= lanes.max_course_diff, F.col("b.miles"))
-    shift = _weighted_mean("across", weight)
-    variance = F.greatest(_weighted_mean(F.pow("across", 2), weight) - F.pow(shift, 2), F.lit(0.0))
+    shift = weighted_mean("across", weight)
+    mean_square = weighted_mean(F.pow("across", 2) + F.col("b.variance"), weight)
+    variance = F.greatest(mean_square - F.pow(shift, 2), F.lit(0.0))
     middle = destination(point("a"), F.col("a.course") + 90, F.col("shift_nm") * METRES_PER_NM)
     return (
         _surroundings(moving, elements, (lanes.half_length_nm**2 + lanes.half_width_nm**2) ** 0.5)
@@ -151,7 +167,8 @@ def _centre_on_lane(moving: DataFrame, elements: DataFrame, lanes: LaneSettings)
 def _waypoints(centred: DataFrame, lanes: LaneSettings) -> DataFrame:
     """Evenly spaced points where the traffic one way is heavy and stands out from the rest."""
     busy = (F.col("n_passages") >= lanes.min_passages) & (F.col("share") >= lanes.min_share)
-    gathered = _gathered(centred.where(busy), lanes.waypoint_nm, "width_m", "n_passages")
+    means = {name: _by_miles(name) for name in ("width_m", "n_passages")}
+    gathered = _gathered(centred.where(busy), lanes.waypoint_nm, **means)
     # A lane that merely clips a cell's corner leaves few of its miles there.
     return materialize(
         gathered.where(F.col("miles") >= F.col("n_passages") * lanes.waypoint_nm / 4)

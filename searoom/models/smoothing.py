@@ -26,6 +26,8 @@ from searoom.units import DAY_S, METRES_PER_DEGREE, METRES_PER_SECOND_PER_KNOT
 CONTEXT_S = 1200
 # A track with fewer points is taken for stray positions of the track heard before it.
 MIN_TRACK_POINTS = 3
+# How unsteady a vessel is at a point is judged from this many points before and after it.
+WANDER_POINTS = 5
 # The median distance between two reports of one truth, in standard deviations per axis.
 _MEDIAN_DISAGREEMENT = 2 * math.sqrt(math.log(2))
 _ESTIMATES = ("shift_m", "shift_deg", "speed", "course", "position_sd_m", "velocity_sd", "used")
@@ -110,7 +112,9 @@ def _estimate_track(track: np.recarray, stray: np.ndarray, noise: Noise) -> tupl
     positions = np.where(stale | stray, np.nan, reported)
     velocities = np.where(speed == 0, 0, speed * np.exp(1j * np.radians(track.cog)))
 
-    beliefs, used = smooth(zip(elapsed.tolist(), positions.tolist(), velocities.tolist()), noise)
+    change = _wander(track.second, velocities, noise) * elapsed
+    measurements = zip(*(values.tolist() for values in (elapsed, change, positions, velocities)))
+    beliefs, used = smooth(measurements, noise)
     x, v, xx, _, vv = np.array(beliefs).T
     return (
         np.abs(x - reported),
@@ -121,3 +125,12 @@ def _estimate_track(track: np.recarray, stray: np.ndarray, noise: Noise) -> tupl
         np.sqrt(np.abs(vv)),
         np.array(used),
     )
+
+
+def _wander(second: np.ndarray, velocities: np.ndarray, noise: Noise) -> np.ndarray:
+    """How fast the velocity wanders at each point: more than usual during a turn, however slow."""
+    own = np.arange(len(second))
+    early, late = np.maximum(own - WANDER_POINTS, 0), np.minimum(own + WANDER_POINTS, own[-1])
+    by_noise = 4 * noise.velocity_m_per_s**2
+    excess = np.fmax(np.abs(velocities[late] - velocities[early]) ** 2 - 2 * by_noise, 0)
+    return noise.wander_m2_per_s3 + excess / np.maximum(second[late] - second[early], 1)

@@ -27,6 +27,7 @@ from searoom.primitives.proximity import close_pairs
 from searoom.primitives.ranks import top_rows, with_row_number
 from searoom.settings import DEFAULTS, FISHING_STATUS, Settings
 from searoom.sources.scratch import materialize
+from searoom.sources.tables import ddl, literal_table
 
 STANDARD = "standard"
 
@@ -92,9 +93,9 @@ def threshold_sweep(
         .groupBy(*limits, *VESSEL_PAIR)
         .agg(F.count("*").alias("n_candidates"), F.min("dist_m").alias("dist_m"))
     )
-    every_combination = clean.sparkSession.range(1, numPartitions=1).select()
-    for name, values in limits.items():
-        every_combination = every_combination.withColumn(name, F.explode(F.lit(list(values))))
+    every_combination = literal_table(
+        clean.sparkSession, list(product(*limits.values())), ddl(dict.fromkeys(limits, "int"))
+    )
     return (
         per_vessel_pair.unionByName(every_combination, allowMissingColumns=True)
         .groupBy(*limits)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from searoom.functions.times import format_result_time
 from searoom.sources.files import Files
 from searoom.sources.scratch import scratch_path
-from searoom.sources.tables import empty_table
+from searoom.sources.tables import literal_table
 
 # Names of the result files, and the track file's header by the column that each title stands for.
 SUMMARY_FILE = "collision_summary.txt"
@@ -43,8 +43,8 @@ _CSV_OPTIONS = {
 
 def write_summary(lines: DataFrame, heading: Sequence[str], folder: str) -> None:
     """Write the heading and then the numbered lines as the summary file."""
-    title = lines.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(list(heading))))
-    text = lines.union(title)
+    numbered = list(enumerate(heading, start=1))
+    text = lines.union(literal_table(lines.sparkSession, numbered, "line_no int, line_text string"))
     ordered = text.repartition(1).sortWithinPartitions("line_no").select("line_text")
     _write_as_one_file(ordered, f"{folder}/{SUMMARY_FILE}", lambda writer, path: writer.text(path))
 
@@ -87,7 +87,7 @@ def read_cases(spark: SparkSession, folders: str) -> tuple[DataFrame, DataFrame]
     def read(name: str, kind: str, schema: str, **options: Any) -> DataFrame:
         pattern = f"{folders}/{name}"
         if not Files(spark).matches(pattern):
-            return empty_table(spark, f"case_id string, {schema}")
+            return literal_table(spark, [], f"case_id string, {schema}")
         return spark.read.load(pattern, kind, schema, **options).select(folder, "*")
 
     summaries = read(SUMMARY_FILE, "text", "summary_text string", wholetext=True)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # The 14 fields of a position report, in the order in which the daily files hold them.
 REPORT_FIELDS = {
@@ -49,9 +52,11 @@ SCHEMAS = {
 }
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows."""
-    return spark.createDataFrame([], schema).limit(0)
+def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few given rows. Passed as Arrow, they become part of the plan and need no Python task."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields), schema)
 
 
 def table_path(data_dir: str, name: str) -> str:
