@@ -1,5 +1,12 @@
 """Searoom: close-encounter search and track analytics for vessel position reports, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from searoom.settings import DEFAULTS, Settings
 
 __all__ = ["DEFAULTS", "Settings"]
+
+# The few functions that run in Python travel with their tasks, so executors need no installation.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,14 +1,14 @@
-"""Geometry for code that runs inside a task, on NumPy arrays or on single numbers."""
+"""Geometry for code that runs inside a task, on NumPy arrays."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+from numpy.typing import ArrayLike
 
-from searoom.units import EARTH_RADIUS_M, EARTH_RADIUS_NM, HOUR_S
+from searoom.units import EARTH_RADIUS_NM, HOUR_S
 
 
 def wrapped(degrees: np.ndarray) -> np.ndarray:
@@ -16,26 +16,30 @@ def wrapped(degrees: np.ndarray) -> np.ndarray:
     return degrees - 360.0 * np.rint(degrees / 360.0)
 
 
-def metres_apart(
+def central_angle(
     from_lat: np.ndarray, from_lon: np.ndarray, to_lat: np.ndarray, to_lon: np.ndarray
 ) -> np.ndarray:
-    """Great-circle distances in metres."""
+    """Great-circle distances on a sphere of radius 1."""
     north = np.sin(np.radians(to_lat - from_lat) / 2) ** 2
     east = np.sin(np.radians(to_lon - from_lon) / 2) ** 2
     parallels = np.cos(np.radians(from_lat)) * np.cos(np.radians(to_lat))
-    return 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.minimum(north + parallels * east, 1.0)))
+    return 2 * np.arcsin(np.sqrt(np.minimum(north + parallels * east, 1.0)))
 
 
-def speed_gauge(points: pd.DataFrame) -> Callable[[int, int], float]:
-    """A function that gives the knots needed from one of the points to a later one, by place."""
-    second, lat, lon = (points[name].tolist() for name in ("second", "latitude", "longitude"))
-    narrowing = np.cos(np.radians(lat)).tolist()
+def speed_gauge(points: pd.DataFrame) -> Callable[[ArrayLike, ArrayLike], np.ndarray]:
+    """A function for the knots needed between points, given by place; NaN unless time passes."""
+    second, lat, lon = (points[name].to_numpy() for name in ("second", "latitude", "longitude"))
 
-    def speed_kn(start: int, end: int) -> float:
-        north = math.sin(math.radians(lat[end] - lat[start]) / 2) ** 2
-        east = math.sin(math.radians(lon[end] - lon[start]) / 2) ** 2
-        half_chord = math.sqrt(min(north + narrowing[start] * narrowing[end] * east, 1.0))
+    def speed_kn(start: ArrayLike, end: ArrayLike) -> np.ndarray:
+        miles = EARTH_RADIUS_NM * central_angle(lat[start], lon[start], lat[end], lon[end])
         hours = (second[end] - second[start]) / HOUR_S
-        return 2 * EARTH_RADIUS_NM * math.asin(half_chord) / hours
+        return miles / np.where(hours > 0, hours, np.nan)
 
     return speed_kn
+
+
+def run_ends(opens: np.ndarray) -> np.ndarray:
+    """For each place, the last place of its run, where `opens` marks the first of each run."""
+    starts = np.flatnonzero(opens)
+    stops = np.append(starts[1:], len(opens))
+    return np.repeat(stops - 1, stops - starts)

@@ -55,16 +55,17 @@ def with_drift(points: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         ways = map(F.col, past)
         return F.coalesce(*(F.when((way["age_s"] <= span_s) & _is_noise(way), way) for way in ways))
 
-    longest = F.array(*map(longest_within, LOOKBACK_S))
+    longest = {f"within_{span_s}": longest_within(span_s) for span_s in LOOKBACK_S}
+    features = (
+        F.array(*(F.zeroifnull(f"{way}.{axis}") for way in longest)).alias(axis) for axis in AXES
+    )
     return (
         overlapping_slices(points.withColumn("second", epoch_seconds("ts")), DAY_S, max(LOOKBACK_S))
         .withColumns(past)
         .where(F.col("at_home") & can_meet(settings))
         .withColumns({name: way_since(name) for name in past})
-        .select(
-            *points.columns,
-            *(F.transform(longest[axis], F.zeroifnull).alias(axis) for axis in AXES),
-        )
+        .withColumns(longest)
+        .select(*points.columns, *features)
     )
 
 

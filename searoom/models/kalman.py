@@ -1,14 +1,14 @@
-"""A constant-velocity Kalman filter with a Rauch-Tung-Striebel pass, for one short track.
+"""A constant-velocity Kalman filter with a Rauch-Tung-Striebel pass, for many tracks in lockstep.
 
 Positions and velocities on the plane are complex numbers, and NaN stands for "not measured".
 """
 
 from __future__ import annotations
 
-from cmath import isnan
-from collections.abc import Iterable
 from typing import NamedTuple
 
+import numpy as np
+
 # A position this many standard deviations off is ignored, but only so often in a row.
 GATE_SIGMAS = 6.0
 MAX_IGNORED_IN_A_ROW = 3
@@ -27,35 +27,46 @@ class Noise(NamedTuple):
 
 
 class Belief(NamedTuple):
-    """A position `x` and a velocity `v`, with one covariance `xx`, `xv`, `vv` for both axes."""
-
-    x: complex = 0j
-    v: complex = 0j
-    xx: float = UNKNOWN_POSITION
-    xv: float = 0.0
-    vv: float = UNKNOWN_VELOCITY
-
-    def after(self, dt: int, change: float) -> Belief:
+    """Positions `x` and velocities `v`, with one covariance `xx`, `xv`, `vv` for both axes."""
+
+    x: np.ndarray
+    v: np.ndarray
+    xx: np.ndarray
+    xv: np.ndarray
+    vv: np.ndarray
+
+    @classmethod
+    def unknown(cls, size: int) -> Belief:
+        """Beliefs that rest on no measurement."""
+        values = (0j, 0j, UNKNOWN_POSITION, 0.0, UNKNOWN_VELOCITY)
+        return cls(*(np.full(size, value) for value in values))
+
+    def at(self, places: np.ndarray) -> Belief:
+        """Some of the beliefs."""
+        return Belief(*(values[places] for values in self))
+
+    def put(self, places: np.ndarray, beliefs: Belief) -> None:
+        """Replace some of the beliefs."""
+        for values, new in zip(self, beliefs):
+            values[places] = new
+
+    def after(self, dt: np.ndarray, change: np.ndarray) -> Belief:
         """The belief `dt` seconds on, if the velocity changes with that variance meanwhile."""
         x, v, xx, xv, vv = self
-        xx += dt * (2 * xv + dt * (vv + change / 3))
+        xx = xx + dt * (2 * xv + dt * (vv + change / 3))
         return Belief(x + v * dt, v, xx, xv + dt * (vv + change / 2), vv + change)
 
-    def seen_at(self, position: complex, variance: float) -> Belief:
+    def seen_at(self, position: np.ndarray, variance: float, measured: np.ndarray) -> Belief:
         """The belief after measuring the position."""
-        x, v, xx, xv, vv = self
-        miss, gain_x, gain_v = position - x, xx / (xx + variance), xv / (xx + variance)
-        covariance = gain_x * variance, gain_v * variance, vv - gain_v * xv
-        return Belief(x + gain_x * miss, v + gain_v * miss, *covariance)
+        miss = np.where(measured, position - self.x, 0)
+        return self._updated(miss, measured / (self.xx + variance), self.xx, self.xv)
 
-    def seen_moving(self, velocity: complex, variance: float) -> Belief:
+    def seen_moving(self, velocity: np.ndarray, variance: float, measured: np.ndarray) -> Belief:
         """The belief after measuring the velocity."""
-        x, v, xx, xv, vv = self
-        miss, gain_x, gain_v = velocity - v, xv / (vv + variance), vv / (vv + variance)
-        covariance = xx - gain_x * xv, gain_x * variance, gain_v * variance
-        return Belief(x + gain_x * miss, v + gain_v * miss, *covariance)
+        miss = np.where(measured, velocity - self.v, 0)
+        return self._updated(miss, measured / (self.vv + variance), self.xv, self.vv)
 
-    def in_hindsight(self, dt: int, expected: Belief, found: Belief) -> Belief:
+    def in_hindsight(self, dt: np.ndarray, expected: Belief, found: Belief) -> Belief:
         """This belief, corrected by how the one `dt` seconds later turned out."""
         x, v, xx, xv, vv = self
         dx, dv, dxx, dxv, dvv = (late - early for late, early in zip(found, expected))
@@ -69,42 +80,59 @@ class Belief(NamedTuple):
             vv + c * c * dxx + 2 * c * d * dxv + d * d * dvv,
         )
 
-    def solve(self, first: float, second: float) -> tuple[float, float]:
+    def solve(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A vector multiplied by the inverse of the covariance."""
         _, _, xx, xv, vv = self
         determinant = xx * vv - xv * xv
         return (first * vv - second * xv) / determinant, (second * xx - first * xv) / determinant
 
+    def _updated(
+        self, miss: np.ndarray, weight: np.ndarray, with_x: np.ndarray, with_v: np.ndarray
+    ) -> Belief:
+        x, v, xx, xv, vv = self
+        gain_x, gain_v = with_x * weight, with_v * weight
+        covariance = xx - gain_x * with_x, xv - gain_x * with_v, vv - gain_v * with_v
+        return Belief(x + gain_x * miss, v + gain_v * miss, *covariance)
 
-def smooth(
-    measurements: Iterable[tuple[int, float, complex, complex]], noise: Noise
-) -> tuple[list[Belief], list[bool]]:
-    """The belief at each measurement given all of them, and whether its position was used.
 
-    A measurement is the seconds since the one before, the variance with which the velocity may have
-    changed meanwhile, a position and a velocity.
+def smooth(
+    opens: np.ndarray,
+    elapsed: np.ndarray,
+    changes: np.ndarray,
+    positions: np.ndarray,
+    velocities: np.ndarray,
+    noise: Noise,
+) -> tuple[Belief, np.ndarray]:
+    """The belief at each point given its whole track, and whether its position was used.
+
+    The tracks follow each other, and `opens` marks their first points. `changes` is the variance
+    with which the velocity may have changed in the `elapsed` seconds since the point before.
     """
     position_var, velocity_var = noise.position_m**2, noise.velocity_m_per_s**2
-    belief, ignored = Belief(), 0
-    steps, beliefs, used = [], [], []
-    for dt, change, position, velocity in measurements:
-        surprise = abs(velocity - belief.v) ** 2
-        if dt and surprise > MANOEUVRE_SIGMAS**2 * (belief.vv + change + velocity_var):
-            change += surprise
-        belief, usable = belief.after(dt, change), not isnan(position)
-        if abs(position - belief.x) ** 2 > GATE_SIGMAS**2 * (belief.xx + position_var):
-            ignored += 1
-            usable = ignored > MAX_IGNORED_IN_A_ROW
-            if usable:
-                belief = belief._replace(xx=belief.xx + UNKNOWN_POSITION)
-        steps.append((dt, belief))
-        if usable:
-            belief, ignored = belief.seen_at(position, position_var), 0
-        if not isnan(velocity):
-            belief = belief.seen_moving(velocity, velocity_var)
-        beliefs.append(belief)
-        used.append(usable)
-
-    for place in reversed(range(1, len(beliefs))):
-        beliefs[place - 1] = beliefs[place - 1].in_hindsight(*steps[place], beliefs[place])
+    expected, beliefs = Belief.unknown(len(opens)), Belief.unknown(len(opens))
+    used, ignored = ~np.isnan(positions), np.zeros(len(opens), dtype=int)
+    fronts, goes_on = [np.flatnonzero(opens)], ~np.roll(opens, -1)
+    while (front := fronts[-1][goes_on[fronts[-1]]] + 1).size:
+        fronts.append(front)
+
+    for front in fronts:
+        earlier = front - ~opens[front]
+        belief, position, velocity = beliefs.at(earlier), positions[front], velocities[front]
+        change, surprise = changes[front], np.abs(velocity - belief.v) ** 2
+        manoeuvre = surprise > MANOEUVRE_SIGMAS**2 * (belief.vv + change + velocity_var)
+        belief = belief.after(elapsed[front], change + np.where(manoeuvre, surprise, 0))
+
+        far = np.abs(position - belief.x) ** 2 > GATE_SIGMAS**2 * (belief.xx + position_var)
+        lost = far & (ignored[earlier] >= MAX_IGNORED_IN_A_ROW)
+        used[front] &= lost | ~far
+        ignored[front] = np.where(used[front], 0, ignored[earlier] + far)
+        belief = belief._replace(xx=belief.xx + lost * UNKNOWN_POSITION)
+
+        expected.put(front, belief)
+        belief = belief.seen_at(position, position_var, used[front])
+        beliefs.put(front, belief.seen_moving(velocity, velocity_var, ~np.isnan(velocity)))
+
+    for front in reversed(fronts[1:]):
+        outcome = elapsed[front], expected.at(front), beliefs.at(front)
+        beliefs.put(front - 1, beliefs.at(front - 1).in_hindsight(*outcome))
     return beliefs, used

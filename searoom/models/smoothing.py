@@ -1,7 +1,7 @@
 """A vessel's true position and velocity, with their uncertainty, from noisy and stale reports.
 
 Spark separates the tracks behind each id, measures the feed's noise and cuts the tracks into
-overlapping slices of a day. Only the recursive filter over one slice runs in Python.
+overlapping slices of time. Only the recursive filter over the slices runs in NumPy.
 """
 
 from __future__ import annotations
@@ -13,24 +13,25 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.functions.arrays import wrapped
+from searoom.functions.arrays import run_ends, wrapped
 from searoom.functions.geo import destination, plane_offset_m, point, velocity
 from searoom.functions.times import epoch_seconds, from_epoch_seconds, seconds_between
 from searoom.models.kalman import Noise, smooth
 from searoom.operators.tracks import POSITION
 from searoom.primitives.chunks import apply_to_chunks
 from searoom.primitives.sequences import overlapping_slices, with_near_neighbours
-from searoom.units import DAY_S, METRES_PER_DEGREE, METRES_PER_SECOND_PER_KNOT
+from searoom.units import HOUR_S, METRES_PER_DEGREE, METRES_PER_SECOND_PER_KNOT
 
 # Reports further apart than this tell each other next to nothing, so slices overlap by as much.
-CONTEXT_S = 1200
+CONTEXT_S = 900
+SLICE_S = 2 * HOUR_S
 # A track with fewer points is taken for stray positions of the track heard before it.
 MIN_TRACK_POINTS = 3
 # How unsteady a vessel is at a point is judged from this many points before and after it.
 WANDER_POINTS = 5
 # The median distance between two reports of one truth, in standard deviations per axis.
 _MEDIAN_DISAGREEMENT = 2 * math.sqrt(math.log(2))
-_ESTIMATES = ("shift_m", "shift_deg", "speed", "course", "position_sd_m", "velocity_sd", "used")
+_ESTIMATES = ("shift_m", "shift_deg", "speed", "course", "position_sd_m", "velocity_sd")
 
 
 def measure_noise(points: DataFrame, within_s: int = 30) -> Noise:
@@ -57,22 +58,20 @@ def smoothed_tracks(assigned: DataFrame, noise: Noise) -> DataFrame:
     false where the reported position was stale or a jump and the estimate rests on its neighbours.
     """
 
-    def estimate(piece: pd.DataFrame) -> pd.DataFrame:
-        points, stray = _adopt_strays(piece.to_records(index=False))
-        by_track = np.argsort(points.track_id, kind="stable")
-        estimates = np.empty((len(_ESTIMATES), len(points)))
-        for track in np.split(by_track, np.flatnonzero(np.diff(points.track_id[by_track])) + 1):
-            estimates[:, track] = _estimate_track(points[track], stray[track], noise)
-        given = {name: points[name] for name in piece.columns}
-        return pd.DataFrame(given | dict(zip(_ESTIMATES, estimates)))
+    def estimate(batch: pd.DataFrame, opens: np.ndarray) -> pd.DataFrame:
+        track = ["piece", "track_id"]
+        points = _adopt_strays(batch.assign(piece=np.cumsum(opens))).sort_values([*track, "second"])
+        estimates = _estimates(points, ~points.duplicated(track).to_numpy(), noise)
+        return points[batch.columns].assign(**estimates)
 
     pieces = (
-        overlapping_slices(assigned, DAY_S, CONTEXT_S, CONTEXT_S)
+        overlapping_slices(assigned, SLICE_S, CONTEXT_S, CONTEXT_S)
         .withColumnRenamed("slice", "chunk")
         .withColumn("second", epoch_seconds("ts"))
         .drop("ts")
     )
-    smoothed = apply_to_chunks(pieces, estimate, **dict.fromkeys(_ESTIMATES, "double"))
+    added = dict.fromkeys(_ESTIMATES, "double") | {"position_used": "boolean"}
+    smoothed = apply_to_chunks(pieces, estimate, **added)
     place = destination(point(), F.col("shift_deg"), F.col("shift_m"))
     return smoothed.where("at_home").select(
         "mmsi",
@@ -84,53 +83,52 @@ def smoothed_tracks(assigned: DataFrame, noise: Noise) -> DataFrame:
         "position_sd_m",
         (F.col("velocity_sd") / METRES_PER_SECOND_PER_KNOT).alias("sog_sd_kn"),
         F.degrees(F.atan2("velocity_sd", "speed")).alias("cog_sd_deg"),
-        (F.col("used") > 0).alias("position_used"),
+        "position_used",
     )
 
 
-def _adopt_strays(points: np.recarray) -> tuple[np.recarray, np.ndarray]:
-    """Put stray points into the proper track heard shortly before, and tell which they were."""
-    _, track, sizes = np.unique(points.track_id, return_inverse=True, return_counts=True)
+def _adopt_strays(points: pd.DataFrame) -> pd.DataFrame:
+    """Put `stray` points into the proper track heard shortly before, at its last position."""
     own = np.arange(len(points))
-    last_proper = np.maximum.accumulate(np.where(sizes[track] >= MIN_TRACK_POINTS, own, -1))
-    recent = (last_proper >= 0) & (points.second - points.second[last_proper] <= CONTEXT_S / 2)
-    source = np.where(recent, last_proper, own)
-    adopted = points.copy()
-    for name in ("track_id", *POSITION):
-        adopted[name] = points[name][source]
-    return adopted, source != own
-
-
-def _estimate_track(track: np.recarray, stray: np.ndarray, noise: Noise) -> tuple[np.ndarray, ...]:
-    """The `_ESTIMATES` of one track, unrolled on a plane where north is real and east imaginary."""
-    lat, speed = track.latitude, track.sog * METRES_PER_SECOND_PER_KNOT
-    elapsed = np.diff(track.second, prepend=track.second[0])
-    eastward = wrapped(np.diff(track.longitude)) * np.cos(np.radians((lat[1:] + lat[:-1]) / 2))
-    moved = np.append(0, np.diff(lat) + 1j * eastward) * METRES_PER_DEGREE
+    piece, second = points["piece"].to_numpy(), points["second"].to_numpy()
+    sizes = points.groupby(["piece", "track_id"])["second"].transform("size")
+    proper = np.maximum.accumulate(np.where(sizes >= MIN_TRACK_POINTS, own, -1))
+    recent = (proper >= 0) & (piece[proper] == piece) & (second - second[proper] <= CONTEXT_S / 2)
+    source = np.where(recent, proper, own)
+    adopted = {name: points[name].to_numpy()[source] for name in ("track_id", *POSITION)}
+    return points.assign(stray=source != own, **adopted)
+
+
+def _estimates(points: pd.DataFrame, opens: np.ndarray, noise: Noise) -> dict[str, np.ndarray]:
+    """Smooth each track unrolled on a plane of its own, where north is real and east imaginary."""
+    second, lat, lon, sog, cog, stray = (
+        points[name].to_numpy() for name in ("second", *POSITION, "sog", "cog", "stray")
+    )
+    own = np.arange(len(points))
+    before, first = own - ~opens, np.maximum.accumulate(own * opens)
+    elapsed, speed = second - second[before], sog * METRES_PER_SECOND_PER_KNOT
+    eastward = wrapped(lon - lon[before]) * np.cos(np.radians((lat + lat[before]) / 2))
+    moved = (lat - lat[before] + 1j * eastward) * METRES_PER_DEGREE
+    way = np.cumsum(moved)
+    reported = way - way[first]
     stale = (moved == 0) & (speed * elapsed > 3 * noise.position_m)
-    reported = np.cumsum(moved)
     positions = np.where(stale | stray, np.nan, reported)
-    velocities = np.where(speed == 0, 0, speed * np.exp(1j * np.radians(track.cog)))
-
-    change = _wander(track.second, velocities, noise) * elapsed
-    measurements = zip(*(values.tolist() for values in (elapsed, change, positions, velocities)))
-    beliefs, used = smooth(measurements, noise)
-    x, v, xx, _, vv = np.array(beliefs).T
-    return (
-        np.abs(x - reported),
-        np.angle(x - reported, deg=True),
-        np.abs(v),
-        np.angle(v, deg=True),
-        np.sqrt(np.abs(xx)),
-        np.sqrt(np.abs(vv)),
-        np.array(used),
-    )
-
+    velocities = np.where(speed == 0, 0, speed * np.exp(1j * np.radians(cog)))
 
-def _wander(second: np.ndarray, velocities: np.ndarray, noise: Noise) -> np.ndarray:
-    """How fast the velocity wanders at each point: more than usual during a turn, however slow."""
-    own = np.arange(len(second))
-    early, late = np.maximum(own - WANDER_POINTS, 0), np.minimum(own + WANDER_POINTS, own[-1])
+    # Around a turn, however slow, velocities differ by more than twice what noise explains.
+    early = np.maximum(own - WANDER_POINTS, first)
+    late = np.minimum(own + WANDER_POINTS, run_ends(opens))
     by_noise = 4 * noise.velocity_m_per_s**2
     excess = np.fmax(np.abs(velocities[late] - velocities[early]) ** 2 - 2 * by_noise, 0)
-    return noise.wander_m2_per_s3 + excess / np.maximum(second[late] - second[early], 1)
+    wander = noise.wander_m2_per_s3 + excess / np.maximum(second[late] - second[early], 1)
+
+    belief, used = smooth(opens, elapsed, wander * elapsed, positions, velocities, noise)
+    return {
+        "shift_m": np.abs(belief.x - reported),
+        "shift_deg": np.angle(belief.x - reported, deg=True),
+        "speed": np.abs(belief.v),
+        "course": np.angle(belief.v, deg=True),
+        "position_sd_m": np.sqrt(np.abs(belief.xx)),
+        "velocity_sd": np.sqrt(np.abs(belief.vv)),
+        "position_used": used,
+    }

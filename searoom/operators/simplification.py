@@ -7,13 +7,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.functions.arrays import metres_apart, wrapped
+from searoom.functions.arrays import central_angle, wrapped
 from searoom.functions.times import from_epoch_seconds, time_bucket
 from searoom.operators.cleaning import FIX
 from searoom.operators.tracks import POSITION
 from searoom.primitives.chunks import CHUNK_POINTS, apply_to_chunks, in_chunks
 from searoom.primitives.sequences import as_span, session_blocks
 from searoom.settings import DEFAULTS, Settings
+from searoom.units import EARTH_RADIUS_M
 
 
 def simplified_tracks(
@@ -29,8 +30,9 @@ def simplified_tracks(
     """
     gap_s = settings.segment_gap_s
 
-    def thin(chunk: pd.DataFrame) -> pd.DataFrame:
-        return chunk[_points_to_keep(chunk, gap_s, tolerance_m)]
+    def thin(batch: pd.DataFrame, opens: np.ndarray) -> pd.DataFrame:
+        after_silence = batch["second"].diff().to_numpy() > gap_s
+        return batch[_points_to_keep(batch, opens | after_silence, tolerance_m)]
 
     chunked, _ = in_chunks(points.select("mmsi", *FIX), chunk_points)
     ts = from_epoch_seconds("second")
@@ -45,18 +47,17 @@ def simplified_tracks(
     )
 
 
-def _points_to_keep(track: pd.DataFrame, gap_s: int, tolerance_m: float) -> np.ndarray:
+def _points_to_keep(points: pd.DataFrame, opens: np.ndarray, tolerance_m: float) -> np.ndarray:
     """Top-down time-ratio thinning (Meratnia and de By, 2004), splitting all stretches at once."""
-    second, lat, lon = (track[name].to_numpy() for name in ("second", *POSITION))
+    second, lat, lon = (points[name].to_numpy() for name in ("second", *POSITION))
 
     def error_m(at: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         share = (second[at] - second[start]) / (second[end] - second[start])
         on_line_lat = lat[start] + share * (lat[end] - lat[start])
         on_line_lon = lon[start] + share * wrapped(lon[end] - lon[start])
-        return metres_apart(lat[at], lon[at], on_line_lat, on_line_lon)
+        return EARTH_RADIUS_M * central_angle(lat[at], lon[at], on_line_lat, on_line_lon)
 
-    silence = np.diff(second) > gap_s
-    keep = np.r_[True, silence] | np.r_[silence, True]
+    keep = opens | np.roll(opens, -1)
     # No line can pass near a point that is this far off the line through its two neighbours.
     # Keeping such points at the start spares a zigzag track one pass per point.
     inner = np.flatnonzero(~keep)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.functions.arrays import speed_gauge
+from searoom.functions.arrays import run_ends, speed_gauge
 from searoom.functions.columns import least_by
 from searoom.functions.times import from_epoch_seconds
 from searoom.operators.cleaning import FIX
@@ -25,31 +28,40 @@ def last_good_speed_filter(
 
     A rejected point never serves as a basis, so the good report after a jump survives.
     """
-    limit_kn = settings.max_speed_kn
-
-    def judge(chunk: pd.DataFrame) -> pd.DataFrame:
-        speed_kn = speed_gauge(chunk)
-        last_good, bases, speeds = 0, [0], [float("nan")]
-        for place in range(1, len(chunk)):
-            bases.append(last_good)
-            speeds.append(speed_kn(last_good, place))
-            if speeds[-1] <= limit_kn:
-                last_good = place
-        basis_second = chunk["second"].to_numpy()[bases]
-        return chunk.assign(basis=basis_second, speed_kn=speeds, handed_on=chunk.index == last_good)
-
-    fixes = points.select("mmsi", *FIX)
+    judge = partial(_judge_points, limit_kn=settings.max_speed_kn)
+    verdict = {"accepted": "boolean", "basis": "bigint", "speed_kn": "double"}
     compared = F.col("basis") < F.col("second")
-    return scan_tracks(fixes, judge, chunk_points, basis="bigint", speed_kn="double").select(
+    return scan_tracks(points.select("mmsi", *FIX), judge, chunk_points, **verdict).select(
         "mmsi",
         from_epoch_seconds("second").alias("ts"),
         *POSITION,
-        (~compared | (F.col("speed_kn") <= limit_kn)).alias("accepted"),
+        "accepted",
         F.when(compared, from_epoch_seconds("basis")).alias("basis_ts"),
         F.when(compared, F.col("speed_kn")).alias("speed_kn"),
     )
 
 
+def _judge_points(points: pd.DataFrame, opens: np.ndarray, limit_kn: float) -> pd.DataFrame:
+    """Compare every point with the one before, then redo the stretch that follows each jump."""
+    speed_kn, chunk_end, own = speed_gauge(points), run_ends(opens), np.arange(len(points))
+    accepted = np.ones(len(points), dtype=bool)
+    for jump in np.flatnonzero(~opens & (speed_kn(own - 1, own) > limit_kn)):
+        if not accepted[jump - 1]:
+            continue
+        place = jump + 1
+        while place <= chunk_end[jump] and speed_kn(jump - 1, place) > limit_kn:
+            place += 1
+        accepted[jump:place] = False
+    last_good = np.maximum.accumulate(np.where(accepted, own, 0))
+    basis = np.where(opens, own, last_good[own - 1])
+    return points.assign(
+        accepted=accepted,
+        basis=points["second"].to_numpy()[basis],
+        speed_kn=speed_kn(basis, own),
+        handed_on=own == last_good[chunk_end],
+    )
+
+
 def assign_tracks(
     points: DataFrame, settings: Settings = DEFAULTS, chunk_points: int = CHUNK_POINTS
 ) -> DataFrame:
@@ -58,28 +70,37 @@ def assign_tracks(
     A point joins the most recently extended track from whose end it can be reached in time, and
     otherwise opens a track. Ids are unique within an mmsi and have no order.
     """
-    limit_kn, gap_s = settings.max_speed_kn, settings.segment_gap_s
-
-    def follow(chunk: pd.DataFrame) -> pd.DataFrame:
-        speed_kn, second = speed_gauge(chunk), chunk["second"].tolist()
-        track_id = second.copy()
-        ends = dict.fromkeys(range(int(chunk["carried"].sum())))
-        for place in range(len(ends), len(chunk)):
-            for end in reversed(ends):
-                if second[place] - second[end] > gap_s:
-                    break
-                if speed_kn(end, place) <= limit_kn:
-                    track_id[place] = track_id[end]
-                    del ends[end]
-                    break
-            ends[place] = None
-        still_open = chunk.index.isin(list(ends)) & (chunk["second"] >= second[-1] - gap_s)
-        return chunk.assign(track_id=track_id, handed_on=still_open)
-
+    follow = partial(_follow_tracks, limit_kn=settings.max_speed_kn, gap_s=settings.segment_gap_s)
     united = _unite_across_chunks(scan_tracks(points, follow, chunk_points, track_id="bigint"))
     return united.withColumn("ts", from_epoch_seconds("second")).select(*points.columns, "track_id")
 
 
+def _follow_tracks(
+    points: pd.DataFrame, opens: np.ndarray, limit_kn: float, gap_s: int
+) -> pd.DataFrame:
+    """A point in reach of the one before shares its track, so only the others need a search."""
+    speed_kn, own = speed_gauge(points), np.arange(len(points))
+    second, carried = points["second"].to_numpy(), points["carried"].to_numpy()
+    in_reach = (second - second[own - 1] <= gap_s) & (speed_kn(own - 1, own) <= limit_kn)
+    breaks = opens | carried | ~in_reach
+    track_id, ends_track = second.copy(), np.zeros(len(points), dtype=bool)
+    ends: list[int] = []
+    for first, last in zip(own[breaks], run_ends(breaks)[breaks]):
+        if opens[first]:
+            ends.clear()
+        for back, end in enumerate(reversed(ends), start=1):
+            if carried[first] or second[first] - second[end] > gap_s:
+                break
+            if speed_kn(end, first) <= limit_kn:
+                track_id[first], ends_track[end] = track_id[end], False
+                del ends[-back]
+                break
+        track_id[first : last + 1], ends_track[last] = track_id[first], True
+        ends.append(last)
+    still_open = ends_track & (second[run_ends(opens)] - second <= gap_s)
+    return points.assign(track_id=track_id, handed_on=still_open)
+
+
 def _unite_across_chunks(scanned: DataFrame) -> DataFrame:
     """Give one id to the pieces of a track.
 

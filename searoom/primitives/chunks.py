@@ -6,15 +6,14 @@ pandas, on *points*: at most one row per `mmsi` and `second`, with `latitude` an
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
+import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-import searoom
 from searoom.functions.times import epoch_seconds
 from searoom.primitives.copies import spread
 from searoom.primitives.joins import lookup_join, sized_join
@@ -22,13 +21,11 @@ from searoom.sources.scratch import materialize
 from searoom.sources.tables import ddl
 from searoom.units import HOUR_S
 
-# The few functions that run in Python travel with their tasks, so executors need no installation.
-cloudpickle.register_pickle_by_value(searoom)
-
 CHUNK_POINTS = 100_000
 CHUNK_KEY = ["mmsi", "chunk"]
+BATCH_POINTS = 200_000
 
-Kernel = Callable[[pd.DataFrame], pd.DataFrame]
+Kernel = Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]
 
 
 def in_chunks(points: DataFrame, chunk_points: int = CHUNK_POINTS) -> tuple[DataFrame, DataFrame]:
@@ -53,13 +50,34 @@ def in_chunks(points: DataFrame, chunk_points: int = CHUNK_POINTS) -> tuple[Data
 
 
 def apply_to_chunks(chunked: DataFrame, kernel: Kernel, **added: str) -> DataFrame:
-    """Call `kernel` on each chunk's rows in time order. `added` types the columns that it adds."""
-    schema = ddl(dict(chunked.dtypes) | added)
+    """Call `kernel` on batches of whole chunks; `added` types the columns that it adds.
+
+    It gets the chunks one after the other, each in time order, and a mask of their first rows.
+    Taking many chunks at once spreads the fixed cost of NumPy calls over many short tracks.
+    """
+
+    def run(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in _whole_chunks(frames):
+            changes = np.diff(batch[CHUNK_KEY].to_numpy(), axis=0).any(axis=1)
+            yield kernel(batch, np.append(True, changes))
+
+    in_order = spread(chunked, *CHUNK_KEY).sortWithinPartitions(*CHUNK_KEY, "second")
+    return in_order.mapInPandas(run, ddl(dict(chunked.dtypes) | added))
 
-    def in_time_order(chunk: pd.DataFrame) -> pd.DataFrame:
-        return kernel(chunk.sort_values("second", ignore_index=True))
 
-    return spread(chunked, *CHUNK_KEY).groupBy(*CHUNK_KEY).applyInPandas(in_time_order, schema)
+def _whole_chunks(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Gather sorted rows until there are `BATCH_POINTS` and the current chunk has ended."""
+    pending: list[pd.DataFrame] = []
+    for frame in frames:
+        if sum(map(len, pending)) >= BATCH_POINTS:
+            continues = (frame[CHUNK_KEY] == pending[-1][CHUNK_KEY].iloc[-1]).all(axis=1)
+            if not continues.all():
+                yield pd.concat([*pending, frame[continues]], ignore_index=True)
+                pending = [frame[~continues]]
+                continue
+        pending.append(frame)
+    if pending:
+        yield pd.concat(pending, ignore_index=True)
 
 
 def scan_tracks(
@@ -67,9 +85,9 @@ def scan_tracks(
 ) -> DataFrame:
     """Run a scan whose memory is a few earlier points over whole tracks, with the exact result.
 
-    `kernel` gets a chunk's points behind the `carried` ones that the chunk before handed on. It
-    returns all these rows with the `added` columns, and with `handed_on` true for
-    those it must remember at the chunk's end.
+    `kernel` gets each chunk's points behind the `carried` ones that the chunk before handed on. It
+    returns all these rows with the `added` columns, and with `handed_on` true for those that must
+    be remembered at their chunk's end.
 
     All chunks first run at once without memory. Then each pass runs again just the chunks whose
     inheritance has changed. Tracks soon forget their start, so the second pass is usually the last;

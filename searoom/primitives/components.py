@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searoom.functions.columns import least_by
 from searoom.primitives.joins import broadcast_if_small
 from searoom.sources.scratch import materialize
 
@@ -16,14 +19,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes may be of any orderable type; a node without links can be given as an edge to itself.
 
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). In each pass every node merges into its neighbour with the lowest hash, which
-    shrinks the graph by a constant factor whatever its shape. Long chains thus take a logarithmic
-    number of passes, and a hub's neighbours are reduced before the shuffle and never gathered.
+    analysis", 2020). In each pass every node merges into a node near it that drew a lower lot,
+    which shrinks the graph by a constant factor whatever its shape. Long chains thus take a
+    logarithmic number of passes, and a hub's neighbours are reduced before the shuffle.
     """
     merges: list[DataFrame] = []
     edges = materialize(edges.select("source", "target"))
     while (n_edges := edges.count()) or not merges:
-        merges.append(_leaders(edges, seed=len(merges)))
+        merges.append(materialize(_leaders(edges, seed=len(merges))))
         edges = materialize(_contract(edges, broadcast_if_small(merges[-1], 2 * n_edges)))
 
     labels = merges.pop()
@@ -36,11 +39,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    ends = F.array("source", "target")
-    choices = edges.withColumn("node", F.explode(ends)).withColumn("choice", F.explode(ends))
-    lowest = least_by(F.xxhash64("choice", F.lit(seed)), "choice")
-    return choices.groupBy("node").agg(lowest["choice"].alias("leader"))
+    """For each node, the one with the lowest lot that it is linked to within a batch of edges.
+
+    That covers at least its neighbours. Following links further within each Arrow batch costs no
+    shuffle and saves passes.
+    """
+
+    def lot(end: str) -> Column:
+        # The node itself is part of its lot, so no two nodes draw the same.
+        return F.to_json(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")))
+
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, lots = pa.concat_arrays(batch.columns[:2]), pa.concat_arrays(batch.columns[2:])
+            _, places, numbers = np.unique(lots.tolist(), return_index=True, return_inverse=True)
+            best = places[_lowest_linked(numbers.reshape(2, -1))]
+            found = {"node": nodes.take(places), "leader": nodes.take(best), "lot": lots.take(best)}
+            yield pa.record_batch(found)
+
+    drawn = edges.select("source", "target", lot("source"), lot("target"))
+    schema = drawn.toDF("node", "leader", "lot", "unused").schema[:3]
+    choices = drawn.mapInArrow(link, schema)
+    return choices.groupBy("node").agg(F.min_by("leader", "lot").alias("leader"))
+
+
+def _lowest_linked(ends: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0 and edges as two rows of such numbers, each one's lowest kin."""
+    roots = np.arange(ends.max() + 1)
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

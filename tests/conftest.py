@@ -57,3 +57,12 @@ def large_sample_dir() -> str:
 def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A small data folder full of nulls, repeats, damaged fields and edge cases."""
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand rows to Python a few at a time, as if there were very many."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, 7)
+    yield
+    spark.conf.unset(setting)

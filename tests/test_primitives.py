@@ -203,9 +203,10 @@ def test_medians_are_exact_although_a_coarse_sketch_brackets_them(spark, chance,
     assert rows_of(medians) == list(enumerate(map(statistics.median, groups)))
 
 
-def test_components_span_long_chains_hubs_and_lone_nodes(spark):
+def test_components_span_long_chains_hubs_and_lone_nodes(spark, chance, small_batches):
     chain, star = list(range(60)), list(range(100, 300))
     edges = [*pairwise(chain), *((100, leaf) for leaf in star), (500, 500), (1, 0), (1, 0)]
+    chance.shuffle(edges)
     labels = connected_components(frame(spark, edges, "source int, target int"))
     members = groupby(rows_of(labels, "component", "node"), key=lambda row: row[0])
     assert sorted([node for _, node in group] for _, group in members) == [chain, star, [500]]

@@ -8,11 +8,13 @@ from collections import namedtuple
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from searoom.operators.simplification import simplified_tracks
 from searoom.operators.track_repair import assign_tracks, last_good_speed_filter, split_tracks
 from searoom.plans import tracks as queries
 from searoom.plans.stages import Stages
+from searoom.primitives import chunks
 from tests.builders import CENTRE, A, B, C, at, frame, metres_between, moved, rows_of
 
 Fix = namedtuple("Fix", "mmsi ts latitude longitude")
@@ -146,3 +148,10 @@ def test_thinning_keeps_every_position_within_50_metres(spark, awkward_dir, awkw
 
 def test_thinning_holds_its_bound_across_chunks_and_the_180th_meridian(long_tracks):
     assert_well_thinned(simplified_tracks(long_tracks, chunk_points=SMALL_CHUNKS), long_tracks)
+
+
+def test_chunks_stay_whole_across_small_batches(long_tracks, small_batches, monkeypatch):
+    monkeypatch.setattr(chunks, "BATCH_POINTS", 20)
+    shifts = F.explode(F.array(*(F.lit(10 * number) for number in range(6))))
+    fleet = long_tracks.withColumn("shift", shifts).withColumn("mmsi", F.expr("mmsi + shift"))
+    assert rows_of(last_good_speed_filter(fleet)) == filtered_by_loop(fleet.drop("shift"))
