@@ -38,8 +38,13 @@ def speed_gauge(points: pd.DataFrame) -> Callable[[ArrayLike, ArrayLike], np.nda
     return speed_kn
 
 
+def run_starts(opens: np.ndarray) -> np.ndarray:
+    """For each place, the first place of its run, which `opens` marks."""
+    return np.maximum.accumulate(np.arange(len(opens)) * opens)
+
+
 def run_ends(opens: np.ndarray) -> np.ndarray:
-    """For each place, the last place of its run, where `opens` marks the first of each run."""
+    """For each place, the last place of its run."""
     starts = np.flatnonzero(opens)
     stops = np.append(starts[1:], len(opens))
     return np.repeat(stops - 1, stops - starts)

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.functions.arrays import run_ends, wrapped
+from searoom.functions.arrays import run_ends, run_starts, wrapped
 from searoom.functions.geo import destination, plane_offset_m, point, velocity
 from searoom.functions.times import epoch_seconds, from_epoch_seconds, seconds_between
 from searoom.models.kalman import Noise, smooth
@@ -105,7 +105,7 @@ def _estimates(points: pd.DataFrame, opens: np.ndarray, noise: Noise) -> dict[st
         points[name].to_numpy() for name in ("second", *POSITION, "sog", "cog", "stray")
     )
     own = np.arange(len(points))
-    before, first = own - ~opens, np.maximum.accumulate(own * opens)
+    before, first = own - ~opens, run_starts(opens)
     elapsed, speed = second - second[before], sog * METRES_PER_SECOND_PER_KNOT
     eastward = wrapped(lon - lon[before]) * np.cos(np.radians((lat + lat[before]) / 2))
     moved = (lat - lat[before] + 1j * eastward) * METRES_PER_DEGREE

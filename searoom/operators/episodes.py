@@ -161,6 +161,11 @@ def encounter_aftermath(
     )
 
 
+def is_astern(bearing: Column) -> Column:
+    """Whether a relative bearing lies in the sector of the stern light."""
+    return (bearing > STERN_SECTOR_DEG[0]) & (bearing < STERN_SECTOR_DEG[1])
+
+
 def encounter_geometry(
     episodes: DataFrame, valid: DataFrame, earliest_s: int = 600, latest_s: int = 60
 ) -> DataFrame:
@@ -179,11 +184,10 @@ def encounter_geometry(
         return F.when(apart, F.pmod(bearing, F.lit(360.0)))
 
     first, second = F.col("bearing_1"), F.col("bearing_2")
-    astern = [(b > STERN_SECTOR_DEG[0]) & (b < STERN_SECTOR_DEG[1]) for b in (first, second)]
     ahead = [(b <= BOW_SECTOR_DEG) | (b >= 360 - BOW_SECTOR_DEG) for b in (first, second)]
     situation = (
         F.when(first.isNull(), "unknown")
-        .when(astern[0] | astern[1], "overtaking")
+        .when(is_astern(first) | is_astern(second), "overtaking")
         .when(ahead[0] & ahead[1], "head_on")
         .otherwise("crossing")
     )
@@ -209,8 +213,7 @@ def rescue_responses(
     scene_radius_m: float = METRES_PER_NM,
 ) -> DataFrame:
     """The service craft that came to the place of a very close encounter, and how soon."""
-    senders = valid.select("mmsi", "vessel_name", "ship_type").distinct()
-    service_craft = senders.where(rules.is_service_craft(settings)).select("mmsi").distinct()
+    service_craft = valid.where(rules.is_service_craft(settings)).select("mmsi").distinct()
     points = track_points(lookup_join(valid, service_craft, ["mmsi"], "left_semi"), "longitude")
     period = time_bucket("closest_ts", within_s)
     periods = F.explode(F.array(period, period + 1)).alias("period")

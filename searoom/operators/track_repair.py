@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.functions.arrays import run_ends, speed_gauge
+from searoom.functions.arrays import run_ends, run_starts, speed_gauge
 from searoom.functions.columns import least_by
 from searoom.functions.times import from_epoch_seconds
 from searoom.operators.cleaning import FIX
@@ -20,6 +20,9 @@ from searoom.primitives.joins import lookup_join
 from searoom.primitives.sequences import with_running_count
 from searoom.settings import DEFAULTS, Settings
 
+# How many points at a time are tried in the search for the first good one after a jump.
+LOOK_AHEAD_POINTS = 64
+
 
 def last_good_speed_filter(
     points: DataFrame, settings: Settings = DEFAULTS, chunk_points: int = CHUNK_POINTS
@@ -46,13 +49,13 @@ def _judge_points(points: pd.DataFrame, opens: np.ndarray, limit_kn: float) -> p
     speed_kn, chunk_end, own = speed_gauge(points), run_ends(opens), np.arange(len(points))
     accepted = np.ones(len(points), dtype=bool)
     for jump in np.flatnonzero(~opens & (speed_kn(own - 1, own) > limit_kn)):
-        if not accepted[jump - 1]:
-            continue
-        place = jump + 1
-        while place <= chunk_end[jump] and speed_kn(jump - 1, place) > limit_kn:
-            place += 1
-        accepted[jump:place] = False
-    last_good = np.maximum.accumulate(np.where(accepted, own, 0))
+        later = own[jump : chunk_end[jump] + 1]
+        while accepted[jump - 1] and later.size:
+            block, later = later[:LOOK_AHEAD_POINTS], later[LOOK_AHEAD_POINTS:]
+            accepted[block] = np.logical_or.accumulate(speed_kn(jump - 1, block) <= limit_kn)
+            if accepted[block[-1]]:
+                break
+    last_good = run_starts(accepted)
     basis = np.where(opens, own, last_good[own - 1])
     return points.assign(
         accepted=accepted,
@@ -79,24 +82,22 @@ def _follow_tracks(
     points: pd.DataFrame, opens: np.ndarray, limit_kn: float, gap_s: int
 ) -> pd.DataFrame:
     """A point in reach of the one before shares its track, so only the others need a search."""
-    speed_kn, own = speed_gauge(points), np.arange(len(points))
+    speed_kn, chunk_start, own = speed_gauge(points), run_starts(opens), np.arange(len(points))
     second, carried = points["second"].to_numpy(), points["carried"].to_numpy()
-    in_reach = (second - second[own - 1] <= gap_s) & (speed_kn(own - 1, own) <= limit_kn)
-    breaks = opens | carried | ~in_reach
+
+    def can_follow(end: np.ndarray, place: np.ndarray) -> np.ndarray:
+        return (second[place] - second[end] <= gap_s) & (speed_kn(end, place) <= limit_kn)
+
+    breaks = opens | carried | ~can_follow(own - 1, own)
     track_id, ends_track = second.copy(), np.zeros(len(points), dtype=bool)
-    ends: list[int] = []
     for first, last in zip(own[breaks], run_ends(breaks)[breaks]):
-        if opens[first]:
-            ends.clear()
-        for back, end in enumerate(reversed(ends), start=1):
-            if carried[first] or second[first] - second[end] > gap_s:
-                break
-            if speed_kn(end, first) <= limit_kn:
-                track_id[first], ends_track[end] = track_id[end], False
-                del ends[-back]
-                break
+        # With one point per second, those within the gap are among the last `gap_s`.
+        oldest = max(chunk_start[first], first - gap_s)
+        ends = oldest + np.flatnonzero(ends_track[oldest:first])
+        able = ends[can_follow(ends, first)]
+        if able.size and not carried[first]:
+            track_id[first], ends_track[able[-1]] = track_id[able[-1]], False
         track_id[first : last + 1], ends_track[last] = track_id[first], True
-        ends.append(last)
     still_open = ends_track & (second[run_ends(opens)] - second <= gap_s)
     return points.assign(track_id=track_id, handed_on=still_open)
 

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searoom.operators import approaches, encounters, episodes, incidents, networks, sensitivity
+from searoom.operators import (
+    approaches,
+    collisions,
+    encounters,
+    episodes,
+    incidents,
+    networks,
+    sensitivity,
+)
 from searoom.plans.stages import Stages, output_folder
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.stored_table import StoredTable
@@ -127,6 +135,22 @@ def rescue_responses(
     return episodes.rescue_responses(data.episodes, data.valid, settings)
 
 
+def collision_suspects(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The episodes with several signs of a real collision: contact, slowing, silence, help."""
+    data = Stages(spark, data_dir, settings)
+    return collisions.collision_suspects(data.episodes, data.valid, settings)
+
+
+def give_way_assessment(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For both vessels of each episode, whether it had to keep clear and what it did."""
+    data = Stages(spark, data_dir, settings)
+    return collisions.give_way_assessment(data.episodes, data.valid)
+
+
 def episode_review_sample(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

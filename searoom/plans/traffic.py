@@ -27,6 +27,14 @@ def neighbourhood_congestion(
     return traffic.neighbourhood_congestion(data.clean, settings)
 
 
+def reception_gap_grid(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Where vessels under way tend to fall silent, to tell poor reception from an accident."""
+    data = Stages(spark, data_dir, settings)
+    return traffic.reception_gap_grid(data.points(through="sog"), settings)
+
+
 def encounter_risk_grid(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -24,7 +24,9 @@ def lookup_join(
     """Join many rows with a narrow table that has few rows per key.
 
     The lookup is computed once and counted. Up to `MAX_BROADCAST_ROWS` it is broadcast and the
-    rows stay where they are; beyond that the join is shuffled, each key spread over several tasks.
+    rows stay where they are; beyond that the join is shuffled, each key salted over several tasks,
+    which Spark's adaptive skew join splits further if need be.
+
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     lookup = materialize(lookup)

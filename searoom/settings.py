@@ -62,6 +62,7 @@ class Settings:
     episode_gap_s: int = 600
     segment_gap_s: int = 1800
     interpolation_gap_s: int = 600
+    silence_s: int = 900
 
     # What models never learn from, so that they can be judged on it.
     held_out_from: datetime = datetime(2021, 12, 22)
@@ -106,6 +107,7 @@ _POSITIVE = (
     "episode_gap_s",
     "segment_gap_s",
     "interpolation_gap_s",
+    "silence_s",
     "held_out_one_vessel_in",
     "stream_salts",
 )

@@ -6,7 +6,6 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.sources.files import Files
@@ -36,12 +35,12 @@ def fresh_output_folder(spark: SparkSession, label: str) -> str:
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path for intermediate data. It goes away when the application ends."""
-    return f"{_application_folder(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
+    return f"{_application_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
 @cache
-def _application_folder(context: SparkContext, parent: str) -> str:
-    return Files(SparkSession(context)).make_temporary_folder(parent, "searoom-scratch")
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    return Files(spark).make_temporary_folder(parent, "searoom-scratch")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -48,7 +48,6 @@ class SilenceAlerts(SettlingJob):
     """
 
     newest_column = "end_ts"
-    silence_s = 900
 
     def observe(self, feed: DataFrame) -> DataFrame:
         watched = rules.is_under_way(self.settings) & rules.in_search_area(self.settings)
@@ -56,14 +55,15 @@ class SilenceAlerts(SettlingJob):
         return timely.select("mmsi", *as_span("ts"), F.when(watched, F.col("ts")).alias("last_ts"))
 
     def merge(self, rows: DataFrame) -> DataFrame:
-        # Spells lie more than the silence apart, which leaves a vessel at most 96 a day.
+        # Spells lie more than the silence apart, so even a flooding vessel has few of them.
         resumed = F.lead("start_ts").over(Window.partitionBy("mmsi").orderBy("session_no"))
-        spells = sessions(rows, ["mmsi"], self.silence_s, {"last_ts": F.max})
+        spells = sessions(rows, ["mmsi"], self.settings.silence_s, {"last_ts": F.max})
         return spells.withColumn("resumed_ts", resumed).drop("session_no")
 
     def derive(self, state: DataFrame, newest: Column) -> DataFrame:
         ended_under_way = F.col("last_ts") == F.col("end_ts")
-        silent = F.coalesce("resumed_ts", newest) > F.col("end_ts") + seconds(self.silence_s)
+        due = F.col("end_ts") + seconds(self.settings.silence_s)
+        silent = F.coalesce("resumed_ts", newest) > due
         return state.where(ended_under_way & silent).select(
             "mmsi", "last_ts", "resumed_ts", F.col("resumed_ts").alias("settles_at")
         )

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from functools import cache
+from pathlib import Path
 
 import pytest
 
 from searoom.plans.catalogue import all_queries, has_definition
 from searoom.plans.stages import Stages
 from searoom.sources.scratch import materialize
+from tests.background import started_for
 from tests.comparison import assert_same_rows, defined_rows
 
 DEFINED = [name for name in all_queries() if has_definition(name)]
 
 
-@pytest.fixture(scope="module", autouse=True)
+@pytest.fixture(scope="module")
 def shared_stages():
     """Compute the stages that dozens of queries start from only once per data folder."""
 
@@ -22,15 +24,32 @@ def shared_stages():
         return property(cache(lambda stages: materialize(build(stages))))
 
     with pytest.MonkeyPatch.context() as patch:
-        for stage in ("valid", "in_area", "steps", "clean", "candidates", "episodes"):
+        for stage in ("clean", "candidates", "episodes"):
             patch.setattr(Stages, stage, stored(getattr(Stages, stage).func))
         yield
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+@pytest.fixture(scope="module")
+def results(spark, request, shared_stages, sample_dir, awkward_dir):
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+
+    def both_ways(name, folder):
+        data_dir = folders[folder]
+        return all_queries()[name](spark, data_dir).toArrow(), defined_rows(name, data_dir)
+
+    with started_for(test_query_matches_its_definition, request, both_ways) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("folder", ["sample", "awkward"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    expected = defined_rows(name, data_dir)
+def test_query_matches_its_definition(results, request, name, folder):
+    actual, expected = results[request.node.name].result()
     assert expected.num_rows > 0, "the comparison would prove nothing"
-    assert_same_rows(all_queries()[name](spark, data_dir), expected)
+    assert_same_rows(actual, expected)
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {query.__doc__} |" in listing

@@ -14,8 +14,9 @@ from searoom.functions.times import epoch_seconds
 from searoom.models import behaviour, flows
 from searoom.models.classifier import Classifier
 from searoom.models.forecast import PositionForecaster
+from searoom.operators.incidents import complete_incidents
 from searoom.operators.tracks import positions_at
-from searoom.plans import models
+from searoom.plans import encounters, models
 from searoom.plans.stages import Stages
 from tests.builders import (
     A,
@@ -47,6 +48,18 @@ def test_dangerous_incidents_score_higher(spark, large_sample_dir):
     assert held_out_auc(models.incident_danger_model(spark, large_sample_dir), "dangerous") > 0.75
 
 
+def test_collision_suspects_hold_the_confirmed_collisions(spark, sample_dir):
+    suspects = set(rows_of(encounters.collision_suspects(spark, sample_dir), "mmsi_1", "mmsi_2"))
+    incidents = complete_incidents(Stages(spark, sample_dir).table("incident_reports"))
+    found = defined_rows("incident_match_check", sample_dir).drop_null()["incident_id"].to_pylist()
+    suspected = Counter(
+        (incident.verdict, (incident.mmsi_1, incident.mmsi_2) in suspects)
+        for incident in incidents.where(F.col("incident_id").isin(found)).collect()
+    )
+    assert suspected["collision", True] > 0 == suspected["collision", False]
+    assert suspected["routine", False] > 0 == suspected["routine", True]
+
+
 def test_fishing_hours_score_higher(spark, large_sample_dir):
     scored = models.fishing_activity_model(spark, large_sample_dir)
     assert held_out_auc(scored, "reported_fishing") > 0.9
