@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-
 
 def as_column(value: ColumnOrName) -> Column:
     """A column, given itself or its name."""
@@ -24,10 +22,17 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < float("inf"), as_column(value))
 
 
-def parse_decimal(text: ColumnOrName) -> Column:
-    """A finite decimal number, else null. A plain cast would also accept `12f` and `0x1p3`."""
+def parse_number(text: ColumnOrName) -> Column:
+    """A number in decimal notation, else null. A plain cast would also accept `12f` and `0x1p3`."""
     text = as_column(text)
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    # These tests are far cheaper than a pattern, and than letting the cast fail on a word.
+    decimal = text.substr(-1, 1).between(".", "9") & ~text.contains("p") & ~text.contains("P")
+    return F.when(decimal, text.try_cast("double"))
+
+
+def parse_decimal(text: ColumnOrName) -> Column:
+    """`parse_number`, and null also if the number is too large to be finite."""
+    return finite(parse_number(text))
 
 
 def evaluated_once(*columns: ColumnOrName) -> Column:

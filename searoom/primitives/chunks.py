@@ -21,7 +21,7 @@ from searoom.sources.scratch import materialize
 from searoom.sources.tables import ddl
 from searoom.units import HOUR_S
 
-CHUNK_POINTS = 100_000
+CHUNK_POINTS = 50_000
 CHUNK_KEY = ["mmsi", "chunk"]
 BATCH_POINTS = 200_000
 

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from searoom.functions.columns import evaluated_once, parse_decimal
+from searoom.functions.columns import evaluated_once, parse_number
 from searoom.primitives.joins import lookup_join
 from searoom.sources.scratch import materialize
 from searoom.sources.tables import REPORT_FIELDS, ddl
@@ -98,21 +98,25 @@ def _load(reader: DataFrameReader, pattern: str) -> DataFrame:
 
 
 def _with_numbers(texts: DataFrame) -> DataFrame:
-    numbers = {
-        name: parse_decimal(name) if kind == "double" else F.col(name).try_cast(kind)
-        for name, kind in REPORT_FIELDS.items()
-        if kind != "string"
-    }
-    others = [name for name in texts.columns if name not in numbers]
-    parsed = evaluated_once(*(number.alias(name) for name, number in numbers.items()))
-    return texts.select(*others, parsed).select(*texts.columns)
+    """Parse the numbers that rules test once per row, and the others only if they are used."""
+    tested = ("latitude", "longitude", "sog", "cog")
+    mmsi = F.col("mmsi").try_cast("bigint").alias("mmsi")
+    parsed = evaluated_once(mmsi, *(parse_number(name).alias(name) for name in tested))
+    return (
+        texts.select(*texts.drop("mmsi", *tested).columns, parsed)
+        .withColumns({name: parse_number(name) for name in ("rot", "heading")})
+        .select(*texts.columns)
+    )
 
 
 def _file_name() -> Column:
     """The file's name; for one that comes in pieces, that of their folder `file_name=<name>`."""
-    name = F.regexp_extract("_metadata.file_path", r"/file_name=([^/]+)/[^/]+$", 1)
-    # Escaped twice: as a folder name, and again as part of a URI.
-    for _ in range(2):
-        name = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    in_pieces = F.col("_metadata.file_path").contains("/file_name=")
-    return F.when(in_pieces, name).otherwise(F.col("_metadata.file_name")).alias("file_name")
+    prefix, two_levels = "file_name=", F.substring_index("_metadata.file_path", "/", -2)
+    name = F.substr(F.substring_index(two_levels, "/", 1), F.lit(len(prefix) + 1))
+    # A path is escaped as a URI, and a folder that is named after a value once more.
+    of_pieces = F.when(two_levels.startswith(prefix), _unescaped(name))
+    return _unescaped(F.coalesce(of_pieces, "_metadata.file_name")).alias("file_name")
+
+
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

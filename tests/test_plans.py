@@ -48,7 +48,7 @@ def test_csv_files_are_scanned_once_and_each_field_parsed_once(verbose, tmp_path
     positions = cleaning.area_positions(read_position_files(verbose, str(tmp_path)))
     plan = plan_of(cleaning.implied_speeds(positions).where("navigational_status != 'Moored'"))
     assert plan.count("FileScan csv") == 1
-    assert plan.count("RLIKE(latitude") == plan.count("RLIKE(ts_text") == 1
+    assert plan.count("try_cast(latitude") == plan.count("RLIKE(ts_text") == 1
 
 
 def test_pairs_come_from_one_equi_join_in_the_jvm(verbose, sample_dir, plan_of):

@@ -65,8 +65,8 @@ def test_header_names_become_plain(spark):
 def test_lines_are_numbered_although_many_tasks_read_a_file(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 700)
-    expected = [(name, no, f"line {no}") for name in ("a.csv", "b.csv") for no in range(1, 301)]
-    for name in ("a.csv", "b.csv"):
+    expected = [(name, no, f"line {no}") for name in ("a.csv", "b +%.csv") for no in range(1, 301)]
+    for name in ("a.csv", "b +%.csv"):
         (tmp_path / name).write_text("".join(f"line {no}\n" for no in range(1, 301)))
     assert rows_of(position_csv.read_numbered_lines(session, str(tmp_path))) == expected
 
