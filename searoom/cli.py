@@ -116,7 +116,8 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on a data folder."""
-    return run_query(args.name, spark, args.tables, settings=args.settings, output_dir=args.output)
+    options = {"settings": args.settings, "output_dir": args.output, "model_dir": args.model}
+    return run_query(args.name, spark, args.tables, **options)
 
 
 def build_parser() -> Parser:
@@ -150,13 +151,16 @@ def build_parser() -> Parser:
 
     options = add(stream, _output_folder, _settings_file)
     options.add_argument("job", choices=STREAM_JOBS)
-    options.add_argument("--feed", required=True, help="the folder in which files arrive")
+    options.add_argument(
+        "--feed", required=True, help="a folder of Parquet files, or '<folder>/*.csv'"
+    )
     options.add_argument("--every", help="keep running and look this often, such as '5 minutes'")
     options.add_argument("--tables", help="a data folder with watch_areas, for area-traffic")
 
     options = add(query, _table_input, _settings_file)
     options.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     options.add_argument("--output", help="the folder for the files that the query writes, if any")
+    options.add_argument("--model", help="an earlier run's output, to score without training")
     return parser
 
 
@@ -165,7 +169,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("searoom").setLevel(logging.INFO)
-    spark = session_builder().getOrCreate()
+    spark = session_builder().config("spark.log.level", "WARN").getOrCreate()
     try:
         result = args.command(spark, args)
     except (FileNotFoundError, FileExistsError) as error:

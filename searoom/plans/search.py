@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searoom.jobs import charts, search
 from searoom.jobs.separate_searches import backfill_daily_searches, search_watch_areas
@@ -58,9 +59,11 @@ def bucketed_positions(
 ) -> DataFrame:
     """Store the clean positions with their cell and minute, so later searches need not clean."""
     data = Stages(spark, data_dir, settings)
-    table = StoredTable(spark, output_folder(spark, output_dir, "bucketed_positions"))
-    table.replace(expand_copies(cleaning.with_buckets(data.clean, settings)))
-    return table.read()
+    folder = output_folder(spark, output_dir, "bucketed_positions")
+    bucketed = expand_copies(cleaning.with_buckets(data.clean, settings))
+    table = StoredTable(spark, folder, partition_by="report_date")
+    table.replace(bucketed.withColumn("report_date", F.to_date("ts")))
+    return table.read().drop("report_date")
 
 
 def encounter_candidates(

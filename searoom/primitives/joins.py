@@ -66,7 +66,9 @@ def pairing_join(
         right.groupBy(*keys).count().where(F.col("count") > MAX_ROWS_PER_KEY).drop("count")
     )
     if crowded.isEmpty():
-        return left.join(right, list(keys)).where(lower < higher)
+        # Ordered pairs come from a table and itself, where neither side is worth broadcasting.
+        partners = right.hint("merge") if ascending else right
+        return left.join(partners, list(keys)).where(lower < higher)
 
     n_crowded = crowded.count()
     calm_left, calm_right, busy_left, busy_right = (

@@ -8,11 +8,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from searoom.primitives.copies import shuffle_partitions
-from searoom.sources.tables import REPORT_FIELDS, SCHEMAS
+from searoom.primitives.copies import spread
+from searoom.sources.position_csv import HEADER
 
 LINES_PER_PIECE = 1_000_000
 
@@ -46,11 +46,6 @@ def deliver_reports(reports: DataFrame, folder: str) -> None:
     reports.write.mode("append").parquet(folder)
 
 
-def stream_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The reports of a feed folder as a stream."""
-    return spark.readStream.schema(SCHEMAS["ais_reports"]).parquet(folder)
-
-
 def deliver_csv_files(
     lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE
 ) -> None:
@@ -59,18 +54,12 @@ def deliver_csv_files(
     Each file becomes a folder `file_name=<name>` of pieces, each behind a header, so that a huge
     file is written by many tasks.
     """
-    data = lines.where(F.col("line_no") != 1).withColumn(
-        "piece", F.floor(F.col("line_no") / lines_per_piece)
-    )
-    headers = lines.select(
-        "file_name",
-        F.floor(F.col("line_no") / lines_per_piece).alias("piece"),
-        F.lit(",".join(REPORT_FIELDS)).alias("line_text"),
-    ).distinct()
     layout = ["piece", "file_name"]
+    pieces = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
+    headers = pieces.select(*layout).distinct().withColumn("line_text", F.lit(HEADER))
+    contents = pieces.where(F.col("line_no") != 1).unionByName(headers, allowMissingColumns=True)
     (
-        data.unionByName(headers, allowMissingColumns=True)
-        .repartition(shuffle_partitions(lines), *layout)
+        spread(contents, *layout)
         .sortWithinPartitions(*layout, F.asc_nulls_first("line_no"))
         .select(*layout, "line_text")
         .write.mode("append")

@@ -13,8 +13,15 @@ from searoom.primitives.joins import lookup_join
 from searoom.sources.scratch import materialize
 from searoom.sources.tables import REPORT_FIELDS, ddl
 
+# The header of a daily file. Its titles stand for the `REPORT_FIELDS`, in order.
+HEADER = (
+    "# Timestamp,Type of mobile,MMSI,Latitude,Longitude,Navigational status,ROT,SOG,COG,Heading,"
+    "IMO,Callsign,Name,Ship type"
+)
+_FIELD_BY_TITLE = dict(zip(HEADER.split(","), REPORT_FIELDS, strict=True))
+
 # Fields are split as text and converted afterwards, where a bad number is a null, not an exception.
-_TEXT_SCHEMA = ddl(dict.fromkeys(REPORT_FIELDS, "string"))
+_TEXT_SCHEMA = ddl({f"`{title}`": "string" for title in _FIELD_BY_TITLE})
 # A backslash is an ordinary character, and a junk line may hold any plausible number of commas.
 _SPLIT_OPTIONS = {"escape": '"', "maxColumns": "1000000"}
 
@@ -31,18 +38,15 @@ def read_position_files(
     reader = spark.read.format("csv").schema(_TEXT_SCHEMA).options(header=True, **_SPLIT_OPTIONS)
     texts = _load(reader, pattern).select(_file_name(), "*")
     if null_tokens:
-        texts = texts.replace(list(null_tokens), None, list(REPORT_FIELDS))
-    return _with_numbers(texts)
+        texts = texts.replace(list(null_tokens), None, list(_FIELD_BY_TITLE))
+    return _typed(texts)
 
 
-def stream_position_files(
-    spark: SparkSession, pattern: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """`read_position_files` as a stream of the files that appear in a folder, without names."""
+def stream_position_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """`read_position_files` as a stream of the files that appear."""
     reader = spark.readStream.schema(_TEXT_SCHEMA).options(header=True, **_SPLIT_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_numbers(reader.option("recursiveFileLookup", True).csv(pattern))
+    texts = reader.option("recursiveFileLookup", True).csv(pattern)
+    return _typed(texts.select(_file_name(), "*"))
 
 
 def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
@@ -77,7 +81,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     n_fields = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
     fields = F.inline(F.array(F.from_csv("line_text", _TEXT_SCHEMA, _SPLIT_OPTIONS)))
     data = lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
-    return _with_numbers(data.select("*", n_fields.alias("n_fields"), fields))
+    return _typed(data.select("*", n_fields.alias("n_fields"), fields))
 
 
 def normalize_column_names(rows: DataFrame) -> DataFrame:
@@ -97,8 +101,9 @@ def _load(reader: DataFrameReader, pattern: str) -> DataFrame:
     return rows
 
 
-def _with_numbers(texts: DataFrame) -> DataFrame:
-    """Parse the numbers that rules test once per row, and the others only if they are used."""
+def _typed(titled: DataFrame) -> DataFrame:
+    """Name the fields plainly, and parse the numbers that rules test once, the others if used."""
+    texts = titled.toDF(*(_FIELD_BY_TITLE.get(name, name) for name in titled.columns))
     tested = ("latitude", "longitude", "sog", "cog")
     mmsi = F.col("mmsi").try_cast("bigint").alias("mmsi")
     parsed = evaluated_once(mmsi, *(parse_number(name).alias(name) for name in tested))

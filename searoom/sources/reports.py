@@ -1,4 +1,4 @@
-"""The raw position reports of a data folder, whichever form they come in."""
+"""The raw position reports of a data folder or a feed, whichever form they come in."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searoom.sources.files import Files
-from searoom.sources.position_csv import read_position_files
-from searoom.sources.tables import REPORT_FIELDS, read_table, table_path
+from searoom.sources.position_csv import read_position_files, stream_position_files
+from searoom.sources.tables import REPORT_FIELDS, SCHEMAS, read_table, table_path
 
 REPORTS_TABLE = "ais_reports"
 
@@ -22,7 +22,17 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_table(spark, data_dir, REPORTS_TABLE)
     if not files.matches(daily_files):
         raise FileNotFoundError(f"{data_dir} holds neither {REPORTS_TABLE}.parquet nor CSV files")
+    return _dated_by_name(read_position_files(spark, daily_files))
+
+
+def stream_reports(spark: SparkSession, feed: str) -> DataFrame:
+    """The same as a stream, from a folder of Parquet files or a pattern that ends in `.csv`."""
+    if feed.endswith(".csv"):
+        return _dated_by_name(stream_position_files(spark, feed))
+    return spark.readStream.schema(SCHEMAS[REPORTS_TABLE]).parquet(feed)
+
+
+def _dated_by_name(rows: DataFrame) -> DataFrame:
     named_date = F.regexp_extract("file_name", r"\d{4}-\d\d-\d\d", 0).try_cast("date")
     undated = F.raise_error(F.concat(F.lit("no yyyy-MM-dd date in the name of "), "file_name"))
-    file_date = F.coalesce(named_date, undated).alias("file_date")
-    return read_position_files(spark, daily_files).select(*REPORT_FIELDS, file_date)
+    return rows.select(*REPORT_FIELDS, F.coalesce(named_date, undated).alias("file_date"))

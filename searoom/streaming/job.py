@@ -12,8 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from searoom.functions.times import time_bucket
 from searoom.settings import DEFAULTS, Settings
-from searoom.sources import deliveries
+from searoom.sources.deliveries import deliver_reports
 from searoom.sources.files import Files
+from searoom.sources.reports import stream_reports
 from searoom.sources.scratch import scratch_path
 from searoom.units import DAY_S
 
@@ -58,11 +59,11 @@ class StreamJob(ABC):
 
     def read_feed(self, feed_dir: str) -> DataFrame:
         """The feed as a stream of raw reports."""
-        return deliveries.stream_reports(self.spark, feed_dir)
+        return stream_reports(self.spark, feed_dir)
 
     def deliver(self, rows: DataFrame, feed_dir: str) -> None:
         """Add archived rows to the feed, in the form that `read_feed` expects."""
-        deliveries.deliver_reports(rows, feed_dir)
+        deliver_reports(rows, feed_dir)
 
     def run(self, feed_dir: str, interval: str | None = None) -> None:
         """Look for new files every `interval`, such as `5 minutes`; without one, just once."""

@@ -7,6 +7,7 @@ import json
 import pytest
 
 from searoom.cli import main
+from searoom.models.classifier import Classifier
 from searoom.sources.result_files import SUMMARY_FILE
 from tests.builders import A, B, meeting, rows_of, write_csv
 
@@ -54,3 +55,16 @@ def test_a_misspelt_setting_is_refused(daily_files, tmp_path, capsys):
 def test_jobs_show_their_result(daily_files, tmp_path, capsys, command):
     assert main([*command.split(), daily_files, "--output", f"{tmp_path}/out"]) == 0
     assert "2021-12-10" in capsys.readouterr().out
+
+
+def test_a_stream_follows_daily_csv_files(daily_files, tmp_path, capsys):
+    folders = ["--feed", f"{daily_files}/*.csv", "--output", f"{tmp_path}/out"]
+    assert main(["stream", "unique-reports", *folders]) == 0
+    assert str(B) in capsys.readouterr().out
+
+
+def test_a_saved_model_scores_without_training(spark, daily_files, tmp_path, capsys):
+    Classifier(["mean_speed"], ["Ferry"], forest=None).save(spark, f"{tmp_path}/model")
+    folders = ["--tables", daily_files, "--model", f"{tmp_path}/model"]
+    assert main(["query", "ship_type_model", *folders]) == 0
+    assert capsys.readouterr().out.count("Ferry") == 2
