@@ -19,7 +19,7 @@ from searoom.jobs.merges import EncounterTable, PositionTable, VesselRegister
 from searoom.jobs.search import search_files
 from searoom.jobs.separate_searches import backfill_daily_searches, search_watch_areas
 from searoom.plans.catalogue import all_queries, run_query
-from searoom.session import session_builder
+from searoom.session import SHUFFLE_WIDTH, session_builder, shuffle_partitions
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.position_csv import read_position_files
 from searoom.sources.reports import read_reports
@@ -170,6 +170,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("searoom").setLevel(logging.INFO)
     spark = session_builder().config("spark.log.level", "WARN").getOrCreate()
+    spark.conf.set(SHUFFLE_WIDTH, shuffle_partitions(spark))
     try:
         result = args.command(spark, args)
     except (FileNotFoundError, FileExistsError) as error:

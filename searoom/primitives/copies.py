@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searoom.session import shuffle_partitions
+
 COPIES_PER_BLOCK = 100_000
 
 
@@ -54,9 +56,4 @@ def expand_copies(counted: DataFrame, block: int = COPIES_PER_BLOCK) -> DataFram
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by keys into tasks that Spark won't merge, for work that is heavy for its bytes."""
-    return rows.repartition(shuffle_partitions(rows), *keys)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's shuffle width."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

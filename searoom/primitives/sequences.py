@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from searoom.functions.times import epoch_seconds, seconds, time_bucket
-from searoom.primitives.copies import shuffle_partitions
+from searoom.session import shuffle_partitions
 from searoom.sources.scratch import materialize
 from searoom.units import DAY_S, HOUR_S, MINUTE_S
 
@@ -61,7 +61,7 @@ def lagged(columns: Sequence[str], back: int, window: WindowSpec) -> Column:
 
 def _slice_length_s(rows: DataFrame) -> int:
     """At most an hour, and on a large cluster so short that one key's week fills every task."""
-    return max(MINUTE_S, min(HOUR_S, 7 * DAY_S // shuffle_partitions(rows)))
+    return max(MINUTE_S, min(HOUR_S, 7 * DAY_S // shuffle_partitions(rows.sparkSession)))
 
 
 def with_near_neighbours(

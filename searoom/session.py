@@ -2,19 +2,50 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import RLock
+
 from pyspark.sql import SparkSession
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 OPTIONS = {
     "spark.ui.enabled": "false",
-    # Recording a Python call site for every expression triples the time it takes to build a plan.
+    # Recording a Python call site for every expression doubles the calls to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The steps of a job share much generated code, which the default cache is too small to keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Splitting a busy vessel's share of a join is worth a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_CHANGING_OPTIONS = RLock()
 
 
 def session_builder() -> SparkSession.Builder:
     """A builder with `OPTIONS`. Master, memory and shuffle width are left to the deployment."""
     return SparkSession.builder.appName("searoom").config(map=OPTIONS)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle width; on a single machine that names none, its number of cores."""
+    context = spark.sparkContext
+    if spark.conf.get(SHUFFLE_WIDTH, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_WIDTH))
+
+
+@contextmanager
+def temporary_options(spark: SparkSession, options: Mapping[str, int | bool]) -> Iterator[None]:
+    """Set some of the session's options for the length of a block."""
+    with _CHANGING_OPTIONS:
+        before = {name: spark.conf.get(name, None) for name in options}
+        try:
+            for name, value in options.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

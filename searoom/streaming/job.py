@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from searoom.functions.times import time_bucket
+from searoom.session import SHUFFLE_WIDTH, shuffle_partitions, temporary_options
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.deliveries import deliver_reports
 from searoom.sources.files import Files
@@ -91,9 +91,14 @@ class StreamJob(ABC):
     def _run(self, sinks: Mapping[str, DataStreamWriter], interval: str | None = None) -> None:
         """Start the writes and wait for them. If one fails, the others are stopped."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        options = {
+            SHUFFLE_WIDTH: shuffle_partitions(self.spark),
+            # No result waits for the watermark, so old state may as well go with the next data.
+            "spark.sql.streaming.noDataMicroBatches.enabled": False,
+        }
         queries: list[StreamingQuery] = []
         try:
-            with _without_idle_batches(self.spark):
+            with temporary_options(self.spark, options):
                 for name, sink in sinks.items():
                     checkpoint = f"{self.folder}/checkpoints/{name}"
                     queries.append(sink.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -102,15 +107,3 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-
-
-@contextmanager
-def _without_idle_batches(spark: SparkSession) -> Iterator[None]:
-    """No result here waits for the watermark, so old state may as well go with the next data."""
-    setting = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, False)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

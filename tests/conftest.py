@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from searoom.session import session_builder
+from searoom.session import session_builder, temporary_options
 from tests.awkward import write_awkward_tables
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -62,7 +62,5 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 @pytest.fixture
 def small_batches(spark: SparkSession) -> Iterator[None]:
     """Hand rows to Python a few at a time, as if there were very many."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    spark.conf.set(setting, 7)
-    yield
-    spark.conf.unset(setting)
+    with temporary_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        yield
