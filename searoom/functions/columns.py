@@ -39,7 +39,7 @@ def evaluated_once(*columns: ColumnOrName) -> Column:
     """Generator: the named columns, computed once per row however many later filters test them.
 
     Spark moves a filter below a projection by repeating the projected expression in it, which is
-    costly for parsing. It cannot move one below a generator.
+    costly for parsing and long formulas. It cannot move one below a generator.
     """
     return F.inline(F.array(F.struct(*columns)))
 

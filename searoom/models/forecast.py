@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from searoom.functions.columns import evaluated_once
 from searoom.functions.geo import destination, plane_offset_m, point
 from searoom.functions.times import epoch_seconds, instant, seconds
 from searoom.operators.encounters import can_meet
@@ -90,7 +91,7 @@ class PositionForecaster:
         # Least squares would chase the turns ahead that nothing foretells, so those are left out.
         examples = materialize(
             positions_at(asked, points, settings)
-            .select(*AXES, error.alias("error"))
+            .select(*AXES, evaluated_once(error.alias("error")))
             .where(_is_noise(F.col("error")))
         )
         if examples.isEmpty():

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions import rules
-from searoom.functions.columns import greatest_by, least_by
+from searoom.functions.columns import evaluated_once, greatest_by, least_by
 from searoom.functions.geo import Vector, plane_offset_m, point, velocity
 from searoom.functions.times import floor_time, seconds_between
 from searoom.operators.cleaning import FIX
@@ -73,8 +73,10 @@ def closest_point_of_approach(
         F.col("a.mmsi").alias("mmsi_1"),
         F.col("b.mmsi").alias("mmsi_2"),
         ts.alias("ts"),
-        aligned.packed().alias("offset"),
-        velocity("b").plus(velocity("a"), -1.0).packed().alias("drift"),
+        evaluated_once(
+            aligned.packed().alias("offset"),
+            velocity("b").plus(velocity("a"), -1.0).packed().alias("drift"),
+        ),
     )
 
     offset, drift, tcpa = Vector.of("offset"), Vector.of("drift"), F.col("tcpa_s")
