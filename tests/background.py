@@ -16,7 +16,7 @@ def started_for(
     test: Callable, request: pytest.FixtureRequest, work: Callable
 ) -> Iterator[dict[str, Future]]:
     """Call `work` with the parameters of each selected case of a test; futures by case name."""
-    cases = [item for item in request.session.items if item.function is test]
+    cases = [item for item in request.session.items if getattr(item, "function", None) is test]
     pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
     try:
         yield {case.name: pool.submit(work, **case.callspec.params) for case in cases}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -17,7 +18,9 @@ from searoom.models.forecast import PositionForecaster
 from searoom.operators.incidents import complete_incidents
 from searoom.operators.tracks import positions_at
 from searoom.plans import encounters, models
+from searoom.plans.catalogue import all_queries, run_query
 from searoom.plans.stages import Stages
+from searoom.sources.scratch import materialize
 from tests.builders import (
     A,
     B,
@@ -31,11 +34,28 @@ from tests.builders import (
     rows_of,
     voyage,
 )
-from tests.comparison import defined_rows
+from tests.comparison import assert_same_rows, defined_rows
 
 VECTORS = "east_nm double, north_nm double, east_kn double, north_kn double, copies bigint"
 
 
+@pytest.fixture(scope="module")
+def models_dir(tmp_path_factory):
+    return tmp_path_factory.mktemp("models")
+
+
+@pytest.fixture(scope="module")
+def learnt(spark, large_sample_dir, models_dir):
+    """The rows of each query that trains a model, by its name. They train side by side."""
+
+    def train(name):
+        folder = str(models_dir / name)
+        return name, materialize(run_query(name, spark, large_sample_dir, output_dir=folder))
+
+    with ThreadPoolExecutor() as pool:
+        return dict(pool.map(train, (name for name in all_queries() if name.endswith("_model"))))
+
+
 def held_out_auc(scored, label):
     """The chance that a held-out positive row outscores a held-out negative one."""
     rows = rows_of(scored.where("held_out"), label, "score")
@@ -44,8 +64,8 @@ def held_out_auc(scored, label):
     return (np.sign(yes[:, None] - no).mean() + 1) / 2
 
 
-def test_dangerous_incidents_score_higher(spark, large_sample_dir):
-    assert held_out_auc(models.incident_danger_model(spark, large_sample_dir), "dangerous") > 0.75
+def test_dangerous_incidents_score_higher(learnt):
+    assert held_out_auc(learnt["incident_danger_model"], "dangerous") > 0.75
 
 
 def test_collision_suspects_hold_the_confirmed_collisions(spark, sample_dir):
@@ -60,21 +80,20 @@ def test_collision_suspects_hold_the_confirmed_collisions(spark, sample_dir):
     assert suspected["routine", False] > 0 == suspected["routine", True]
 
 
-def test_fishing_hours_score_higher(spark, large_sample_dir):
-    scored = models.fishing_activity_model(spark, large_sample_dir)
-    assert held_out_auc(scored, "reported_fishing") > 0.9
+def test_fishing_hours_score_higher(learnt):
+    assert held_out_auc(learnt["fishing_activity_model"], "reported_fishing") > 0.9
 
 
-def test_ship_types_beat_always_answering_the_commonest(spark, large_sample_dir):
-    vessels = models.ship_type_model(spark, large_sample_dir).dropna().collect()
+def test_ship_types_beat_always_answering_the_commonest(learnt):
+    vessels = learnt["ship_type_model"].dropna().collect()
     ((commonest, _),) = Counter(v.known_type for v in vessels if not v.held_out).most_common(1)
     judged = [vessel for vessel in vessels if vessel.held_out]
     accuracy = np.mean([vessel.known_type == vessel.predicted_type for vessel in judged])
     assert accuracy >= np.mean([vessel.known_type == commonest for vessel in judged]) + 0.2
 
 
-def test_forecasts_beat_dead_reckoning(spark, large_sample_dir, tmp_path):
-    forecasts = models.position_forecast_model(spark, large_sample_dir, output_dir=str(tmp_path))
+def test_forecasts_beat_dead_reckoning(spark, large_sample_dir, learnt):
+    forecasts = learnt["position_forecast_model"]
     points = Stages(spark, large_sample_dir).points()
     asked = forecasts.join(points, ["mmsi", "ts"]).withColumn("second", epoch_seconds("ts") + 300)
     guesses = (
@@ -82,10 +101,15 @@ def test_forecasts_beat_dead_reckoning(spark, large_sample_dir, tmp_path):
         destination(point(), F.col("cog"), F.col("sog") * 1852 / 12),
     )
     errors = (F.median(distance_m(guess, point("position"))) for guess in guesses)
-    earliest, learnt, reckoned = positions_at(asked, points).agg(F.min("ts"), *errors).first()
+    earliest, modelled, reckoned = positions_at(asked, points).agg(F.min("ts"), *errors).first()
     assert earliest >= DEFAULTS.held_out_from
-    assert learnt <= 0.9 * reckoned
-    assert any(PositionForecaster.load(spark, str(tmp_path)).weights["along"])
+    assert modelled <= 0.9 * reckoned
+
+
+def test_a_saved_forecaster_repeats_its_forecasts(spark, large_sample_dir, learnt, models_dir):
+    name = "position_forecast_model"
+    again = run_query(name, spark, large_sample_dir, model_dir=str(models_dir / name))
+    assert_same_rows(again, learnt[name])
 
 
 def test_a_forecast_uses_no_later_point(spark):
