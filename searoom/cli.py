@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.jobs.charts import chart_results, search_then_chart
@@ -21,6 +22,7 @@ from searoom.jobs.separate_searches import backfill_daily_searches, search_watch
 from searoom.plans.catalogue import all_queries, run_query
 from searoom.session import SHUFFLE_WIDTH, session_builder, shuffle_partitions
 from searoom.settings import DEFAULTS, Settings
+from searoom.sources.files import Files
 from searoom.sources.position_csv import read_position_files
 from searoom.sources.reports import read_reports
 from searoom.sources.tables import read_table
@@ -172,17 +174,28 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = session_builder().config("spark.log.level", "WARN").getOrCreate()
     spark.conf.set(SHUFFLE_WIDTH, shuffle_partitions(spark))
     try:
-        result = args.command(spark, args)
+        _result_of(spark, args).show(truncate=False)
     except (FileNotFoundError, FileExistsError) as error:
         print(f"searoom: {error}", file=sys.stderr)
         return 1
-    if args.save_as:
-        result.write.parquet(args.save_as)
-        result = spark.read.parquet(args.save_as)
-    result.show(truncate=False)
     return 0
 
 
+def _result_of(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.save_as and Files(spark).exists(args.save_as):
+        raise FileExistsError(f"{args.save_as} exists already; --save-as needs a new folder")
+    try:
+        result = args.command(spark, args)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"{error.getMessageParameters()['path']} is missing") from error
+    if not args.save_as:
+        return result
+    result.write.parquet(args.save_as)
+    return spark.read.parquet(args.save_as)
+
+
 def _csv_input(options: Parser) -> None:
     _from_environment(
         options, "--data", "DATA_GLOB", "a file, folder or pattern of daily CSV files"

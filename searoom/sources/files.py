@@ -60,6 +60,8 @@ class Files:
     def read_json(self, path: str) -> Any:
         """The content of a small JSON file."""
         system, location = self._locate(path)
+        if not system.exists(location):
+            raise FileNotFoundError(f"{path} is missing")
         stream = system.open(location)
         try:
             return json.loads(bytes(stream.readAllBytes()))

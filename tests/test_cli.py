@@ -34,6 +34,13 @@ def test_missing_input_gives_a_message_and_a_failing_status(tmp_path, capsys):
     assert "no input file matches" in capsys.readouterr().err
 
 
+def test_a_missing_table_and_a_taken_folder_are_named(daily_files, capsys):
+    assert main(["query", "stationary_stops", "--tables", daily_files]) == 1
+    assert "ports.parquet is missing" in capsys.readouterr().err
+    assert main(["query", "valid_reports", "--tables", daily_files, "--save-as", daily_files]) == 1
+    assert "exists already" in capsys.readouterr().err
+
+
 def test_a_query_runs_on_daily_files_with_other_settings(spark, daily_files, tmp_path):
     (tmp_path / "settings.json").write_text(json.dumps({"radius_nm": 0.01}))
     options = ["--settings", f"{tmp_path}/settings.json", "--save-as", f"{tmp_path}/saved"]
