@@ -9,16 +9,17 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from searoom.llm.arrays import KeyTable, offsets_of, ranges, to_slots
+from searoom.llm.arrays import KeyTable, mix, offsets_of, ranges, to_slots
 from searoom.llm.text_blocks import runs, text_blocks
 from searoom.llm.training import sigmoid
 
-STEM_CHARS = 5
+STEM_CHARS = (4, 6)
 SHARED_BITS = 14
 PADDING = 1 << SHARED_BITS
 WINDOWS_PER_STEP = 1 << 14
-# A word's evidence is diluted by this many imagined documents that favour neither class.
-PRIOR_DOCUMENTS = 6
+# Evidence is diluted as if a word had also been seen, at the same rate in both classes, in this
+# many documents of the smaller class.
+PRIOR_DOCUMENTS = 1.5
 
 
 @dataclass(frozen=True)
@@ -32,20 +33,21 @@ class CnnSettings:
     steps: int = 600
     batch_size: int = 32
     learning_rate: float = 0.01
-    embedding_rate: float = 0.02
+    embedding_rate: float = 0.05
     seed: int = 0
 
 
 def word_hashes(texts: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Block by block, the text of each word and two hashes: of the word and of its stem.
+    """Block by block, the text of each word and a column of hashes: of the word and of its stems.
 
-    Words are runs of letters and digits, in lower case. The stem, a word's first few characters,
-    lets inflected forms share what is learnt about one of them.
+    Words are runs of letters and digits, in lower case. Stems, a word's first few characters, let
+    inflected forms share what is learnt about one of them.
     """
     for block in text_blocks(text.lower() for text in texts):
         starts, ends = runs(np.strings.isalnum(block.points.view("U1")))
-        hashes = block.hashes(starts, np.stack([ends, np.minimum(ends, starts + STEM_CHARS)]))
-        hashes[1] = ~hashes[1]
+        stem_ends = (np.minimum(ends, starts + length) for length in STEM_CHARS)
+        hashes = block.hashes(starts, np.stack([ends, *stem_ends]))
+        hashes ^= mix(np.arange(len(hashes), dtype=np.uint64))[:, None]
         yield np.repeat(block.owners, np.diff(np.searchsorted(starts, block.offsets))), hashes
 
 
@@ -58,17 +60,22 @@ def _document_counts(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate(found), return_counts=True)
 
 
-def _evidence(texts: Sequence[str], labels: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest hashes, and for each the log of how much likelier it is under label 1."""
+def _commonest(texts: Sequence[str], labels: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest hashes, and in a row per label the number of texts that hold each."""
     classes = [_document_counts([texts[i] for i in np.flatnonzero(labels == c)]) for c in (0, 1)]
-    hashes, places = np.unique(np.concatenate([seen for seen, _ in classes]), return_inverse=True)
-    counts = np.zeros((2, len(hashes)))
-    for label, own in enumerate(np.split(places, [len(classes[0][0])])):
-        counts[label, own] = classes[label][1]
+    hashes = np.union1d(*(seen for seen, _ in classes))
+    counts = np.zeros((2, len(hashes)), np.int32)
+    for label, (seen, documents) in enumerate(classes):
+        counts[label, np.searchsorted(hashes, seen)] = documents
     common = np.argsort(-counts.sum(axis=0), kind="stable")[:most]
+    return hashes[common], counts[:, common]
+
+
+def _evidence(counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The logarithm of how much likelier each hash is under label 1 than under label 0."""
     shares = (np.bincount(labels, minlength=2) + 1) / (len(labels) + 2)
-    rates = counts[:, common] / shares[:, None] + PRIOR_DOCUMENTS / shares.min() / 2
-    return hashes[common], np.log(rates[1] / rates[0])
+    rates = np.maximum(counts, 0) / shares[:, None] + PRIOR_DOCUMENTS / shares.min()
+    return np.log(rates[1] / rates[0])
 
 
 class TextCnn:
@@ -83,12 +90,12 @@ class TextCnn:
     def __init__(self, texts: Sequence[str], labels: np.ndarray, settings: CnnSettings) -> None:
         """Train on whole texts. Without any, every score is just below one half."""
         random = np.random.default_rng(settings.seed)
-        hashes, evidence = _evidence(texts, labels, settings.own_rows)
+        hashes, counts = _commonest(texts, labels, settings.own_rows)
         own = PADDING + 1 + np.arange(len(hashes), dtype=np.int32)
         self.rows = KeyTable(hashes, own, missing=-1)
         shape = (PADDING + 1 + len(own), settings.dimensions)
         self.embeddings = random.normal(0, 0.01, shape).astype(np.float32)
-        self.embeddings[own, 0] = evidence
+        self.embeddings[own, 0] = _evidence(counts, labels)
         self.embeddings[PADDING] = 0
 
         # All filters are as wide as the widest; the mask keeps the surplus taps at zero.
@@ -101,8 +108,13 @@ class TextCnn:
         self.filter_bias = np.zeros(len(widths))
         self.weights = np.zeros(len(widths))
         self.bias = np.array([-0.1])
+
+        # In training a text sees the evidence without its own part in it, as a new text would.
+        discounts = np.zeros((2, len(self.embeddings)), np.float32)
+        for label, itself in enumerate(np.eye(2)[:, :, None]):
+            discounts[label, own] = self.embeddings[own, 0] - _evidence(counts - itself, labels)
         if len(texts):
-            self._train(texts, labels, settings, random)
+            self._train(texts, labels, discounts, settings)
 
     def score(self, texts: Sequence[str]) -> np.ndarray:
         """The probability of label 1 for each text."""
@@ -117,7 +129,7 @@ class TextCnn:
         return sigmoid(np.maximum(pooled.T + self.filter_bias, 0) @ self.weights + self.bias)
 
     def _words(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The two embedding rows of every word, and the number of words of each text."""
+        """The embedding rows of every word, and the number of words of each text."""
         parts, counts = [], np.zeros(len(texts), int)
         for owners, hashes in word_hashes(texts):
             own = self.rows[hashes.ravel()].reshape(hashes.shape)
@@ -129,12 +141,12 @@ class TextCnn:
         """Pad the texts so that no window sees two; also say where each one's windows start."""
         margin = max(self.span - 1, 1)
         bounds = offsets_of(counts + margin)
-        padded = np.full((2, bounds[-1] + margin), PADDING, np.int32)
+        padded = np.full((len(words), bounds[-1] + margin), PADDING, np.int32)
         padded[:, ranges(bounds[:-1] + margin, counts)] = words
         return padded, bounds
 
     def _embed(self, words: np.ndarray) -> np.ndarray:
-        return self.embeddings.take(words[0], axis=0) + self.embeddings.take(words[1], axis=0)
+        return sum(self.embeddings.take(kind, axis=0) for kind in words)
 
     def _convolve(self, vectors: np.ndarray) -> np.ndarray:
         """The response of every filter (rows) to every window (columns)."""
@@ -142,38 +154,36 @@ class TextCnn:
         return sum(self.filters[:, tap] @ vectors[tap:][:windows].T for tap in range(self.span))
 
     def _train(
-        self,
-        texts: Sequence[str],
-        labels: np.ndarray,
-        settings: CnnSettings,
-        random: np.random.Generator,
+        self, texts: Sequence[str], labels: np.ndarray, discounts: np.ndarray, settings: CnnSettings
     ) -> None:
         """Minimise the log loss: Adam for the dense layers, plain descent for the embeddings."""
+        random = np.random.default_rng(settings.seed)
         words, counts = self._words(texts)
         starts = offsets_of(counts)
         dense = (self.filters, self.filter_bias, self.weights, self.bias)
         means, squares = ([np.zeros(part.shape) for part in dense] for _ in range(2))
         for step in range(1, settings.steps + 1):
             batch = random.choice(len(texts), min(settings.batch_size, len(texts)), replace=False)
-            laid_out = self._lay_out(words[:, ranges(starts[batch], counts[batch])], counts[batch])
-            slopes, rows, row_slopes = self._gradients(*laid_out, labels[batch])
+            rows, bounds = self._lay_out(words[:, ranges(starts[batch], counts[batch])], counts[batch])
+            vectors, seen_as = self._embed(rows), np.repeat(labels[batch], np.diff(bounds))
+            vectors[: bounds[-1], 0] -= discounts[seen_as, rows[:, : bounds[-1]]].sum(axis=0)
+            slopes, places, vector_slopes = self._gradients(vectors, bounds, labels[batch])
             for part, slope, mean, square in zip(dense, slopes, means, squares):
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope**2 - square)
                 spread = np.sqrt(square / (1 - 0.99**step)) + 1e-8
                 part -= settings.learning_rate * mean / (1 - 0.9**step) / spread
-            for kind in rows:
-                np.subtract.at(self.embeddings, kind, settings.embedding_rate * row_slopes)
+            for kind in rows[:, places]:
+                np.subtract.at(self.embeddings, kind, settings.embedding_rate * vector_slopes)
             self.embeddings[PADDING] = 0
 
     def _gradients(
-        self, words: np.ndarray, bounds: np.ndarray, labels: np.ndarray
+        self, vectors: np.ndarray, bounds: np.ndarray, labels: np.ndarray
     ) -> tuple[tuple[np.ndarray, ...], np.ndarray, np.ndarray]:
-        """The slopes of the dense layers, the embedding rows in use and the slopes of those.
+        """The slopes of the dense layers, the places of the vectors in use and their slopes.
 
         Only the window at which a filter peaks in a text has any influence on the loss.
         """
-        vectors = self._embed(words)
         responses = self._convolve(vectors)
         peaks = [low + responses[:, low:high].argmax(axis=1) for low, high in zip(bounds, bounds[1:])]
         windows = np.array(peaks)[:, :, None] + np.arange(self.span)
@@ -183,4 +193,4 @@ class TextCnn:
         back = np.outer(errors, self.weights) * (hidden > 0)
         filter_slopes = np.einsum("bf,bftd->ftd", back, inputs) * self.mask
         slopes = (filter_slopes, back.sum(axis=0), errors @ hidden, errors.sum(keepdims=True))
-        return slopes, words[:, windows], back[:, :, None, None].astype(np.float32) * self.filters
+        return slopes, windows, back[:, :, None, None].astype(np.float32) * self.filters
