@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from searoom.llm.arrays import MIXERS, to_slots
+from searoom.llm.arrays import MIXERS, ranges, to_slots
 from searoom.llm.text_blocks import TextBlock, runs, text_blocks
 from searoom.llm.training import Sample, draw_sample, score_column, sigmoid
 
@@ -132,13 +132,15 @@ def _features(block: TextBlock, settings: SubwordSettings) -> Iterator[tuple[np.
 
     Words end at white space and keep their case and punctuation, which tell much about quality. A
     word's n-grams include a space at either end and never reach into the next word. A word that
-    repeats the one before counts as a ditto mark, since an average cannot see repetition.
+    repeats the one before is only a ditto mark, since an average cannot see repetition.
     """
     solid = ~np.strings.isspace(block.points.view("U1"))
     starts, ends = runs(solid)
     words = block.hashes(starts, ends)
     passages = np.searchsorted(block.offsets, starts)
-    words[1:][(words[1:] == words[:-1]) & (passages[1:] == passages[:-1])] = DITTO
+    again = 1 + np.flatnonzero((words[1:] == words[:-1]) & (passages[1:] == passages[:-1]))
+    words[again] = DITTO
+    solid[ranges(starts[again], (ends - starts)[again])] = False
     yield starts, to_slots(words, settings.bucket_bits)
 
     points = np.where(solid, block.points, ord(" ")).astype(np.uint64)
