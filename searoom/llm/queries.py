@@ -94,7 +94,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its fingerprint and its group of near copies."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents")).drop("text_hash")
+    groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "fingerprint", "component_id")
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

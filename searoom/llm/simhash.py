@@ -40,10 +40,11 @@ def near_duplicate_groups(
     max_distance: int = MAX_DISTANCE,
     max_bucket: int = MAX_BUCKET,
 ) -> DataFrame:
-    """Per row: `doc_id`, `fingerprint` in hex, `component_id` and `text_hash`.
+    """Per row: `doc_id`, `fingerprint` in hex, `component_id`, `component` and `text_hash`.
 
     Fingerprints link at `max_distance` differing bits or fewer, and a component is named after the
-    smallest doc id that links lead to. Equal fingerprints are merged before any join.
+    smallest doc id that links lead to. `component` is one of its fingerprints, which tells components
+    apart even where ids repeat. Equal fingerprints are merged before any join.
 
     Texts of any length are read whole. Null and empty ones have the fingerprint zero, which links
     like any other. Repeated rows stay repeated, a component with only null ids has a null id, other
@@ -62,11 +63,12 @@ def near_duplicate_groups(
         .select("value", "first_id", F.coalesce("component", "value").alias("component"))
     )
     names = shared.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = lookup_join(shared, names, ["component"]).select("value", "component_id")
+    named = lookup_join(shared, names, ["component"]).drop("first_id")
     return lookup_join(rows, named, ["value"], "left").select(
         "doc_id",
         F.lower(F.lpad(F.hex("value"), 16, "0")).alias("fingerprint"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("component", "value").alias("component"),
         "text_hash",
     )
 
@@ -77,7 +79,7 @@ def drop_near_copies(
     """The row with the smallest doc id of each component, with all its columns as they were."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return keep_rows(docs, groups.withColumn("kept", kept), group="component_id")
+    return keep_rows(docs, groups.withColumn("kept", kept), group="component")
 
 
 def fingerprint_column(shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -141,8 +143,10 @@ def close_pairs(values: DataFrame, max_distance: int, max_bucket: int = MAX_BUCK
 
     No bucket with more than `max_bucket` values is ever joined; the limit changes only the plan.
     """
-    if max_bucket < 1 or not 0 <= max_distance < 64:
-        raise ValueError("max_bucket must be positive and max_distance between 0 and 63")
+    if not 0 <= max_distance < 32:
+        raise ValueError(f"max_distance must be between 0 and 31, not {max_distance}")
+    # Only a bucket larger than this is sure to have a free bit for each of its blocks.
+    max_bucket = max(max_bucket, 2 << max_distance)
     found, bucket = [], ["pattern", "key"]
     rows, parents = values.withColumn("parent", F.lit(0)), {0: _Pattern()}
     while parents:
