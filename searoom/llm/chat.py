@@ -127,15 +127,11 @@ def format_conversations(
     with a null number. A null `conv_id` is a conversation like any other. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")) for name in ("role", "text"))
-    rendered = turns.select(
-        "conv_id",
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
-        F.struct("turn", template.render_turn(role, text).alias("rendered")).alias("entry"),
-    )
-    parts = rendered.groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_list("entry"))["rendered"].alias("turns")
-    )
+    content = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
+    in_order = F.sort_array(F.collect_list(F.struct("turn", *content)))
+    rendered = F.transform(in_order, lambda turn: template.render_turn(turn.role, turn.text))
+    part = F.floor(F.col("turn") / turns_per_part).alias("part")
+    parts = turns.groupBy("conv_id", part).agg(rendered.alias("turns"))
     pieces = F.transform("turns", lambda turn: F.concat(turn.head, turn.body, F.lit(template.closing)))
     return parts.select(
         "conv_id",
