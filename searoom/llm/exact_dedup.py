@@ -123,7 +123,8 @@ def record_history(docs: DataFrame, path: str, history: DigestIndex | None = Non
 
 def _digests(docs: DataFrame) -> DataFrame:
     """The narrow rows that stand in for the documents. A serial number tells even copies apart."""
-    folded = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.coalesce("text", F.lit(""))
+    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     digest = F.unhex(F.sha2(folded, 256)).alias("digest")
     serial = F.monotonically_increasing_id().alias("serial")
     return materialize(docs.select(document_id(), digest, text_hash(), serial))
@@ -131,7 +132,9 @@ def _digests(docs: DataFrame) -> DataFrame:
 
 def _groups(rows: DataFrame, history: DigestIndex | None) -> DataFrame:
     """One entry per distinct digest. Each task adds up its own copies before the shuffle."""
-    groups = rows.groupBy("digest").agg(F.max("doc_id").alias("winner"), F.count("*").alias("copies"))
+    groups = rows.groupBy("digest").agg(
+        F.max("doc_id").alias("winner"), F.count("*").alias("copies")
+    )
     if history is None:
         return groups
     is_member = F.col("group_size").isNotNull()

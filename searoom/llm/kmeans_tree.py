@@ -47,7 +47,7 @@ class KMeansTree:
             leaves[members] = node
             if below := self.children[node]:
                 nearest = (units[members] @ self.centres[below.start : below.stop].T).argmax(axis=1)
-                waiting += [(below[child], members[nearest == child]) for child in np.unique(nearest)]
+                waiting += [(below[i], members[nearest == i]) for i in np.unique(nearest)]
         return leaves
 
     def best_bins(self, unit: np.ndarray) -> Iterator[int]:
@@ -67,7 +67,9 @@ class KMeansTree:
             yield node
 
 
-def _k_means(units: np.ndarray, k: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+def _k_means(
+    units: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
     """Up to `k` unit centres, none without members, and each vector's nearest among them."""
     seeds, gaps = [], np.full(len(units), 2.0)
     while len(seeds) < k and gaps.max() > 1e-12:

@@ -40,7 +40,7 @@ class PerfectHash:
         return cls(np.concatenate([np.empty(0, "<u8"), *levels]), [len(row) for row in levels])
 
     def slots(self, digests: np.ndarray) -> np.ndarray:
-        """Each digest's slot. A stranger gets `NO_SLOT` or another key's, so check what is there."""
+        """Each digest's slot. A stranger gets `NO_SLOT` or another key's, so check its content."""
         before = offsets_of(np.bitwise_count(self.words))
         slots, pending = np.full(len(digests), NO_SLOT), np.arange(len(digests))
         for level, (first, count) in enumerate(zip(offsets_of(self.level_words), self.level_words)):

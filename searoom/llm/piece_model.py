@@ -28,6 +28,7 @@ NO_MERGE = 1 << 62
 UNKNOWN, ABSORBED = PIECE_MASK, -1
 # Words up to these lengths are merged side by side; longer ones one at a time.
 WORD_WIDTHS = (4, 8, 12, 20, 64)
+WORDS_PER_STEP = 1 << 16
 _PROBE = "  Two  spaces,\ta ﬁne Café: 1234 北京 \U0001f9ff\nunbelievably "
 
 
@@ -58,9 +59,12 @@ class PieceModel:
 
         surfaces = {i: piece.encode() for piece, i in pieces.items()}
         surfaces |= {i: bytes([byte]) for byte, i in enumerate(self.byte_ids)}
-        self.surfaces = pa.array([surfaces.get(i, b"") for i in range(len(names))], pa.large_binary())
+        self.surfaces = pa.array(
+            [surfaces.get(i, b"") for i in range(len(names))], pa.large_binary()
+        )
 
-        _, ranks = np.unique([-library.get_score(i) for i in range(len(names))], return_inverse=True)
+        costs = [-library.get_score(i) for i in range(len(names))]
+        _, ranks = np.unique(costs, return_inverse=True)
         self.char_ids = np.full(sys.maxunicode + 1, UNKNOWN, np.int32)
         self.merge_of, adjacent = {}, {}
         for piece, i in pieces.items():
@@ -95,12 +99,13 @@ class PieceModel:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         starts, lengths = cuts[:-1], np.diff(cuts)
-        origins = keys - (bounds[:-1] << PIECE_BITS)
-        word_keys = np.repeat(origins, np.diff(np.searchsorted(cuts, bounds))) + (starts << PIECE_BITS)
+        n_words = np.diff(np.searchsorted(cuts, bounds))
+        word_keys = np.repeat(keys - (bounds[:-1] << PIECE_BITS), n_words) + (starts << PIECE_BITS)
 
         for narrower, width in zip((1, *WORD_WIDTHS), WORD_WIDTHS):
-            some = np.flatnonzero((lengths > narrower) & (lengths <= width))
-            if len(some):
+            alike = np.flatnonzero((lengths > narrower) & (lengths <= width))
+            for low in range(0, len(alike), WORDS_PER_STEP):
+                some = alike[low : low + WORDS_PER_STEP]
                 self._merge_words(symbols, starts[some], lengths[some], word_keys[some], dropout)
         for word in np.flatnonzero(lengths > WORD_WIDTHS[-1]):
             self._merge_long_word(symbols[cuts[word] : cuts[word + 1]], word_keys[word], dropout)

@@ -127,7 +127,9 @@ def _bag(text: str, settings: SubwordSettings) -> tuple[np.ndarray, np.ndarray]:
     return buckets, (counts / max(counts.sum(), 1)).astype(np.float32)
 
 
-def _features(block: TextBlock, settings: SubwordSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _features(
+    block: TextBlock, settings: SubwordSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Where each feature starts and its bucket: first the words, then the n-grams of each size.
 
     Words end at white space and keep their case and punctuation, which tell much about quality. A

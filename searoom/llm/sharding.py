@@ -72,7 +72,7 @@ def shuffle_into_shards(
 
 
 def fisher_yates_place(index: Column, size: Column, key: Column) -> Column:
-    """Where the item at `index` ends up when `size` items are shuffled with draws hashed from `key`.
+    """Where item `index` ends up when `size` items are shuffled with draws hashed from `key`.
 
     Step k of the shuffle swaps item k with a drawn place from 0 to k. An item thus lands on its own
     draw, and moves on to k whenever a later step k draws its place. Every row can follow these

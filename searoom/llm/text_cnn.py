@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -60,7 +61,9 @@ def _document_counts(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate(found), return_counts=True)
 
 
-def _commonest(texts: Sequence[str], labels: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+def _commonest(
+    texts: Sequence[str], labels: np.ndarray, most: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The commonest hashes, and in a row per label the number of texts that hold each."""
     classes = [_document_counts([texts[i] for i in np.flatnonzero(labels == c)]) for c in (0, 1)]
     hashes = np.union1d(*(seen for seen, _ in classes))
@@ -164,7 +167,8 @@ class TextCnn:
         means, squares = ([np.zeros(part.shape) for part in dense] for _ in range(2))
         for step in range(1, settings.steps + 1):
             batch = random.choice(len(texts), min(settings.batch_size, len(texts)), replace=False)
-            rows, bounds = self._lay_out(words[:, ranges(starts[batch], counts[batch])], counts[batch])
+            lengths = counts[batch]
+            rows, bounds = self._lay_out(words[:, ranges(starts[batch], lengths)], lengths)
             vectors, seen_as = self._embed(rows), np.repeat(labels[batch], np.diff(bounds))
             vectors[: bounds[-1], 0] -= discounts[seen_as, rows[:, : bounds[-1]]].sum(axis=0)
             slopes, places, vector_slopes = self._gradients(vectors, bounds, labels[batch])
@@ -185,7 +189,7 @@ class TextCnn:
         Only the window at which a filter peaks in a text has any influence on the loss.
         """
         responses = self._convolve(vectors)
-        peaks = [low + responses[:, low:high].argmax(axis=1) for low, high in zip(bounds, bounds[1:])]
+        peaks = [low + responses[:, low:high].argmax(axis=1) for low, high in pairwise(bounds)]
         windows = np.array(peaks)[:, :, None] + np.arange(self.span)
         inputs = vectors[windows]
         hidden = np.maximum(np.einsum("bftd,ftd->bf", inputs, self.filters) + self.filter_bias, 0)

@@ -92,10 +92,10 @@ class TokenStore:
         bases = self.chunk_index().select("segment", base).distinct()
         chunks = lookup_join(self.chunks(), bases, ["segment"])
         whole, broken = (
-            chunks.mapInArrow(partial(_read_fragments, whole=kind), _FRAGMENT) for kind in (True, False)
+            chunks.mapInArrow(partial(_read_fragments, whole=kind), _FRAGMENT)
+            for kind in (True, False)
         )
-        in_order = F.sort_array(F.collect_list(F.struct("chunk_start", "ids")))["ids"]
-        joined = F.aggregate(in_order, F.lit(b""), lambda ids, more: F.concat(ids, more))
+        joined = F.expr("listagg(ids) WITHIN GROUP (ORDER BY chunk_start)")
         mended = broken.groupBy("doc_id", "start", "n_tokens").agg(joined.alias("ids"))
         return whole.drop("chunk_start").unionByName(mended)
 
@@ -178,9 +178,8 @@ def _write_indexes(store: TokenStore) -> None:
 def _read_fragments(batches: Iterable[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
     """The documents that lie wholly in a chunk, or else the parts of those that do not."""
     for batch in batches:
-        for base, offset, entries, planes in zip(
-            batch["base"].to_pylist(), batch["offset"].to_pylist(), batch["documents"], batch["planes"]
-        ):
+        places = (batch[name].to_pylist() for name in ("base", "offset"))
+        for base, offset, entries, planes in zip(*places, batch["documents"], batch["planes"]):
             ids = unpack_planes(planes.as_py())
             doc_ids, offsets, n_tokens = entries.values.flatten()
             bounds = np.append(np.maximum(offsets.to_numpy() - offset, 0), len(ids))
@@ -191,4 +190,5 @@ def _read_fragments(batches: Iterable[pa.RecordBatch], whole: bool) -> Iterator[
                 "chunk_start": np.full(len(doc_ids), base + offset),
                 "ids": cut_bytes(ids, bounds).cast(pa.binary()),
             }
-            yield pa.record_batch(fragments).filter((np.diff(bounds) == n_tokens.to_numpy()) == whole)
+            complete = np.diff(bounds) == n_tokens.to_numpy()
+            yield pa.record_batch(fragments).filter(complete == whole)

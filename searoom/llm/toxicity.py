@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from searoom.functions.columns import total
 from searoom.llm.columns import document_id, spare_name
 from searoom.llm.text_cnn import CnnSettings, TextCnn
 from searoom.llm.training import draw_sample, id_table, score_column, usable_labels
@@ -90,9 +91,9 @@ def calibrate_thresholds(scored: DataFrame, min_examples: int = 5) -> DataFrame:
         histogram.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(THRESHOLD_STEPS - 1))))
         .groupBy("lang", "cut")
         .agg(
-            F.sum(F.when(toxic != (F.col("step") >= cut), F.col("count")).otherwise(0)).alias("wrong"),
-            F.sum(F.when(toxic, F.col("count"))).alias("toxic"),
-            F.sum(F.when(~toxic, F.col("count"))).alias("clean"),
+            total("count", toxic != (F.col("step") >= cut)).alias("wrong"),
+            total("count", toxic).alias("toxic"),
+            total("count", ~toxic).alias("clean"),
         )
         .where((F.col("toxic") >= min_examples) & (F.col("clean") >= min_examples))
         .withColumn("fewest", F.min("wrong").over(Window.partitionBy("lang")))
