@@ -15,10 +15,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.jobs.charts import chart_results, search_then_chart
+from searoom.jobs.dossiers import file_dossiers
 from searoom.jobs.ingest import Ingest
 from searoom.jobs.merges import EncounterTable, PositionTable, VesselRegister
-from searoom.jobs.search import search_files
-from searoom.jobs.separate_searches import backfill_daily_searches, search_watch_areas
+from searoom.jobs.repair import repair_reports
+from searoom.jobs.search import report_on_search, search_files
+from searoom.jobs.separate_searches import (
+    DAYS_PER_STEP,
+    backfill_daily_searches,
+    search_watch_areas,
+)
 from searoom.plans.catalogue import all_queries, run_query
 from searoom.session import SHUFFLE_WIDTH, session_builder, shuffle_partitions
 from searoom.settings import DEFAULTS, Settings
@@ -35,6 +41,8 @@ Parser = argparse.ArgumentParser
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
 
+DEFAULT_DATA, DEFAULT_OUTPUT = "/data/*.csv", "/output"
+
 STREAM_JOBS = {
     "file-ingest": FileIngest,
     "unique-reports": UniqueReports,
@@ -57,6 +65,21 @@ def search(spark: SparkSession, args: Arguments) -> DataFrame:
     return search_files(spark, args.data, args.output, args.settings)
 
 
+def report(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Search CSV files and list what was read, which days are missing and what was found."""
+    return report_on_search(spark, args.data, args.output, args.settings)
+
+
+def dossiers(spark: SparkSession, args: Arguments) -> DataFrame:
+    """File every encounter in a stored table of clean positions, with its witnesses."""
+    return file_dossiers(spark, args.clean, args.output, args.settings)
+
+
+def repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Mend the invalid reports that can be mended and quarantine the others."""
+    return repair_reports(read_reports(spark, args.tables), args.output, args.settings)
+
+
 def chart(spark: SparkSession, args: Arguments) -> DataFrame:
     """Prepare the charts of the results in a folder."""
     return chart_results(spark, args.results or args.output, args.output)
@@ -136,11 +159,14 @@ def build_parser() -> Parser:
         options.add_argument("--save-as", help="a new Parquet folder for the rows that are shown")
         return options
 
-    for command in (run, search, ingest):
+    for command in (run, search, report, ingest):
         add(command, _csv_input, _output_folder, _settings_file)
-    for command in (merge_positions, merge_vessels, refresh_encounters, search_areas):
+    for command in (merge_positions, merge_vessels, refresh_encounters, search_areas, repair):
         add(command, _table_input, _output_folder, _settings_file)
 
+    options = add(dossiers, _output_folder, _settings_file)
+    options.add_argument("--clean", required=True, help="the output folder of bucketed_positions")
+
     options = add(chart, _output_folder)
     options.add_argument("--results", help="one run's folder, or many runs; by default --output")
 
@@ -148,7 +174,7 @@ def build_parser() -> Parser:
     options.add_argument("--first-day", type=date.fromisoformat, default=date.min)
     options.add_argument("--last-day", type=date.fromisoformat, default=date.max)
     options.add_argument(
-        "--days-per-step", type=int, help="days to finish at a time; by default all"
+        "--days-per-step", type=int, default=DAYS_PER_STEP, help="days to finish at a time"
     )
 
     options = add(stream, _output_folder, _settings_file)
@@ -198,7 +224,7 @@ def _result_of(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _csv_input(options: Parser) -> None:
     _from_environment(
-        options, "--data", "DATA_GLOB", "a file, folder or pattern of daily CSV files"
+        options, "--data", "DATA_GLOB", DEFAULT_DATA, "a file, folder or pattern of daily CSV files"
     )
 
 
@@ -207,7 +233,7 @@ def _table_input(options: Parser) -> None:
 
 
 def _output_folder(options: Parser) -> None:
-    _from_environment(options, "--output", "OUTPUT_DIR", "the folder for the results")
+    _from_environment(options, "--output", "OUTPUT_DIR", DEFAULT_OUTPUT, "the results' folder")
 
 
 def _settings_file(options: Parser) -> None:
@@ -219,11 +245,9 @@ def _settings_file(options: Parser) -> None:
     )
 
 
-def _from_environment(options: Parser, flag: str, variable: str, purpose: str) -> None:
-    default = os.environ.get(variable)
-    options.add_argument(
-        flag, default=default, required=not default, help=f"{purpose}; else ${variable}"
-    )
+def _from_environment(options: Parser, flag: str, variable: str, usual: str, purpose: str) -> None:
+    default = os.environ.get(variable) or usual
+    options.add_argument(flag, default=default, help=f"{purpose}; else ${variable}, else {usual}")
 
 
 def _read_settings(path: str) -> Settings:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from searoom.functions.columns import ColumnOrName, as_column
 
-_EPOCH = datetime(1970, 1, 1)
+EPOCH = datetime(1970, 1, 1)
 
 # Shapes of the two time formats: dd/MM/yyyy HH:mm:ss in reports, yyyy-MM-dd HH:mm:ss in results.
 _REPORT_TIME = r"\A\d\d/\d\d/\d{4} \d\d:\d\d:\d\d\z"
@@ -37,12 +37,12 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 def epoch_seconds(ts: ColumnOrName) -> Column:
     """Whole seconds since 1970-01-01 00:00:00."""
-    return seconds_between(instant(_EPOCH), ts)
+    return seconds_between(instant(EPOCH), ts)
 
 
 def from_epoch_seconds(count: ColumnOrName) -> Column:
     """The time so many whole seconds after 1970-01-01 00:00:00."""
-    return instant(_EPOCH) + as_column(count).cast("interval second")
+    return instant(EPOCH) + as_column(count).cast("interval second")
 
 
 def time_bucket(ts: ColumnOrName, length_s: int) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from searoom.functions import rules
 from searoom.functions.columns import first_failed
-from searoom.jobs.search import search_reports
+from searoom.jobs.search import run_search
 from searoom.operators.cases import EVENT, LINE_ORDER, case_events, chart_marks, chart_points
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources import result_files
@@ -82,6 +82,6 @@ def search_then_chart(raw: DataFrame, output_dir: str, settings: Settings = DEFA
     second stage never starts.
     """
     spark = raw.sparkSession
-    if not search_reports(raw, output_dir, settings).isEmpty():
+    if run_search(raw, output_dir, settings).summary:
         result_files.require_case_files(spark, output_dir)
     return prepare_charts(*result_files.read_cases(spark, output_dir), output_dir).drop("case_id")

@@ -15,7 +15,6 @@ from searoom.settings import DEFAULTS, Settings
 from searoom.sources.position_csv import parse_lines, read_numbered_lines
 from searoom.sources.scratch import materialize
 from searoom.sources.stored_table import StoredTable
-from searoom.sources.tables import REPORT_FIELDS
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +31,13 @@ REJECTIONS = {
 
 def judge_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The data lines with their typed fields and their `outcome`."""
-    requirements = {"short_line": F.col("n_fields") >= len(REPORT_FIELDS)}
+    requirements = {"short_line": ~F.col("is_short")}
     requirements |= {
         REJECTIONS[name]: rule for name, rule in rules.validity_rules(settings).items()
     }
     outcome = F.coalesce(first_failed(requirements), F.lit(ACCEPTED))
-    return parse_reports(parse_lines(lines)).withColumn("outcome", outcome).drop("n_fields")
+    parsed = parse_reports(parse_lines(lines.where(F.col("line_no") != 1)))
+    return parsed.withColumn("outcome", outcome).drop("is_short")
 
 
 def count_lines(judged: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from searoom.operators.encounters import (
 from searoom.operators.vessels import current_particulars, merge_entries, register_entries
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.deliveries import file_dates, of_file_dates
-from searoom.sources.scratch import materialize
+from searoom.sources.scratch import materialize, materialize_counted
 from searoom.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,7 @@ class PositionTable:
         if self.table.exists and not days:
             return
         values = ["latitude", "longitude", "sog", "cog", "file_date"]
-        incoming = valid_reports(of_file_dates(raw, days), self._settings, ["file_date"]).select(
+        valid = valid_reports(of_file_dates(raw, days), self._settings, ["file_date"]).select(
             "mmsi",
             "ts",
             *values,
@@ -60,7 +60,7 @@ class PositionTable:
             F.lit(1).cast("bigint").alias("n_received"),
             F.to_date("ts").alias("report_date"),
         )
-        touched = [row.report_date for row in incoming.select("report_date").distinct().collect()]
+        incoming, _, touched = materialize_counted(valid, F.collect_set("report_date"))
         winner = least_by(-F.unix_date("file_date"), *values)
         merged = (
             self.table.together_with(incoming, touched)

@@ -3,27 +3,36 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from searoom.functions import rules
+from searoom.functions.columns import all_of
 from searoom.operators.cases import SUMMARY_HEADING, summary_lines
-from searoom.operators.cleaning import clean_positions, count_reports
-from searoom.operators.encounters import (
-    closest_encounter,
-    extract_tracks,
-    find_candidates,
-    top_encounters,
-)
-from searoom.primitives.copies import expand_copies
+from searoom.operators.cleaning import clean_positions, count_reports, parse_reports
+from searoom.operators.encounters import as_events, event_tracks, find_candidates, top_encounters
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources import result_files
-from searoom.sources.position_csv import read_position_files
-from searoom.sources.scratch import materialize
+from searoom.sources.position_csv import NAMES_SHOWN, PositionFiles, read_position_files
+from searoom.sources.scratch import materialize_counted
+from searoom.sources.tables import literal_table, pinned
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Findings:
+    """What a search found. Without a candidate, `event` has no row and `summary` no line."""
+
+    n_clean: int
+    n_candidates: int
+    event: DataFrame
+    summary: list[str]
+
+
 def search_files(
     spark: SparkSession, pattern: str, output_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -32,33 +41,65 @@ def search_files(
 
 
 def search_reports(raw: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """`run_search`, giving the closest encounter, if any, with `n_clean` and `n_candidates`."""
+    found = run_search(raw, output_dir, settings)
+    counts = {"n_clean": found.n_clean, "n_candidates": found.n_candidates}
+    return found.event.withColumns({name: F.lit(n).cast("bigint") for name, n in counts.items()})
+
+
+def run_search(raw: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -> Findings:
     """Run the whole search and write its three result files, replacing an earlier run's.
 
-    Returns the closest encounter with `n_clean` and `n_candidates`. Without a candidate it returns
-    no row and writes no result file; the status file then marks earlier results as outdated.
+    Without a candidate no result file is made, and those of an earlier run are emptied.
     """
     spark = raw.sparkSession
     result_files.write_status(spark, output_dir, has_results=False)
     clean = clean_positions(raw, settings)
-    candidates = materialize(find_candidates(clean, settings))
-    counts = {"n_clean": report_clean_rows(clean), "n_candidates": report_candidates(candidates)}
-
-    top = materialize(top_encounters(candidates, settings.top_k))
-    event = closest_encounter(top)
-    found = counts["n_candidates"] > 0
-    if found:
-        result_files.write_summary(summary_lines(event), SUMMARY_HEADING, output_dir)
+    n_clean = report_clean_rows(clean)
+    candidates, n_candidates = stored_candidates(clean, settings)
+
+    top = pinned(top_encounters(candidates, settings.top_k))
+    event = as_events(top.where(F.col("rank_no") == 1))
+    summary = [line.line_text for line in summary_lines(event).collect()]
+    if summary:
+        result_files.write_summary(spark, [*SUMMARY_HEADING, *summary], output_dir)
         result_files.write_top_encounters(top, output_dir)
-        result_files.write_tracks(event_tracks(clean, event, settings), output_dir)
-        log.info("results written to %s", output_dir)
-    result_files.write_status(spark, output_dir, has_results=found, **counts)
-    return event.withColumns({name: F.lit(n).cast("bigint") for name, n in counts.items()})
+        result_files.write_tracks(event_tracks(clean, event.first(), settings), output_dir)
+        log.info("closest encounter, written to %s:\n%s", output_dir, "\n".join(summary))
+    else:
+        result_files.empty_earlier_results(spark, output_dir)
+        log.info("no encounter was found")
+    counts = {"n_clean": n_clean, "n_candidates": n_candidates}
+    result_files.write_status(spark, output_dir, has_results=bool(summary), **counts)
+    return Findings(n_clean, n_candidates, event, summary)
 
 
-def event_tracks(clean: DataFrame, event: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows of the track file: every clean report of the event's vessels around its time."""
-    counted = extract_tracks(clean, event, settings).select(*result_files.TRACK_HEADER, "copies")
-    return expand_copies(materialize(counted))
+def report_on_search(
+    spark: SparkSession, pattern: str, output_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Search CSV files and tell what was read and found, as rows of `item` and `item_value`.
+
+    An unattended run can succeed on the wrong input. The matched files and the days of the period
+    that have no valid report show whether it did.
+    """
+    files = PositionFiles(spark, pattern)
+    valid_day = F.when(all_of(rules.validity_rules(settings).values()), F.to_date("ts"))
+    used = parse_reports(files.reports().drop("file_name", "rot", "heading", "imo", "callsign"))
+    parsed, n_read, days = materialize_counted(used, F.collect_set(valid_day))
+    missing = ",".join(day.isoformat() for day in _days_of_period(settings) if day not in days)
+    log.info("%d rows read; days without reports: %s", n_read, missing or "none")
+
+    found = run_search(parsed.drop("ts"), output_dir, settings)
+    items = [
+        ("files_matched", str(len(files.names))),
+        *((f"file_{n}", name) for n, name in enumerate(files.names[:NAMES_SHOWN], start=1)),
+        ("rows_read", str(n_read)),
+        ("days_without_reports", missing),
+        ("clean_rows", str(found.n_clean)),
+        ("candidates", str(found.n_candidates)),
+        *(tuple(line.split(": ", 1)) for line in found.summary),
+    ]
+    return literal_table(spark, items, "item string, item_value string")
 
 
 def report_clean_rows(clean: DataFrame) -> int:
@@ -68,8 +109,13 @@ def report_clean_rows(clean: DataFrame) -> int:
     return n_clean
 
 
-def report_candidates(candidates: DataFrame) -> int:
-    """Log and return how many candidates the pair search found."""
-    n_candidates = candidates.count()
+def stored_candidates(clean: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, int]:
+    """The candidates, backed by files, and their number, which is also logged."""
+    candidates, n_candidates = materialize_counted(find_candidates(clean, settings))
     log.info("%d encounter candidates", n_candidates)
-    return n_candidates
+    return candidates, n_candidates
+
+
+def _days_of_period(settings: Settings) -> list[date]:
+    last = settings.period_end - timedelta(microseconds=1)
+    return [*map(date.fromordinal, range(settings.period_start.toordinal(), last.toordinal() + 1))]

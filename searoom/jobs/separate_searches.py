@@ -29,6 +29,8 @@ from searoom.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
+DAYS_PER_STEP = 7
+
 
 def backfill_daily_searches(
     raw: DataFrame,
@@ -36,12 +38,12 @@ def backfill_daily_searches(
     settings: Settings = DEFAULTS,
     first_day: date = date.min,
     last_day: date = date.max,
-    days_per_step: int | None = None,
+    days_per_step: int = DAYS_PER_STEP,
 ) -> DataFrame:
     """Search each delivery day in a range on its own, and return each day's closest encounter.
 
     Each day's top encounters get a folder in the table `top_encounters`. Days are finished in steps
-    of `days_per_step`, by default all at once; a restart skips the days of finished steps.
+    of `days_per_step`, and a restart skips the days of finished steps.
     """
     spark = raw.sparkSession
     tops = StoredTable(spark, f"{output_dir}/top_encounters", partition_by="file_date")
@@ -68,7 +70,8 @@ def search_watch_areas(
     `top_encounters`.
     """
     tops = StoredTable(raw.sparkSession, f"{output_dir}/top_encounters", partition_by="area_id")
-    inside = in_watch_areas(valid_reports(raw.where(rules.on_earth()), settings), areas)
+    valid = valid_reports(raw.where(rules.on_earth()), settings)
+    inside = materialize(in_watch_areas(valid, areas).select("area_id", *valid.columns))
     clean = moving_traffic(implied_speeds(inside, settings, ["area_id"]), settings, ["area_id"])
     traffic = inside.groupBy("area_id").agg(F.count("*").alias("n_reports"))
     searched = areas.select("area_id").join(traffic, "area_id", "left").fillna(0, ["n_reports"])

@@ -5,6 +5,8 @@ Summaries are rows of (`case_id`, `summary_text`); tracks have the columns of `c
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +39,8 @@ EVENT = ("event_ts", "event_lat", "event_lon")
 LINE_ORDER = ("case_id", "mmsi", *FIX, "vessel_name")
 
 
-def summary_lines(event: DataFrame) -> DataFrame:
-    """The labelled lines (`line_no`, `line_text`) that describe a `closest_encounter`."""
+def summary_lines(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The labelled lines (`line_no`, `line_text`) that describe each row of `as_events`."""
     # Unlike format_string, format_number takes the nearest decimal to the exact binary value.
     values = {
         "Vessel A MMSI": F.col("mmsi_a"),
@@ -57,7 +59,7 @@ def summary_lines(event: DataFrame) -> DataFrame:
         )
         for number, (label, value) in enumerate(values.items(), start=len(SUMMARY_HEADING) + 1)
     )
-    return event.select(F.inline(F.array(*lines)))
+    return events.select(*keep, F.inline(F.array(*lines)))
 
 
 def summary_fields(summaries: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def implied_speeds(
     copies, first = F.col("copies"), F.col("_first")
     roles = F.when(copies > 1, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
     linked = (
-        with_neighbours(distinct, [*scope, "mmsi"], REPORT_ORDER, FIX)
+        with_neighbours(distinct, [*scope, "mmsi"], REPORT_ORDER, FIX, slice_s=settings.slice_s)
         .withColumn("_first", F.explode(roles))
         .withColumn("previous", F.when(first, F.col("previous")).otherwise(F.struct(*FIX)))
         .withColumn("copies", F.when(first, 1).otherwise(copies - 1))
@@ -169,7 +169,7 @@ def with_glitch_flag(fixes: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     }
     too_fast = all_of(F.col(name) > settings.max_speed_kn for name in speeds)
     return (
-        with_neighbours(fixes, ["mmsi"], FIX, FIX, following=True)
+        with_neighbours(fixes, ["mmsi"], FIX, FIX, following=True, slice_s=settings.slice_s)
         .withColumns(speeds)
         .withColumn("glitch", holds(too_fast))
         .drop("previous", "following")

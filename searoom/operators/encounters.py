@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from searoom.functions.columns import least_by
 from searoom.functions.geo import course_difference
-from searoom.functions.times import floor_time, seconds, seconds_between, time_bucket
+from searoom.functions.times import floor_time, instant, seconds, seconds_between, time_bucket
 from searoom.primitives.joins import rows_in_windows
 from searoom.primitives.proximity import close_pairs
 from searoom.primitives.ranks import top_rows
@@ -117,8 +118,13 @@ def midpoint(first: str, second: str) -> Column:
 
 def closest_encounter(candidates: DataFrame) -> DataFrame:
     """The closest candidate as an event of vessels A and B; no row if there is no candidate."""
-    closest = candidates.orderBy(*CLOSEST_FIRST).limit(1)
-    return closest.select(
+    return as_events(candidates.orderBy(*CLOSEST_FIRST).limit(1))
+
+
+def as_events(candidates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Candidates as events of vessels A and B, with the place between the two."""
+    return candidates.select(
+        *keep,
         F.col("mmsi_1").alias("mmsi_a"),
         F.col("mmsi_2").alias("mmsi_b"),
         F.col("vessel_1").alias("name_a"),
@@ -156,6 +162,17 @@ def extract_tracks(
     return rows_in_windows(positions, windows)
 
 
+def event_tracks(
+    positions: DataFrame, event: Row | None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """`extract_tracks` for one event. Its vessels and times are constants that reach the scan."""
+    if event is None:
+        return positions.limit(0)
+    reach = timedelta(seconds=settings.track_window_s)
+    in_time = F.col("ts").between(instant(event.ts_a - reach), instant(event.ts_a + reach))
+    return positions.where(F.col("mmsi").isin(event.mmsi_a, event.mmsi_b) & in_time)
+
+
 def vessel_pairs(candidates: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per vessel pair, its closest candidate and the number of all its candidates."""
     closest = least_by(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from searoom.jobs.ingest import Ingest
 from searoom.jobs.merges import EncounterTable, PositionTable, VesselRegister
+from searoom.jobs.repair import repair_reports
 from searoom.plans.stages import output_folder
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.deliveries import split_by_file_date
@@ -25,6 +26,14 @@ def ingest_with_quarantine(
     return ingest.account()
 
 
+def report_repair_job(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Win back reports with a misformatted time, a clock rollover or a missing id or speed."""
+    folder = output_folder(spark, output_dir, "report_repair_job")
+    return repair_reports(read_reports(spark, data_dir), folder, settings)
+
+
 def daily_position_merge(
     spark: SparkSession,
     data_dir: str,

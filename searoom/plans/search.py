@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from searoom.jobs import charts, search
+from searoom.jobs.clean_store import CleanStore
+from searoom.jobs.dossiers import file_dossiers
 from searoom.jobs.separate_searches import backfill_daily_searches, search_watch_areas
-from searoom.operators import cases, cleaning, encounters
+from searoom.operators import cases, encounters
 from searoom.plans.stages import Stages, output_folder
 from searoom.primitives.copies import expand_copies
 from searoom.settings import DEFAULTS, Settings
@@ -16,8 +17,7 @@ from searoom.sources.deliveries import deliver_csv_files
 from searoom.sources.position_csv import read_position_files
 from searoom.sources.reports import read_reports
 from searoom.sources.scratch import materialize, scratch_path
-from searoom.sources.stored_table import StoredTable
-from searoom.sources.tables import read_table
+from searoom.sources.tables import pinned, read_table
 
 
 def _restored_csv_files(spark: SparkSession, data_dir: str) -> str:
@@ -58,20 +58,16 @@ def bucketed_positions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store the clean positions with their cell and minute, so later searches need not clean."""
-    data = Stages(spark, data_dir, settings)
-    folder = output_folder(spark, output_dir, "bucketed_positions")
-    bucketed = expand_copies(cleaning.with_buckets(data.clean, settings))
-    table = StoredTable(spark, folder, partition_by="report_date")
-    table.replace(bucketed.withColumn("report_date", F.to_date("ts")))
-    return table.read().drop("report_date")
+    store = CleanStore(spark, output_folder(spark, output_dir, "bucketed_positions"))
+    store.replace(Stages(spark, data_dir, settings).clean, settings)
+    return store.rows()
 
 
 def encounter_candidates(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """All pairs of reports in which two vessels under way come close on differing courses."""
-    candidates = materialize(Stages(spark, data_dir, settings).candidates)
-    search.report_candidates(candidates)
+    candidates, _ = search.stored_candidates(Stages(spark, data_dir, settings).clean, settings)
     return candidates
 
 
@@ -80,7 +76,7 @@ def top_encounters(
 ) -> DataFrame:
     """The ten closest candidates, also written as a CSV file."""
     data = Stages(spark, data_dir, settings)
-    top = materialize(encounters.top_encounters(data.candidates, settings.top_k))
+    top = pinned(encounters.top_encounters(data.candidates, settings.top_k))
     result_files.write_top_encounters(top, output_folder(spark, output_dir, "top_encounters"))
     return top
 
@@ -97,10 +93,12 @@ def closest_encounter_summary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """The closest encounter as labelled lines, also written as a text file."""
-    lines = materialize(cases.summary_lines(closest_encounter(spark, data_dir, settings)))
-    if not lines.isEmpty():
-        folder = output_folder(spark, output_dir, "closest_encounter_summary")
-        result_files.write_summary(lines, cases.SUMMARY_HEADING, folder)
+    lines = pinned(cases.summary_lines(closest_encounter(spark, data_dir, settings)))
+    folder = output_folder(spark, output_dir, "closest_encounter_summary")
+    if texts := [text for _, text in sorted(lines.collect())]:
+        result_files.write_summary(spark, [*cases.SUMMARY_HEADING, *texts], folder)
+    else:
+        result_files.empty_earlier_results(spark, folder, [result_files.SUMMARY_FILE])
     return lines
 
 
@@ -110,9 +108,9 @@ def closest_encounter_tracks(
     """Both vessels' clean reports around the closest encounter, also written as a CSV file."""
     data = Stages(spark, data_dir, settings)
     event = encounters.closest_encounter(data.candidates)
-    tracks = search.event_tracks(data.clean, event, settings)
+    tracks = materialize(encounters.event_tracks(data.clean, event.first(), settings))
     result_files.write_tracks(tracks, output_folder(spark, output_dir, "closest_encounter_tracks"))
-    return tracks
+    return expand_copies(tracks).select(*result_files.TRACK_HEADER)
 
 
 def closest_encounter_job(
@@ -123,6 +121,26 @@ def closest_encounter_job(
     return search.search_files(spark, _restored_csv_files(spark, data_dir), folder, settings)
 
 
+def search_run_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """The main job's account of a run: matched files, days without data, counts and the event."""
+    folder = output_folder(spark, output_dir, "search_run_report")
+    return search.report_on_search(spark, _restored_csv_files(spark, data_dir), folder, settings)
+
+
+def encounter_dossier_job(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """From stored clean positions, file each encounter with the tracks of parties and witnesses."""
+    clean_dir = data_dir
+    if not CleanStore(spark, data_dir).exists:
+        clean_dir = scratch_path(spark)
+        bucketed_positions(spark, data_dir, settings, clean_dir)
+    folder = output_folder(spark, output_dir, "encounter_dossier_job")
+    return file_dossiers(spark, clean_dir, folder, settings)
+
+
 def plot_data_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What the chart of each archived run shows: lines, labels, their ends and the event."""
     folder = output_folder(spark, output_dir, "plot_data_job")

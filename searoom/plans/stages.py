@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from searoom.jobs.clean_store import CleanStore
 from searoom.operators import cleaning
 from searoom.operators.encounters import find_candidates
 from searoom.operators.episodes import encounter_episodes
@@ -22,7 +23,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Stages:
-    """A data folder's reports at each stage of the search. A stage is built when first used."""
+    """A data folder's reports at each stage of the search. A stage is built when first used.
+
+    The folder may also be a stored table of clean positions. It then offers `clean` and the stages
+    after it, and no raw report is read.
+    """
 
     spark: SparkSession
     data_dir: str
@@ -51,6 +56,9 @@ class Stages:
     @cached_property
     def clean(self) -> DataFrame:
         """The counted clean reports, stored for repeated reading."""
+        store = CleanStore(self.spark, self.data_dir)
+        if store.exists:
+            return store.counted()
         return cleaning.moving_traffic(self.steps, self.settings)
 
     @cached_property

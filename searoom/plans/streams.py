@@ -16,10 +16,14 @@ from searoom.streaming.positions import FileIngest, LatestPositions, UniqueRepor
 from searoom.streaming.traffic import AreaTraffic
 
 REPLAY_DELIVERIES = 3
+# About what a report takes in a daily file.
+REPORT_BYTES = 128
 
 
 def _replay_reports(job: StreamJob, data_dir: str) -> DataFrame:
-    return job.replay(split_by_file_date(read_reports(job.spark, data_dir), REPLAY_DELIVERIES))
+    reports = read_reports(job.spark, data_dir)
+    most = job.settings.stream_batch_bytes / REPORT_BYTES
+    return job.replay(split_by_file_date(reports, REPLAY_DELIVERIES, most))
 
 
 def stream_file_ingest(

@@ -39,19 +39,25 @@ def expand_copies(counted: DataFrame, block: int = COPIES_PER_BLOCK) -> DataFram
     A row with more than `block` copies is first dealt out over many tasks in blocks. The input is
     scanned twice, so pass rows that are cheap to read again.
     """
-    copies = F.col("copies")
-    blocks = (
-        counted.where(copies > block)
-        .withColumn("_offset", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(block))))
-        .withColumn("copies", F.least(F.lit(block), copies - F.col("_offset")))
-    )
+    blocks = _in_blocks(counted.where(F.col("copies") > block), block)
     dealt_out = spread(blocks, *blocks.columns).drop("_offset")
-    return (
-        counted.where(copies <= block)
-        .unionByName(dealt_out)
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies.cast("int"))))
-        .drop("_copy", "copies")
-    )
+    return _repeated(counted.where(F.col("copies") <= block).unionByName(dealt_out))
+
+
+def expand_in_place(counted: DataFrame, block: int = COPIES_PER_BLOCK) -> DataFrame:
+    """`expand_copies` without a shuffle: the copies take the place of their row in its order."""
+    return _repeated(_in_blocks(counted, block).drop("_offset"))
+
+
+def _in_blocks(counted: DataFrame, block: int) -> DataFrame:
+    offsets = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(block)))
+    in_block = F.least(F.lit(block), F.col("copies") - F.col("_offset"))
+    return counted.withColumn("_offset", offsets).withColumn("copies", in_block)
+
+
+def _repeated(counted: DataFrame) -> DataFrame:
+    each = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+    return counted.withColumn("_copy", each).drop("_copy", "copies")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

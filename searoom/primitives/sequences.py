@@ -1,8 +1,8 @@
 """Ordered work on each key's rows without sending the whole key to one task.
 
 A window partitioned by vessel alone would sort the busiest vessel's month in a single task. All
-functions here partition by key and a slice of time, and then mend the seams with a second step
-that sees only one or two rows per slice.
+functions here partition by key and a slice of time, and bridge the seams with a step that sees
+only one row per slice.
 """
 
 from __future__ import annotations
@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from searoom.functions.times import epoch_seconds, seconds, time_bucket
-from searoom.session import shuffle_partitions
 from searoom.sources.scratch import materialize
-from searoom.units import DAY_S, HOUR_S, MINUTE_S
+from searoom.units import DAY_S, HOUR_S
 
 Merge = Callable[[str], Column]
 
@@ -26,32 +25,45 @@ def with_neighbours(
     order: Sequence[str],
     columns: Sequence[str],
     following: bool = False,
+    slice_s: int = HOUR_S,
 ) -> DataFrame:
     """Add the struct `previous`, and on request `following`, with the adjacent row's `columns`.
 
     `order` starts with a timestamp and has no ties within a key. The neighbour may be any time
     away; it is null only at the ends of the key's rows.
-    """
-    sides = {"previous": 1, "following": -1} if following else {"previous": 1}
 
-    def neighbours(window: WindowSpec) -> dict[str, Column]:
-        return {
-            side: F.when(
-                F.lag(order[0], back).over(window).isNotNull(), lagged(columns, back, window)
-            )
-            for side, back in sides.items()
-        }
+    Each slice borrows the last row of the key's slice before it, and the first of the one after, so
+    a single window over the rows is enough. They are read twice; if they come out of a shuffle,
+    Spark reuses it.
+    """
+    sides = {"previous": (1, F.max)} | ({"following": (-1, F.min)} if following else {})
+    sliced = rows.withColumn("_slice", time_bucket(order[0], slice_s))
+    whole_row = F.struct(*dict.fromkeys([*order, *rows.columns]))
+    ends = sliced.groupBy(*keys, "_slice").agg(
+        *(pick(whole_row).alias(side) for side, (_, pick) in sides.items())
+    )
+    over_slices = Window.partitionBy(*keys).orderBy("_slice")
+    lent = F.array(*(F.lag(side, back).over(over_slices) for side, (back, _) in sides.items()))
+    borrowed = ends.select("_slice", lent.alias("_lent")).select(
+        "_slice", F.inline(F.array_compact("_lent")), F.lit(False).alias("_at_home")
+    )
 
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    linked = rows.withColumn("_slice", time_bucket(order[0], _slice_length_s(rows))).withColumns(
-        neighbours(in_slice) | {"_ends_slice": F.lead(order[0]).over(in_slice).isNull()}
-    )
-    at_seam = F.col("previous").isNull() | F.col("_ends_slice")
-    across_slices = neighbours(Window.partitionBy(*keys).orderBy(*order))
-    mended = linked.where(at_seam).withColumns(
-        {side: F.coalesce(side, across) for side, across in across_slices.items()}
+    neighbours = {
+        side: adjacent(order[0], columns, back, in_slice) for side, (back, _) in sides.items()
+    }
+    return (
+        sliced.withColumn("_at_home", F.lit(True))
+        .unionByName(borrowed)
+        .withColumns(neighbours)
+        .where("_at_home")
+        .drop("_slice", "_at_home")
     )
-    return linked.where(~at_seam).unionByName(mended).drop("_slice", "_ends_slice")
+
+
+def adjacent(ts: str, columns: Sequence[str], back: int, window: WindowSpec) -> Column:
+    """`lagged`, but null as a whole where there is no such row, as its missing `ts` shows."""
+    return F.when(F.lag(ts, back).over(window).isNotNull(), lagged(columns, back, window))
 
 
 def lagged(columns: Sequence[str], back: int, window: WindowSpec) -> Column:
@@ -59,11 +71,6 @@ def lagged(columns: Sequence[str], back: int, window: WindowSpec) -> Column:
     return F.struct(*(F.lag(name, back).over(window).alias(name) for name in columns))
 
 
-def _slice_length_s(rows: DataFrame) -> int:
-    """At most an hour, and on a large cluster so short that one key's week fills every task."""
-    return max(MINUTE_S, min(HOUR_S, 7 * DAY_S // shuffle_partitions(rows.sparkSession)))
-
-
 def with_near_neighbours(
     points: DataFrame, columns: Sequence[str], reach_s: int, following: bool = False
 ) -> DataFrame:

@@ -35,7 +35,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def temporary_options(spark: SparkSession, options: Mapping[str, int | bool]) -> Iterator[None]:
+def temporary_options(spark: SparkSession, options: Mapping[str, int | str]) -> Iterator[None]:
     """Set some of the session's options for the length of a block."""
     with _CHANGING_OPTIONS:
         before = {name: spark.conf.get(name, None) for name in options}

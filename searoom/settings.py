@@ -68,8 +68,13 @@ class Settings:
     held_out_from: datetime = datetime(2021, 12, 22)
     held_out_one_vessel_in: int = 5
 
-    # Over how many tasks a stream spreads each cell's pairs. It must not change for a checkpoint.
-    stream_salts: int = 2
+    # One task sorts one vessel's distinct reports of this many seconds. No result depends on it.
+    slice_s: int = 3600
+
+    # A stream takes in about this many bytes of files at a time, however long its backlog.
+    stream_batch_bytes: int = 16 << 30
+    # Over how many tasks a new stream spreads each cell's pairs; by default the cluster decides.
+    stream_salts: int | None = None
 
     def __post_init__(self) -> None:
         if self.period_start >= self.period_end:
@@ -77,7 +82,7 @@ class Settings:
         if abs(self.center_lat) > 90 or abs(self.center_lon) > 180:
             raise ValueError("center_lat and center_lon must name a place on Earth")
         for name in _POSITIVE:
-            if getattr(self, name) <= 0:
+            if (value := getattr(self, name)) is not None and value <= 0:
                 raise ValueError(f"{name} must be positive")
 
     @classmethod
@@ -109,6 +114,8 @@ _POSITIVE = (
     "interpolation_gap_s",
     "silence_s",
     "held_out_one_vessel_in",
+    "slice_s",
+    "stream_batch_bytes",
     "stream_salts",
 )
 

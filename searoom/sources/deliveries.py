@@ -5,6 +5,7 @@ A replay changes no row. It lets the incremental and streaming jobs be backfille
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -27,11 +28,21 @@ def of_file_dates(reports: DataFrame, days: Sequence[date]) -> DataFrame:
     return reports.where(F.col("file_date").isin(list(days)))
 
 
-def split_by_file_date(reports: DataFrame, n_deliveries: int) -> list[DataFrame]:
-    """Reports as at most `n_deliveries` runs of whole delivery days, oldest first."""
-    days = file_dates(reports)
-    size = max(1, -(-len(days) // n_deliveries))
-    runs = [days[start : start + size] for start in range(0, len(days), size)]
+def split_by_file_date(
+    reports: DataFrame, n_deliveries: int, max_rows: float = math.inf
+) -> list[DataFrame]:
+    """Reports as runs of whole delivery days, oldest first.
+
+    The days are shared among `n_deliveries` runs, and among more where a run of several days would
+    hold over `max_rows` reports.
+    """
+    sizes = dict(reports.groupBy("file_date").count().collect())
+    most_days, runs = math.ceil(len(sizes) / n_deliveries), []
+    for day in sorted(sizes):
+        if runs and len(runs[-1]) < most_days and sum(map(sizes.get, [*runs[-1], day])) <= max_rows:
+            runs[-1].append(day)
+        else:
+            runs.append([day])
     return [reports.where(F.col("file_date").between(run[0], run[-1])) for run in runs] or [reports]
 
 
@@ -51,12 +62,13 @@ def deliver_csv_files(
 ) -> None:
     """Add archived, numbered lines to a folder as CSV files again.
 
-    Each file becomes a folder `file_name=<name>` of pieces, each behind a header, so that a huge
-    file is written by many tasks.
+    Each file becomes a folder `file_name=<name>` of pieces, so that a huge file is written by many
+    tasks. The first piece begins with the file's own first line, the others with the usual header.
     """
     layout = ["piece", "file_name"]
     pieces = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
-    headers = pieces.select(*layout).distinct().withColumn("line_text", F.lit(HEADER))
+    first_lines = pieces.where(F.col("line_no") == 1).drop("line_no").distinct()
+    headers = pieces.select(*layout).distinct().join(first_lines, layout, "left").fillna(HEADER)
     contents = pieces.where(F.col("line_no") != 1).unionByName(headers, allowMissingColumns=True)
     (
         spread(contents, *layout)

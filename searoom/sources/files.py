@@ -14,6 +14,7 @@ class Files:
     """Hadoop's file API as the session has configured it. Meant for metadata, not for data."""
 
     def __init__(self, spark: SparkSession) -> None:
+        self._gateway = spark.sparkContext._gateway
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -30,6 +31,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, location = self._locate(path)
+        return system.getContentSummary(location).getLength()
+
     def matches(self, pattern: str) -> bool:
         """Whether any path matches a pattern."""
         system, location = self._locate(pattern)
@@ -53,9 +59,14 @@ class Files:
         system, location = self._locate(folder)
         system.delete(location, True)
 
-    def copy(self, source: str, target: str) -> None:
-        """Write the content of one file to another, whether or not that exists."""
-        self._hadoop.FileUtil.copy(*self._locate(source), *self._locate(target), False, self._conf)
+    def put_in_place(self, draft: str, target: str) -> None:
+        """Give a file that the caller has written its final name, whether or not that is taken."""
+        (system, source), (_, location) = self._locate(draft), self._locate(target)
+        if not system.rename(source, location):
+            how = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+            how[0] = self._hadoop.Options.Rename.OVERWRITE
+            context = self._hadoop.FileContext.getFileContext(system.getUri(), self._conf)
+            context.rename(source, location, how)
 
     def read_json(self, path: str) -> Any:
         """The content of a small JSON file."""
@@ -70,10 +81,14 @@ class Files:
 
     def write_json(self, path: str, content: Any) -> None:
         """Write a small JSON file, whether or not it exists."""
+        self.write_text(path, json.dumps(content, indent=1))
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a short text as UTF-8, whether or not the file exists."""
         system, location = self._locate(path)
         stream = system.create(location, True)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
 

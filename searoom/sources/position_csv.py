@@ -2,51 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from searoom.functions.columns import evaluated_once, parse_number
 from searoom.primitives.joins import lookup_join
 from searoom.sources.scratch import materialize
-from searoom.sources.tables import REPORT_FIELDS, ddl
+from searoom.sources.tables import REPORT_FIELDS
+
+log = logging.getLogger(__name__)
 
 # The header of a daily file. Its titles stand for the `REPORT_FIELDS`, in order.
 HEADER = (
     "# Timestamp,Type of mobile,MMSI,Latitude,Longitude,Navigational status,ROT,SOG,COG,Heading,"
     "IMO,Callsign,Name,Ship type"
 )
-_FIELD_BY_TITLE = dict(zip(HEADER.split(","), REPORT_FIELDS, strict=True))
+NAMES_SHOWN = 5
+_PIECES_PREFIX = "file_name="
+# A comma and the field after it. A quote that is never closed is an ordinary character.
+_FIELD = ',((?:[^,"]++|"[^"]*+"|")*+)'
+
+
+class PositionFiles:
+    """The files that a path or glob matches. Raises `FileNotFoundError` if there are none."""
 
-# Fields are split as text and converted afterwards, where a bad number is a null, not an exception.
-_TEXT_SCHEMA = ddl({f"`{title}`": "string" for title in _FIELD_BY_TITLE})
-# A backslash is an ordinary character, and a junk line may hold any plausible number of commas.
-_SPLIT_OPTIONS = {"escape": '"', "maxColumns": "1000000"}
+    def __init__(self, spark: SparkSession, pattern: str) -> None:
+        try:
+            self.lines = spark.read.text(pattern, recursiveFileLookup=True)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            raise FileNotFoundError(f"no input file matches {pattern}") from error
+        self.names = sorted({_name_of(uri) for uri in self.lines.inputFiles()})
+        if not self.names:
+            raise FileNotFoundError(f"no input file matches {pattern}")
+        log.info("%d files matched, first %s", len(self.names), ", ".join(self.names[:NAMES_SHOWN]))
+
+    def reports(self, null_tokens: Sequence[str] = ()) -> DataFrame:
+        """One typed row, with its `file_name`, per line after the first that isn't all spaces.
+
+        Fields that are missing, unreadable or among the `null_tokens` are null, and extra fields
+        are ignored.
+        """
+        return _reports(self.lines, null_tokens)
 
 
 def read_position_files(
     spark: SparkSession, pattern: str, null_tokens: Sequence[str] = ()
 ) -> DataFrame:
-    """One typed row, with its `file_name`, per line after the header that isn't blank.
-
-    `pattern` is a file, a folder or a glob. Fields that are missing, unreadable or among the
-    `null_tokens` are null, and extra fields are ignored. Raises `FileNotFoundError` if nothing
-    matches.
-    """
-    reader = spark.read.format("csv").schema(_TEXT_SCHEMA).options(header=True, **_SPLIT_OPTIONS)
-    texts = _load(reader, pattern).select(_file_name(), "*")
-    if null_tokens:
-        texts = texts.replace(list(null_tokens), None, list(_FIELD_BY_TITLE))
-    return _typed(texts)
+    """The reports in a file, a folder or the files that match a glob; see `PositionFiles`."""
+    return PositionFiles(spark, pattern).reports(null_tokens)
 
 
-def stream_position_files(spark: SparkSession, pattern: str) -> DataFrame:
+def stream_position_files(reader: DataStreamReader, pattern: str) -> DataFrame:
     """`read_position_files` as a stream of the files that appear."""
-    reader = spark.readStream.schema(_TEXT_SCHEMA).options(header=True, **_SPLIT_OPTIONS)
-    texts = reader.option("recursiveFileLookup", True).csv(pattern)
-    return _typed(texts.select(_file_name(), "*"))
+    return _reports(reader.text(pattern, recursiveFileLookup=True))
 
 
 def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
@@ -57,7 +75,7 @@ def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """
     block = ["path", "block_start"]
     lines = materialize(
-        _load(spark.read.format("text"), pattern).select(
+        PositionFiles(spark, pattern).lines.select(
             _file_name(),
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block_start"),
@@ -75,13 +93,24 @@ def read_numbered_lines(spark: SparkSession, pattern: str) -> DataFrame:
     return lookup_join(lines, offsets, block).select("file_name", line_no, "line_text")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """The data lines among numbered lines, with their typed fields and their count `n_fields`."""
-    unquoted = F.regexp_replace("line_text", '"[^"]*"', "")
-    n_fields = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
-    fields = F.inline(F.array(F.from_csv("line_text", _TEXT_SCHEMA, _SPLIT_OPTIONS)))
-    data = lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
-    return _typed(data.select("*", n_fields.alias("n_fields"), fields))
+def parse_lines(lines: DataFrame, null_tokens: Sequence[str] = ()) -> DataFrame:
+    """Add to each `line_text` that isn't all spaces its typed fields, and whether it `is_short`.
+
+    Every reader of the library parses with this one function. Commas inside double quotes do not
+    separate fields, and a line may be of any length.
+    """
+    line, width = F.col("line_text"), len(REPORT_FIELDS)
+    by_pattern = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+    fields = F.when(line.contains('"'), by_pattern).otherwise(F.split(line, ",", width + 1))
+    split = lines.where(F.trim(line) != "").select("*", evaluated_once(fields.alias("fields")))
+    texts = split.select(
+        *lines.columns,
+        (F.size("fields") < width).alias("is_short"),
+        *(_field_text(place).alias(name) for place, name in enumerate(REPORT_FIELDS)),
+    )
+    if null_tokens:
+        texts = texts.replace(list(null_tokens), None, list(REPORT_FIELDS))
+    return _typed(texts)
 
 
 def normalize_column_names(rows: DataFrame) -> DataFrame:
@@ -89,21 +118,41 @@ def normalize_column_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*("_".join(name.replace("# ", "").split()) for name in rows.columns))
 
 
-def _load(reader: DataFrameReader, pattern: str) -> DataFrame:
-    try:
-        rows = reader.option("recursiveFileLookup", True).load(pattern)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise FileNotFoundError(f"no input file matches {pattern}") from error
-    if not rows.inputFiles():
-        raise FileNotFoundError(f"no input file matches {pattern}")
-    return rows
+def _reports(scanned: DataFrame, null_tokens: Sequence[str] = ()) -> DataFrame:
+    lines = scanned.where(~_is_first_line()).select(_file_name(), F.col("value").alias("line_text"))
+    return parse_lines(lines, null_tokens).drop("line_text", "is_short")
+
+
+def _is_first_line() -> Column:
+    """Whether a line that comes straight from a text scan is the first of its file.
+
+    Spark's own header option skips the first line that isn't blank, and lines carry no number. But
+    a task gets them in order, so the first is where a file's first block begins. Only a tag of the
+    block goes to Python to find that place; the lines stay in the JVM.
+    """
+
+    @F.arrow_udf("boolean")
+    def opens_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = 0
+        for batch in batches:
+            tags = np.append(last, batch.to_numpy())
+            yield pa.array((tags[1:] != tags[:-1]) & (tags[1:] != 0))
+            last = tags[-1]
+
+    of_file = F.xxhash64("_metadata.file_path").bitwiseOR(1)
+    tag = F.when(F.col("_metadata.file_block_start") == 0, of_file).otherwise(0)
+    return opens_block.asNondeterministic()(tag)
+
 
+def _field_text(place: int) -> Column:
+    """One of the `fields` without its enclosing quotes; null if it is missing or empty."""
+    field = f"get(fields, {place})"
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""nullif(if({field} like '"%"', {inner}, {field}), '')""")
 
-def _typed(titled: DataFrame) -> DataFrame:
-    """Name the fields plainly, and parse the numbers that rules test once, the others if used."""
-    texts = titled.toDF(*(_FIELD_BY_TITLE.get(name, name) for name in titled.columns))
+
+def _typed(texts: DataFrame) -> DataFrame:
+    """Parse the numbers that rules test once, and the others only if they are used."""
     tested = ("latitude", "longitude", "sog", "cog")
     mmsi = F.col("mmsi").try_cast("bigint").alias("mmsi")
     parsed = evaluated_once(mmsi, *(parse_number(name).alias(name) for name in tested))
@@ -116,12 +165,19 @@ def _typed(titled: DataFrame) -> DataFrame:
 
 def _file_name() -> Column:
     """The file's name; for one that comes in pieces, that of their folder `file_name=<name>`."""
-    prefix, two_levels = "file_name=", F.substring_index("_metadata.file_path", "/", -2)
-    name = F.substr(F.substring_index(two_levels, "/", 1), F.lit(len(prefix) + 1))
+    two_levels = F.substring_index("_metadata.file_path", "/", -2)
+    name = F.substr(F.substring_index(two_levels, "/", 1), F.lit(len(_PIECES_PREFIX) + 1))
     # A path is escaped as a URI, and a folder that is named after a value once more.
-    of_pieces = F.when(two_levels.startswith(prefix), _unescaped(name))
+    of_pieces = F.when(two_levels.startswith(_PIECES_PREFIX), _unescaped(name))
     return _unescaped(F.coalesce(of_pieces, "_metadata.file_name")).alias("file_name")
 
 
 def _unescaped(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _name_of(uri: str) -> str:
+    """`_file_name` for a listed file."""
+    folder, name = map(unquote, uri.split("/")[-2:])
+    in_pieces = folder.startswith(_PIECES_PREFIX)
+    return unquote(folder.removeprefix(_PIECES_PREFIX)) if in_pieces else name

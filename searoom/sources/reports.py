@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from searoom.sources.files import Files
 from searoom.sources.position_csv import read_position_files, stream_position_files
@@ -25,11 +26,11 @@ def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dated_by_name(read_position_files(spark, daily_files))
 
 
-def stream_reports(spark: SparkSession, feed: str) -> DataFrame:
+def stream_reports(reader: DataStreamReader, feed: str) -> DataFrame:
     """The same as a stream, from a folder of Parquet files or a pattern that ends in `.csv`."""
     if feed.endswith(".csv"):
-        return _dated_by_name(stream_position_files(spark, feed))
-    return spark.readStream.schema(SCHEMAS[REPORTS_TABLE]).parquet(feed)
+        return _dated_by_name(stream_position_files(reader, feed))
+    return reader.schema(SCHEMAS[REPORTS_TABLE]).parquet(feed)
 
 
 def _dated_by_name(rows: DataFrame) -> DataFrame:

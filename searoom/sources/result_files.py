@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searoom.functions.times import format_result_time
+from searoom.primitives.copies import expand_in_place
 from searoom.sources.files import Files
-from searoom.sources.scratch import scratch_path
 from searoom.sources.tables import literal_table
 
 # Names of the result files, and the track file's header by the column that each title stands for.
 SUMMARY_FILE = "collision_summary.txt"
 TOP_ENCOUNTERS_FILE = "top_encounters.csv"
 TRACKS_FILE = "trajectories.csv"
+RESULT_FILES = (SUMMARY_FILE, TOP_ENCOUNTERS_FILE, TRACKS_FILE)
 TRACK_HEADER = {
     "mmsi": "MMSI",
     "vessel_name": "Name",
@@ -41,27 +43,37 @@ _CSV_OPTIONS = {
 }
 
 
-def write_summary(lines: DataFrame, heading: Sequence[str], folder: str) -> None:
-    """Write the heading and then the numbered lines as the summary file."""
-    numbered = list(enumerate(heading, start=1))
-    text = lines.union(literal_table(lines.sparkSession, numbered, "line_no int, line_text string"))
-    ordered = text.repartition(1).sortWithinPartitions("line_no").select("line_text")
-    _write_as_one_file(ordered, f"{folder}/{SUMMARY_FILE}", lambda writer, path: writer.text(path))
+def write_summary(spark: SparkSession, lines: Sequence[str], folder: str) -> None:
+    """Write the lines of the summary file."""
+    Files(spark).write_text(f"{folder}/{SUMMARY_FILE}", "".join(f"{line}\n" for line in lines))
 
 
 def write_top_encounters(ranked: DataFrame, folder: str) -> None:
     """Write ranked candidates, nearest first and without their rank, as one CSV file."""
-    ordered = ranked.repartition(1).sortWithinPartitions("rank_no").drop("rank_no")
-    _write_csv_file(ordered, f"{folder}/{TOP_ENCOUNTERS_FILE}")
+    ordered = ranked.coalesce(1).sortWithinPartitions("rank_no").drop("rank_no")
+    _write_csv_file(ordered, folder, TOP_ENCOUNTERS_FILE)
 
 
-def write_tracks(tracks: DataFrame, folder: str) -> None:
-    """Write the tracks around one event, ordered by vessel and time, as one CSV file."""
-    ordered = tracks.repartition(1).sortWithinPartitions(
+def write_tracks(counted: DataFrame, folder: str) -> None:
+    """Write the counted tracks around one event, ordered by vessel and time, as one CSV file.
+
+    Only the distinct rows are gathered and sorted; their copies are made as they are written.
+    """
+    ordered = counted.repartition(1).sortWithinPartitions(
         "mmsi", "ts", "latitude", "longitude", "sog", "vessel_name"
     )
-    titled = ordered.select(*(F.col(name).alias(title) for name, title in TRACK_HEADER.items()))
-    _write_csv_file(titled, f"{folder}/{TRACKS_FILE}")
+    titles = (F.col(name).alias(title) for name, title in TRACK_HEADER.items())
+    _write_csv_file(expand_in_place(ordered).select(*titles), folder, TRACKS_FILE)
+
+
+def empty_earlier_results(
+    spark: SparkSession, folder: str, names: Sequence[str] = RESULT_FILES
+) -> None:
+    """Replace the result files that a folder has by empty ones, so nobody reads an old event."""
+    files = Files(spark)
+    for name in names:
+        if files.exists(f"{folder}/{name}"):
+            files.write_text(f"{folder}/{name}", "")
 
 
 def write_status(spark: SparkSession, folder: str, has_results: bool, **counts: Any) -> None:
@@ -101,20 +113,15 @@ def read_cases(spark: SparkSession, folders: str) -> tuple[DataFrame, DataFrame]
     )
 
 
-def _write_csv_file(rows: DataFrame, path: str) -> None:
+def _write_csv_file(rows: DataFrame, folder: str, name: str) -> None:
+    """Let Spark write a single partition into a new subfolder, then give its file the name."""
     times = {
-        name: format_result_time(name) for name, kind in rows.dtypes if kind == "timestamp_ntz"
+        column: format_result_time(column)
+        for column, kind in rows.dtypes
+        if kind == "timestamp_ntz"
     }
-    _write_as_one_file(
-        rows.withColumns(times), path, lambda writer, draft: writer.csv(draft, **_CSV_OPTIONS)
-    )
-
-
-def _write_as_one_file(
-    rows: DataFrame, path: str, save: Callable[[DataFrameWriter, str], None]
-) -> None:
-    """Let Spark write a short report's single part in scratch space, then give it its name."""
-    files, draft = Files(rows.sparkSession), scratch_path(rows.sparkSession)
-    save(rows.write, draft)
+    files, draft = Files(rows.sparkSession), f"{folder}/_draft-{uuid.uuid4().hex}"
+    rows.withColumns(times).write.csv(draft, **_CSV_OPTIONS)
     (part,) = files.glob(f"{draft}/part-*")
-    files.copy(part, path)
+    files.put_in_place(part, f"{folder}/{name}")
+    files.remove(draft)

@@ -5,12 +5,18 @@ from __future__ import annotations
 import tempfile
 import uuid
 from functools import cache
+from typing import Any
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searoom.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# So little is summed up sooner by one task than through a shuffle.
+ONE_TASK_BYTES = 8 << 20
+_FOLDER_OF: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,4 +61,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     plain = [name for name, kind in rows.dtypes if kind in ("double", "timestamp_ntz")]
     options = {f"parquet.enable.dictionary#{name}": False for name in plain}
     rows.write.options(**options).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _FOLDER_OF[stored] = path
+    return stored
+
+
+def materialize_counted(
+    rows: DataFrame, *measures: Column
+) -> tuple[DataFrame, int, *tuple[Any, ...]]:
+    """`materialize`, and the number of rows and further aggregates, read from the files.
+
+    An `Observation` would save that read. But in Spark 4.1 it makes the session unserialisable,
+    after which no freshly trained MLlib classifier can score.
+    """
+    stored = materialize(rows)
+    is_small = Files(rows.sparkSession).size(_FOLDER_OF[stored]) <= ONE_TASK_BYTES
+    scanned = stored.coalesce(1) if is_small else stored
+    return stored, *scanned.agg(F.count("*"), *measures).first()
+
+
+def release(stored: DataFrame) -> None:
+    """Free the files of a result of `materialize` that nothing will read again."""
+    Files(stored.sparkSession).remove(_FOLDER_OF.pop(stored))

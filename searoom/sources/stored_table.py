@@ -35,7 +35,8 @@ class StoredTable:
         commits = self._files.glob(f"{path}/commits/*.json")
         unwritten = {"number": 0, "schema": None, "folders": [], "added": [], "progress": {}}
         self._commit = self._files.read_json(commits[-1]) if commits else unwritten
-        self._written_here: set[str] = set()
+        # The folders that this object has written, each with the last commit that used it.
+        self._last_used: dict[str, int] = {}
 
     @property
     def exists(self) -> bool:
@@ -47,6 +48,11 @@ class StoredTable:
         """The notes that the writes so far have left."""
         return self._commit["progress"]
 
+    def partitions(self, of_last_write: bool = False) -> list[str]:
+        """The values of the partition column, as text, in all rows or in those last written."""
+        folders = self._commit["added" if of_last_write else "folders"]
+        return sorted({folder.split("/")[0].split("=")[1] for folder in folders})
+
     def read(self, partitions: Iterable[Any] | None = None) -> DataFrame:
         """The committed rows, of all partitions or of some. Later writes don't change them."""
         if not self.exists:
@@ -81,11 +87,15 @@ class StoredTable:
         unused = set(self._folders_on_disk("*")) - set(self._commit["folders"])
         return [f"{self.path}/data/{folder}" for folder in sorted(unused)]
 
-    def discard_own_superseded(self) -> None:
-        """Delete the folders that this very object has written and since replaced."""
-        for folder in self._written_here - set(self._commit["folders"]):
-            self._files.remove(f"{self.path}/data/{folder}")
-            self._written_here.remove(folder)
+    def discard_own_superseded(self, versions_kept: int = 0) -> None:
+        """Delete the folders that this very object has written and since replaced.
+
+        Those of the latest `versions_kept` earlier versions stay, for readers that are under way.
+        """
+        for folder, last_used in list(self._last_used.items()):
+            if last_used < self._commit["number"] - versions_kept:
+                self._files.remove(f"{self.path}/data/{folder}")
+                del self._last_used[folder]
 
     def _write(self, rows: DataFrame, dropped: list[str], progress: dict[str, Any]) -> None:
         write_id = f"w{uuid.uuid4().hex}"
@@ -107,7 +117,8 @@ class StoredTable:
         }
         self._files.publish_json(f"{self.path}/commits/{commit['number']:010d}.json", commit)
         self._commit = commit
-        self._written_here.update(added)
+        in_use = {*self._last_used, *added} & set(commit["folders"])
+        self._last_used |= dict.fromkeys(in_use, commit["number"])
 
     def _folders_of(self, partitions: Iterable[Any] | None) -> list[str]:
         if partitions is None:

@@ -59,6 +59,11 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(named, fields), schema)
 
 
+def pinned(few: DataFrame) -> DataFrame:
+    """A result with a known, small number of rows, computed once and made part of later plans."""
+    return few.sparkSession.createDataFrame(few.toArrow(), few.schema)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table; it may be one file or a folder of files."""
     return f"{data_dir}/{name}.parquet"

@@ -2,42 +2,76 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from searoom.functions import rules
 from searoom.functions.columns import greatest_by, holds
-from searoom.functions.times import seconds
+from searoom.functions.times import EPOCH, seconds, time_bucket
 from searoom.operators.cleaning import FIX, area_positions, valid_reports, with_implied_speed
-from searoom.primitives.sequences import as_span, sessions, with_neighbours
+from searoom.primitives.sequences import adjacent, as_span, sessions
+from searoom.settings import DEFAULTS, Settings
+from searoom.sources.stored_table import StoredTable
 from searoom.streaming.job import is_timely
 from searoom.streaming.settling import SettlingJob
+from searoom.units import HOUR_S
 
 
 class SpeedAlerts(SettlingJob):
     """Alert on every report too far from the one before it, going by report time, not arrival.
 
-    The state holds the distinct fixes since the horizon, and each vessel's last one before it.
+    The fixes since the horizon are written once, to the table `fixes`, by hour. The state holds
+    only each vessel's first and last fix of an hour and the alerts in between, and a batch works
+    these out again for just the hours that it adds to.
     """
 
     newest_column = "ts"
 
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> None:
+        super().__init__(spark, folder, settings)
+        self.fixes = StoredTable(spark, f"{folder}/fixes", partition_by="hour")
+
     def observe(self, feed: DataFrame) -> DataFrame:
         positions = area_positions(feed, self.settings, keep=["file_date"])
         return positions.where(is_timely()).select("mmsi", *FIX)
 
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if self.fixes.progress.get("batch_id", -1) < batch_id:
+            oldest = (self.horizon - EPOCH).total_seconds() // HOUR_S
+            settled = [hour for hour in self.fixes.partitions() if int(hour) < oldest]
+            by_hour = batch.distinct().withColumn("hour", time_bucket("ts", HOUR_S))
+            self.fixes.replace(by_hour, settled, batch_id=batch_id)
+            self.fixes.discard_own_superseded()
+        touched = self.fixes.read(self.fixes.partitions(of_last_write=True))
+        super().apply_batch(self._condensed(touched), batch_id)
+
     def merge(self, rows: DataFrame) -> DataFrame:
-        return rows.distinct()
+        return rows
 
     def derive(self, state: DataFrame, newest: Column) -> DataFrame:
-        steps = with_implied_speed(with_neighbours(state, ["mmsi"], FIX, FIX), self.settings)
-        alerts = steps.where(~F.col("plausible")).drop("plausible")
-        return alerts.withColumn("settles_at", F.col("ts") + seconds(1))
+        across_hours = adjacent("ts", FIX, 1, Window.partitionBy("mmsi").orderBy(*FIX))
+        ends = state.where("at_end").withColumn("previous", F.coalesce("previous", across_hours))
+        linked = ends.unionByName(state.where(~F.col("at_end")))
+        alerts = with_implied_speed(linked, self.settings).where(~F.col("plausible"))
+        return alerts.drop("plausible", "at_end").withColumn("settles_at", F.col("ts") + seconds(1))
 
     def still_needed(self, state: DataFrame, horizon: Column) -> DataFrame:
-        recent = F.col("ts") >= horizon
-        last_settled = state.where(~recent).groupBy("mmsi").agg(greatest_by(*FIX).alias("last"))
-        return state.where(recent).unionByName(last_settled.select("mmsi", "last.*"))
+        touched = [int(hour) for hour in self.fixes.partitions(of_last_write=True)]
+        recent, redone = F.col("ts") >= horizon, time_bucket("ts", HOUR_S).isin(touched)
+        last = greatest_by(*FIX, "previous", "at_end").alias("last")
+        last_settled = state.where(~recent).groupBy("mmsi").agg(last).select("mmsi", "last.*")
+        return state.where(recent & ~redone).unionByName(last_settled)
+
+    def _condensed(self, fixes: DataFrame) -> DataFrame:
+        """Of whole hours of fixes, the rows of the state, with the fix before each in its hour."""
+        in_hour = Window.partitionBy("mmsi", "hour").orderBy(*FIX)
+        at_end = F.lag("ts").over(in_hour).isNull() | F.lead("ts").over(in_hour).isNull()
+        linked = fixes.distinct().withColumns(
+            {"before": adjacent("ts", FIX, 1, in_hour), "at_end": at_end}
+        )
+        steps = with_implied_speed(linked.withColumn("previous", F.col("before")), self.settings)
+        telling = steps.where(F.col("at_end") | ~F.col("plausible"))
+        return telling.select("mmsi", *FIX, F.col("before").alias("previous"), "at_end")
 
 
 class SilenceAlerts(SettlingJob):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,19 +23,36 @@ from searoom.operators.encounters import (
 from searoom.primitives.copies import thin_copies
 from searoom.primitives.proximity import as_probes, as_targets, keep_in_reach
 from searoom.primitives.sequences import as_span, sessions
+from searoom.session import shuffle_partitions
 from searoom.settings import Settings
+from searoom.sources.files import Files
 from searoom.streaming.job import StreamJob, is_timely, with_event_time
 from searoom.streaming.settling import SettlingJob
 
+MIN_SALTS = 2
+
+
+def salts_of(job: StreamJob) -> int:
+    """Into how many parts a job splits each cell. It is fixed at the first start, as state is.
+
+    The number grows only slowly with the cluster, since every part holds a copy of one side.
+    """
+    files, layout = Files(job.spark), f"{job.folder}/layout.json"
+    if not files.exists(layout):
+        by_cluster = max(MIN_SALTS, round(math.cbrt(shuffle_partitions(job.spark))))
+        resumed = files.exists(f"{job.folder}/checkpoints")
+        salts = job.settings.stream_salts or (MIN_SALTS if resumed else by_cluster)
+        files.publish_json(layout, {"salts": salts})
+    return files.read_json(layout)["salts"]
+
 
-def stream_pairs(feed: DataFrame, settings: Settings) -> DataFrame:
+def stream_pairs(feed: DataFrame, settings: Settings, salts: int) -> DataFrame:
     """The pairs of timely reports that meet the encounter rules, as a stream-to-stream join.
 
     Only rules that judge a single report apply; implied and mean speeds need a vessel's future.
     Repeats are dropped before the join, and the watermark clears its state bucket by bucket. A
-    stream's plan cannot adapt to a crowded cell, so every cell is split into `stream_salts` parts.
+    stream's plan cannot adapt to a crowded cell, so every cell is split into `salts` parts.
     """
-    salts = settings.stream_salts
     eligible = motion(
         area_positions(feed, settings, keep=["file_date"]).where(
             is_timely()
@@ -57,7 +76,7 @@ class EncounterCandidates(StreamJob):
 
     def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         identity = ["event_time", *CANDIDATE_KEY, *PAIR_POSITIONS]
-        pairs = stream_pairs(feed, self.settings).select(*identity, "dist_m")
+        pairs = stream_pairs(feed, self.settings, salts_of(self)).select(*identity, "dist_m")
         candidates = pairs.dropDuplicates(identity).drop("event_time")
         return {"candidates": self.parquet_sink(candidates, "candidates")}
 
@@ -76,7 +95,7 @@ class EncounterEpisodes(SettlingJob):
 
     def observe(self, feed: DataFrame) -> DataFrame:
         closest = F.struct(F.col("dist_m").alias("min_dist_m"), F.col("time_1").alias("closest_ts"))
-        pairs = stream_pairs(feed, self.settings)
+        pairs = stream_pairs(feed, self.settings, salts_of(self))
         return pairs.select(*VESSEL_PAIR, *as_span("time_1"), closest.alias("closest"))
 
     def merge(self, rows: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from searoom.functions.times import time_bucket
 from searoom.session import SHUFFLE_WIDTH, shuffle_partitions, temporary_options
@@ -18,8 +19,19 @@ from searoom.sources.reports import stream_reports
 from searoom.sources.scratch import scratch_path
 from searoom.units import DAY_S
 
+log = logging.getLogger(__name__)
+
 # A report is timely if its file is of the same day or at most this many days later.
 MAX_DAYS_LATE = 1
+# A table that every batch rewrites keeps this many earlier versions for readers that are under way.
+VERSIONS_KEPT = 3
+# Unless the session says otherwise, state lives on disk and is checkpointed by its changes.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def is_timely() -> Column:
@@ -57,26 +69,33 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has produced so far."""
 
-    def read_feed(self, feed_dir: str) -> DataFrame:
+    def read_feed(self, reader: DataStreamReader, feed_dir: str) -> DataFrame:
         """The feed as a stream of raw reports."""
-        return stream_reports(self.spark, feed_dir)
+        return stream_reports(reader, feed_dir)
 
     def deliver(self, rows: DataFrame, feed_dir: str) -> None:
         """Add archived rows to the feed, in the form that `read_feed` expects."""
         deliver_reports(rows, feed_dir)
 
     def run(self, feed_dir: str, interval: str | None = None) -> None:
-        """Look for new files every `interval`, such as `5 minutes`; without one, just once."""
-        self._run(self.sinks(self.read_feed(feed_dir)), interval)
+        """Look for new files every `interval`, such as `5 minutes`; without one, just once.
+
+        A backlog is worked off in batches of `stream_batch_bytes`, in the order of the files'
+        modification times, so that the watermark can clear old state between them.
+        """
+        reader = self.spark.readStream.option(
+            "maxBytesPerTrigger", self.settings.stream_batch_bytes
+        )
+        self._run(self.sinks(self.read_feed(reader, feed_dir)), interval)
 
     def replay(self, parts: Iterable[DataFrame]) -> DataFrame:
-        """Feed an archive through a new job part by part, resuming for each; return the result."""
+        """Feed an archive through a new job, one part per batch and resuming for each."""
         if Files(self.spark).exists(f"{self.folder}/checkpoints"):
             raise FileExistsError(f"{self.folder} has been fed before; a replay needs a new folder")
         feed_dir, sinks = scratch_path(self.spark), None
         for part in parts:
             self.deliver(part, feed_dir)
-            sinks = sinks or self.sinks(self.read_feed(feed_dir))
+            sinks = sinks or self.sinks(self.read_feed(self.spark.readStream, feed_dir))
             self._run(sinks)
         return self.result()
 
@@ -95,6 +114,7 @@ class StreamJob(ABC):
             SHUFFLE_WIDTH: shuffle_partitions(self.spark),
             # No result waits for the watermark, so old state may as well go with the next data.
             "spark.sql.streaming.noDataMicroBatches.enabled": False,
+            **{name: self.spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()},
         }
         queries: list[StreamingQuery] = []
         try:
@@ -107,3 +127,11 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+                _warn_of_disorder(query)
+
+
+def _warn_of_disorder(query: StreamingQuery) -> None:
+    """Timely reports fall behind the watermark only if their file came after much newer ones."""
+    steps = (step for batch in query.recentProgress for step in batch.stateOperators)
+    if dropped := sum(step.numRowsDroppedByWatermark for step in steps):
+        log.warning("%d rows were skipped because files did not appear oldest day first", dropped)

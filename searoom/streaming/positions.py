@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from searoom.functions import rules
 from searoom.functions.columns import greatest_by
@@ -15,7 +15,7 @@ from searoom.settings import DEFAULTS, Settings
 from searoom.sources.deliveries import deliver_csv_files
 from searoom.sources.position_csv import stream_position_files
 from searoom.sources.stored_table import StoredTable
-from searoom.streaming.job import StreamJob, is_timely, with_event_time
+from searoom.streaming.job import VERSIONS_KEPT, StreamJob, is_timely, with_event_time
 
 _MOTION = "mmsi bigint, ts timestamp_ntz, latitude double, longitude double, sog double, cog double"
 _REPORT = f"{_MOTION}, navigational_status string, vessel_name string, ship_type string"
@@ -24,8 +24,8 @@ _REPORT = f"{_MOTION}, navigational_status string, vessel_name string, ship_type
 class FileIngest(StreamJob):
     """Append the valid reports from the search area of new CSV files to a table, by report day."""
 
-    def read_feed(self, feed_dir: str) -> DataFrame:
-        return stream_position_files(self.spark, feed_dir)
+    def read_feed(self, reader: DataStreamReader, feed_dir: str) -> DataFrame:
+        return stream_position_files(reader, feed_dir)
 
     def deliver(self, rows: DataFrame, feed_dir: str) -> None:
         deliver_csv_files(rows, feed_dir)
@@ -75,6 +75,7 @@ class LatestPositions(StreamJob):
         latest = greatest_by(*FIX, "sog", "cog").alias("latest")
         merged = self.table.together_with(batch).groupBy("mmsi").agg(latest)
         self.table.replace(merged.select("mmsi", "latest.*"), batch_id=batch_id)
+        self.table.discard_own_superseded(VERSIONS_KEPT)
 
     def result(self) -> DataFrame:
         return self.table.read()

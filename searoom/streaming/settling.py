@@ -20,7 +20,7 @@ from searoom.functions.columns import holds
 from searoom.functions.times import instant
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.stored_table import StoredTable
-from searoom.streaming.job import MAX_DAYS_LATE, StreamJob
+from searoom.streaming.job import MAX_DAYS_LATE, VERSIONS_KEPT, StreamJob
 
 OPEN, FINAL = "open", "final"
 
@@ -57,6 +57,11 @@ class SettlingJob(StreamJob):
     def still_needed(self, state: DataFrame, horizon: Column) -> DataFrame:
         """The part of the state on which results that settle after the horizon depend."""
 
+    @property
+    def horizon(self) -> datetime:
+        """The horizon of the results that have been published."""
+        return datetime.fromisoformat(self.results.progress.get("horizon", "0001-01-02"))
+
     def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
         return {"results": self.observe(feed).writeStream.foreachBatch(self.apply_batch)}
 
@@ -65,7 +70,7 @@ class SettlingJob(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Update the state, then the results. Each takes a batch once, however often it comes."""
-        settled = datetime.fromisoformat(self.results.progress.get("horizon", "0001-01-02"))
+        settled = self.horizon
         if self.state.progress.get("batch_id", -1) < batch_id:
             if self.state.exists:
                 batch = batch.unionByName(self.still_needed(self.state.read(), instant(settled)))
@@ -89,3 +94,4 @@ class SettlingJob(StreamJob):
             .drop("settles_at")
         )
         self.results.replace(rows, [OPEN], batch_id=batch_id, horizon=horizon.isoformat())
+        self.results.discard_own_superseded(VERSIONS_KEPT)
