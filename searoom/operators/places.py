@@ -71,22 +71,24 @@ def stationary_stops(
         .where(F.col("sog") < limit)
         .select("mmsi", "ts", *POSITION, (~holds(F.col("previous.sog") < limit)).alias("halts"))
     )
-    # A stop has at most one point per second, and its few distinct coordinates are tallied before
-    # the shuffle, so the built-in exact percentile is safe here.
-    place = [
-        F.expr(f"percentile_disc(0.5) within group (order by {name})").alias(name)
-        for name in POSITION
-    ]
+    stop = ["mmsi", "stop_no"]
+    numbered = materialize(with_running_count(still, ["mmsi"], "ts", F.col("halts"), "stop_no"))
+    coordinates = numbered.unpivot(stop, list(POSITION), "axis", "degrees")
+    places = (
+        exact_medians(coordinates, [*stop, "axis"], "degrees", "median", low=True)
+        .groupBy(*stop)
+        .pivot("axis", list(POSITION))
+        .max("median")
+    )
     stops = (
-        with_running_count(still, ["mmsi"], "ts", F.col("halts"), "stop_no")
-        .groupBy("mmsi", "stop_no")
+        numbered.groupBy(*stop)
         .agg(
             F.min("ts").alias("start_ts"),
             F.max("ts").alias("end_ts"),
             F.count("*").alias("n_points"),
-            *place,
         )
         .where(seconds_between("start_ts", "end_ts") >= min_duration_s)
+        .join(places, stop)
         .drop("stop_no")
     )
     return with_nearest_port(stops, ports)
@@ -106,9 +108,8 @@ def with_nearest_port(places: DataFrame, ports: DataFrame) -> DataFrame:
 
 def port_passages(stops: DataFrame, max_duration_s: int = DAY_S) -> DataFrame:
     """Each trip of a vessel from a stop in one port to its next port stop, if that is elsewhere."""
-    calls = stops.where(F.col("port_id").isNotNull()).select(
-        "mmsi", "start_ts", "end_ts", "port_id"
-    )
+    in_port = stops.where(F.col("port_id").isNotNull())
+    calls = materialize(in_port.select("mmsi", "start_ts", "end_ts", "port_id"))
     duration_s = seconds_between("previous.end_ts", "start_ts")
     return (
         with_neighbours(calls, ["mmsi"], ["start_ts"], ["end_ts", "port_id"])
@@ -117,6 +118,8 @@ def port_passages(stops: DataFrame, max_duration_s: int = DAY_S) -> DataFrame:
             "mmsi",
             F.col("previous.port_id").alias("from_port_id"),
             F.col("port_id").alias("to_port_id"),
+            F.col("previous.end_ts").alias("departure_ts"),
+            F.col("start_ts").alias("arrival_ts"),
             (duration_s / HOUR_S).alias("hours"),
         )
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from searoom.functions import rules
 from searoom.functions.columns import all_of, finite, first_failed, total
 from searoom.functions.times import parse_report_time
-from searoom.operators.cleaning import FIX, area_positions, implied_speeds, parse_reports
+from searoom.operators.cleaning import FIX, REPORT_COLUMNS, implied_speeds, parse_reports
 from searoom.operators.tracks import POSITION
 from searoom.operators.vessels import cleaning_totals
 from searoom.settings import DEFAULTS, STATIONARY_STATUSES, Settings
@@ -44,21 +44,26 @@ def cleaning_funnel(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     names = list(row_rules)
     failed = F.col("failed")
     survivors = [
-        total("count", failed.isNull() | ~failed.isin(names[: place + 1])).alias(name)
+        total("received", failed.isNull() | ~failed.isin(names[: place + 1])).alias(name)
         for place, name in enumerate(names)
     ]
-    by_row = (
-        parse_reports(raw)
-        .groupBy(first_failed(row_rules).alias("failed"))
-        .count()
-        .agg(total("count").alias("received"), *survivors)
+    # A rejected report keeps nothing but its reason, so all of them travel as a few counted rows.
+    judged = parse_reports(raw).withColumn("failed", first_failed(row_rules))
+    blanked = judged.withColumns(
+        {name: F.when(failed.isNull(), F.col(name)) for name in REPORT_COLUMNS}
     )
     vessel_rules = cleaning_totals(settings)
-    by_vessel = (
-        implied_speeds(area_positions(raw, settings), settings)
-        .groupBy("mmsi")
-        .agg(*(left.alias(name) for name, left in vessel_rules.items()))
-        .drop("mmsi")
+    totals = (
+        implied_speeds(blanked, settings, scope=["failed"])
+        .groupBy("failed", "mmsi")
+        .agg(
+            total("copies").alias("received"), *(n.alias(name) for name, n in vessel_rules.items())
+        )
+        .agg(
+            total("received").alias("received"),
+            *survivors,
+            *(total(name, failed.isNull()).alias(name) for name in vessel_rules),
+        )
     )
     chain = ["received", *row_rules, *vessel_rules]
     steps = {
@@ -69,7 +74,7 @@ def cleaning_funnel(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         ]
         for before, name in zip(chain, chain[1:])
     }
-    return numbered_steps(grand_totals(by_row, by_vessel), "rule_name", steps)
+    return numbered_steps(totals, "rule_name", steps)
 
 
 def field_quality_profile(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

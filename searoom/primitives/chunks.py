@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from searoom.functions.times import epoch_seconds
 from searoom.primitives.copies import spread
 from searoom.primitives.joins import lookup_join, sized_join
-from searoom.sources.scratch import materialize
+from searoom.sources.scratch import materialize, materialize_counted
 from searoom.sources.tables import ddl
 from searoom.units import HOUR_S
 
@@ -38,14 +38,14 @@ def in_chunks(points: DataFrame, chunk_points: int = CHUNK_POINTS) -> tuple[Data
     timed = stored.withColumn("hour", F.floor(F.col("second") / HOUR_S))
     vessel = Window.partitionBy("mmsi")
     before = F.sum("count").over(vessel.orderBy("hour")) - F.col("count")
-    later_hours = materialize(
+    later_hours, n_later = materialize_counted(
         timed.groupBy("mmsi", "hour")
         .count()
         .withColumn("filled", F.floor(before / chunk_points))
         .select("mmsi", "hour", (F.dense_rank().over(vessel.orderBy("filled")) - 1).alias("chunk"))
         .where(F.col("chunk") > 0)
     )
-    chunked = sized_join(timed, later_hours, later_hours.count(), ["mmsi", "hour"], "left")
+    chunked = sized_join(timed, later_hours, n_later, ["mmsi", "hour"], "left")
     return chunked.fillna(0, ["chunk"]).drop("hour"), later_hours.select(*CHUNK_KEY).distinct()
 
 

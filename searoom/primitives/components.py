@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.primitives.joins import broadcast_if_small
-from searoom.sources.scratch import materialize
+from searoom.sources.scratch import materialize_counted, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,10 +24,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmic number of passes, and a hub's neighbours are reduced before the shuffle.
     """
     merges: list[DataFrame] = []
-    edges = materialize(edges.select("source", "target"))
-    while (n_edges := edges.count()) or not merges:
-        merges.append(materialize(_leaders(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, broadcast_if_small(merges[-1], 2 * n_edges)))
+    edges, n_edges = materialize_counted(edges.select("source", "target"))
+    while n_edges or not merges:
+        leaders, n_nodes = materialize_counted(_leaders(edges, seed=len(merges)))
+        merges.append(leaders)
+        spent = edges
+        edges, n_edges = materialize_counted(_contract(spent, broadcast_if_small(leaders, n_nodes)))
+        release(spent)
 
     labels = merges.pop()
     for earlier in reversed(merges):

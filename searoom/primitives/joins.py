@@ -6,13 +6,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from searoom.functions.columns import total
 from searoom.functions.times import time_bucket
 from searoom.primitives.copies import spread
-from searoom.sources.scratch import materialize
+from searoom.sources.scratch import materialize, materialize_counted
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 LOOKUP_SALTS = 16
+# A key is crowded if it makes more pairs than one with this many rows on both sides.
 MAX_ROWS_PER_KEY = 1_000
 BLOCK_ROWS = 250
 WINDOW_BIN_S = 600
@@ -23,22 +27,42 @@ def lookup_join(
 ) -> DataFrame:
     """Join many rows with a narrow table that has few rows per key.
 
-    The lookup is computed once and counted. Up to `MAX_BROADCAST_ROWS` it is broadcast and the
-    rows stay where they are; beyond that the join is shuffled, each key salted over several tasks,
-    which Spark's adaptive skew join splits further if need be.
+    The lookup is computed once and measured. Up to `MAX_BROADCAST_ROWS` and `MAX_BROADCAST_BYTES`
+    it is broadcast and the rows stay where they are; beyond that the join is shuffled, each key
+    salted over several tasks, which Spark's adaptive skew join splits further if need be.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
-    lookup = materialize(lookup)
-    return sized_join(rows, lookup, lookup.count(), keys, how)
+    lookup, n_rows, n_bytes = materialize_counted(lookup, total(_row_bytes(lookup)))
+    if not n_rows and how == "left_anti":
+        return rows.select(*keys, *rows.drop(*keys).columns)
+    if n_bytes > MAX_BROADCAST_BYTES:
+        return _salted_join(rows, lookup, keys, how)
+    return sized_join(rows, lookup, n_rows, keys, how)
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    """At least about as many bytes as a row takes in memory."""
+    size = F.lit(8 * len(rows.columns) + 8).cast("bigint")
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            # Written out, an element of eight bytes takes at least three characters.
+            size += 3 * F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    return size
 
 
 def sized_join(
     rows: DataFrame, lookup: DataFrame, lookup_rows: int, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """`lookup_join` for a lookup that is known to have at most `lookup_rows` rows."""
+    """`lookup_join` for a lookup of at most `lookup_rows` rows, each a few numbers wide."""
     if lookup_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
+    return _salted_join(rows, lookup, keys, how)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     # A hash of the row, unlike a random number, gives the same salt when a task is run again.
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(LOOKUP_SALTS)))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
@@ -62,15 +86,16 @@ def pairing_join(
     joined apart from the rest, each spread over many tasks.
     """
     lower, higher = map(F.col, ascending) if ascending else (F.lit(0), F.lit(1))
-    crowded = materialize(
-        right.groupBy(*keys).count().where(F.col("count") > MAX_ROWS_PER_KEY).drop("count")
-    )
-    if crowded.isEmpty():
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    n_pairs = F.count_if("_left").cast("double") * F.count_if(~F.col("_left"))
+    work = sides.groupBy(*keys).agg(n_pairs.alias("_pairs"))
+    too_much = F.col("_pairs") > MAX_ROWS_PER_KEY**2
+    crowded, n_crowded = materialize_counted(work.where(too_much).select(*keys))
+    if not n_crowded:
         # Ordered pairs come from a table and itself, where neither side is worth broadcasting.
         partners = right.hint("merge") if ascending else right
         return left.join(partners, list(keys)).where(lower < higher)
 
-    n_crowded = crowded.count()
     calm_left, calm_right, busy_left, busy_right = (
         sized_join(side, crowded, n_crowded, keys, how)
         for how in ("left_anti", "left_semi")
@@ -86,14 +111,15 @@ def _join_in_blocks(
     """Cut each key's right rows into blocks and copy the left rows to the blocks they may match.
 
     Blocks follow the order of `higher`, and a left row goes only to those that hold a value above
-    its `lower`. So one vessel's flood of reports is not compared with itself.
+    its `lower`. So one vessel's flood of reports is not compared with itself. A block that too many
+    left rows go to is copied in turn, and they are shared among its copies.
     """
     # A serial number tells even copies apart. It is stored, so a repeated task sees the same.
     right = materialize(
         right.withColumns({"_value": higher, "_serial": F.monotonically_increasing_id()})
     )
     reached = F.sum("count").over(Window.partitionBy(*keys).orderBy("_value"))
-    runs = materialize(
+    runs, n_runs = materialize_counted(
         right.groupBy(*keys, "_value")
         .count()
         .select(*keys, "_value", (reached - F.col("count")).alias("_start"), reached.alias("_end"))
@@ -107,15 +133,22 @@ def _join_in_blocks(
     )
     place = start + F.pmod(F.xxhash64("_serial"), end - start)
     dealt = (
-        sized_join(right, runs, runs.count(), [*keys, "_value"])
+        sized_join(right, runs, n_runs, [*keys, "_value"])
         .withColumn("_block", F.floor(place / BLOCK_ROWS))
         .drop("_value", "_serial", "_start", "_end")
     )
     # Copying is work too, and a crowded key's left rows may all come from one file.
-    scattered = spread(left, *left.columns)
-    copied = lookup_join(scattered, blocks, keys).where(lower < F.col("_highest")).drop("_highest")
-    block = [*keys, "_block"]
-    return spread(copied, *block).join(spread(dealt, *block).hint("merge"), block).drop("_block")
+    numbered = materialize(left.withColumn("_serial", F.monotonically_increasing_id()))
+    copied = lookup_join(spread(numbered, "_serial"), blocks, keys).where(lower < F.col("_highest"))
+
+    block, part = [*keys, "_block"], [*keys, "_block", "_share"]
+    n_shares = F.ceil(F.count("*") * BLOCK_ROWS / MAX_ROWS_PER_KEY**2).alias("_share")
+    shares, n_blocks = materialize_counted(copied.groupBy(*block).agg(n_shares))
+    copied, dealt = (sized_join(side, shares, n_blocks, block) for side in (copied, dealt))
+    copied = copied.withColumn("_share", F.pmod(F.xxhash64("_serial"), "_share"))
+    dealt = dealt.withColumn("_share", F.explode(F.sequence(F.lit(0), F.col("_share") - 1)))
+    joined = spread(copied, *part).join(spread(dealt, *part).hint("merge"), part)
+    return joined.drop("_block", "_share", "_serial", "_highest")
 
 
 def window_join(windows: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:

@@ -43,8 +43,10 @@ def with_row_number(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -
     )
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per group, the median of a non-null column: for an even count the mean of the middle two.
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, low: bool = False
+) -> DataFrame:
+    """Per group, the median of a non-null column: of two middle values the mean, or the `low` one.
 
     Spark's `median` holds a group's values in one task's memory. Here a quantile sketch first
     brackets the middle, everything outside the bracket is clamped to its ends and merely counted,
@@ -63,5 +65,5 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -
     twice_reached, n = F.col("_reached") * 2, F.col("_n")
     lower = F.min(F.when(twice_reached >= n, F.col("_value")))
     upper = F.min(F.when(twice_reached > n, F.col("_value")))
-    median = ((lower + upper) / 2).alias(name)
+    median = (lower if low else (lower + upper) / 2).alias(name)
     return tally.withColumn("_reached", reached).groupBy(*keys).agg(median)
