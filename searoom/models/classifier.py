@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from searoom.functions.columns import finite
 from searoom.sources.files import Files
 
-# Labels come from the data; beyond this many, the rarest are left out as probable typing errors.
-MAX_CLASSES = 100
 # No feature is this low, so a tree can split the rows that lack one from all others.
 MISSING_FEATURE = -1000.0
 
@@ -32,14 +30,16 @@ class Classifier:
     def fit(
         cls, rows: DataFrame, features: Sequence[str], label: str, trees: int = 40, depth: int = 7
     ) -> Classifier:
-        """Learn from the rows whose label isn't null. They are read several times."""
+        """Learn every class of the rows whose label isn't null. They are read several times."""
         tally = rows.where(F.col(label).isNotNull()).groupBy(label).count()
-        classes = [row[label] for row in tally.orderBy(F.desc("count"), label).take(MAX_CLASSES)]
+        classes = [row[label] for row in tally.orderBy(F.desc("count"), label).collect()]
         if len(classes) < 2:
             return cls(features, classes, None)
         index = F.array_position(F.lit(classes), F.col(label)) - 1.0
-        examples = rows.where(F.col(label).isin(classes)).select(
-            _vector(features).alias("features"), index.alias("label")
+        # Unless it is told their number, Spark refuses more than a hundred classes.
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
+        examples = rows.where(F.col(label).isNotNull()).select(
+            _vector(features).alias("features"), index.alias("label", metadata=nominal)
         )
         learner = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=0)
         return cls(features, classes, learner.fit(examples))

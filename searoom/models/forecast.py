@@ -79,20 +79,27 @@ class PositionForecaster:
 
     @classmethod
     def fit(
-        cls, points: DataFrame, settings: Settings = DEFAULTS, horizon_s: int = 300
+        cls,
+        points: DataFrame,
+        settings: Settings = DEFAULTS,
+        horizon_s: int = 300,
+        max_error_m_per_s: float = MAX_DRIFT_M_PER_S,
     ) -> PositionForecaster:
-        """Learn from track points, which are read twice, where their vessels really got to."""
+        """Learn from track points, which are read twice, where their vessels really got to.
+
+        Least squares would chase the turns ahead that nothing foretells, so examples in which dead
+        reckoning is off by more than `max_error_m_per_s` are not learnt from.
+        """
         asked = with_drift(points, settings).withColumn("second", epoch_seconds("ts") + horizon_s)
         way = plane_offset_m(point(), point("position")).seen_along("cog")
         error = F.struct(
             (way.along / horizon_s - _speed()).alias("along"),
             (way.across / horizon_s).alias("across"),
         )
-        # Least squares would chase the turns ahead that nothing foretells, so those are left out.
         examples = materialize(
             positions_at(asked, points, settings)
             .select(*AXES, evaluated_once(error.alias("error")))
-            .where(_is_noise(F.col("error")))
+            .where(_is_noise(F.col("error"), max_error_m_per_s))
         )
         if examples.isEmpty():
             return cls(horizon_s, {axis: [0.0] * len(LOOKBACK_S) for axis in AXES})
@@ -146,5 +153,5 @@ def _speed() -> Column:
     return F.col("sog") * METRES_PER_SECOND_PER_KNOT
 
 
-def _is_noise(drift: Column) -> Column:
-    return F.hypot(*(drift[axis] for axis in AXES)) <= MAX_DRIFT_M_PER_S
+def _is_noise(drift: Column, limit: float = MAX_DRIFT_M_PER_S) -> Column:
+    return F.hypot(*(drift[axis] for axis in AXES)) <= limit

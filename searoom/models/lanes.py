@@ -7,7 +7,9 @@ joins that follow stay small however much data there is.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,15 +30,18 @@ from searoom.primitives.copies import spread
 from searoom.primitives.proximity import SphereGrid, as_probes, as_targets, keep_in_reach
 from searoom.primitives.sequences import with_near_neighbours
 from searoom.settings import DEFAULTS, Settings
-from searoom.sources.scratch import materialize
+from searoom.sources.scratch import materialize, materialize_counted
 from searoom.units import METRES_PER_NM, NM_PER_DEGREE
 
 N_SECTORS = 16
+# A strip is wide enough once it spans about this many standard deviations of its traffic each way.
+STRIP_DEVIATIONS = 2.5
+STRIP_SLACK = 1.05
 
 
 @dataclass(frozen=True)
 class LaneSettings:
-    """The scale on which lanes are looked for, and how much traffic makes one."""
+    """The least scale on which lanes are looked for, and how much traffic makes one."""
 
     element_nm: float = 1.0
     waypoint_nm: float = 3.0
@@ -61,10 +66,7 @@ def shipping_lane_network(
     another lane, `crossing` where another lane passes at an angle, and otherwise null.
     """
     elements = _flow_elements(points, settings, lanes)
-    centred = elements
-    for _ in range(lanes.centring_passes):
-        centred = materialize(_centre_on_lane(centred, elements, lanes))
-    waypoints = _waypoints(centred, lanes)
+    waypoints = _waypoints(_centred_elements(elements, lanes), lanes)
     legs = _legs_with_lane(_links(waypoints, lanes), lanes)
     return _with_crossings(legs, lanes).select(
         "lane_id",
@@ -137,16 +139,44 @@ def _surroundings(centres: DataFrame, others: DataFrame, reach_nm: float) -> Dat
     )
 
 
-def _centre_on_lane(moving: DataFrame, elements: DataFrame, lanes: LaneSettings) -> DataFrame:
+def _is_busy(lanes: LaneSettings) -> Column:
+    """The traffic one way is heavy and stands out from the rest."""
+    return (F.col("n_passages") >= lanes.min_passages) & (F.col("share") >= lanes.min_share)
+
+
+def _centred_elements(elements: DataFrame, lanes: LaneSettings) -> DataFrame:
+    """Move every element to the middle of its lane.
+
+    Each looks at a strip along its course. Where busy traffic fills the strip, the strip is widened
+    pass by pass until the traffic falls off, so a lane may be of any width.
+    """
+    outgrown = _is_busy(lanes) & (F.col("strip_nm") > F.col("searched_nm") * STRIP_SLACK)
+    widest_nm, settled = lanes.half_width_nm, []
+    moving = elements.withColumn("strip_nm", F.lit(widest_nm))
+    while widest_nm:
+        goes_on = outgrown | F.lit(len(settled) + 1 < lanes.centring_passes)
+        moved, _, widest_nm = materialize_counted(
+            _centre_on_lane(moving, elements, widest_nm, lanes),
+            F.max(F.when(goes_on, F.col("strip_nm"))),
+        )
+        settled.append(moved.where(~goes_on))
+        moving = moved.where(goes_on)
+    return reduce(DataFrame.union, settled)
+
+
+def _centre_on_lane(
+    moving: DataFrame, elements: DataFrame, widest_nm: float, lanes: LaneSettings
+) -> DataFrame:
     """One step of mean shift: move each row sideways to the middle of the traffic its way."""
-    in_strip = (F.abs("along") <= lanes.half_length_nm) & (F.abs("across") <= lanes.half_width_nm)
+    in_strip = (F.abs("along") <= lanes.half_length_nm) & (F.abs("across") <= F.col("a.strip_nm"))
+    needed_nm = F.when(_is_busy(lanes), F.col("width_m") / 4 / METRES_PER_NM * STRIP_DEVIATIONS)
     weight = F.when(F.col("apart") <= lanes.max_course_diff, F.col("b.miles"))
     shift = weighted_mean("across", weight)
     mean_square = weighted_mean(F.pow("across", 2) + F.col("b.variance"), weight)
     variance = F.greatest(mean_square - F.pow(shift, 2), F.lit(0.0))
     middle = destination(point("a"), F.col("a.course") + 90, F.col("shift_nm") * METRES_PER_NM)
     return (
-        _surroundings(moving, elements, (lanes.half_length_nm**2 + lanes.half_width_nm**2) ** 0.5)
+        _surroundings(moving, elements, math.hypot(lanes.half_length_nm, widest_nm))
         .where(in_strip)
         .groupBy("a")
         .agg(
@@ -159,16 +189,22 @@ def _centre_on_lane(moving: DataFrame, elements: DataFrame, lanes: LaneSettings)
         .where(F.col("n_passages") > 0)
         .withColumns({"latitude": middle.lat, "longitude": middle.lon})
         .select(
-            "a.id", "a.miles", "a.mean_sog", *POSITION, "course", "width_m", "n_passages", "share"
+            *(f"a.{name}" for name in ("id", "miles", "mean_sog")),
+            *POSITION,
+            "course",
+            "width_m",
+            "n_passages",
+            "share",
+            F.col("a.strip_nm").alias("searched_nm"),
+            F.greatest(needed_nm, F.lit(lanes.half_width_nm)).alias("strip_nm"),
         )
     )
 
 
 def _waypoints(centred: DataFrame, lanes: LaneSettings) -> DataFrame:
-    """Evenly spaced points where the traffic one way is heavy and stands out from the rest."""
-    busy = (F.col("n_passages") >= lanes.min_passages) & (F.col("share") >= lanes.min_share)
+    """Evenly spaced points along the busy middles of lanes."""
     means = {name: _by_miles(name) for name in ("width_m", "n_passages")}
-    gathered = _gathered(centred.where(busy), lanes.waypoint_nm, **means)
+    gathered = _gathered(centred.where(_is_busy(lanes)), lanes.waypoint_nm, **means)
     # A lane that merely clips a cell's corner leaves few of its miles there.
     return materialize(
         gathered.where(F.col("miles") >= F.col("n_passages") * lanes.waypoint_nm / 4)

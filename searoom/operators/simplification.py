@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.functions.arrays import central_angle, wrapped
+from searoom.functions.columns import greatest_by
+from searoom.functions.geo import distance_m, interpolate, point
 from searoom.functions.times import from_epoch_seconds, time_bucket
 from searoom.operators.cleaning import FIX
 from searoom.operators.tracks import POSITION
-from searoom.primitives.chunks import CHUNK_POINTS, apply_to_chunks, in_chunks
+from searoom.primitives.chunks import CHUNK_KEY, CHUNK_POINTS, apply_to_chunks, in_chunks
+from searoom.primitives.joins import lookup_join
 from searoom.primitives.sequences import as_span, session_blocks
 from searoom.settings import DEFAULTS, Settings
+from searoom.sources.scratch import materialize, materialize_counted
 from searoom.units import EARTH_RADIUS_M
 
 
@@ -26,24 +30,73 @@ def simplified_tracks(
     """The track points needed to know every dropped one's position within the tolerance.
 
     The error is measured against the position interpolated for the same time, so speeds survive as
-    well as shapes. The ends of every segment are kept, and so are those of a long track's chunks.
+    well as shapes. The ends of every segment are kept.
     """
     gap_s = settings.segment_gap_s
 
     def thin(batch: pd.DataFrame, opens: np.ndarray) -> pd.DataFrame:
         after_silence = batch["second"].diff().to_numpy() > gap_s
-        return batch[_points_to_keep(batch, opens | after_silence, tolerance_m)]
+        kept = _points_to_keep(batch, opens | after_silence, tolerance_m)
+        at_seam = (opens | np.roll(opens, -1))[kept]
+        near_seam = at_seam | np.roll(at_seam, 1) | np.roll(at_seam, -1)
+        return batch[kept].assign(at_seam=at_seam, near_seam=near_seam)
 
-    chunked, _ = in_chunks(points.select("mmsi", *FIX), chunk_points)
+    chunked, later_chunks = in_chunks(points.select("mmsi", *FIX), chunk_points)
     ts = from_epoch_seconds("second")
     spans = chunked.withColumn("ts", ts).select("mmsi", *as_span("ts"))
     segments = session_blocks(spans, ["mmsi"], gap_s)
-    return (
-        apply_to_chunks(chunked, thin)
+    thinned = (
+        apply_to_chunks(chunked, thin, at_seam="boolean", near_seam="boolean")
         .withColumn("ts", ts)
         .withColumn("block", time_bucket("ts", gap_s))
         .join(segments, ["mmsi", "block"])
-        .select("mmsi", "ts", F.col("session_no").alias("segment_no"), *POSITION)
+    )
+    if not later_chunks.isEmpty():
+        thinned = materialize(thinned)
+        spare = _spare_seam_points(thinned.where("near_seam"), chunked, tolerance_m)
+        thinned = lookup_join(thinned, spare, ["mmsi", "second"], "left_anti")
+    return thinned.select("mmsi", "ts", F.col("session_no").alias("segment_no"), *POSITION)
+
+
+def _spare_seam_points(near_seams: DataFrame, chunked: DataFrame, tolerance_m: float) -> DataFrame:
+    """The points that were kept only because a chunk ends there, and that the bound does not need.
+
+    All of them are dropped on trial. A stretch that then strays too far gets back the one nearest
+    to its worst point, until all stretches fit. The windows see four points per chunk.
+    """
+    in_time = Window.partitionBy("mmsi", "session_no").orderBy("second")
+    inner = F.lag("second").over(in_time).isNotNull() & F.lead("second").over(in_time).isNotNull()
+    marks = near_seams.withColumn("spare", F.col("at_seam") & inner)
+
+    firm = F.when(~F.col("spare"), F.struct("chunk", "second", *POSITION))
+    backwards = Window.partitionBy("mmsi", "session_no").orderBy(F.desc("second"))
+    ends = {"start": F.last(firm, True).over(in_time), "end": F.last(firm, True).over(backwards)}
+    stretch = ["mmsi", "start", "end"]
+    by_nearness = Window.partitionBy(*stretch).orderBy(
+        ~F.col("spare"), F.abs(F.col("second") - F.col("worst.second")), "second"
+    )
+    needed = F.col("worst").isNotNull() & (F.row_number().over(by_nearness) == 1)
+    while True:
+        marks = materialize(marks.withColumns(ends))
+        worst = _worst_points(marks.where("spare").select(*stretch).distinct(), chunked)
+        rough, n_rough = materialize_counted(worst.where(F.col("worst.error_m") > tolerance_m))
+        if not n_rough:
+            return marks.where("spare").select("mmsi", "second")
+        judged = marks.join(rough, stretch, "left")
+        marks = judged.withColumn("spare", F.col("spare") & ~needed).drop("worst")
+
+
+def _worst_points(stretches: DataFrame, chunked: DataFrame) -> DataFrame:
+    """For each stretch, the point farthest from the line between its `start` and `end`."""
+    begins = F.col("start.second")
+    share = (F.col("second") - begins) / (F.col("end.second") - begins)
+    error_m = distance_m(point(), interpolate(point("start"), point("end"), share))
+    by_chunk = stretches.withColumn("chunk", F.explode(F.sequence("start.chunk", "end.chunk")))
+    return (
+        lookup_join(chunked, by_chunk, CHUNK_KEY)
+        .where(share.between(0, 1))
+        .groupBy(*stretches.columns)
+        .agg(greatest_by(error_m.alias("error_m"), "second").alias("worst"))
     )
 
 
