@@ -17,8 +17,10 @@ from searoom.functions.arrays import run_ends, run_starts, wrapped
 from searoom.functions.geo import destination, plane_offset_m, point, velocity
 from searoom.functions.times import epoch_seconds, from_epoch_seconds, seconds_between
 from searoom.models.kalman import Noise, smooth
+from searoom.operators.track_repair import numbered_tracks
 from searoom.operators.tracks import POSITION
 from searoom.primitives.chunks import apply_to_chunks
+from searoom.primitives.joins import lookup_join
 from searoom.primitives.sequences import overlapping_slices, with_near_neighbours
 from searoom.units import HOUR_S, METRES_PER_DEGREE, METRES_PER_SECOND_PER_KNOT
 
@@ -54,6 +56,7 @@ def measure_noise(points: DataFrame, within_s: int = 30) -> Noise:
 def smoothed_tracks(assigned: DataFrame, noise: Noise) -> DataFrame:
     """For each point of `assign_tracks`, the estimated position, speed and course.
 
+    `track_no` tells apart the vessels that send one id; it is the number that `split_tracks` gives.
     The `_sd` columns are standard deviations, that of the position per axis. `position_used` is
     false where the reported position was stale or a jump and the estimate rests on its neighbours.
     """
@@ -73,9 +76,11 @@ def smoothed_tracks(assigned: DataFrame, noise: Noise) -> DataFrame:
     added = dict.fromkeys(_ESTIMATES, "double") | {"position_used": "boolean"}
     smoothed = apply_to_chunks(pieces, estimate, **added)
     place = destination(point(), F.col("shift_deg"), F.col("shift_m"))
-    return smoothed.where("at_home").select(
+    numbers = numbered_tracks(assigned).select("mmsi", "track_id", "track_no")
+    return lookup_join(smoothed.where("at_home"), numbers, ["mmsi", "track_id"]).select(
         "mmsi",
         from_epoch_seconds("second").alias("ts"),
+        "track_no",
         place.lat.alias("latitude"),
         place.lon.alias("longitude"),
         (F.col("speed") / METRES_PER_SECOND_PER_KNOT).alias("sog"),

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.functions.columns import holds
-from searoom.functions.geo import signed_angle
+from searoom.functions.geo import destination, point, signed_angle
+from searoom.functions.times import seconds_between
 from searoom.operators.encounters import VESSEL_PAIR, vessel_windows
 from searoom.operators.episodes import (
     EPISODE_KEY,
     STERN_SECTOR_DEG,
     encounter_aftermath,
-    encounter_geometry,
     is_astern,
+    judge_situation,
+    last_sightings,
     points_in_windows,
     rescue_responses,
     time_aligned_separation,
@@ -21,6 +23,7 @@ from searoom.operators.episodes import (
 from searoom.primitives.joins import rows_in_windows
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize
+from searoom.units import METRES_PER_SECOND_PER_KNOT
 
 
 def collision_suspects(
@@ -73,9 +76,10 @@ def give_way_assessment(
     """Per episode and vessel, its `role` by the steering rules and its `action` beforehand.
 
     Both give way when meeting head-on, the one coming from astern when overtaking, and when
-    crossing the one with the other on its starboard side. Rights that go with a kind of vessel,
-    such as sail over power, are not considered. The action is the vessel's widest turn in the
-    `reach_s` seconds up to the closest moment, or else a loss of speed.
+    crossing the one with the other on its starboard side. Vessels that show each other the same
+    side are `passing`, and neither has a role. Rights that go with a kind of vessel, such as sail
+    over power, are not considered. The action is the vessel's widest turn in the `reach_s` seconds
+    up to the closest moment, or else a loss of speed.
     """
     is_first, situation = F.col("mmsi") == F.col("mmsi_1"), F.col("situation")
     sees_other = F.when(is_first, F.col("bearing_1")).otherwise(F.col("bearing_2"))
@@ -83,10 +87,14 @@ def give_way_assessment(
     gives_way = (
         (situation == "head_on")
         | is_astern(is_seen)
-        | ((situation == "crossing") & (sees_other <= STERN_SECTOR_DEG[0]))
+        | ((situation == "crossing") & _is_to_starboard(sees_other))
+    )
+    role = (
+        F.when(situation == "unknown", "unknown")
+        .when(situation == "passing", "none")
+        .when(gives_way, "give_way")
+        .otherwise("stand_on")
     )
-    known_role = F.when(gives_way, "give_way").otherwise("stand_on")
-    role = F.when(situation != "unknown", known_role).otherwise("unknown")
 
     starboard, port = F.col("starboard_deg"), F.col("port_deg")
     action = (
@@ -97,11 +105,32 @@ def give_way_assessment(
         .otherwise("held_on")
     )
     conduct = _conduct(episodes, valid, reach_s)
-    return conduct.join(encounter_geometry(episodes, valid), list(EPISODE_KEY)).select(
+    return conduct.join(_steering_situations(episodes, valid), list(EPISODE_KEY)).select(
         *conduct.columns, "situation", role.alias("role"), action.alias("action")
     )
 
 
+def _is_to_starboard(bearing: Column) -> Column:
+    return bearing <= STERN_SECTOR_DEG[0]
+
+
+def _steering_situations(episodes: DataFrame, valid: DataFrame) -> DataFrame:
+    """The situation at one instant: the vessel that was seen earlier is moved on to that time."""
+
+    def advanced(vessel: str) -> Column:
+        elapsed = seconds_between(f"{vessel}.ts", F.greatest("a.ts", "b.ts"))
+        run_m = F.col(f"{vessel}.sog") * METRES_PER_SECOND_PER_KNOT * elapsed
+        place = destination(point(vessel), F.col(f"{vessel}.cog"), run_m)
+        moved = F.col(vessel).withField("latitude", place.lat).withField("longitude", place.lon)
+        return F.when(run_m > 0, moved).otherwise(F.col(vessel))
+
+    first, second, situation = F.col("bearing_1"), F.col("bearing_2"), F.col("situation")
+    same_side = (situation == "crossing") & (_is_to_starboard(first) == _is_to_starboard(second))
+    passing = F.when(same_side | (is_astern(first) & is_astern(second)), "passing")
+    aligned = last_sightings(episodes, valid).withColumns({side: advanced(side) for side in "ab"})
+    return judge_situation(aligned).withColumn("situation", F.coalesce(passing, situation))
+
+
 def _conduct(episodes: DataFrame, valid: DataFrame, reach_s: int) -> DataFrame:
     """How far each vessel departed from the first course and speed of its last `reach_s`."""
     events = episodes.select(*EPISODE_KEY, "closest_ts")

@@ -166,17 +166,29 @@ def is_astern(bearing: Column) -> Column:
     return (bearing > STERN_SECTOR_DEG[0]) & (bearing < STERN_SECTOR_DEG[1])
 
 
-def encounter_geometry(
+def encounter_geometry(episodes: DataFrame, valid: DataFrame) -> DataFrame:
+    """Head-on, crossing or overtaking, by where each vessel saw the other before the episode."""
+    return judge_situation(last_sightings(episodes, valid))
+
+
+def last_sightings(
     episodes: DataFrame, valid: DataFrame, earliest_s: int = 600, latest_s: int = 60
 ) -> DataFrame:
-    """Head-on, crossing or overtaking, by where each vessel saw the other before the episode."""
+    """Per episode, the last points `a` and `b` with a course that its vessels had beforehand."""
     windows = vessel_windows(
         episodes.select(*EPISODE_KEY), VESSEL_PAIR, "start_ts", -earliest_s, -latest_s
     )
 
     def last_seen(number: int) -> Column:
         has_course = _of_vessel(number) & F.col("cog").isNotNull()
-        return greatest_by("ts", *POSITION, "cog", where=has_course)
+        return greatest_by("ts", *POSITION, "cog", "sog", where=has_course)
+
+    seen = points_in_windows(valid, windows, "left")
+    return seen.groupBy(*EPISODE_KEY).agg(last_seen(1).alias("a"), last_seen(2).alias("b"))
+
+
+def judge_situation(sightings: DataFrame) -> DataFrame:
+    """The relative bearings at which `a` and `b` see each other, and the `situation` they make."""
 
     def relative_bearing(own: str, other: str) -> Column:
         apart = any_of(mine != theirs for mine, theirs in zip(point(own), point(other)))
@@ -191,16 +203,9 @@ def encounter_geometry(
         .when(ahead[0] & ahead[1], "head_on")
         .otherwise("crossing")
     )
-    return (
-        points_in_windows(valid, windows, "left")
-        .groupBy(*EPISODE_KEY)
-        .agg(last_seen(1).alias("a"), last_seen(2).alias("b"))
-        .select(
-            *EPISODE_KEY,
-            relative_bearing("a", "b").alias("bearing_1"),
-            relative_bearing("b", "a").alias("bearing_2"),
-        )
-        .withColumn("situation", situation)
+    bearings = {"bearing_1": relative_bearing("a", "b"), "bearing_2": relative_bearing("b", "a")}
+    return sightings.withColumns(bearings).select(
+        *EPISODE_KEY, *bearings, situation.alias("situation")
     )
 
 

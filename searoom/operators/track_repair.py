@@ -131,6 +131,11 @@ def _unite_across_chunks(scanned: DataFrame) -> DataFrame:
 
 def split_tracks(assigned: DataFrame) -> DataFrame:
     """One row per track of `assign_tracks`, numbered within its mmsi in order of opening."""
+    return numbered_tracks(assigned).drop("track_id")
+
+
+def numbered_tracks(assigned: DataFrame) -> DataFrame:
+    """`split_tracks` with the `track_id` that each number stands for."""
     start = least_by(*FIX)
     tracks = assigned.groupBy("mmsi", "track_id").agg(
         start["ts"].alias("start_ts"),
@@ -140,4 +145,4 @@ def split_tracks(assigned: DataFrame) -> DataFrame:
         F.count("*").alias("n_points"),
     )
     numbered = with_running_count(tracks, ["mmsi"], "start_ts", F.lit(True), "track_no")
-    return numbered.select("mmsi", "track_no", *tracks.columns[2:])
+    return numbered.select("mmsi", "track_no", *tracks.columns[1:])

@@ -1,8 +1,35 @@
--- uses: encounter_episodes, encounter_geometry, track_points
-WITH sides AS (
-    SELECT mmsi_1, mmsi_2, start_ts, closest_ts, situation, unnest([mmsi_1, mmsi_2]) AS mmsi,
-           unnest([bearing_1, bearing_2]) AS sees_other, unnest([bearing_2, bearing_1]) AS is_seen
-    FROM encounter_episodes JOIN encounter_geometry USING (mmsi_1, mmsi_2, start_ts)
+-- uses: encounter_episodes, track_points
+WITH vessels AS (
+    SELECT mmsi_1, mmsi_2, start_ts, closest_ts, unnest([mmsi_1, mmsi_2]) AS mmsi FROM encounter_episodes
+), last_seen AS (
+    SELECT * FROM vessels JOIN track_points USING (mmsi)
+    WHERE cog IS NOT NULL AND epoch(start_ts - ts) BETWEEN 60 AND 600
+    QUALIFY ts = max(ts) OVER (PARTITION BY mmsi_1, mmsi_2, start_ts, mmsi)
+), advanced AS (
+    SELECT mmsi_1, mmsi_2, start_ts, mmsi, cog, radians(latitude) AS from_lat,
+           sog * 1852 / 3600 * epoch(later_ts - ts) / 6371000 AS arc,
+           asin(sin(from_lat) * cos(arc) + cos(from_lat) * sin(arc) * cos(radians(cog))) AS lat,
+           radians(longitude) + atan2(sin(radians(cog)) * sin(arc) * cos(from_lat),
+                                      cos(arc) - sin(from_lat) * sin(lat)) AS lon
+    FROM (SELECT *, max(ts) OVER (PARTITION BY mmsi_1, mmsi_2, start_ts) AS later_ts FROM last_seen)
+), sightings AS (
+    SELECT mmsi_1, mmsi_2, start_ts, a.mmsi,
+           (degrees(atan2(sin(b.lon - a.lon) * cos(b.lat),
+                          cos(a.lat) * sin(b.lat) - sin(a.lat) * cos(b.lat) * cos(b.lon - a.lon)))
+            - a.cog + 720) % 360 AS bearing,
+           bearing > 112.5 AND bearing < 247.5 AS sees_astern,
+           bearing <= 112.5 AS sees_to_starboard
+    FROM advanced a JOIN advanced b USING (mmsi_1, mmsi_2, start_ts)
+    WHERE a.lat <> b.lat OR a.lon <> b.lon
+), sides AS (
+    SELECT *, CASE WHEN bearing IS NULL THEN 'unknown'
+                   WHEN bool_and(sees_astern) OVER episode THEN 'passing'
+                   WHEN bool_or(sees_astern) OVER episode THEN 'overtaking'
+                   WHEN bool_and(bearing <= 10 OR bearing >= 350) OVER episode THEN 'head_on'
+                   WHEN sum(sees_to_starboard::INT) OVER episode = 1 THEN 'crossing'
+                   ELSE 'passing' END AS situation
+    FROM vessels LEFT JOIN sightings USING (mmsi_1, mmsi_2, start_ts, mmsi)
+    WINDOW episode AS (PARTITION BY mmsi_1, mmsi_2, start_ts)
 ), changes AS (
     SELECT mmsi_1, mmsi_2, start_ts, mmsi, cog - first(cog) OVER approach AS apart,
            sog / nullif(first(sog) OVER approach, 0) AS kept
@@ -21,8 +48,9 @@ WITH sides AS (
 SELECT mmsi_1, mmsi_2, start_ts, mmsi, starboard_deg, port_deg, speed_kept, situation,
        CASE situation
            WHEN 'head_on' THEN 'give_way'
-           WHEN 'overtaking' THEN if(is_seen > 112.5 AND is_seen < 247.5, 'give_way', 'stand_on')
-           WHEN 'crossing' THEN if(sees_other <= 112.5, 'give_way', 'stand_on')
+           WHEN 'overtaking' THEN if(sees_astern, 'stand_on', 'give_way')
+           WHEN 'crossing' THEN if(sees_to_starboard, 'give_way', 'stand_on')
+           WHEN 'passing' THEN 'none'
            ELSE 'unknown' END AS role,
        CASE WHEN starboard_deg IS NULL THEN 'unknown'
             WHEN starboard_deg >= 15 AND starboard_deg >= port_deg THEN 'turned_to_starboard'

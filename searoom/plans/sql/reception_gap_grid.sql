@@ -2,7 +2,7 @@
 WITH watched AS (
     SELECT *, coalesce(epoch(next_ts - ts) > 900, true) AS fades
     FROM track_steps
-    WHERE sog >= 5 AND ts + INTERVAL 900 SECONDS < TIMESTAMP '2022-01-01'
+    WHERE sog >= 5 AND ts + INTERVAL 900 SECONDS < (SELECT max(ts) FROM track_steps)
 )
 SELECT floor(latitude / 0.05::DOUBLE)::INTEGER AS grid_lat,
        floor(longitude / 0.05::DOUBLE)::INTEGER AS grid_lon,
