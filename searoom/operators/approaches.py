@@ -27,7 +27,7 @@ from searoom.units import METRES_PER_NM, MINUTE_S
 PLANE_ALLOWANCE = 1.01
 
 
-def _last_per_minute(reports: DataFrame, *extra: str) -> DataFrame:
+def last_per_minute(reports: DataFrame, *extra: str) -> DataFrame:
     """Each vessel's last fix of every minute, stored because both sides of a join read it."""
     minute = floor_time("ts", MINUTE_S).alias("minute_ts")
     latest = reports.groupBy("mmsi", minute).agg(greatest_by(*FIX, *extra).alias("latest"))
@@ -36,7 +36,7 @@ def _last_per_minute(reports: DataFrame, *extra: str) -> DataFrame:
 
 def nearest_vessel_per_minute(clean: DataFrame, reach_m: float = METRES_PER_NM) -> DataFrame:
     """Per vessel and minute, how many others are within reach and which of them is nearest."""
-    positions = _last_per_minute(clean).drop("ts")
+    positions = last_per_minute(clean).drop("ts")
     # Every position is within reach of itself, which keeps lone vessels without an outer join.
     other = F.col("a.mmsi") != F.col("b.mmsi")
     nearest = least_by(
@@ -62,7 +62,7 @@ def closest_point_of_approach(
     they are nearest and `cpa_m` that nearest distance.
     """
     steering = clean.where(rules.is_under_way(settings) & rules.is_real_direction())
-    latest = _last_per_minute(steering, "sog", "cog")
+    latest = last_per_minute(steering, "sog", "cog")
     pairs = within_reach(latest, latest, ["minute_ts"], reach_m * PLANE_ALLOWANCE, ascending="mmsi")
     ts = F.greatest("a.ts", "b.ts")
     reported = plane_offset_m(point("a"), point("b"))

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searoom.operators import (
     approaches,
+    backtest,
     collisions,
     encounters,
     episodes,
     incidents,
     networks,
+    passes,
     sensitivity,
 )
 from searoom.plans.stages import Stages, output_folder
@@ -79,6 +81,23 @@ def closest_point_of_approach(
     return approaches.closest_point_of_approach(data.clean, settings)
 
 
+def approach_warning_backtest(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How many encounters the predicted approaches announce, how early, and how many are false."""
+    data = Stages(spark, data_dir, settings)
+    predicted = approaches.closest_point_of_approach(data.clean, settings)
+    return backtest.approach_warning_backtest(predicted, data.episodes)
+
+
+def passes_between_reports(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Close passes along the interpolated tracks, and whether the search on reports saw them."""
+    data = Stages(spark, data_dir, settings)
+    return passes.passes_between_reports(data.points(), data.clean, data.candidates, settings)
+
+
 def nearest_vessel_per_minute(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searoom.operators import networks, sketches, traffic
+from searoom.operators import exposure, networks, sketches, traffic
 from searoom.operators.vessels import vessel_register
 from searoom.plans.stages import Stages, output_folder
 from searoom.settings import DEFAULTS, Settings
@@ -43,6 +43,13 @@ def encounter_risk_grid(
     return traffic.encounter_risk_grid(data.clean, data.episodes, settings)
 
 
+def expected_pass_frequency(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How many close passes each map cell should expect from its traffic, seen or not."""
+    return exposure.expected_pass_frequency(Stages(spark, data_dir, settings).clean, settings)
+
+
 def encounter_hotspots(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
