@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from searoom.cli import main
+from searoom.cli import build_parser, main
 from searoom.models.classifier import Classifier
 from searoom.sources.result_files import SUMMARY_FILE
 from tests.builders import A, B, meeting, rows_of, write_csv
@@ -29,6 +29,19 @@ def test_run_takes_what_the_arguments_omit_from_the_environment(daily_files, tmp
     assert not (tmp_path / "unused").exists()
 
 
+def test_run_tells_what_it_matched_and_what_it_found(daily_files, tmp_path, caplog):
+    assert main(["run", "--data", daily_files, "--output", f"{tmp_path}/out"]) == 0
+    assert "1 files matched, first positions-2021-12-10.csv" in caplog.text
+    assert "Min distance: 100.0 m" in caplog.text
+
+
+def test_without_arguments_or_variables_the_usual_folders_are_meant(monkeypatch):
+    for variable in ("DATA_GLOB", "OUTPUT_DIR"):
+        monkeypatch.delenv(variable, raising=False)
+    args = build_parser().parse_args(["report"])
+    assert (args.data, args.output) == ("/data/*.csv", "/output")
+
+
 def test_missing_input_gives_a_message_and_a_failing_status(tmp_path, capsys):
     assert main(["search", "--data", f"{tmp_path}/*.csv", "--output", f"{tmp_path}/out"]) == 1
     assert "no input file matches" in capsys.readouterr().err
@@ -57,7 +70,8 @@ def test_a_misspelt_setting_is_refused(daily_files, tmp_path, capsys):
 
 
 @pytest.mark.parametrize(
-    "command", ["ingest --data", "merge-vessels --tables", "stream file-ingest --feed"]
+    "command",
+    ["ingest --data", "report --data", "merge-vessels --tables", "stream file-ingest --feed"],
 )
 def test_jobs_show_their_result(daily_files, tmp_path, capsys, command):
     assert main([*command.split(), daily_files, "--output", f"{tmp_path}/out"]) == 0

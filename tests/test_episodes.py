@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from searoom.operators import approaches, collisions, episodes
 from searoom.operators.cleaning import valid_reports
 from searoom.operators.encounters import find_candidates
+from searoom.plans import encounters
 from searoom.sources.scratch import materialize
 from tests.builders import CENTRE, A, B, C, at, moved, raw, rows_of, voyage
 
@@ -65,6 +67,20 @@ def test_roles_follow_the_steering_rules(found, valid):
     }
 
 
+def test_every_crossing_and_overtaking_has_one_vessel_in_each_role(spark, large_sample_dir):
+    assessed = encounters.give_way_assessment(spark, large_sample_dir)
+    roles = F.array_join(F.sort_array(F.collect_list("role")), " ").alias("roles")
+    kinds = assessed.groupBy(*episodes.EPISODE_KEY, "situation").agg(roles)
+    assert rows_of(
+        kinds.where("situation != 'unknown'").select("situation", "roles").distinct()
+    ) == [
+        ("crossing", "give_way stand_on"),
+        ("head_on", "give_way give_way"),
+        ("overtaking", "give_way stand_on"),
+        ("passing", "none none"),
+    ]
+
+
 def test_passing_one_spot_40_seconds_apart_is_no_contact(found, valid):
     true_m = pytest.approx(20 * METRES_PER_S * math.sqrt(2), abs=0.5)
     aligned = episodes.time_aligned_separation(found, valid)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 
 from searoom.operators.episodes import review_sample
@@ -85,3 +86,29 @@ def test_each_band_is_drawn_evenly_whatever_the_order_of_the_rows(spark):
     assert 4 <= sum(row[2] > at(533) for row in drawn) <= 16
     assert rows_of(review_sample(frame(spark, episodes[::-1], EPISODES))) == drawn
     assert rows_of(review_sample(frame(spark, episodes, EPISODES), seed=1)) != drawn
+
+
+def test_relative_speeds_are_those_of_comparing_all_pairs(spark, data_dir):
+    latest = {}
+    for row in defined_rows("bucketed_positions", data_dir).to_pylist():
+        if 5 <= row["sog"] <= 102.2 and row["cog"] is not None and 0 <= row["cog"] < 360:
+            minute = row["mmsi"], row["time_bucket"]
+            values = [row[name] for name in ("ts", "latitude", "longitude", "sog", "cog")]
+            latest[minute] = max(
+                latest.get(minute, []), [*values, row["grid_lat"], row["grid_lon"]]
+            )
+    cells = defaultdict(list)
+    for (mmsi, _), (*_, sog, cog, grid_lat, grid_lon) in latest.items():
+        cells[grid_lat, grid_lon].append((mmsi, sog * np.exp(1j * np.radians(cog))))
+
+    rows = traffic.expected_pass_frequency(spark, data_dir).collect()
+    assert sorted(row[:2] for row in rows) == sorted(cells)
+    for row in rows:
+        vessels, velocities = map(np.array, zip(*cells[row[:2]]))
+        relative_kn = np.abs(velocities[:, None] - velocities)[vessels[:, None] < vessels]
+        assert (row.vessel_minutes, row.n_pairs) == (len(vessels), len(relative_kn))
+        mean_kn = pytest.approx(relative_kn.mean(), rel=0.01, abs=0.25) if row.n_pairs else None
+        assert row.mean_relative_kn == mean_kn
+        area_m2 = 5559.745**2 * np.cos(np.radians((row.grid_lat + 0.5) * 0.05))
+        swept_m2 = row.n_pairs * (row.mean_relative_kn or 0) * 1852 / 60 * 1000
+        assert row.expected_passes == pytest.approx(swept_m2 / (44_640 * area_m2))

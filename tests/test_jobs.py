@@ -15,11 +15,18 @@ from pyspark.errors import AnalysisException
 from searoom.jobs.charts import chart_results, search_then_chart
 from searoom.jobs.ingest import Ingest
 from searoom.jobs.merges import EncounterTable, PositionTable, VesselRegister
+from searoom.jobs.repair import repair_reports
 from searoom.jobs.search import search_reports
 from searoom.jobs.separate_searches import backfill_daily_searches
 from searoom.operators.encounters import CANDIDATE_COLUMNS
 from searoom.plans import search
-from searoom.sources.result_files import STATUS_FILE, SUMMARY_FILE, TOP_ENCOUNTERS_FILE, TRACKS_FILE
+from searoom.sources.result_files import (
+    RESULT_FILES,
+    STATUS_FILE,
+    SUMMARY_FILE,
+    TOP_ENCOUNTERS_FILE,
+    TRACKS_FILE,
+)
 from searoom.sources.stored_table import StoredTable
 from tests.builders import (
     A,
@@ -35,6 +42,7 @@ from tests.builders import (
     rows_of,
     voyage,
     write_csv,
+    write_tables,
 )
 from tests.comparison import assert_same_rows, defined_rows
 from tests.faults import Stopped, stopping_before_commit
@@ -98,6 +106,8 @@ def test_names_and_repeats_survive_the_hand_over_and_reruns_replace_it(spark, tm
     rerun = search_then_chart(raw(spark, meeting(C, D)), str(tmp_path))
     assert rows_of(rerun, "mmsi") == [(C,), (D,)]
     assert search_then_chart(raw(spark, [report()]), str(tmp_path)).isEmpty()
+    assert [(tmp_path / name).read_text() for name in RESULT_FILES] == ["", "", ""]
+    assert not list(tmp_path.glob("_draft*"))
 
 
 def test_without_a_candidate_no_result_file_is_written(spark, tmp_path):
@@ -228,3 +238,31 @@ def test_a_restarted_backfill_keeps_finished_days_and_completes_the_rest(spark,
     ]
     assert rows_of(tops().read(), "mmsi_1") == [(A,), (C,)]
     assert finished.items() < files_by_day(tops()).items()
+
+
+def test_a_repair_accounts_for_every_report_and_keeps_the_originals(spark, tmp_path):
+    mendable, hopeless = report(ts_text=str(at(5))), report(5, latitude=math.inf)
+    repair_reports(raw(spark, [report(), report(), mendable, hopeless]), str(tmp_path))
+    recovered, quarantine = (
+        StoredTable(spark, f"{tmp_path}/{name}") for name in ("recovered", "quarantine")
+    )
+    assert recovered.progress == {"valid": 2, "recovered": 1, "rejected": 1}
+    assert [
+        (row.ts, row.original.asDict()) for row in recovered.read().collect()
+    ] == [(at(5), mendable)]
+    assert [row.asDict() for row in quarantine.read().collect()] == [hopeless]
+
+
+def test_dossiers_are_filed_by_episode_and_a_rerun_replaces_them(spark, tmp_path):
+    for first, other in ((A, B), (C, D)):
+        reports = meeting(first, other) * 2 + meeting(first, other, 60, 40)
+        data_dir = write_tables(tmp_path / str(first), ais_reports=reports)
+        search.encounter_dossier_job(spark, data_dir, output_dir=str(tmp_path))
+    summaries, tracks = (
+        StoredTable(spark, f"{tmp_path}/{name}").read() for name in ("summaries", "tracks")
+    )
+    lines = rows_of(summaries, "mmsi_1", "start_ts", "line_no", "line_text")
+    assert len(lines) == 8 and lines[-1] == (C, at(0), 10, "Min distance: 40.0 m")
+    assert rows_of(tracks, "mmsi_1", "mmsi", "ts") == [
+        (C, mmsi, at(second)) for mmsi in (C, D) for second in (0, 0, 60)
+    ]

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from searoom import DEFAULTS
 from searoom.functions.geo import Point, destination, distance_m, point
-from searoom.functions.times import epoch_seconds
-from searoom.models import behaviour, flows
+from searoom.functions.times import epoch_seconds, seconds_between
+from searoom.models import behaviour, flows, forecast
+from searoom.models.arrivals import ArrivalForecaster, passage_points
 from searoom.models.classifier import Classifier
 from searoom.models.forecast import PositionForecaster
 from searoom.operators.incidents import complete_incidents
@@ -199,3 +200,66 @@ def test_few_distinct_vectors_give_as_few_centres(spark, n_distinct):
     assert rows_of(clusters, "east_nm", "n_reports") == [
         (pytest.approx(0.1 * n), 10) for n in range(n_distinct)
     ]
+
+
+def test_every_one_of_many_classes_is_learnt(spark):
+    bits = [f"bit_{place}" for place in range(7)]
+    rows = spark.range(2400).select(
+        F.concat(F.lit("type "), F.col("id") % 120).alias("kind"),
+        *(F.getbit(F.col("id") % 120, F.lit(place)).alias(name) for place, name in enumerate(bits)),
+    )
+    model = Classifier.fit(rows, bits, "kind")
+    right = model.with_class(rows, "guess").where("guess = kind")
+    assert len(model.classes) == right.select("kind").distinct().count() == 120
+
+
+def test_ports_and_arrival_times_are_forecast_for_most_of_a_passage(
+    spark, large_sample_dir, learnt, models_dir
+):
+    data = Stages(spark, large_sample_dir)
+    passages = passage_points(materialize(data.points()), data.table("ports"))
+    truth = materialize(passages.where("departure_ts >= timestamp_ntz'2021-12-22'"))
+    forecasts = learnt["destination_arrival_model"]
+    saved = ArrivalForecaster.load(spark, str(models_dir / "destination_arrival_model"))
+    assert_same_rows(saved.predict(truth, data.table("ports")), forecasts)
+
+    off_s, left_s = (seconds_between(start, "arrival_ts") for start in ("pred_arrival_ts", "ts"))
+    right = {
+        "port": F.col("pred_port_id") == F.col("to_port_id"),
+        "time": F.abs(off_s) <= F.greatest(F.lit(600), left_s / 5),
+    }
+    joined = truth.join(forecasts, ["mmsi", "ts", "from_port_id"])
+    shares = joined.groupBy("mmsi").agg(
+        *(F.avg(hit.cast("int")).alias(name) for name, hit in right.items())
+    )
+    n_vessels, port, time = shares.agg(F.count("*"), F.avg("port"), F.avg("time")).first()
+    assert n_vessels >= 30 and port >= 0.75 and time >= 0.7
+    sensible = joined.where("pred_port_id != from_port_id and pred_arrival_ts > ts")
+    assert sensible.count() == truth.count()
+
+
+def test_with_nothing_to_learn_from_the_port_ahead_is_forecast(spark):
+    places = {1: (55.0, 14.0), 2: (55.0, 14.5), 3: (56.0, 14.0), 4: (-40.0, 170.0)}
+    ports = frame(spark, [(port, "port", *place, 500.0) for port, place in places.items()], "ports")
+    points = points_of(
+        spark, [report(A, 0, (55.5, 14.0), sog=30.0), report(B, 0, places[4], cog=None)]
+    )
+    model = ArrivalForecaster.fit(passage_points(points, ports), ports)
+    sailing = points.withColumn("from_port_id", F.when(F.col("mmsi") == A, 1).otherwise(4))
+    ahead, remote = rows_of(
+        model.predict(sailing, ports), "mmsi", "pred_port_id", "pred_arrival_ts"
+    )
+    assert ahead == (A, 3, at(3603)) and remote[1] in (1, 2)
+
+
+def test_leaving_manoeuvres_out_of_training_costs_the_usual_forecast_nothing(spark, sample_dir):
+    points = materialize(Stages(spark, sample_dir).points())
+    known = points.where(F.col("ts") < F.lit("2021-12-22").cast("timestamp_ntz"))
+    errors = []
+    for max_error in (forecast.MAX_DRIFT_M_PER_S, float("inf")):
+        model = PositionForecaster.fit(known, max_error_m_per_s=max_error)
+        asked = model.predict(points, since=DEFAULTS.held_out_from)
+        checked = positions_at(asked.withColumn("second", epoch_seconds("ts") + 300), points)
+        miss_m = distance_m(Point(F.col("pred_lat"), F.col("pred_lon")), point("position"))
+        errors.append(checked.agg(F.median(miss_m)).first()[0])
+    assert errors[0] <= errors[1]

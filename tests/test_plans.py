@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from searoom.operators import cleaning, encounters, tracks
+from searoom.plans import search
 from searoom.plans.stages import Stages
 from searoom.sources.position_csv import read_position_files
 from tests.builders import A, B, meeting, raw, rows_of, write_csv
+from tests.comparison import assert_same_rows, defined_rows
 
 
 @pytest.fixture(scope="module")
@@ -47,10 +49,43 @@ def test_csv_files_are_scanned_once_and_each_field_parsed_once(verbose, tmp_path
     write_csv(tmp_path / "day.csv", meeting(A, B))
     positions = cleaning.area_positions(read_position_files(verbose, str(tmp_path)))
     plan = plan_of(cleaning.implied_speeds(positions).where("navigational_status != 'Moored'"))
-    assert plan.count("FileScan csv") == 1
+    assert plan.count("FileScan text") == plan.count("split(line_text") == 1
     assert plan.count("try_cast(latitude") == plan.count("RLIKE(ts_text") == 1
 
 
+def test_the_lag_is_one_window_over_the_reports_however_wide_the_shuffle(spark, sample_dir, capsys):
+    def planned(width):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", width)
+        Stages(session, sample_dir).steps.explain()
+        return re.sub(rf"#\w+|plan_id=\d+|, {width}\), ENSURE", "", capsys.readouterr().out)
+
+    plan = planned(20_000)
+    assert plan == planned(8), "a wide shuffle must not shorten the slices"
+    windows = re.findall(r"Window \[.*\], \[(.*?)\], \[(\w+)", plan)
+    assert windows == [("mmsi, _slice", "ts"), ("mmsi", "_slice")]
+    assert re.search(r"Aggregate\(key=\[mmsi, _slice\], functions=\[partial_max", plan)
+
+
+def test_the_event_s_vessels_and_times_reach_the_track_scan(verbose, sample_dir, plan_of):
+    data = Stages(verbose, sample_dir)
+    event = encounters.closest_encounter(data.candidates).first()
+    plan = plan_of(encounters.event_tracks(data.clean, event))
+    pushed = re.search(r"PushedFilters: (.*), ReadSchema", plan)[1]
+    assert all(
+        bound in pushed for bound in ("In(mmsi,", "GreaterThanOrEqual(ts,", "LessThanOrEqual(ts,")
+    )
+
+
+def test_a_search_of_stored_clean_positions_needs_no_raw_report(spark, sample_dir, tmp_path):
+    search.bucketed_positions(spark, sample_dir, output_dir=str(tmp_path))
+    assert_same_rows(
+        search.top_encounters(spark, str(tmp_path)), defined_rows("top_encounters", sample_dir)
+    )
+    with pytest.raises(FileNotFoundError):
+        search.valid_reports(spark, str(tmp_path))
+
+
 def test_pairs_come_from_one_equi_join_in_the_jvm(verbose, sample_dir, plan_of):
     plan = plan_of(encounters.top_encounters(Stages(verbose, sample_dir).candidates, 10))
     assert len(re.findall(r"SortMergeJoin \[bucket#\w+, cell#\w+\]", plan)) == 1

@@ -77,6 +77,24 @@ def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, monkeypatch,
     assert rows_of(joins.lookup_join(rows, lookup, ["key"], how)) == expected
 
 
+@pytest.mark.parametrize("payload", ["repeat('x', 3000)", "array_repeat(id, 500)"])
+def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, monkeypatch, capsys, payload):
+    rows, lookup = spark.range(50), spark.range(10).selectExpr("id", f"{payload} AS wide")
+    expected = rows_of(joins.lookup_join(rows, lookup, ["id"]))
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 20_000)
+    joined = joins.lookup_join(rows, lookup, ["id"])
+    joined.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert rows_of(joined) == expected
+
+
+def test_a_key_that_is_crowded_only_on_the_left_is_spread_too(spark, low_limits):
+    left = frame(spark, [(0, x % 50) for x in range(400)], "key int, x int")
+    pairs = joins.pairing_join(left, frame(spark, [(0, 1), (0, 2)], "key int, y int"), ["key"])
+    assert rows_of(pairs, "x", "y") == sorted((x % 50, y) for x in range(400) for y in (1, 2))
+    assert largest_task_share(pairs) < 0.4
+
+
 @pytest.mark.parametrize("ascending", [None, ("x", "y")])
 def test_a_crowded_key_is_paired_completely_by_many_tasks(spark, chance, low_limits, ascending):
     values = [(0, chance.choice([5, chance.randrange(40)])) for _ in range(160)]
@@ -194,13 +212,15 @@ def test_row_numbers_follow_the_order_across_tasks(spark):
     assert rows_of(numbered.groupBy(F.col("place") + F.col("id")).count()) == [(400_000, 400_000)]
 
 
-def test_medians_are_exact_although_a_coarse_sketch_brackets_them(spark, chance, monkeypatch):
+@pytest.mark.parametrize("low", [False, True])
+def test_medians_are_exact_although_a_coarse_sketch_brackets_them(spark, chance, monkeypatch, low):
     monkeypatch.setattr(ranks, "BRACKET_ACCURACY", 50)
     groups = [[chance.random() for _ in range(size)] for size in (1, 2, 3, 4, 25, 1000, 5001)]
     groups += [[1.0] * 500 + [2.0] * 500, [3.0] * 10]
     rows = [(key, value) for key, values in enumerate(groups) for value in values]
-    medians = ranks.exact_medians(frame(spark, rows, "key int, x double"), ["key"], "x", "median")
-    assert rows_of(medians) == list(enumerate(map(statistics.median, groups)))
+    medians = ranks.exact_medians(frame(spark, rows, "key int, x double"), ["key"], "x", "mid", low)
+    median = statistics.median_low if low else statistics.median
+    assert rows_of(medians) == list(enumerate(map(median, groups)))
 
 
 def test_components_span_long_chains_hubs_and_lone_nodes(spark, chance, small_batches):

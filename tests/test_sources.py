@@ -9,10 +9,18 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from searoom.sources import deliveries, position_csv
+from searoom.sources.files import Files
 from searoom.sources.reports import read_reports
-from searoom.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from searoom.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    materialize_counted,
+    release,
+    shared_folder,
+)
 from searoom.sources.stored_table import StoredTable
 from tests.builders import HEADER, A, B, csv_line, frame, raw, report, rows_of, write_csv
 from tests.faults import Stopped, stopping_before_commit
@@ -85,6 +93,9 @@ def test_deliveries_are_runs_of_whole_days(spark):
     parts = deliveries.split_by_file_date(reports, 2)
     days = [[day.day for (day,) in rows_of(part, "file_date")] for part in parts]
     assert days == [[10, 10, 11], [13, 17]]
+    assert [
+        part.count() for part in deliveries.split_by_file_date(reports, 1, max_rows=2)
+    ] == [2, 2, 1]
 
 
 def test_a_folder_of_daily_files_serves_as_a_data_folder(spark, tmp_path):
@@ -150,6 +161,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert file.startswith(Path(spark.conf.get(CHECKPOINT_SETTING)).as_uri())
 
 
+def test_a_stored_result_can_be_measured_and_freed(spark):
+    stored, n_rows, largest = materialize_counted(spark.range(5, numPartitions=1), F.max("id"))
+    assert (n_rows, largest) == (5, 4) and materialize_counted(stored.limit(0))[1] == 0
+    release(stored)
+    assert not Files(spark).exists(stored.inputFiles()[0])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

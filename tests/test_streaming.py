@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from searoom import Settings
 from searoom.plans import streams
 from searoom.sources.deliveries import deliver_reports
 from searoom.streaming.alerts import SilenceAlerts, SpeedAlerts
-from searoom.streaming.encounters import EncounterCandidates, EncounterEpisodes
+from searoom.streaming.encounters import EncounterCandidates, EncounterEpisodes, salts_of
 from searoom.streaming.positions import FileIngest, LatestPositions, UniqueReports
 from searoom.streaming.traffic import AreaTraffic
 from tests.builders import (
@@ -131,3 +134,41 @@ def test_late_reports_are_counted_into_windows_already_stored(spark, feed):
         *((1, at(start), 4, 2, 1) for start in (-1800, -900, 0)),
         (1, at(900), 1, 1, 0),
     ]
+
+
+def backlog(folder, days):
+    """A pattern of daily files that appeared in order, given the reports of each day."""
+    for number, reports in enumerate(days):
+        path = folder / f"{reports[0]['file_date']}-{number}.csv"
+        write_csv(path, reports)
+        os.utime(path, (1e9 + number, 1e9 + number))
+    return f"{folder}/*.csv"
+
+
+def test_a_backlog_runs_as_many_batches_and_leaves_state_of_a_few_days(spark, tmp_path):
+    job = UniqueReports(spark, f"{tmp_path}/job", Settings(stream_batch_bytes=500))
+    job.run(backlog(tmp_path / "feed", [[report(A, day * DAY)] for day in range(-9, 11)]))
+    checkpoint = tmp_path / "job" / "checkpoints" / "positions"
+    assert job.result().count() == 20 and len(list(checkpoint.glob("commits/[0-9]*"))) == 10
+    assert "RocksDBStateStoreProvider" in (checkpoint / "offsets" / "0").read_text()
+    assert spark.read.format("statestore").load(str(checkpoint)).count() <= 5
+
+
+def test_speed_alerts_write_each_fix_once_and_keep_few_old_versions(spark, tmp_path):
+    hours = [[report(A, hour * 3600 + n) for n in range(20)] for hour in (0, 1, 2, 96, 97, 98)]
+    hours[1][0] |= {"latitude": 56.0}
+    job = SpeedAlerts(spark, f"{tmp_path}/job", Settings(stream_batch_bytes=1))
+    job.run(backlog(tmp_path / "feed", hours))
+    assert rows_of(job.result(), "prev_ts", "ts") == [(at(19), at(3600)), (at(3600), at(3601))]
+    assert (job.fixes.read().count(), job.state.read().count()) == (60, 7)
+    assert len(list(tmp_path.glob("job/fixes/data/*/write=*"))) == 3
+    assert len(job.results.superseded_folders()) <= 3
+
+
+def test_salts_follow_the_cluster_of_the_first_start(spark, tmp_path):
+    large = spark.newSession()
+    large.conf.set("spark.sql.shuffle.partitions", 1000)
+    assert salts_of(EncounterCandidates(spark, f"{tmp_path}/small")) == 2
+    assert [
+        salts_of(EncounterCandidates(one, f"{tmp_path}/job")) for one in (large, spark)
+    ] == [10, 10]

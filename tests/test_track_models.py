@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import random
-from statistics import mean, median
+from statistics import NormalDist, mean, median
 
 import pytest
+from pyspark.sql import functions as F
 
 from searoom.models import lanes, normality, smoothing
+from searoom.models.kalman import Noise
 from searoom.operators.track_repair import assign_tracks
 from searoom.plans import models
 from searoom.sources.scratch import materialize
@@ -63,6 +65,48 @@ def test_lanes_follow_the_traffic_and_cross_where_it_does(spark):
     assert all(metres_between((leg.from_lat, leg.from_lon), crossing) < 8000 for leg in junctions)
 
 
+@pytest.mark.parametrize("width_m", [1600, 10_000])
+def test_a_lane_of_any_width_is_one_lane_of_that_width(spark, width_m):
+    reports = []
+    for number in range(60):
+        abeam = moved(CENTRE, 0, NormalDist(0, width_m / 4).inv_cdf((number + 0.5) / 60))
+        times = range(number * 2 - HALF_PASSAGE_S, HALF_PASSAGE_S, 120)
+        reports += voyage(A + number, times, abeam, cog=90.0)
+    legs = lanes.shipping_lane_network(points_of(spark, reports)).collect()
+    assert len({leg.lane_id for leg in legs}) == 1
+    assert median(leg.width_m for leg in legs) == pytest.approx(width_m, rel=0.2)
+
+
+@pytest.mark.parametrize(("junction", "before"), [("merge", True), ("split", False)])
+def test_a_branch_joins_or_leaves_the_main_lane_where_its_traffic_does(spark, junction, before):
+    branch = [
+        row
+        for row in lane_traffic(A + 100, 60.0, CENTRE)
+        if (row["latitude"] < CENTRE[0]) == before
+    ]
+    legs = lanes.shipping_lane_network(
+        points_of(spark, lane_traffic(A, 90.0, CENTRE) + branch)
+    ).collect()
+    assert len({leg.lane_id for leg in legs}) == 2
+    (leg,) = (leg for leg in legs if leg.junction)
+    assert leg.junction == junction and metres_between(
+        (leg.from_lat, leg.from_lon), CENTRE
+    ) < 10_000
+
+
+def test_a_racer_stands_out_among_fast_ferries(spark):
+    speeds = {A: 93.0} | {B + number: 31.0 for number in range(10)}
+    reports = [
+        row
+        for mmsi, sog in speeds.items()
+        for row in voyage(mmsi, range(0, int(60_000 / sog), 20), sog=sog)
+    ]
+    passages = normality.cell_passages(points_of(spark, reports))
+    scores = normality.score_segments(passages, normality.learn_norms(passages), in_norms=True)
+    (_, first, racer), (_, _, ferry), *_ = rows_of(scores, "rank_no", "mmsi", "speed_score")
+    assert first == A and racer > 0 > ferry
+
+
 def test_the_wrong_way_and_the_wrong_speed_rank_first(spark):
     times = range(-3000, 3000, 60)
     odd = voyage(A, times, cog=270.0) + voyage(B, times, cog=90.0, sog=22.0)
@@ -111,6 +155,24 @@ def test_smoothing_recovers_a_turning_vessel_from_noise_jumps_and_stale_position
     assert mean(abs(row.sog - 10) for row in rows) < 0.1
 
 
+def test_two_vessels_under_one_id_come_back_as_two_tracks(spark):
+    twins = voyage(A, range(0, 9000, 20)) + voyage(A, range(10, 9000, 20), (54.0, 12.0), cog=90.0)
+    smoothed = smoothing.smoothed_tracks(assign_tracks(points_of(spark, twins)), Noise())
+    by_track = smoothed.groupBy("track_no").agg(F.count("*"), F.bool_and(F.col("latitude") > 55))
+    assert rows_of(by_track) == [(1, 450, True), (2, 450, False)]
+
+
+def test_the_limited_context_of_a_slice_costs_under_a_metre(spark, monkeypatch):
+    chance, reports = random.Random(2), voyage(A, range(0, 15_000, 30))
+    for row in reports:
+        row["latitude"] += chance.gauss(0, 8) / 111_000
+    assigned = assign_tracks(points_of(spark, reports))
+    sliced = rows_of(smoothing.smoothed_tracks(assigned, Noise()), "ts", "latitude", "longitude")
+    monkeypatch.setattr(smoothing, "SLICE_S", 10**10)
+    whole = rows_of(smoothing.smoothed_tracks(assigned, Noise()), "ts", "latitude", "longitude")
+    assert max(metres_between(a[1:], b[1:]) for a, b in zip(sliced, whole, strict=True)) < 1
+
+
 def test_every_awkward_track_point_gets_an_estimate(spark, awkward_dir):
     smoothed = models.smoothed_tracks(spark, awkward_dir).dropna()
     sensible = smoothed.where("abs(latitude) <= 90 and abs(longitude) <= 180 and position_sd_m > 0")

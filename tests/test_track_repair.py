@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from bisect import bisect
 from collections import namedtuple
@@ -106,7 +107,7 @@ def kept_by_greedy_splitting(segment):
     return kept_by_greedy_splitting(segment[: cut + 1]) | kept_by_greedy_splitting(segment[cut:])
 
 
-def assert_well_thinned(thinned, points):
+def assert_well_thinned(thinned, points, allowance=1.2):
     rows = rows_of(thinned, *Fix._fields, "segment_no")
     expected, n_greedy = [], 0
     chosen = {row[:-1] for row in rows}
@@ -119,7 +120,7 @@ def assert_well_thinned(thinned, points):
         expected += [(*fix, number) for fix in kept]
         n_greedy += len(kept_by_greedy_splitting(segment))
     assert rows == expected
-    assert len(rows) <= 1.2 * n_greedy
+    assert len(rows) <= allowance * n_greedy
 
 
 def test_the_speed_filter_matches_the_loop(spark, awkward_dir, awkward_points):
@@ -150,6 +151,18 @@ def test_thinning_holds_its_bound_across_chunks_and_the_180th_meridian(long_trac
     assert_well_thinned(simplified_tracks(long_tracks, chunk_points=SMALL_CHUNKS), long_tracks)
 
 
+@pytest.mark.parametrize("bulge_m", [0, 80, 900])
+def test_the_ends_of_chunks_are_kept_only_where_the_bound_needs_them(spark, bulge_m):
+    """A vessel lies still for six chunks, or swings so slowly that no chunk alone shows it."""
+    fixes = [
+        (A, at(n * 60), *moved(CENTRE, 0, bulge_m * math.sin(n / 359 * math.pi)))
+        for n in range(360)
+    ]
+    points = frame(spark, fixes, "mmsi bigint, ts timestamp_ntz, latitude double, longitude double")
+    thinned = simplified_tracks(points, chunk_points=SMALL_CHUNKS)
+    assert_well_thinned(thinned, points, allowance=2 if bulge_m else 1)
+
+
 def test_chunks_stay_whole_across_small_batches(long_tracks, small_batches, monkeypatch):
     monkeypatch.setattr(chunks, "BATCH_POINTS", 20)
     shifts = F.explode(F.array(*(F.lit(10 * number) for number in range(6))))
