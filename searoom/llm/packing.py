@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from searoom.llm.arrays import cut_bytes, offsets_of
 from searoom.llm.columns import document_id, readable_text
-from searoom.llm.tokenizing import DocumentEncoder
+from searoom.llm.tokenizing import SMALL_BATCHES, DocumentEncoder
+from searoom.session import temporary_options
 
 MAX_LENGTH = 4096
 _PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -53,7 +54,9 @@ def pack_by_powers_of_two(
 
     pieces = docs.select(document_id(), readable_text()).mapInArrow(cut, _PIECE)
     sequences = pieces.withColumn("sequence_id", F.monotonically_increasing_id())
-    sequences.write.option("parquet.enable.dictionary", False).partitionBy("length").parquet(path)
+    with temporary_options(docs.sparkSession, SMALL_BATCHES):
+        writer = sequences.write.option("parquet.enable.dictionary", False)
+        writer.partitionBy("length").parquet(path)
     return docs.sparkSession.read.schema(sequences.schema).parquet(path).select(sequences.columns)
 
 

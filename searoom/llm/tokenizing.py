@@ -29,6 +29,8 @@ from searoom.llm.arrays import (
 # Ids are handed to Spark as binary values of this type, which NumPy reads without copying.
 ID_TYPE = np.dtype("<u4")
 BATCH_BYTES = 1 << 21
+# Session options under which Spark hands over no more text at once than is encoded at once.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES}
 LIBRARY_BYTES = 1 << 13
 CACHE_BITS = 21
 CACHED_BYTES = 23
