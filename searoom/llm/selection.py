@@ -1,4 +1,4 @@
-"""Applying verdicts, which are reached on narrow rows, to the documents themselves."""
+"""Choosing rows: samples of bounded size, and the documents that verdicts keep."""
 
 from __future__ import annotations
 
@@ -15,6 +15,15 @@ def text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
+def hash_sample(rows: DataFrame, key: str, n_rows: int, most: int, seed: int = 0) -> DataFrame:
+    """At most `most` of `n_rows` rows, chosen and ordered by a hash of their distinct `key`.
+
+    They are thinned before the limit, which would otherwise take `most` from every task.
+    """
+    lot = F.xxhash64(F.lit(seed), key)
+    return rows.where(F.pmod(lot, F.lit(max(n_rows, 1))) < 2 * most + 64).orderBy(lot).limit(most)
+
+
 def keep_rows(docs: DataFrame, verdicts: DataFrame, group: str) -> DataFrame:
     """One row of `docs` for each group that has a kept row.
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from searoom.llm.arrays import bounded_slices, flat_bytes
 from searoom.llm.columns import document_id, readable_text
-from searoom.primitives.ranks import top_rows
+from searoom.llm.selection import hash_sample
+from searoom.sources.scratch import materialize_counted
 from searoom.sources.tables import literal_table
 
 FOLDS = 5
@@ -49,9 +50,14 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: in
     """
     texts = docs.select(document_id(), readable_text())
     sizes = texts.groupBy("doc_id").agg(F.max(F.octet_length("text")).alias("size"))
-    labelled = sizes.join(usable_labels(labels), "doc_id")
-    drawn = sorted(top_rows(labelled, [F.xxhash64("doc_id")], max_rows, per=["label"]).collect())
-    classes = ([row for row in drawn if row.label == label] for label in (0, 1))
+    in_class = [F.col("label") == label for label in (0, 1)]
+    labelled, _, *counts = materialize_counted(
+        sizes.join(usable_labels(labels), "doc_id"), *map(F.count_if, in_class)
+    )
+    classes = [
+        hash_sample(labelled.where(own), "doc_id", count, max_rows).collect()
+        for own, count in zip(in_class, counts)
+    ]
 
     chosen: dict[int, int] = {}
     for row in filter(None, chain.from_iterable(zip_longest(*classes))):
@@ -61,7 +67,7 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: in
 
     wanted = F.broadcast(id_table(docs, list(chosen)))
     found = texts.join(wanted, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
-    rows = sorted(found.toLocalIterator(prefetchPartitions=True))
+    rows = sorted(found.collect())
     doc_ids = [row.doc_id for row in rows]
     return Sample(doc_ids, [row.text for row in rows], np.array([chosen[i] for i in doc_ids], int))
 
