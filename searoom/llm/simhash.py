@@ -8,7 +8,8 @@ joined: its remaining bits are cut into blocks in the same way, until every buck
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, repeat
@@ -23,9 +24,8 @@ from xxhash import xxh64_intdigest
 from searoom.llm.columns import document_id, text_bytes
 from searoom.llm.selection import keep_rows, text_hash
 from searoom.primitives.components import connected_components
-from searoom.primitives.joins import broadcast_if_small, lookup_join, sized_join
-from searoom.sources.scratch import materialize
-from searoom.sources.tables import literal_table
+from searoom.primitives.joins import lookup_join, sized_join
+from searoom.sources.scratch import materialize, materialize_counted
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -43,8 +43,8 @@ def near_duplicate_groups(
     """Per row: `doc_id`, `fingerprint` in hex, `component_id`, `component` and `text_hash`.
 
     Fingerprints link at `max_distance` differing bits or fewer, and a component is named after the
-    smallest doc id that links lead to. `component` is one of its fingerprints, which tells components
-    apart even where ids repeat. Equal fingerprints are merged before any join.
+    smallest doc id that links lead to. `component` is one of its fingerprints, which tells
+    components apart even where ids repeat. Equal fingerprints are merged before any join.
 
     Texts of any length are read whole. Null and empty ones have the fingerprint zero, which links
     like any other. Repeated rows stay repeated, a component with only null ids has a null id, other
@@ -126,7 +126,7 @@ class _Pattern:
     unequal: tuple[int, ...] = ()
 
     def refinements(self, max_distance: int) -> list[_Pattern]:
-        """Share the close pairs out by the first two blocks of the other bits that they agree in."""
+        """Share the close pairs out by the first two blocks of free bits that they agree in."""
         free = [1 << bit for bit in range(64) if not self.equal >> bit & 1]
         blocks = [sum(free[start :: max_distance + 2]) for start in range(max_distance + 2)]
         return [
@@ -150,43 +150,52 @@ def close_pairs(values: DataFrame, max_distance: int, max_bucket: int = MAX_BUCK
     found, bucket = [], ["pattern", "key"]
     rows, parents = values.withColumn("parent", F.lit(0)), {0: _Pattern()}
     while parents:
-        children = [(i, new) for i, old in parents.items() for new in old.refinements(max_distance)]
-        keyed = rows.join(_pattern_table(values, children), "parent").select(
-            "value", "pattern", F.col("value").bitwiseAND(F.col("equal")).alias("key"), "unequal"
-        )
+        keyed, patterns = _into_buckets(rows, parents, max_distance)
         sizes = keyed.groupBy(*bucket).count()
-        crowded = materialize(sizes.where(F.col("count") > max_bucket).select(*bucket))
-        # At most one row per pattern, however many buckets are crowded.
-        tally = dict(crowded.groupBy("pattern").count().collect())
-        parents = {number: children[number][1] for number in sorted(tally)}
+        crowded, n_crowded, refined = materialize_counted(
+            sizes.where(F.col("count") > max_bucket).select(*bucket), F.collect_set("pattern")
+        )
+        parents = {number: patterns[number] for number in sorted(refined)}
         if parents:
-            busy = sized_join(keyed, crowded, sum(tally.values()), bucket, "left_semi")
+            busy = sized_join(keyed, crowded, n_crowded, bucket, "left_semi")
             rows = materialize(busy.select("value", F.col("pattern").alias("parent")))
-            keyed = sized_join(keyed, crowded, sum(tally.values()), bucket, "left_anti")
-        most_blocks = max(len(pattern.unequal) for _, pattern in children)
-        found.append(_verified_pairs(keyed, max_distance, most_blocks))
+            keyed = sized_join(keyed, crowded, n_crowded, bucket, "left_anti")
+        found.append(_verified_pairs(keyed, patterns, max_distance))
     return reduce(DataFrame.union, found)
 
 
-def _pattern_table(like: DataFrame, children: Sequence[tuple[int, _Pattern]]) -> DataFrame:
-    def signed(mask: int) -> int:
-        return mask - (mask >> 63 << 64)
+def _into_buckets(
+    rows: DataFrame, parents: Mapping[int, _Pattern], max_distance: int
+) -> tuple[DataFrame, list[_Pattern]]:
+    """Each `value` once per refinement of its `parent`: that `pattern`'s number, and its `key`."""
+    families = {number: parent.refinements(max_distance) for number, parent in parents.items()}
+    patterns, children = [], {}
+    for number, family in families.items():
+        numbered = enumerate(family, start=len(patterns))
+        children[number] = [{"pattern": n, "equal": _signed(new.equal)} for n, new in numbered]
+        patterns += family
+    by_parent = _constant(children, "map<string, array<struct<pattern: int, equal: long>>>")
+    refined = rows.select("value", F.inline(by_parent[F.col("parent").cast("string")]))
+    return refined.withColumn("key", F.expr("value & equal")).drop("equal"), patterns
 
-    rows = [
-        (parent, number, signed(pattern.equal), [signed(block) for block in pattern.unequal])
-        for number, (parent, pattern) in enumerate(children)
-    ]
-    schema = "parent int, pattern int, equal long, unequal array<long>"
-    return broadcast_if_small(literal_table(like.sparkSession, rows, schema), len(rows))
 
-
-def _verified_pairs(keyed: DataFrame, max_distance: int, most_blocks: int) -> DataFrame:
+def _verified_pairs(keyed: DataFrame, patterns: Sequence[_Pattern], max_distance: int) -> DataFrame:
     """The pairs within buckets that are close enough and belong to the bucket's pattern."""
-    left = keyed.withColumnRenamed("value", "source")
-    right = keyed.select("pattern", "key", F.col("value").alias("target"))
+    left, right = (keyed.withColumnRenamed("value", end) for end in ("source", "target"))
     differing = F.col("source").bitwiseXOR(F.col("target"))
     conditions = [F.col("source") < F.col("target"), F.bit_count(differing) <= max_distance]
-    for place in range(most_blocks):
-        conditions.append(~differing.bitwiseAND(F.get("unequal", place)).eqNullSafe(0))
+    blocks = [[*map(_signed, pattern.unequal)] for pattern in patterns]
+    unequal = _constant(blocks, "array<array<long>>")[F.col("pattern")]
+    for place in range(max(map(len, blocks))):
+        conditions.append(~differing.bitwiseAND(F.get(unequal, place)).eqNullSafe(0))
     pairs = left.join(right.hint("merge"), ["pattern", "key"])
     return pairs.where(reduce(and_, conditions)).select("source", "target")
+
+
+def _signed(mask: int) -> int:
+    return mask - (mask >> 63 << 64)
+
+
+def _constant(nested: dict | list, kind: str) -> Column:
+    """A nested literal, passed to Spark in one piece."""
+    return F.from_json(F.lit(json.dumps(nested)), kind)
