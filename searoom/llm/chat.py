@@ -14,6 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from searoom.llm.columns import readable_text
+from searoom.primitives.joins import sized_join
+from searoom.sources.scratch import materialize_counted
+
 ESCAPE = "&"
 TURNS_PER_PART = 1024
 
@@ -106,7 +110,9 @@ class ChatTemplate:
             for old, new in replacements.items():
                 name, body = (F.replace(part, F.lit(old), F.lit(new)) for part in (name, body))
             head = F.concat(F.lit(self.opening), name, F.lit(self.separator))
-            turn = F.struct(head.alias("head"), body.alias("body"), F.lit(level).alias("escape_level"))
+            turn = F.struct(
+                head.alias("head"), body.alias("body"), F.lit(level).alias("escape_level")
+            )
             recovered = self.parse(F.concat(head, body, F.lit(self.closing)))
             attempts.append(F.when(recovered == source, turn))
         return F.coalesce(*attempts, F.raise_error("a turn does not survive rendering and parsing"))
@@ -127,12 +133,14 @@ def format_conversations(
     with a null number. A null `conv_id` is a conversation like any other. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    content = (F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct("turn", *content)))
+    entry = F.struct("turn", readable_text("role"), readable_text())
+    in_order = F.sort_array(F.collect_list(entry))
     rendered = F.transform(in_order, lambda turn: template.render_turn(turn.role, turn.text))
     part = F.floor(F.col("turn") / turns_per_part).alias("part")
     parts = turns.groupBy("conv_id", part).agg(rendered.alias("turns"))
-    pieces = F.transform("turns", lambda turn: F.concat(turn.head, turn.body, F.lit(template.closing)))
+    pieces = F.transform(
+        "turns", lambda turn: F.concat(turn.head, turn.body, F.lit(template.closing))
+    )
     return parts.select(
         "conv_id",
         "part",
@@ -149,19 +157,24 @@ def _loss_spans(turns: Column, template: ChatTemplate) -> Column:
         start, length = done.chars + F.length(turn.head), F.length(turn.body)
         more = F.array_append(done.spans, F.struct(start.alias("start"), length.alias("length")))
         spans = F.when(turn.head == trained_head, more).otherwise(done.spans)
-        return F.struct((start + length + len(template.closing)).alias("chars"), spans.alias("spans"))
+        return F.struct(
+            (start + length + len(template.closing)).alias("chars"), spans.alias("spans")
+        )
 
     no_spans = F.array().cast("array<struct<start:int,length:int>>")
     nothing = F.struct(F.lit(0).alias("chars"), no_spans.alias("spans"))
     return F.aggregate(turns, nothing, advance).spans
 
 
-def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def conversation_digests(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
     """What a reader recovers from formatted conversations, in a form to check against the source.
 
     Per conversation: `n_turns`; `turns_sha256` over each role and text, both closed by a line feed;
     `loss_chars` and `loss_sha256` of the unescaped text under the mask; and `formatted_chars`.
-    SHA-256 cannot be computed in parts, so here a conversation must fit one task.
+    SHA-256 cannot be computed in parts, so the few conversations of several parts are gathered, and
+    each of them must fit one task.
     """
     text = F.col("text")
     masked = F.transform(
@@ -169,27 +182,35 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate = ChatTemp
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     parts = formatted.withColumn("turns", template.parse(text)).select(
-        "conv_id",
-        F.size("turns").alias("n_turns"),
-        F.length(text).alias("chars"),
-        F.struct(
-            F.isnull("part"),
-            "part",
-            F.array_join(lines, "").alias("lines"),
-            F.array_join(masked, "").alias("masked"),
-        ).alias("content"),
-    )
-    whole = parts.groupBy("conv_id").agg(
-        F.sum("n_turns").alias("n_turns"),
-        F.sum("chars").alias("formatted_chars"),
-        F.sort_array(F.collect_list("content")).alias("content"),
+        F.struct("conv_id").alias("key"),
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length(text).cast("long").alias("formatted_chars"),
+        F.array_join(lines, "").alias("lines"),
+        F.array_join(masked, "").alias("masked"),
     )
-    loss = F.array_join("content.masked", "")
-    return whole.select(
-        "conv_id",
+    return _join_parts(parts).select(
+        "key.conv_id",
         "n_turns",
-        F.sha2(F.array_join("content.lines", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("masked").cast("long").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
         "formatted_chars",
     )
+
+
+def _join_parts(parts: DataFrame) -> DataFrame:
+    """One row per conversation. Those of a single part are not shuffled again."""
+    sizes = parts.groupBy("key").count()
+    long, n_long = materialize_counted(sizes.where(F.col("count") > 1).select("key"))
+    if not n_long:
+        return parts
+
+    def in_order(name: str) -> Column:
+        pieces = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", name)))
+        return F.array_join(pieces[name], "").alias(name)
+
+    single, several = (sized_join(parts, long, n_long, ["key"], how) for how in ("anti", "semi"))
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    joined = several.groupBy("key").agg(*sums, in_order("lines"), in_order("masked"))
+    return single.drop("part").unionByName(joined)

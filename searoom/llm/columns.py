@@ -16,9 +16,9 @@ def text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
-def readable_text() -> Column:
-    """`text`, with null as empty and with U+FFFD in place of bytes that are not UTF-8."""
-    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
+def readable_text(name: str = "text") -> Column:
+    """A text column, with null as empty and with U+FFFD in place of bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name)
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
