@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +34,9 @@ class Vectors:
         _, exponents = np.frexp(np.abs(values).max(axis=1, keepdims=True))
         return cls(rows["vec_id"].to_numpy(), np.ldexp(values, -exponents))
 
+    def __getitem__(self, which: slice | np.ndarray) -> Vectors:
+        return Vectors(self.ids[which], self.values[which])
+
     @property
     def lengths(self) -> np.ndarray:
         """The Euclidean length of each vector."""
@@ -53,18 +57,25 @@ def nearest_in_block(queries: Vectors, block: Vectors, k: int) -> pa.Table:
     found, units = [MATCH.empty_table()], block.units.T
     step = max(1, SCORES_PER_STEP // max(len(block.ids), 1))
     for low in range(0, len(queries.ids) if len(block.ids) else 0, step):
-        some = Vectors(queries.ids[low : low + step], queries.values[low : low + step])
+        some = queries[low : low + step]
         rough = np.where(some.ids[:, None] == block.ids, -np.inf, some.units @ units)
         kth = np.partition(rough, -min(k, len(block.ids)), axis=1)[:, -min(k, len(block.ids)), None]
         asking, answering = np.nonzero((rough >= kth - ROUNDING) & (rough > -np.inf))
         scores = _cosines(some, asking, block, answering)
-        order = np.lexsort((block.ids[answering], -scores, asking))
-        best = order[np.arange(len(order)) - np.searchsorted(asking, asking) < k]
-        matches = [some.ids[asking[best]], block.ids[answering[best]], scores[best]]
-        found.append(pa.table(matches, schema=MATCH))
+        matches = pa.table([some.ids[asking], block.ids[answering], scores], schema=MATCH)
+        found.append(best_matches([matches], k))
     return pa.concat_tables(found)
 
 
+def best_matches(tables: Iterable[pa.Table], k: int) -> pa.Table:
+    """Of some tables of matches, the `k` best of each query."""
+    matches = pa.concat_tables([MATCH.empty_table(), *tables])
+    query_ids, vec_ids, scores = (column.to_numpy() for column in matches.columns)
+    order = np.lexsort((vec_ids, -scores, query_ids))
+    ranks = np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order])
+    return matches.take(order[ranks < k])
+
+
 def _cosines(left: Vectors, lefts: np.ndarray, right: Vectors, rights: np.ndarray) -> np.ndarray:
     products = np.empty(len(lefts))
     for low in range(0, len(lefts), PAIRS_PER_STEP):

@@ -10,21 +10,27 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from searoom.llm.cosine import Vectors, nearest_in_block
+from searoom.llm.arrays import bounded_slices
+from searoom.llm.cosine import Vectors, best_matches, nearest_in_block
 from searoom.llm.kmeans_tree import KMeansTree
-from searoom.primitives.joins import broadcast_if_small
+from searoom.llm.selection import hash_sample
+from searoom.primitives.joins import broadcast_if_small, sized_join
 from searoom.primitives.ranks import top_rows
-from searoom.sources.scratch import materialize
+from searoom.sources.scratch import materialize, materialize_counted
 from searoom.sources.tables import literal_table
 
 MIN_SAMPLE_PER_LEAF = 8
+_VECTOR = "vec_id long, embedding array<double>"
+_ROUTE = pa.list_(pa.struct({"bundle": pa.int32(), "leaves": pa.list_(pa.int32())}))
 _MATCH = "query_id long, vec_id long, score double"
 
 
@@ -59,11 +65,12 @@ class VectorIndex:
     @classmethod
     def build(cls, vectors: DataFrame, settings: TreeSettings = TreeSettings()) -> VectorIndex:
         """Index rows of `vec_id` and `embedding`; see `usable_vectors` for odd rows."""
-        vectors = materialize(usable_vectors(vectors))
+        vectors = usable_vectors(vectors)
         n_rows, longest = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
         dimensions = longest or 1
         most = max(1, settings.sample_values // dimensions)
-        sample = _sample(vectors, n_rows, most, dimensions, settings.seed)
+        drawn = hash_sample(vectors, "vec_id", n_rows, most, settings.seed)
+        sample = Vectors.of(drawn.toArrow(), dimensions)
         leaf_size = max(MIN_SAMPLE_PER_LEAF, settings.leaf_rows * len(sample.ids) / max(n_rows, 1))
         tree = KMeansTree.fit(sample.units, leaf_size, settings.branching, settings.seed)
 
@@ -72,7 +79,7 @@ class VectorIndex:
                 leaves = tree.leaves_of(Vectors.of(batch, dimensions).units)
                 yield batch.append_column("leaf", pa.array(leaves))
 
-        rows = materialize(vectors.mapInArrow(file, "vec_id long, embedding array<double>, leaf int"))
+        rows = materialize(vectors.mapInArrow(file, f"{_VECTOR}, leaf int"))
         return cls(tree, rows, dict(rows.groupBy("leaf").count().collect()), settings)
 
     @property
@@ -87,10 +94,12 @@ class VectorIndex:
         calibrated `leaf_visits`. A query never matches its own id, and ties go to the smaller id.
         Queries must not be longer than the indexed vectors. No queries or no rows give no result.
         """
-        queries = materialize(usable_vectors(queries if self.leaf_sizes else queries.limit(0)))
-        visits = self.calibrate(queries, k)
-        probes = materialize(self._probes(queries, visits, k))
-        return _best(self._scan_leaves(probes, k), k).withColumn("leaf_visits", F.lit(visits))
+        queries = usable_vectors(queries if self.leaf_sizes else queries.limit(0))
+        # Of equal vectors, only the k + 1 with the smallest ids can be among anybody's nearest.
+        index = replace(self, rows=_first_rows(self.rows, k + 1, per="embedding", by="vec_id"))
+        visits = index.calibrate(queries, k)
+        probes = materialize(index._probes(queries, visits, k))
+        return _best(index._scan_leaves(probes, k), k).withColumn("leaf_visits", F.lit(visits))
 
     def brute_force(self, queries: Vectors, k: int) -> DataFrame:
         """The true neighbours of a few queries, from one pass over all rows in blocks."""
@@ -108,7 +117,8 @@ class VectorIndex:
         A visited leaf is searched exactly, so a true neighbour is found if its leaf is visited.
         """
         most, seed = self.settings.calibration_queries, self.settings.seed + 1
-        sample = _sample(queries, queries.count(), most, self.dimensions, seed)
+        drawn = hash_sample(queries, "vec_id", queries.count(), most, seed)
+        sample = Vectors.of(drawn.toArrow(), self.dimensions)
         truth = broadcast_if_small(self.brute_force(sample, k), most * k)
         leaves = self.rows.join(truth, "vec_id").groupBy("query_id").agg(F.collect_list("leaf"))
         wanted = dict(leaves.collect())
@@ -119,9 +129,21 @@ class VectorIndex:
             visits += 1
         return visits
 
+    @cached_property
+    def _bundle_of(self) -> dict[int, int]:
+        """Neighbouring leaves that fit one block form a bundle, which a query is sent to once."""
+        leaves = sorted(self.leaf_sizes)
+        sizes = np.array([self.leaf_sizes[leaf] for leaf in leaves], np.int64)
+        parts = enumerate(bounded_slices(sizes, self.settings.block_rows))
+        return {leaf: bundle for bundle, part in parts for leaf in leaves[part]}
+
     def _probes(self, queries: DataFrame, visits: int, k: int) -> DataFrame:
-        """Each query with its `leaves`: the first `visits`, and more if they hold too few rows."""
-        tree, sizes, dimensions = self.tree, self.leaf_sizes, self.dimensions
+        """Each query once per `bundle` with its `leaves` there.
+
+        It visits its first `visits` leaves, and more if those hold too few rows.
+        """
+        tree, sizes, bundle_of = self.tree, self.leaf_sizes, self._bundle_of
+        dimensions = self.dimensions
 
         def choose(unit: np.ndarray) -> list[int]:
             leaves, held = [], 0
@@ -134,41 +156,56 @@ class VectorIndex:
 
         def traverse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                chosen = [choose(unit) for unit in Vectors.of(batch, dimensions).units]
-                yield batch.append_column("leaves", pa.array(chosen, pa.list_(pa.int32())))
-
-        return queries.mapInArrow(traverse, "vec_id long, embedding array<double>, leaves array<int>")
+                routes = [
+                    [
+                        (bundle, [*own])
+                        for bundle, own in groupby(sorted(choose(unit)), bundle_of.get)
+                    ]
+                    for unit in Vectors.of(batch, dimensions).units
+                ]
+                yield batch.append_column("route", pa.array(routes, _ROUTE))
+
+        schema = f"{_VECTOR}, route array<struct<bundle: int, leaves: array<int>>>"
+        return queries.mapInArrow(traverse, schema).select("vec_id", "embedding", F.inline("route"))
 
     def _scan_leaves(self, probes: DataFrame, k: int) -> DataFrame:
-        """The best matches of each query in each block of the leaves that it visits.
+        """The best matches of each query in each block of the bundles that it visits.
 
-        A leaf's rows and its visitors are both dealt into blocks, and each block of the one meets
+        A bundle's rows and its visitors are both dealt into blocks, and each block of the one meets
         each block of the other in a group of its own.
         """
-        dimensions, limit = self.dimensions, self.settings.block_rows
-        visitors = probes.select("vec_id", "embedding", F.explode("leaves").alias("leaf"))
-        counts = [
-            (leaf, math.ceil(n_queries / limit), math.ceil(self.leaf_sizes[leaf] / limit))
-            for leaf, n_queries in visitors.groupBy("leaf").count().collect()
-        ]
-        grid = literal_table(probes.sparkSession, counts, "leaf int, query_block int, row_block int")
-
-        def blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-            dealt = F.pmod(F.hash("vec_id"), F.col(own))
+        dimensions, bundles = self.dimensions, list(self._bundle_of.items())
+        homes = literal_table(probes.sparkSession, bundles, "leaf int, bundle int")
+        rows = sized_join(self.rows, homes, len(bundles), ["leaf"])
+        n_blocks = F.ceil(F.count("*") / self.settings.block_rows)
+        grid = probes.groupBy("bundle").agg(n_blocks.alias("query_block"))
+        grid = materialize(
+            grid.join(rows.groupBy("bundle").agg(n_blocks.alias("row_block")), "bundle")
+        )
+
+        def blocks(side: DataFrame, own: str, other: str) -> GroupedData:
+            dealt = F.pmod(F.xxhash64("vec_id"), F.col(own))
             copied = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-            sized = rows.join(broadcast_if_small(grid, len(counts)), "leaf")
-            return sized.withColumn(own, dealt).withColumn(other, copied)
+            sized = sized_join(side, grid, len(bundles), ["bundle"])
+            return sized.withColumn(own, dealt).withColumn(other, copied).groupBy(*grid.columns)
 
-        def scan(queries: pa.Table, rows: pa.Table) -> pa.Table:
-            return nearest_in_block(Vectors.of(queries, dimensions), Vectors.of(rows, dimensions), k)
+        def scan(queries: pa.Table, block: pa.Table) -> pa.Table:
+            asking, answering = (Vectors.of(side, dimensions) for side in (queries, block))
+            leaves, own = queries["leaves"].combine_chunks(), block["leaf"].to_numpy()
+            visitors = leaves.value_parent_indices().to_numpy()
+            visited = leaves.flatten().to_numpy()
+            by_leaf = (
+                nearest_in_block(asking[visitors[visited == leaf]], answering[own == leaf], k)
+                for leaf in np.unique(visited)
+            )
+            return best_matches(by_leaf, k)
 
-        asking = blocks(visitors, "query_block", "row_block").groupBy(*grid.columns)
-        answering = blocks(self.rows, "row_block", "query_block").groupBy(*grid.columns)
-        return asking.cogroup(answering).applyInArrow(scan, _MATCH)
+        visiting = blocks(probes, "query_block", "row_block")
+        return visiting.cogroup(blocks(rows, "row_block", "query_block")).applyInArrow(scan, _MATCH)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """The `vec_id` and `embedding` of the rows that have a direction; other columns are ignored.
+    """Just the `vec_id` and `embedding` of the rows that have a direction, backed by files.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or that hold a null
     or non-finite component. Of rows that share an id, the least vector stands for all.
@@ -180,15 +217,22 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
     usable = F.forall(embedding, is_finite) & F.exists(embedding, lambda value: value != 0)
     rows = vectors.where(F.col("vec_id").isNotNull() & usable)
-    by_id = rows.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    return by_id.agg(F.min(embedding).alias("embedding"))
-
-
-def _sample(vectors: DataFrame, n_rows: int, most: int, dimensions: int, seed: int) -> Vectors:
-    """At most `most` vectors, chosen by a hash of the id. Few more than these are ever shuffled."""
-    lot = F.xxhash64(F.lit(seed), "vec_id")
-    thinned = vectors.where(F.pmod(lot, F.lit(max(n_rows, 1))) < 2 * most)
-    return Vectors.of(thinned.orderBy(lot).limit(most).toArrow(), dimensions)
+    typed = rows.select(F.col("vec_id").cast("long").alias("vec_id"), embedding.alias("embedding"))
+    return _first_rows(materialize(typed), 1, per="vec_id", by="embedding")
+
+
+def _first_rows(rows: DataFrame, most: int, per: str, by: str) -> DataFrame:
+    """The first `most` rows for each value of `per`. Only values that have more are shuffled."""
+    hashed = rows.withColumn("hash", F.xxhash64(per))
+    sizes = hashed.groupBy("hash").count()
+    frequent, count = materialize_counted(sizes.where(F.col("count") > most).select("hash"))
+    if not count:
+        return rows
+    rare, repeated = (
+        sized_join(hashed, frequent, count, ["hash"], how) for how in ("anti", "semi")
+    )
+    firsts = materialize(top_rows(repeated, [by], most, per=[per]))
+    return rare.select(rows.columns).union(firsts.select(rows.columns))
 
 
 def _walk(tree: KMeansTree, leaf_sizes: dict[int, int], unit: np.ndarray) -> Iterator[int]:
