@@ -129,7 +129,9 @@ class TextCnn:
             responses = self._convolve(self._embed(words[:, low : high + self.span - 1]))
             peaks = np.maximum.reduceat(responses, np.maximum(bounds[met] - low, 0), axis=1)
             pooled[:, met] = np.maximum(pooled[:, met], peaks)
-        return sigmoid(np.maximum(pooled.T + self.filter_bias, 0) @ self.weights + self.bias)
+        hidden = np.maximum(pooled + self.filter_bias[:, None], 0)
+        # Summed filter by filter, since a matrix product rounds by a text's place in the batch.
+        return sigmoid(sum(hidden * self.weights[:, None]) + self.bias)
 
     def _words(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The embedding rows of every word, and the number of words of each text."""
