@@ -84,4 +84,6 @@ def search_then_chart(raw: DataFrame, output_dir: str, settings: Settings = DEFA
     spark = raw.sparkSession
     if run_search(raw, output_dir, settings).summary:
         result_files.require_case_files(spark, output_dir)
-    return prepare_charts(*result_files.read_cases(spark, output_dir), output_dir).drop("case_id")
+    # Either file is read by one task anyway. Saying so spares every later step its shuffle.
+    summary, tracks = (rows.coalesce(1) for rows in result_files.read_cases(spark, output_dir))
+    return prepare_charts(summary, tracks, output_dir).drop("case_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searoom.functions.columns import holds
+from searoom.functions.columns import evaluated_once, holds
 from searoom.functions.geo import destination, point, signed_angle
 from searoom.functions.times import seconds_between
 from searoom.operators.encounters import VESSEL_PAIR, vessel_windows
@@ -127,7 +127,8 @@ def _steering_situations(episodes: DataFrame, valid: DataFrame) -> DataFrame:
     first, second, situation = F.col("bearing_1"), F.col("bearing_2"), F.col("situation")
     same_side = (situation == "crossing") & (_is_to_starboard(first) == _is_to_starboard(second))
     passing = F.when(same_side | (is_astern(first) & is_astern(second)), "passing")
-    aligned = last_sightings(episodes, valid).withColumns({side: advanced(side) for side in "ab"})
+    both = evaluated_once(*(advanced(vessel).alias(vessel) for vessel in "ab"))
+    aligned = last_sightings(episodes, valid).select(*EPISODE_KEY, both)
     return judge_situation(aligned).withColumn("situation", F.coalesce(passing, situation))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.functions import rules
-from searoom.functions.columns import any_of, greatest_by
+from searoom.functions.columns import any_of, evaluated_once, greatest_by
 from searoom.functions.geo import distance_m, initial_bearing, point
 from searoom.functions.times import epoch_seconds, from_epoch_seconds, seconds_between, time_bucket
 from searoom.operators.encounters import VESSEL_PAIR, midpoint, vessel_windows
@@ -203,10 +203,10 @@ def judge_situation(sightings: DataFrame) -> DataFrame:
         .when(ahead[0] & ahead[1], "head_on")
         .otherwise("crossing")
     )
-    bearings = {"bearing_1": relative_bearing("a", "b"), "bearing_2": relative_bearing("b", "a")}
-    return sightings.withColumns(bearings).select(
-        *EPISODE_KEY, *bearings, situation.alias("situation")
+    bearings = evaluated_once(
+        relative_bearing("a", "b").alias("bearing_1"), relative_bearing("b", "a").alias("bearing_2")
     )
+    return sightings.select(*EPISODE_KEY, bearings).withColumn("situation", situation)
 
 
 def rescue_responses(

@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from searoom.functions.columns import total
+from searoom.functions.columns import holds, total
 from searoom.functions.times import time_bucket
 from searoom.primitives.copies import spread
 from searoom.sources.scratch import materialize, materialize_counted
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 << 20
+# So few ids are excluded by a filter, which unlike a broadcast is not built anew for every action.
+MAX_LISTED_IDS = 200
 LOOKUP_SALTS = 16
 # A key is crowded if it makes more pairs than one with this many rows on both sides.
 MAX_ROWS_PER_KEY = 1_000
@@ -34,8 +36,11 @@ def lookup_join(
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
     lookup, n_rows, n_bytes = materialize_counted(lookup, total(_row_bytes(lookup)))
-    if not n_rows and how == "left_anti":
-        return rows.select(*keys, *rows.drop(*keys).columns)
+    is_id_filter = how == "left_anti" and lookup.select(*keys).dtypes == [(keys[0], "bigint")]
+    if is_id_filter and n_rows <= MAX_LISTED_IDS:
+        listed = [key for (key,) in lookup.select(*keys).collect()] if n_rows else []
+        unlisted = rows.where(~holds(F.col(keys[0]).isin(listed)))
+        return unlisted.select(*keys, *rows.drop(*keys).columns)
     if n_bytes > MAX_BROADCAST_BYTES:
         return _salted_join(rows, lookup, keys, how)
     return sized_join(rows, lookup, n_rows, keys, how)

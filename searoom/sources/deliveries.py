@@ -67,8 +67,8 @@ def deliver_csv_files(
     """
     layout = ["piece", "file_name"]
     pieces = lines.withColumn("piece", F.floor(F.col("line_no") / lines_per_piece))
-    first_lines = pieces.where(F.col("line_no") == 1).drop("line_no").distinct()
-    headers = pieces.select(*layout).distinct().join(first_lines, layout, "left").fillna(HEADER)
+    own_header = F.max(F.when(F.col("line_no") == 1, F.col("line_text")))
+    headers = pieces.groupBy(*layout).agg(F.coalesce(own_header, F.lit(HEADER)).alias("line_text"))
     contents = pieces.where(F.col("line_no") != 1).unionByName(headers, allowMissingColumns=True)
     (
         spread(contents, *layout)
