@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from searoom.llm.arrays import MIXERS, ranges, to_slots
 from searoom.llm.text_blocks import TextBlock, runs, text_blocks
-from searoom.llm.training import Sample, draw_sample, score_column, sigmoid
+from searoom.llm.training import Sample, SampleBounds, draw_sample, score_column, sigmoid
 
 DEFAULT_THRESHOLD = 0.3
 DITTO = 1
@@ -75,16 +75,15 @@ class QualityFilter:
 def fit_quality_filter(
     docs: DataFrame,
     labels: DataFrame,
-    max_rows: int = 6_000,
-    max_bytes: int = 12 << 20,
+    bounds: SampleBounds = SampleBounds(rows=6_000, total_bytes=12 << 20),
     settings: SubwordSettings = SubwordSettings(),
 ) -> QualityFilter:
     """Learn from documents (`doc_id`, `text`) and labels (`doc_id`, `label`: 1 if good).
 
-    The model is fitted on at most `max_rows` documents and `max_bytes` of text. Without any
-    labelled document, every score is one half.
+    The model is fitted on a sample within `bounds`. Without any labelled document, every score is
+    one half.
     """
-    return train(draw_sample(docs, labels, max_rows, max_bytes), settings)
+    return train(draw_sample(docs, labels, bounds), settings)
 
 
 def train(sample: Sample, settings: SubwordSettings) -> QualityFilter:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from searoom.functions.columns import total
 from searoom.llm.columns import document_id, spare_name
 from searoom.llm.text_cnn import CnnSettings, TextCnn
-from searoom.llm.training import draw_sample, id_table, score_column, usable_labels
+from searoom.llm.training import SampleBounds, draw_sample, id_table, score_column, usable_labels
 from searoom.primitives.joins import broadcast_if_small
 from searoom.sources.scratch import materialize
 
@@ -54,18 +54,17 @@ class ToxicityFilter:
 def fit_toxicity_filter(
     docs: DataFrame,
     labels: DataFrame,
-    max_rows: int = 10_000,
-    max_bytes: int = 24 << 20,
+    bounds: SampleBounds = SampleBounds(rows=10_000, total_bytes=24 << 20),
     settings: CnnSettings = CnnSettings(),
 ) -> ToxicityFilter:
     """Learn from documents (`doc_id`, `text`, `lang`) and labels (`doc_id`, `label`: 1 if toxic).
 
-    The network is fitted on at most `max_rows` documents and `max_bytes` of text. The thresholds
-    come from all the other labelled documents, which are scored where they lie.
+    The network is fitted on a sample within `bounds`. The thresholds come from all the other
+    labelled documents, which are scored where they lie.
     """
     labels = materialize(usable_labels(labels))
     fittable = labels.where(F.pmod(F.hash("doc_id"), F.lit(CALIBRATION_SHARE)) != 0)
-    sample = draw_sample(docs, fittable, max_rows, max_bytes)
+    sample = draw_sample(docs, fittable, bounds)
     network = TextCnn(sample.texts, sample.labels, settings)
 
     unseen = labels.join(F.broadcast(id_table(docs, sample.doc_ids)), "doc_id", "left_anti")

@@ -21,6 +21,18 @@ FOLDS = 5
 SCORING_BYTES = 1 << 22
 
 
+@dataclass(frozen=True)
+class SampleBounds:
+    """The most documents in a training sample, the most bytes of text, and the most in one text.
+
+    Longer texts would slow down every step that they take part in. They are scored all the same.
+    """
+
+    rows: int
+    total_bytes: int
+    text_bytes: int = 256 << 10
+
+
 @dataclass(frozen=True)
 class Sample:
     """Whole texts with their ids and their labels, 0 or 1."""
@@ -41,8 +53,8 @@ def usable_labels(labels: DataFrame) -> DataFrame:
     return known.groupBy(document_id()).agg(F.max(F.col("label").cast("int")).alias("label"))
 
 
-def draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Sample:
-    """Fetch at most `max_rows` labelled documents with at most `max_bytes` of text in all.
+def draw_sample(docs: DataFrame, labels: DataFrame, bounds: SampleBounds) -> Sample:
+    """Fetch as many labelled documents as the bounds allow.
 
     The classes take turns, so a rare one is not crowded out, and within a class a hash of the id
     decides. The choice is made on sizes alone; only the chosen texts are moved. Of rows that share
@@ -55,15 +67,15 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: in
         sizes.join(usable_labels(labels), "doc_id"), *map(F.count_if, in_class)
     )
     classes = [
-        hash_sample(labelled.where(own), "doc_id", count, max_rows).collect()
+        hash_sample(labelled.where(own), "doc_id", count, bounds.rows).collect()
         for own, count in zip(in_class, counts)
     ]
 
-    chosen: dict[int, int] = {}
+    chosen, room = {}, bounds.total_bytes
     for row in filter(None, chain.from_iterable(zip_longest(*classes))):
-        if row.size <= max_bytes and len(chosen) < max_rows:
+        if row.size <= min(room, bounds.text_bytes) and len(chosen) < bounds.rows:
             chosen[row.doc_id] = row.label
-            max_bytes -= row.size
+            room -= row.size
 
     wanted = F.broadcast(id_table(docs, list(chosen)))
     found = texts.join(wanted, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))

@@ -13,7 +13,7 @@ import pytest
 from searoom.llm import quality, queries, text_blocks, text_cnn
 from searoom.llm.text_cnn import CnnSettings, TextCnn
 from searoom.llm.toxicity import ToxicityFilter, calibrate_thresholds, fit_toxicity_filter
-from searoom.llm.training import Sample, draw_sample
+from searoom.llm.training import Sample, SampleBounds, draw_sample
 from tests.builders import frame, rows_of
 from tests.llm.corpora import documents, odd_documents, prose, sample_rows
 
@@ -114,7 +114,11 @@ def test_a_sample_keeps_its_bounds_and_favours_the_rare_class(spark):
     docs = documents(spark, [*((i, "x" * 10) for i in range(100)), (100, "x" * 999), (0, "y" * 10)])
     rows = [*((i, int(i < 5 or i == 100)) for i in range(101)), (None, 1), (7, None), (8, 2)]
     labels = frame(spark, rows, LABELS)
-    by_rows, by_bytes = draw_sample(docs, labels, 8, 500), draw_sample(docs, labels, 99, 205)
+    by_rows, by_bytes, by_text = (
+        draw_sample(docs, labels, SampleBounds(*bounds))
+        for bounds in ((8, 500), (99, 205), (999, 9999, 998))
+    )
+    assert by_text.doc_ids == list(range(100))
     assert len(by_rows.texts) == 8 and by_rows.labels.sum() >= 3
     assert len(by_bytes.texts) == 20 and by_bytes.doc_ids[:5] == [0, 1, 2, 3, 4]
     assert by_bytes.texts[0] == "y" * 10
