@@ -105,3 +105,10 @@ def test_odd_rows_and_an_endless_conversation(spark, turns_per_part):
 def test_an_ambiguous_template_is_refused(changes):
     with pytest.raises(ValueError, match="control string"):
         ChatTemplate(**changes)
+
+
+def test_formatting_takes_one_shuffle_and_no_python(spark, capsys):
+    turns = frame(spark, [(1, 0, "user", "a"), (2, 0, "user", "b")], TURNS)
+    conversation_digests(format_conversations(turns)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas", plan)

@@ -152,3 +152,10 @@ def test_rows_that_tie_in_id_and_text_leave_the_same_one_in_any_order(spark):
     kept = [rows_of(drop_exact_copies(docs.orderBy(way("source")))) for way in (F.asc, F.desc)]
     assert kept[0] == kept[1]
     assert sorted(text.lower() for _, text, _ in kept[0]) == ["other", "same"]
+
+
+def test_pairs_come_from_an_equi_join_on_blocks(spark, capsys):
+    simhash.close_pairs(spark.range(50).toDF("value"), 2).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"SortMergeJoin \[pattern#\w+, key#\w+\]", plan)
+    assert len(re.findall("Join|Cartesian", plan)) == 1
