@@ -133,7 +133,9 @@ def test_an_episode_ends_after_more_than_ten_minutes(spark):
 def test_tracks_reach_exactly_ten_minutes_either_way(spark):
     reports = voyage(A, [-601, -600, 600, 601]) + voyage(B, [0]) + voyage(C, [0])
     event = encounters.closest_encounter(candidates_of(spark, meeting(A, B)))
-    tracks = encounters.extract_tracks(cleaning.valid_reports(raw(spark, reports)), event)
+    valid = cleaning.valid_reports(raw(spark, reports))
+    tracks = encounters.extract_tracks(valid, event)
+    assert rows_of(encounters.event_tracks(valid, event.first())) == rows_of(tracks)
     assert rows_of(tracks, "mmsi", "ts") == [(A, at(-600)), (A, at(600)), (B, at(0))]
 
 

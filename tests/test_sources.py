@@ -168,6 +168,21 @@ def test_a_stored_result_can_be_measured_and_freed(spark):
     assert not Files(spark).exists(stored.inputFiles()[0])
 
 
+def test_a_draft_takes_a_used_name_also_where_a_plain_rename_refuses(spark, tmp_path, monkeypatch):
+    files = Files(spark)
+    locate = files._locate
+
+    def like_hdfs(path):
+        system, location = locate(path)
+        return Mock(rename=lambda *_: False, getUri=system.getUri), location
+
+    monkeypatch.setattr(files, "_locate", like_hdfs)
+    for name in ("draft", "result"):
+        (tmp_path / name).write_text(name)
+    files.put_in_place(f"{tmp_path}/draft", f"{tmp_path}/result")
+    assert [(file.name, file.read_text()) for file in tmp_path.iterdir()] == [("result", "draft")]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

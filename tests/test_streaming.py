@@ -154,6 +154,12 @@ def test_a_backlog_runs_as_many_batches_and_leaves_state_of_a_few_days(spark, tm
     assert spark.read.format("statestore").load(str(checkpoint)).count() <= 5
 
 
+def test_a_backlog_in_the_wrong_order_is_not_skipped_in_silence(spark, tmp_path, caplog):
+    job = UniqueReports(spark, f"{tmp_path}/job", Settings(stream_batch_bytes=1))
+    job.run(backlog(tmp_path / "feed", [[report(A, day * DAY)] for day in (8, 9, 0)]))
+    assert job.result().count() == 2 and "1 rows were skipped" in caplog.text
+
+
 def test_speed_alerts_write_each_fix_once_and_keep_few_old_versions(spark, tmp_path):
     hours = [[report(A, hour * 3600 + n) for n in range(20)] for hour in (0, 1, 2, 96, 97, 98)]
     hours[1][0] |= {"latitude": 56.0}

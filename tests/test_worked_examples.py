@@ -5,12 +5,14 @@ A query and its SQL can share a mistake. These answers come from neither. All in
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 from itertools import product
 
 import pytest
 
 from searoom.plans.catalogue import all_queries
+from searoom.sources.tables import REPORT_FIELDS
 from tests.background import started_for
 from tests.builders import (
     CENTRE,
@@ -482,25 +484,93 @@ def approach_warning_backtest():
     return reports(announced, averted, sudden), rows
 
 
+@example
+def field_quality_profile():
+    rows = [
+        report(sog=102.2, cog=360.0, heading=511.0, imo="Unknown", callsign=" "),
+        report(5, sog=102.3, latitude=91.0, longitude=math.nan, ts_text="x", ship_type="Undefined"),
+    ]
+    missing = {"rot": 2, "heading": 1, "imo": 2, "callsign": 1, "longitude": 1, "ship_type": 1}
+    invalid = ("ts_text", "mmsi", "latitude", "sog", "cog", "heading")
+    counts = [(name, 2, missing.get(name, 0), name in invalid) for name in sorted(REPORT_FIELDS)]
+    return reports(rows), [(TODAY, *row) for row in counts]
+
+
+@example
+def vessel_activity():
+    far = north(9000)
+    track = [report(A, 0, sog=0.0, vessel_name=None), report(A, 60, sog=2.0), report(A, 61, far)]
+    return reports(track, report(B, vessel_name=None, navigational_status="Moored")), [
+        (A, f"VESSEL {A}", 3, 1, at(0), *CENTRE, at(61), *far, 1.0, True, 1),
+        (B, str(B), 1, 0, at(0), *CENTRE, at(0), *CENTRE, None, False, 0),
+    ]
+
+
+@example
+def heavy_transmitters():
+    feed = reports([report(A)] * 1995, [report(5)] * 4, report(B), report(None))
+    return feed, [(5, 4, 0.002, 2000), (A, 1995, 0.9975, 2000)]
+
+
+@example
+def track_points():
+    rivals = [report(), report(cog=360.0), report(A, 0, north(5), sog=1.0), report(sog=102.3)]
+    texts = ("Under way using engine", f"VESSEL {A}", "Cargo")
+    return reports(rivals, report(A, 1, (91.0, 0.0))), [
+        (A, at(0), *CENTRE, 10.0, None, *texts, 3, 2)
+    ]
+
+
+@example
+def encounters_within_tolerance():
+    crossing = [report(B, second, north(100), cog=90.0) for second in (-61, -60, 59)]
+    rows = [(A, B, at(0), at(-60), -60, False, 100.0), (A, B, at(0), at(59), 59, True, 100.0)]
+    return reports(report(A), crossing), rows
+
+
+@example
+def rescue_responses():
+    boat = [report(C, 0, vessel_name="RESCUE"), report(C, 7200, north(1890)), report(C, 7201)]
+    others = [report(D, 60, north(1900), ship_type="SAR"), report(E, 120)]
+    return reports(meeting(A, B, 0, 80), boat, others), [
+        (A, B, at(0), C, at(7200), 7200, 1, 1850.0)
+    ]
+
+
+@example
+def encounter_aftermath():
+    slowing = [report(A, -600), report(A, 120), report(A, 121, sog=4.9)]
+    rows = [(A, 1, 10.0, 1, 4.9, "slowed"), (B, 0, None, 0, None, "silent")]
+    return reports(meeting(A, B), slowing, report(B, 601)), [(A, B, at(0), *row) for row in rows]
+
+
+@example
+def resampled_tracks():
+    track = [report(A, 30), report(A, 120, north(300)), report(A, 721, north(600))]
+    third_of_the_way = pytest.approx(north(100)[0], abs=1e-6), CENTRE[1]
+    return reports(track), [(A, at(60), *third_of_the_way, True), (A, at(120), *north(300), False)]
+
+
 @pytest.fixture(scope="module")
 def results(spark, request, tmp_path_factory):
     root = tmp_path_factory.mktemp("examples")
 
     def run(name):
         tables, expected = EXAMPLES[name]()
-        return rows_of(all_queries()[name](spark, write_tables(root / name, **tables))), expected
+        result = all_queries()[name](spark, write_tables(root / name, **tables))
+        return result.columns, rows_of(result), expected
 
     with started_for(test_query_gives_the_worked_answer, request, run) as futures:
         yield futures
 
 
+def about(column, value):
+    """Coordinates must be exact. They have six decimals, so what is measured from them is not."""
+    is_measure = isinstance(value, float) and not column.endswith(("itude", "_lat", "_lon"))
+    return pytest.approx(value, rel=2e-3) if is_measure else value
+
+
 @pytest.mark.parametrize("name", EXAMPLES)
 def test_query_gives_the_worked_answer(results, request, name):
-    """Positions have six decimals, so a distance may be off by a tenth of a metre."""
-    actual, expected = results[request.node.name].result()
-    assert actual == [
-        tuple(
-            pytest.approx(value, rel=2e-3) if isinstance(value, float) else value for value in row
-        )
-        for row in expected
-    ]
+    columns, actual, expected = results[request.node.name].result()
+    assert actual == [tuple(map(about, columns, row)) for row in expected]
