@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.llm.columns import text_bytes
+from searoom.llm.crowds import with_crowd_place
 from searoom.primitives.joins import lookup_join
 from searoom.session import shuffle_partitions
 from searoom.sources.scratch import materialize
@@ -21,7 +22,7 @@ from searoom.sources.scratch import materialize
 BUCKET_ROWS = 128
 BUCKET_BYTES = 8 << 20
 TASK_BYTES = 128 << 20
-# Chance never fills a bucket this far. Repeats of one key can, and are then shuffled in runs.
+# Chance never fills a bucket this far. Several repeated keys can, and are then shuffled in runs.
 LONGEST_RUN = 4 * BUCKET_ROWS
 
 
@@ -39,8 +40,9 @@ def shuffle_into_shards(
     count from 0 without gaps, every file is a stretch of them in order, and the shards' row counts
     are at most one apart. The order depends on the rows and the seed, not on their partitioning.
 
-    `keys` should identify a row. Rows with null or repeated keys are all kept, but those that share
-    a key share a bucket. A null text counts as empty, and an empty table gives no shard.
+    `keys` should identify a row. Rows with null or repeated keys are all kept: up to a bucketful
+    that share a key share a bucket, and more are scattered one by one, exact copies too. A null
+    text counts as empty, and an empty table gives no shard.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive, not {n_shards}")
@@ -49,13 +51,8 @@ def shuffle_into_shards(
     n_buckets = max(1, math.ceil(n_rows / BUCKET_ROWS), math.ceil(n_bytes / BUCKET_BYTES))
     n_tasks = min(n_buckets, max(shuffle_partitions(spark), math.ceil(n_bytes / TASK_BYTES)))
 
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(n_buckets))
-    scattered = docs.drop("shard", "slot").select(
-        _quotient(bucket * n_tasks, n_buckets).cast("int").alias("task"),
-        bucket.alias("bucket"),
-        F.xxhash64(*keys, "text").alias("arrival"),
-        F.struct("*").alias("record"),
-    )
+    task = _quotient(F.col("bucket") * n_tasks, n_buckets).cast("int")
+    scattered = scatter(docs.drop("shard", "slot"), n_buckets, seed, keys).withColumn("task", task)
     starts = _bucket_starts(scattered).repartitionById(n_tasks, "task")
     gathered = scattered.repartitionById(n_tasks, "task").join(
         starts.hint("shuffle_hash"), ["task", "bucket"]
@@ -71,6 +68,18 @@ def shuffle_into_shards(
     return stored.to(placed.schema.toNullable())
 
 
+def scatter(docs: DataFrame, n_buckets: int, seed: int, keys: Sequence[str]) -> DataFrame:
+    """Each row as a `record`, with its `bucket` and the `arrival` that orders it there at first."""
+    records = docs.select(
+        F.xxhash64(F.lit(seed), *keys).alias("lot"),
+        F.xxhash64(*keys, "text").alias("arrival"),
+        F.struct("*").alias("record"),
+    )
+    bucket = F.pmod(F.xxhash64("lot", "crowd_place"), F.lit(n_buckets)).alias("bucket")
+    placed = with_crowd_place(records, ["lot"], ["arrival"], BUCKET_ROWS)
+    return placed.select(bucket, "arrival", "record")
+
+
 def fisher_yates_place(index: Column, size: Column, key: Column) -> Column:
     """Where item `index` ends up when `size` items are shuffled with draws hashed from `key`.
 

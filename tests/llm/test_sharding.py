@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from searoom.llm import queries, sharding
-from searoom.llm.sharding import fisher_yates_place, shuffle_into_shards
+from searoom.llm.sharding import fisher_yates_place, scatter, shuffle_into_shards
 from tests.builders import rows_of
 from tests.llm.corpora import documents, odd_documents, sample_rows
 
@@ -67,6 +67,20 @@ def test_odd_rows_and_a_flood_of_one_key_are_all_stored(spark, tmp_path, monkeyp
     assert_even_and_gapless(placed, n_shards)
 
 
+def test_floods_of_null_ids_and_of_copies_are_scattered_evenly_and_reproducibly(spark):
+    docs = spark.range(9000).selectExpr(
+        "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS doc_id",
+        "if(id % 3 = 1, 'again', string(id)) AS text",
+        "map('a', 1) AS crowd",
+    )
+    first, again = (
+        rows_of(scatter(rows, 30, 0, ["doc_id"]).select("bucket", "record.text"))
+        for rows in (docs, docs.repartition(5))
+    )
+    assert first == again and len(first) == 9000
+    assert max(Counter(bucket for bucket, _ in first).values()) < 380
+
+
 def test_an_empty_table_gives_no_shard(spark, tmp_path):
     assert shuffle_into_shards(documents(spark, []), str(tmp_path / "out"), 16).isEmpty()
 
