@@ -13,10 +13,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from searoom.functions.columns import holds
 from searoom.llm.arrays import cut_bytes, flat_bytes
 from searoom.llm.columns import document_id
 from searoom.llm.perfect_hash import NO_SLOT, PerfectHash
@@ -98,14 +99,19 @@ def deduplicate(docs: DataFrame, history: DigestIndex | None = None) -> DataFram
     """
     rows = _digests(docs)
     index = DigestIndex.write(_groups(rows, history), scratch_path(docs.sparkSession))
-    return index.look_up(rows).select(
-        "doc_id",
-        "keep_id",
-        "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
-        "text_hash",
-    )
+    return _verdicts(rows, index)
+
+
+def deduplicate_deliveries(docs: DataFrame, is_history: Column) -> DataFrame:
+    """`deduplicate` for a table that holds its own history, in the rows where `is_history` is true.
+
+    Those rows are indexed and the others are looked up: members are repeats of the historical
+    winner, whatever their ids, and nonmembers group among themselves. Rows of both kinds get a
+    verdict and count in the size of their group. Every text is read once.
+    """
+    spark, rows = docs.sparkSession, _digests(docs, holds(is_history).alias("historical"))
+    history = _record(rows.where("historical"), scratch_path(spark), None)
+    return _verdicts(rows, _record(rows.where("NOT historical"), scratch_path(spark), history))
 
 
 def drop_exact_copies(docs: DataFrame, history: DigestIndex | None = None) -> DataFrame:
@@ -115,19 +121,35 @@ def drop_exact_copies(docs: DataFrame, history: DigestIndex | None = None) -> Da
 
 def record_history(docs: DataFrame, path: str, history: DigestIndex | None = None) -> DigestIndex:
     """Write to a new folder the index of all texts in `history` and in `docs`."""
-    entries = materialize(_groups(_digests(docs), history))
+    return _record(_digests(docs), path, history)
+
+
+def _record(rows: DataFrame, path: str, history: DigestIndex | None) -> DigestIndex:
+    entries = _groups(rows, history)
     if history:
+        entries = materialize(entries)
         entries = entries.unionByName(history.entries().join(entries, "digest", "left_anti"))
     return DigestIndex.write(entries, path)
 
 
-def _digests(docs: DataFrame) -> DataFrame:
+def _verdicts(rows: DataFrame, index: DigestIndex) -> DataFrame:
+    return index.look_up(rows).select(
+        "doc_id",
+        "keep_id",
+        "group_size",
+        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
+        "text_hash",
+    )
+
+
+def _digests(docs: DataFrame, *more: Column) -> DataFrame:
     """The narrow rows that stand in for the documents. A serial number tells even copies apart."""
     text = F.coalesce("text", F.lit(""))
     folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     digest = F.unhex(F.sha2(folded, 256)).alias("digest")
     serial = F.monotonically_increasing_id().alias("serial")
-    return materialize(docs.select(document_id(), digest, text_hash(), serial))
+    return materialize(docs.select(document_id(), digest, text_hash(), serial, *more))
 
 
 def _groups(rows: DataFrame, history: DigestIndex | None) -> DataFrame:

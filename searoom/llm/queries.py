@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from searoom.llm import quality, toxicity
 from searoom.llm.columns import text_bytes
-from searoom.llm.exact_dedup import deduplicate
+from searoom.llm.exact_dedup import deduplicate_deliveries
 from searoom.llm.merge_dropout import encode_documents
 from searoom.llm.neighbours import VectorIndex
 from searoom.llm.packing import pack_by_powers_of_two
@@ -88,8 +88,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the one that stays for its text."""
-    return deduplicate(read_corpus_table(spark, data_dir, "documents")).drop("text_hash")
+    """Every document with the one that stays for its text, which is that with the largest id.
+
+    A historical document beats any newcomer, so the upper half of the ids serves as the history.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    (middle,) = docs.agg(F.percentile_approx("doc_id", 0.5)).first()
+    return deduplicate_deliveries(docs, F.col("doc_id") >= F.lit(middle)).drop("text_hash")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,19 @@ def test_history_removes_repeats_and_nonmembers_group_among_themselves(spark, tm
     assert rows_of(grown.entries(), "winner", "copies") == [(2, 3), (3, 1), (12, 2), (13, 1)]
 
 
+def test_a_table_may_hold_its_own_history(spark):
+    docs = documents(spark, [(1, "a"), (2, "b"), (10, "A"), (11, "c"), (12, "C"), (None, "b")])
+    assert rows_of(exact_dedup.deduplicate_deliveries(docs, F.col("doc_id") < 10), *VERDICT) == [
+        (None, 2, 2, False),
+        (1, 1, 2, True),
+        (2, 2, 2, True),
+        (10, 1, 2, False),
+        (11, 12, 2, False),
+        (12, 12, 2, True),
+    ]
+    assert exact_dedup.deduplicate_deliveries(docs.limit(0), F.lit(None) > 0).isEmpty()
+
+
 def test_a_lookup_compares_every_byte_of_the_slot(spark, tmp_path):
     digests = [bytes(31) + bytes([last]) for last in range(200)]
     entries = [(digest, number, 1) for number, digest in enumerate(digests[:100])]
