@@ -20,16 +20,20 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from searoom.llm.arrays import bounded_slices
-from searoom.llm.cosine import Vectors, best_matches, nearest_in_block
+from searoom.llm.cosine import MATCH, Vectors, best_matches, nearest_in_block
 from searoom.llm.kmeans_tree import KMeansTree
 from searoom.llm.selection import hash_sample
+from searoom.primitives.copies import spread
 from searoom.primitives.joins import broadcast_if_small, sized_join
 from searoom.primitives.ranks import top_rows
+from searoom.session import shuffle_partitions
 from searoom.sources.scratch import materialize, materialize_counted
 from searoom.sources.tables import literal_table
 
 MIN_SAMPLE_PER_LEAF = 8
-_VECTOR = "vec_id long, embedding array<double>"
+BLOCK_VALUES = 1 << 21
+MIN_BLOCK_ROWS = 2048
+QUERIES_PER_STEP = 2048
 _ROUTE = pa.list_(pa.struct({"bundle": pa.int32(), "leaves": pa.list_(pa.int32())}))
 _MATCH = "query_id long, vec_id long, score double"
 
@@ -40,8 +44,8 @@ class TreeSettings:
 
     The tree is fitted on at most `sample_values` numbers, that is rows times dimensions, and aims
     at `leaf_rows` vectors per leaf as far as such a sample allows. At most `calibration_queries`
-    are answered by brute force. A task compares at most about `block_rows` queries with as many
-    vectors at once, however crowded a leaf is.
+    are answered by brute force. A task holds at most about `block_rows` queries and as many vectors
+    at once, however crowded a leaf is, and fewer if they are long.
     """
 
     branching: int = 32
@@ -49,7 +53,7 @@ class TreeSettings:
     sample_values: int = 1 << 22
     target_recall: float = 0.97
     calibration_queries: int = 256
-    block_rows: int = 2048
+    block_rows: int = 32_768
     seed: int = 0
 
 
@@ -64,7 +68,7 @@ class VectorIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, settings: TreeSettings = TreeSettings()) -> VectorIndex:
-        """Index rows of `vec_id` and `embedding`; see `usable_vectors` for odd rows."""
+        """Index stored rows of `vec_id` and `embedding`; see `usable_vectors` for odd rows."""
         vectors = usable_vectors(vectors)
         n_rows, longest = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
         dimensions = longest or 1
@@ -79,7 +83,7 @@ class VectorIndex:
                 leaves = tree.leaves_of(Vectors.of(batch, dimensions).units)
                 yield batch.append_column("leaf", pa.array(leaves))
 
-        rows = materialize(vectors.mapInArrow(file, f"{_VECTOR}, leaf int"))
+        rows = materialize(vectors.mapInArrow(file, f"{vectors.schema.toDDL()}, leaf int"))
         return cls(tree, rows, dict(rows.groupBy("leaf").count().collect()), settings)
 
     @property
@@ -94,11 +98,11 @@ class VectorIndex:
         calibrated `leaf_visits`. A query never matches its own id, and ties go to the smaller id.
         Queries must not be longer than the indexed vectors. No queries or no rows give no result.
         """
-        queries = usable_vectors(queries if self.leaf_sizes else queries.limit(0))
+        queries = materialize(usable_vectors(queries if self.leaf_sizes else queries.limit(0)))
         # Of equal vectors, only the k + 1 with the smallest ids can be among anybody's nearest.
         index = replace(self, rows=_first_rows(self.rows, k + 1, per="embedding", by="vec_id"))
         visits = index.calibrate(queries, k)
-        probes = materialize(index._probes(queries, visits, k))
+        probes = index._probes(queries, visits, k)
         return _best(index._scan_leaves(probes, k), k).withColumn("leaf_visits", F.lit(visits))
 
     def brute_force(self, queries: Vectors, k: int) -> DataFrame:
@@ -129,12 +133,19 @@ class VectorIndex:
             visits += 1
         return visits
 
+    @cached_property
+    def _block_rows(self) -> int:
+        """Larger blocks are copied less often, but each must fit a task and leave none idle."""
+        share = sum(self.leaf_sizes.values()) // (2 * shuffle_partitions(self.rows.sparkSession))
+        fitting = max(1, BLOCK_VALUES // self.dimensions)
+        return min(self.settings.block_rows, fitting, max(share, MIN_BLOCK_ROWS))
+
     @cached_property
     def _bundle_of(self) -> dict[int, int]:
         """Neighbouring leaves that fit one block form a bundle, which a query is sent to once."""
         leaves = sorted(self.leaf_sizes)
         sizes = np.array([self.leaf_sizes[leaf] for leaf in leaves], np.int64)
-        parts = enumerate(bounded_slices(sizes, self.settings.block_rows))
+        parts = enumerate(bounded_slices(sizes, self._block_rows))
         return {leaf: bundle for bundle, part in parts for leaf in leaves[part]}
 
     def _probes(self, queries: DataFrame, visits: int, k: int) -> DataFrame:
@@ -165,8 +176,9 @@ class VectorIndex:
                 ]
                 yield batch.append_column("route", pa.array(routes, _ROUTE))
 
-        schema = f"{_VECTOR}, route array<struct<bundle: int, leaves: array<int>>>"
-        return queries.mapInArrow(traverse, schema).select("vec_id", "embedding", F.inline("route"))
+        schema = f"{queries.schema.toDDL()}, route array<struct<bundle: int, leaves: array<int>>>"
+        routed = materialize(spread(queries, "vec_id").mapInArrow(traverse, schema))
+        return routed.select("vec_id", "embedding", F.inline("route"))
 
     def _scan_leaves(self, probes: DataFrame, k: int) -> DataFrame:
         """The best matches of each query in each block of the bundles that it visits.
@@ -177,7 +189,7 @@ class VectorIndex:
         dimensions, bundles = self.dimensions, list(self._bundle_of.items())
         homes = literal_table(probes.sparkSession, bundles, "leaf int, bundle int")
         rows = sized_join(self.rows, homes, len(bundles), ["leaf"])
-        n_blocks = F.ceil(F.count("*") / self.settings.block_rows)
+        n_blocks = F.ceil(F.count("*") / self._block_rows)
         grid = probes.groupBy("bundle").agg(n_blocks.alias("query_block"))
         grid = materialize(
             grid.join(rows.groupBy("bundle").agg(n_blocks.alias("row_block")), "bundle")
@@ -190,27 +202,37 @@ class VectorIndex:
             return sized.withColumn(own, dealt).withColumn(other, copied).groupBy(*grid.columns)
 
         def scan(queries: pa.Table, block: pa.Table) -> pa.Table:
-            asking, answering = (Vectors.of(side, dimensions) for side in (queries, block))
-            leaves, own = queries["leaves"].combine_chunks(), block["leaf"].to_numpy()
-            visitors = leaves.value_parent_indices().to_numpy()
-            visited = leaves.flatten().to_numpy()
-            by_leaf = (
-                nearest_in_block(asking[visitors[visited == leaf]], answering[own == leaf], k)
-                for leaf in np.unique(visited)
-            )
-            return best_matches(by_leaf, k)
+            vectors, leaves = Vectors.of(block, dimensions), block["leaf"].to_numpy()
+            steps = queries.combine_chunks().to_batches(QUERIES_PER_STEP)
+            found = (_visit_leaves(some, vectors, leaves, k) for some in steps)
+            return pa.concat_tables([MATCH.empty_table(), *found])
 
         visiting = blocks(probes, "query_block", "row_block")
         return visiting.cogroup(blocks(rows, "row_block", "query_block")).applyInArrow(scan, _MATCH)
 
 
+def _visit_leaves(queries: pa.RecordBatch, block: Vectors, homes: np.ndarray, k: int) -> pa.Table:
+    """Each query's best matches among those vectors of a block whose home is one of its leaves."""
+    asking, leaves = Vectors.of(queries, block.values.shape[1]), queries["leaves"]
+    visitors = np.repeat(np.arange(len(leaves)), leaves.value_lengths())
+    visited = leaves.flatten().to_numpy()
+    by_leaf = (
+        nearest_in_block(asking[visitors[visited == leaf]], block[homes == leaf], k)
+        for leaf in np.unique(visited)
+    )
+    return best_matches(by_leaf, k)
+
+
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """Just the `vec_id` and `embedding` of the rows that have a direction, backed by files.
+    """Just the `vec_id` and `embedding` of the rows that have a direction.
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or that hold a null
     or non-finite component. Of rows that share an id, the least vector stands for all.
+
+    Single precision is kept for storing and shuffling; tasks widen it before they compute.
     """
-    embedding = F.col("embedding").cast("array<double>")
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    embedding = F.col("embedding").cast("array<float>" if is_single else "array<double>")
 
     def is_finite(value: Column) -> Column:
         return F.coalesce(F.abs(value) < math.inf, F.lit(False))
@@ -218,7 +240,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     usable = F.forall(embedding, is_finite) & F.exists(embedding, lambda value: value != 0)
     rows = vectors.where(F.col("vec_id").isNotNull() & usable)
     typed = rows.select(F.col("vec_id").cast("long").alias("vec_id"), embedding.alias("embedding"))
-    return _first_rows(materialize(typed), 1, per="vec_id", by="embedding")
+    return _first_rows(typed, 1, per="vec_id", by="embedding")
 
 
 def _first_rows(rows: DataFrame, most: int, per: str, by: str) -> DataFrame:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from searoom.llm import queries
+from searoom.llm import neighbours, queries
 from searoom.llm.kmeans_tree import KMeansTree
 from searoom.llm.neighbours import TreeSettings, VectorIndex
 from tests.builders import frame, rows_of
@@ -67,6 +67,15 @@ def test_visits_widen_only_as_far_as_the_data_needs(spark, spread, visited):
     assert visited[0] < result.first().leaf_visits / len(index.leaf_sizes) < visited[1]
 
 
+def test_single_precision_is_stored_as_it_is_and_scored_in_double(spark):
+    n_rows = neighbours.QUERIES_PER_STEP + 50
+    vectors = np.random.default_rng(3).normal(size=(n_rows, 8)).astype(np.float32).astype(float)
+    table = frame(spark, list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    index = VectorIndex.build(table)
+    assert dict(index.rows.dtypes)["embedding"] == "array<float>"
+    assert recall(index.search(table, 5), vectors, 1) >= 0.9
+
+
 def test_among_a_flood_of_equal_vectors_the_smallest_ids_win(spark):
     draw = np.random.default_rng(2)
     vectors = [draw.normal(size=37).tolist()] * 700 + draw.normal(size=(300, 37)).tolist()
