@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.llm.columns import readable_text
+from searoom.llm.crowds import with_crowd_place
 from searoom.primitives.joins import sized_join
 from searoom.sources.scratch import materialize_counted
 
 ESCAPE = "&"
 TURNS_PER_PART = 1024
+ROWS_PER_SECTION = 2 * TURNS_PER_PART
 
 
 def _reference(char: str) -> str:
@@ -123,27 +125,34 @@ def format_conversations(
 ) -> DataFrame:
     """Render turns (`conv_id`, `turn`, `role`, `text`) in the order of `turn`.
 
-    The result has `conv_id`, `part`, `text`, `escaped_turns` and the loss mask `loss_spans`: the
-    `start` and `length`, in code points, of each text of the trained role. A part covers
-    `turns_per_part` turn numbers, so that an endless conversation is spread over many rows and
-    tasks; the parts in order are the whole rendering.
+    The result has `conv_id`, `part`, `section`, `text`, `escaped_turns` and the loss mask
+    `loss_spans`: the `start` and `length`, in code points, of each text of the trained role. A part
+    covers `turns_per_part` turn numbers, and one that repeated or null numbers swell beyond
+    `ROWS_PER_SECTION` is cut into sections. So an endless conversation is spread over many rows and
+    tasks; ordered by part and section, they are the whole rendering.
 
     Null roles and texts are empty, and texts of any length are kept whole. Rows with the same turn
     number, copies too, follow each other by role and text; those without one form a last part
     with a null number. A null `conv_id` is a conversation like any other. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    entry = F.struct("turn", readable_text("role"), readable_text())
-    in_order = F.sort_array(F.collect_list(entry))
+    entries = turns.select(
+        "conv_id",
+        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        F.struct("turn", readable_text("role"), readable_text()).alias("entry"),
+    )
+    placed = with_crowd_place(entries, ["conv_id", "part"], ["entry"], ROWS_PER_SECTION)
+    section = F.floor(F.col("crowd_place") / ROWS_PER_SECTION).alias("section")
+    in_order = F.sort_array(F.collect_list("entry"))
     rendered = F.transform(in_order, lambda turn: template.render_turn(turn.role, turn.text))
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    parts = turns.groupBy("conv_id", part).agg(rendered.alias("turns"))
+    parts = placed.groupBy("conv_id", "part", section).agg(rendered.alias("turns"))
     pieces = F.transform(
         "turns", lambda turn: F.concat(turn.head, turn.body, F.lit(template.closing))
     )
     return parts.select(
         "conv_id",
         "part",
+        "section",
         F.array_join(pieces, "").alias("text"),
         F.size(F.filter("turns", lambda turn: turn.escape_level > 0)).alias("escaped_turns"),
         _loss_spans(F.col("turns"), template).alias("loss_spans"),
@@ -183,7 +192,7 @@ def conversation_digests(
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     parts = formatted.withColumn("turns", template.parse(text)).select(
         F.struct("conv_id").alias("key"),
-        "part",
+        F.struct(F.isnull("part").alias("is_last"), "part", "section").alias("place"),
         F.size("turns").cast("long").alias("n_turns"),
         F.length(text).cast("long").alias("formatted_chars"),
         F.array_join(lines, "").alias("lines"),
@@ -207,10 +216,10 @@ def _join_parts(parts: DataFrame) -> DataFrame:
         return parts
 
     def in_order(name: str) -> Column:
-        pieces = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", name)))
+        pieces = F.sort_array(F.collect_list(F.struct("place", name)))
         return F.array_join(pieces[name], "").alias(name)
 
     single, several = (sized_join(parts, long, n_long, ["key"], how) for how in ("anti", "semi"))
     sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
     joined = several.groupBy("key").agg(*sums, in_order("lines"), in_order("masked"))
-    return single.drop("part").unionByName(joined)
+    return single.drop("place").unionByName(joined)

@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from searoom.llm import chat
 from searoom.llm.chat import ChatTemplate, conversation_digests, format_conversations
 from tests.builders import frame, rows_of
 from tests.llm.corpora import ordered, prose
@@ -101,6 +102,16 @@ def test_odd_rows_and_an_endless_conversation(spark, turns_per_part):
     assert digests(spark, []) == []
 
 
+def test_floods_of_one_turn_number_and_of_none_are_cut_into_sections(spark, monkeypatch):
+    monkeypatch.setattr(chat, "ROWS_PER_SECTION", 50)
+    rows = [(1, 0, "user", "first"), (1, 9, "user", "last"), (2, 0, "user", "calm")]
+    rows += [(1, 3, "assistant", "again")] * 400
+    rows += [(None, None, "assistant", str(number)) for number in range(400)]
+    sections = format_conversations(frame(spark, rows, TURNS)).collect()
+    assert max(section.text.count("</s>") for section in sections) == 50
+    assert digests(spark, rows) == plain_digests(rows)
+
+
 @pytest.mark.parametrize("changes", [{"opening": ""}, {"opening": "&"}, {"closing": "[INST"}])
 def test_an_ambiguous_template_is_refused(changes):
     with pytest.raises(ValueError, match="control string"):
