@@ -29,12 +29,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from searoom.llm.arrays import cut_bytes
 from searoom.llm.columns import document_id, readable_text
+from searoom.llm.crowds import with_crowd_place
 from searoom.llm.tokenizing import ID_TYPE, DocumentEncoder
 from searoom.primitives.joins import lookup_join
 
 CHUNK_IDS = 1 << 17
 ZSTD_LEVEL = 1
 ROW_GROUP_BYTES = 16 << 20
+# More rows with one doc id, or with none, may be spread over several segments.
+ROWS_KEPT_TOGETHER = 1024
 
 # `offset` counts ids from the start of the segment, for a chunk as for a document.
 _ENTRY = pa.struct({"doc_id": pa.int64(), "offset": pa.int64(), "n_tokens": pa.int64()})
@@ -128,7 +131,9 @@ def write_token_store(
             fields = (segment, number * chunk_ids, len(ids), entries, [*map(len, planes)], planes)
             yield pa.record_batch([[field] for field in fields], schema=_CHUNK)
 
-    ordered = docs.select(document_id(), readable_text()).repartitionByRange("doc_id")
+    texts = docs.select(document_id(), readable_text())
+    placed = with_crowd_place(texts, ["doc_id"], ["text"], ROWS_KEPT_TOGETHER)
+    ordered = placed.repartitionByRange("doc_id", "crowd_place").select(texts.columns)
     chunks = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(
         write_segment, from_arrow_schema(_CHUNK)
     )

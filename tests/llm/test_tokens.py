@@ -19,6 +19,7 @@ from searoom.llm.packing import decompose, pack_by_powers_of_two
 from searoom.llm.queries import PACKING_TOKENIZER, STORE_TOKENIZER, tokenizer_file
 from searoom.llm.token_store import pack_planes, unpack_planes, write_token_store
 from searoom.llm.tokenizing import ID_TYPE, WordwiseEncoder
+from searoom.session import temporary_options
 from tests.builders import rows_of
 from tests.llm.corpora import documents, odd_documents, ordered, sample_rows
 
@@ -145,3 +146,15 @@ def test_an_empty_table_gives_an_empty_store_and_no_sequence(spark, tmp_path):
     assert pack_by_powers_of_two(docs, vocabulary, f"{tmp_path}/packed", end_id=2).isEmpty()
     with pytest.raises(ValueError, match="power of two"):
         pack_by_powers_of_two(docs, vocabulary, f"{tmp_path}/other", end_id=2, max_length=100)
+
+
+def test_a_flood_of_one_id_is_spread_over_segments_in_the_same_order(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [(7, "again")] * 300 + [(7, "a tie"), (1, "first"), (9, "the last")])
+    vocabulary = tokenizer_file(STORE_TOKENIZER)
+    together = write_token_store(docs, vocabulary, f"{tmp_path}/together", 0)
+    monkeypatch.setattr("searoom.llm.token_store.ROWS_KEPT_TOGETHER", 10)
+    with temporary_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        apart = write_token_store(docs, vocabulary, f"{tmp_path}/apart", 0)
+    assert rows_of(apart.read_documents()) == rows_of(together.read_documents())
+    sizes = [n_ids for (n_ids,) in rows_of(apart.chunk_index(), "n_ids")]
+    assert max(sizes) < sum(sizes) / 4
