@@ -11,7 +11,7 @@ from searoom.functions.columns import total
 from searoom.llm.columns import document_id, spare_name
 from searoom.llm.text_cnn import CnnSettings, TextCnn
 from searoom.llm.training import SampleBounds, draw_sample, id_table, score_column, usable_labels
-from searoom.primitives.joins import broadcast_if_small
+from searoom.primitives.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from searoom.sources.scratch import materialize
 
 DEFAULT_THRESHOLD = 0.5
@@ -68,14 +68,23 @@ def fit_toxicity_filter(
     network = TextCnn(sample.texts, sample.labels, settings)
 
     unseen = labels.join(F.broadcast(id_table(docs, sample.doc_ids)), "doc_id", "left_anti")
-    scored = (
-        docs.select(document_id(), "text", "lang")
-        .join(broadcast_if_small(unseen, labels.count()), "doc_id")
-        .select("lang", "label", score_column(network.score).alias("score"))
-    )
+    scored = score_labelled(docs, unseen, labels.count(), network)
     return ToxicityFilter(network, materialize(calibrate_thresholds(scored)))
 
 
+def score_labelled(docs: DataFrame, labels: DataFrame, at_most: int, network: TextCnn) -> DataFrame:
+    """The `lang`, `label` and `score` of the documents that have one of `at_most` labels.
+
+    No text is shuffled. Few labels travel to the texts; many are joined with the scores instead.
+    """
+    texts, score = docs.select(document_id(), "text", "lang"), score_column(network.score)
+    if at_most <= MAX_BROADCAST_ROWS:
+        scored = texts.join(F.broadcast(labels), "doc_id").withColumn("score", score)
+    else:
+        scored = texts.select("doc_id", "lang", score.alias("score")).join(labels, "doc_id")
+    return scored.select("lang", "label", "score")
+
+
 def calibrate_thresholds(scored: DataFrame, min_examples: int = 5) -> DataFrame:
     """For each `lang`, the `threshold` on `score` that tells its labels apart best.
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from searoom.llm import quality, queries, text_blocks, text_cnn
+from searoom.llm import quality, queries, text_blocks, text_cnn, toxicity
 from searoom.llm.text_cnn import CnnSettings, TextCnn
 from searoom.llm.toxicity import ToxicityFilter, calibrate_thresholds, fit_toxicity_filter
 from searoom.llm.training import Sample, SampleBounds, draw_sample
@@ -100,6 +100,13 @@ def test_each_language_gets_the_threshold_that_its_labels_ask_for(spark):
     assert rows_of(thresholds) == [("loud", 0.71), ("plain", 0.5), ("shy", 0.25)]
 
 
+def test_labels_too_many_to_broadcast_meet_the_same_scores(spark, network):
+    docs = documents(spark, [(1, "grobble"), (2, "kalo"), (2, None), (3, "mi"), (None, "nu")])
+    labels = frame(spark, [(1, 1), (2, 0), (4, 1)], LABELS)
+    few, many = (rows_of(toxicity.score_labelled(docs, labels, n, network)) for n in (3, 10**9))
+    assert few == many and [row[1] for row in few] == [0, 0, 1]
+
+
 def test_the_language_moves_the_verdict_but_not_the_score(spark, network):
     lenient = ToxicityFilter(network, frame(spark, [("xx", 1.1)], "lang string, threshold double"))
     rows = [(1, "grobble", "xx"), (2, "grobble", "yy"), (3, "grobble", None), (4, "kalo", "yy")]
