@@ -16,6 +16,7 @@ QUERIES = {
         queries.quality_scores,
         queries.exact_duplicates,
         queries.near_duplicates,
+        queries.rendered_conversations,
         queries.dropout_segmentations,
         queries.nearest_neighbours,
         *WRITING_FILES,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searoom.llm import quality, toxicity
+from searoom.llm.chat import format_conversations
 from searoom.llm.columns import text_bytes
 from searoom.llm.exact_dedup import deduplicate_deliveries
 from searoom.llm.merge_dropout import encode_documents
@@ -133,6 +134,11 @@ def stored_token_ids(
     return store.read_documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
+def rendered_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text that parses back to its turns, with its loss mask."""
+    return format_conversations(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def dropout_segmentations(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

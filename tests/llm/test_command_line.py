@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from searoom.llm.__main__ import main
+from tests.llm.corpora import sample_rows
 
 
 def test_a_query_stores_its_rows_and_its_files(spark, sample_dir, tmp_path, capsys):
@@ -15,3 +16,10 @@ def test_a_query_stores_its_rows_and_its_files(spark, sample_dir, tmp_path, caps
     main([*arguments, "--output", f"{tmp_path}/shards"])
     counts = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("rows", "shards")]
     assert counts[0] == counts[1] > 0
+
+
+def test_conversations_are_stored_as_training_text(spark, sample_dir, tmp_path):
+    main(["rendered_conversations", "--tables", sample_dir, "--save-as", f"{tmp_path}/chats"])
+    texts = [row.text for row in spark.read.parquet(f"{tmp_path}/chats").collect()]
+    n_turns = len(sample_rows(sample_dir, "conversations", "turn"))
+    assert sum(text.count("</s>") for text in texts) == n_turns
