@@ -8,6 +8,8 @@ a cache of fixed size does not hold. The ids are exactly those of the uncut text
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
+from operator import or_
 from pathlib import Path
 
 import numpy as np
@@ -36,7 +38,15 @@ CACHE_BITS = 21
 CACHED_BYTES = 23
 CACHED_IDS = 11
 # Cutting is used only with a tokenizer that gives this text the same ids either way.
-_PROBE = "It's 12,5  km.\n\nWe'll go... (a,b)! \t x \nΟΔΟΣ Café, é.  北京 \r\nend,\n"
+_PROBE = (
+    "It's 12,5  km.\n\nWe'll go... (a,b)! \t x \nΟΔΟΣ Café, é.  北京 \r\nend,\n"
+    "mp3 sha256 你好，世界。はい、そう。 안녕 하세요. नमस्ते जी\n"
+)
+# Code points: hiragana, katakana, the common Han characters and Hangul syllables; the commas and
+# the full stop written with them; and the ranges of three-byte characters that hold white space.
+_WIDE_LETTERS = ((0x3041, 0x3096), (0x30A1, 0x30FA), (0x4E00, 0x9FA5), (0xAC00, 0xD7A3))
+_WIDE_STOPS = ((0x3001, 0x3002), (0xFF0C, 0xFF0C))
+_WIDE_SPACES = ((0x1680, 0x1680), (0x180E, 0x180E), (0x2000, 0x205F), (0x3000, 0x3000))
 
 Encoded = tuple[np.ndarray, np.ndarray]
 
@@ -79,8 +89,10 @@ class WordwiseEncoder:
         self._words = np.zeros((1 << cache_bits, (CACHED_BYTES + 1) // 8), np.uint64)
         self._ids = np.zeros((1 << cache_bits, CACHED_IDS), self._id_type)
         self._counts = np.zeros(1 << cache_bits, np.uint8)
-        uncut = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self.cuts_texts = self._encode_cut(pa.array([_PROBE]))[0].tolist() == uncut
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added])
+        uncut = tokenizer.encode(probe, add_special_tokens=False).ids
+        self.cuts_texts = self._encode_cut(pa.array([probe]))[0].tolist() == uncut
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of texts without nulls, end to end, and how many each text has."""
@@ -132,20 +144,35 @@ class WordwiseEncoder:
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For each offset in UTF-8 bytes, whether a word ends there.
 
-    That is before a space or line feed that follows a visible character, and before a comma or full
-    stop that follows a letter. Characters whose bytes do not tell at a glance are left uncut.
+    That is before a space or line feed that follows a visible character, and before a comma, full
+    stop or digit that follows a letter. Characters whose bytes do not tell at a glance are left
+    uncut. The library needs some 200 bytes per byte of what it is given in one piece, so scripts
+    without spaces and encoded blobs must be cut too.
     """
-    visible = (data > ord(" ")) & (data <= ord("~"))
+    visible = _within(data, [(ord("!"), ord("~"))])
     # These lead bytes begin U+00C0 to U+07FF, a range without white space.
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
+    visible[1:] |= _within(data[:-1], [(0xC3, 0xDF)])
+    letter = _within(data | 0x20, [(ord("a"), ord("z"))])
     space = (data == ord(" ")) | (data == ord("\n"))
-    stop = (data == ord(",")) | (data == ord("."))
+    stop = (data == ord(",")) | (data == ord(".")) | _within(data, [(ord("0"), ord("9"))])
+
+    leads = np.flatnonzero(_within(data, [(0xE0, 0xEF)]))
+    first, second, third = (data[leads + place].astype(np.int32) for place in range(3))
+    points = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+    visible[leads + 2] = ~_within(points, _WIDE_SPACES)
+    letter[leads + 2] = _within(points, _WIDE_LETTERS)
+    stop[leads] = _within(points, _WIDE_STOPS)
+
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = (visible[:-1] & space[1:]) | (letter[:-1] & stop[1:])
     return cuts
 
 
+def _within(values: np.ndarray, spans: Iterable[tuple[int, int]]) -> np.ndarray:
+    """Whether each value lies in one of the spans, ends included."""
+    return reduce(or_, ((values >= low) & (values <= high) for low, high in spans))
+
+
 def _cache_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each word's bytes and length as three numbers, and whether those hold all of the word."""
     data, offsets = flat_bytes(words)

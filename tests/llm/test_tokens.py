@@ -24,6 +24,7 @@ from tests.builders import rows_of
 from tests.llm.corpora import documents, odd_documents, ordered, sample_rows
 
 FRAGMENTS = [*"ab Z\n\t\r.,'!<|1é×Σ́  \x85\x1c\x00北", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS += [*"，。、はカ한नि€７゙ᆨ　   ﻿"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join) | st.text()
 
 
@@ -61,6 +62,23 @@ def test_cutting_and_caching_change_no_id(name, texts):
     assert (ids.tolist(), counts.tolist()) == (sum(expected, []), [*map(len, expected)])
 
 
+@pytest.mark.parametrize("name", [STORE_TOKENIZER, PACKING_TOKENIZER])
+@pytest.mark.parametrize("phrase", ["北京大学，", "これはペン。", "안녕하세요 ", "नमस्ते ", "aGVsbG8x"])
+def test_long_texts_of_other_scripts_reach_the_library_in_small_pieces(monkeypatch, name, phrase):
+    encoder, text, asked = crowded_encoder(name), phrase * 2000, []
+    ask = encoder._ask_library
+    monkeypatch.setattr(encoder, "_ask_library", lambda words: asked.append(words) or ask(words))
+    assert encoder.encode(pa.array([text]))[0].tolist() == plain_ids(name, text)
+    assert sum(len(word.as_py()) for words in asked for word in words) < 100
+
+
+def test_a_special_token_is_never_cut():
+    tokenizer = Tokenizer.from_file(tokenizer_file(STORE_TOKENIZER))
+    tokenizer.add_special_tokens(["[unused7]"])
+    ids, _ = WordwiseEncoder(tokenizer, cache_bits=5).encode(pa.array(["a [unused7] b"]))
+    assert ids.tolist() == tokenizer.encode("a [unused7] b").ids
+
+
 def test_a_tokenizer_that_cutting_would_disturb_gets_whole_texts():
     tokenizer = Tokenizer.from_file(tokenizer_file(STORE_TOKENIZER))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
