@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import heapq
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -160,30 +160,49 @@ class PieceModel:
         symbols[sources[inside]] = table[inside.ravel()]
 
     def _merge_long_word(self, symbols: np.ndarray, key: np.int64, dropout: float) -> None:
-        """Work off the agenda of one word as a heap, which takes n log n steps instead of n²."""
-        word = [*symbols.tolist(), UNKNOWN]
-        following, preceding = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
-        agenda: list[tuple[int, int, int]] = []
-
-        def propose(place: int) -> None:
-            pair = _pair(word[place], word[following[place]])
-            if pair in self.merge_of:
-                heapq.heappush(agenda, (self.merge_of[pair] >> RANK_SHIFT, place, pair))
-
-        for place in range(len(symbols)):
-            propose(place)
-        while agenda:
-            _, place, pair = heapq.heappop(agenda)
-            right, merged = following[place], self.merge_of[pair] & PIECE_MASK
-            outdated = _pair(word[place], word[right]) != pair
-            if outdated or _is_dropped(place << PIECE_BITS | merged, key, dropout):
+        """Work off the agenda of one word as a heap, which takes n log n steps instead of n².
+
+        The word may be a whole document. Its first candidates, one per character, therefore wait in
+        a sorted array, and only those that merges give rise to enter the heap.
+        """
+        padded = np.append(symbols, UNKNOWN)
+        merges = self.merges[_pair(padded[:-1], padded[1:])]
+        waiting = np.argsort(merges >> RANK_SHIFT, kind="stable")[: (merges < NO_MERGE).sum()]
+        # Laid out like the candidates of short words, but with room for any place.
+        rank_shift = PIECE_BITS + len(padded).bit_length()
+        word, following, preceding, first_merges = map(
+            memoryview, (padded, np.arange(len(padded)) + 1, np.arange(len(padded)) - 1, merges)
+        )
+        heap: list[int] = []
+
+        def candidate(merge: int, place: int) -> int:
+            return merge >> RANK_SHIFT << rank_shift | place << PIECE_BITS | merge & PIECE_MASK
+
+        def merge_at(place: int) -> int:
+            return self.merge_of.get(_pair(word[place], word[following[place]]), NO_MERGE)
+
+        def agenda() -> Iterator[int]:
+            for place in memoryview(waiting):
+                first = candidate(first_merges[place], place)
+                while heap and heap[0] < first:
+                    yield heapq.heappop(heap)
+                yield first
+            while heap:
+                yield heapq.heappop(heap)
+
+        for best in agenda():
+            unranked = best % (1 << rank_shift)
+            place, merged = divmod(unranked, 1 << PIECE_BITS)
+            outdated = candidate(merge_at(place), place) != best
+            if outdated or _is_dropped(unranked, key, dropout):
                 continue
+            right = following[place]
             word[place], word[right] = merged, ABSORBED
             following[place], preceding[following[right]] = following[right], place
-            propose(place)
-            if place:
-                propose(preceding[place])
-        symbols[:] = word[:-1]
+            for near in (preceding[place], place):
+                if near >= 0 and (merge := merge_at(near)) < NO_MERGE:
+                    heapq.heappush(heap, candidate(merge, near))
+        symbols[:] = padded[:-1]
 
     def _spell_unknown(
         self, ids: np.ndarray, points: np.ndarray, places: np.ndarray, offsets: np.ndarray
