@@ -1,8 +1,9 @@
 """Exact deduplication through a minimal perfect hash over the distinct digests seen so far.
 
-Texts are equal when they are identical after lower-casing A to Z. Only their SHA-256 digests are
-ever shuffled. An index of them can be stored, and later deliveries are then checked against this
-history without the earlier texts.
+Texts are equal when they are identical after lower-casing A to Z. Their SHA-256 digests stand in
+for them. An index of these can be stored, and later deliveries are then checked against this
+history without the earlier texts. A lookup is checked twice: the slot must hold the whole digest,
+and the texts at hand that meet in a slot must agree byte for byte.
 """
 
 from __future__ import annotations
@@ -21,11 +22,11 @@ from searoom.functions.columns import holds
 from searoom.llm.arrays import cut_bytes, flat_bytes
 from searoom.llm.columns import document_id
 from searoom.llm.perfect_hash import NO_SLOT, PerfectHash
-from searoom.llm.selection import keep_rows, text_hash
-from searoom.primitives.joins import lookup_join
+from searoom.llm.selection import keep_rows, possibly_listed, text_hash
+from searoom.primitives.joins import lookup_join, sized_join
 from searoom.session import shuffle_partitions
 from searoom.sources.files import Files
-from searoom.sources.scratch import materialize, scratch_path
+from searoom.sources.scratch import materialize, materialize_counted, scratch_path
 
 DIGEST_BYTES = 32
 ROWS_PER_GROUP = 250_000
@@ -87,36 +88,47 @@ class DigestIndex:
         return groups.applyInArrow(_probe_shard, schema)
 
 
-def deduplicate(docs: DataFrame, history: DigestIndex | None = None) -> DataFrame:
+def deduplicate(
+    docs: DataFrame, history: DigestIndex | None = None, check_texts: bool = True
+) -> DataFrame:
     """Per row: `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` and `text_hash`.
 
     A text that `history` holds is a repeat of the winner recorded there, and its group counts the
     earlier copies too. The nonmembers group among themselves, and the largest doc id stays.
 
+    `check_texts` compares the rows that share a digest byte for byte; texts that differ then group
+    separately. It reads the texts again and shuffles the repeated ones, or most of them if hundreds
+    of millions repeat. Without it SHA-256 is trusted and no text is shuffled.
+
     A null text is empty, and texts of any length are hashed whole. A null doc id loses to any
     other. Rows that repeat the winner's id all count as kept; `drop_exact_copies` leaves one of
     them. Other columns are ignored, and an empty table gives an empty result.
     """
     rows = _digests(docs)
     index = DigestIndex.write(_groups(rows, history), scratch_path(docs.sparkSession))
-    return _verdicts(rows, index)
+    return _verdicts(docs, index.look_up(rows), F.lit(False), check_texts)
 
 
-def deduplicate_deliveries(docs: DataFrame, is_history: Column) -> DataFrame:
+def deduplicate_deliveries(
+    docs: DataFrame, is_history: Column, check_texts: bool = True
+) -> DataFrame:
     """`deduplicate` for a table that holds its own history, in the rows where `is_history` is true.
 
     Those rows are indexed and the others are looked up: members are repeats of the historical
     winner, whatever their ids, and nonmembers group among themselves. Rows of both kinds get a
-    verdict and count in the size of their group. Every text is read once.
+    verdict and count in the size of their group.
     """
     spark, rows = docs.sparkSession, _digests(docs, holds(is_history).alias("historical"))
     history = _record(rows.where("historical"), scratch_path(spark), None)
-    return _verdicts(rows, _record(rows.where("NOT historical"), scratch_path(spark), history))
+    index = _record(rows.where("NOT historical"), scratch_path(spark), history)
+    return _verdicts(docs, index.look_up(rows), holds(is_history), check_texts)
 
 
-def drop_exact_copies(docs: DataFrame, history: DigestIndex | None = None) -> DataFrame:
+def drop_exact_copies(
+    docs: DataFrame, history: DigestIndex | None = None, check_texts: bool = True
+) -> DataFrame:
     """The one row that stays for each text, with all its columns as they were."""
-    return keep_rows(docs, deduplicate(docs, history), group="text_sha256")
+    return keep_rows(docs, deduplicate(docs, history, check_texts), group="text_sha256")
 
 
 def record_history(docs: DataFrame, path: str, history: DigestIndex | None = None) -> DigestIndex:
@@ -132,8 +144,14 @@ def _record(rows: DataFrame, path: str, history: DigestIndex | None) -> DigestIn
     return DigestIndex.write(entries, path)
 
 
-def _verdicts(rows: DataFrame, index: DigestIndex) -> DataFrame:
-    return index.look_up(rows).select(
+def _verdicts(
+    docs: DataFrame, found: DataFrame, is_history: Column, check_texts: bool
+) -> DataFrame:
+    found = found.select("doc_id", "digest", "text_hash", "keep_id", "group_size")
+    if check_texts:
+        texts = docs.select(document_id(), "text", text_hash(), is_history.alias("historical"))
+        found = _separate_collisions(materialize(found), texts)
+    return found.select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -143,12 +161,37 @@ def _verdicts(rows: DataFrame, index: DigestIndex) -> DataFrame:
     )
 
 
+def _separate_collisions(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Regroup by their bytes the rows of every slot that more than one text was led to.
+
+    Each task passes on a repeated text only once, so a flood of copies is no hot key.
+    """
+    shared = found.where(F.col("group_size") > 1).select("text_hash")
+    repeats = possibly_listed(texts, shared, "text_hash").withColumn("text", _folded_text())
+    digest = _digest(F.col("text"))
+    variants = repeats.select("text").distinct().groupBy(digest).count()
+    collided, count = materialize_counted(variants.where(F.col("count") > 1).select("digest"))
+    if not count:
+        return found
+    mixed = sized_join(repeats.select("*", digest), collided, count, ["digest"], "semi")
+    winner = F.max(F.struct("historical", "doc_id")).doc_id
+    groups = mixed.groupBy("text").agg(winner.alias("keep_id"), F.count("*").alias("group_size"))
+    regrouped = lookup_join(mixed, groups, ["text"]).select(found.columns)
+    return sized_join(found, collided, count, ["digest"], "anti").unionByName(regrouped)
+
+
+def _folded_text() -> Column:
+    text = F.coalesce("text", F.lit(""))
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _digest(folded: Column) -> Column:
+    return F.unhex(F.sha2(folded, 256)).alias("digest")
+
+
 def _digests(docs: DataFrame, *more: Column) -> DataFrame:
     """The narrow rows that stand in for the documents. A serial number tells even copies apart."""
-    text = F.coalesce("text", F.lit(""))
-    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    digest = F.unhex(F.sha2(folded, 256)).alias("digest")
-    serial = F.monotonically_increasing_id().alias("serial")
+    digest, serial = _digest(_folded_text()), F.monotonically_increasing_id().alias("serial")
     return materialize(docs.select(document_id(), digest, text_hash(), serial, *more))
 
 

@@ -9,6 +9,10 @@ from searoom.llm.columns import document_id, spare_name
 from searoom.primitives.joins import broadcast_if_small
 from searoom.sources.scratch import materialize
 
+# A Bloom filter is a table of two numbers a row, 48 MiB at most, and a key sets bits in one row.
+MAX_FILTER_WORDS = 1 << 21
+BITS_PER_KEY = 3
+
 
 def text_hash() -> Column:
     """A hash of the text as it is, which tells apart rows that share a doc id."""
@@ -24,6 +28,21 @@ def hash_sample(rows: DataFrame, key: str, n_rows: int, most: int, seed: int = 0
     return rows.where(F.pmod(lot, F.lit(max(n_rows, 1))) < 2 * most + 64).orderBy(lot).limit(most)
 
 
+def possibly_listed(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """All rows whose `key`, a 64-bit hash, occurs in `listed`, and a few of the others.
+
+    The list travels to the rows as a Bloom filter of bounded size, so they are never shuffled. Of
+    the others, a tenth gets through once 25 million keys are listed, and more beyond that.
+    """
+    n_words = min(listed.count() // 2 + 1, MAX_FILTER_WORDS)
+    word = F.pmod(key, F.lit(n_words)).alias("word")
+    # A shift uses the lowest six bits of its distance.
+    bits = (f"shiftleft(1L, hash({key}, {n}))" for n in range(BITS_PER_KEY))
+    mask = F.expr(" | ".join(bits))
+    bloom = F.broadcast(listed.groupBy(word).agg(F.bit_or(mask).alias("bits")))
+    return rows.join(bloom, (word == bloom.word) & (bloom.bits.bitwiseAND(mask) == mask), "semi")
+
+
 def keep_rows(docs: DataFrame, verdicts: DataFrame, group: str) -> DataFrame:
     """One row of `docs` for each group that has a kept row.
 

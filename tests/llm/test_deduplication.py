@@ -13,7 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from searoom.llm import exact_dedup, queries, simhash
+from searoom.llm import exact_dedup, queries, selection, simhash
 from searoom.llm.exact_dedup import DigestIndex, deduplicate, drop_exact_copies, record_history
 from searoom.primitives import joins
 from searoom.sources.scratch import materialize
@@ -108,6 +108,27 @@ def test_a_lookup_compares_every_byte_of_the_slot(spark, tmp_path):
     assert [row[1] for row in rows_of(found)] == [*range(100), *[None] * 100]
 
 
+def test_different_texts_with_one_digest_are_told_apart_by_their_bytes(spark, monkeypatch):
+    rows = [(1, "ab"), (2, "AB"), (3, "cd"), (4, "ef"), (None, "ef"), (5, "xyz"), (6, "XYZ")]
+    docs = documents(spark, [*rows, (7, None), (8, "")])
+    sound = rows_of(deduplicate(docs), *VERDICT)
+    digest = exact_dedup._digest
+    # A digest of the length alone, so that collisions really happen.
+    monkeypatch.setattr(exact_dedup, "_digest", lambda text: digest(F.length(text).cast("string")))
+    assert rows_of(deduplicate(docs, check_texts=False), *VERDICT) != sound
+    assert rows_of(deduplicate(docs), *VERDICT) == sound
+    delivered = exact_dedup.deduplicate_deliveries(docs, F.col("doc_id") == 1)
+    assert rows_of(delivered.where("kept"), "doc_id") == [(1,), (3,), (4,), (6,), (8,)]
+
+
+@pytest.mark.parametrize(("words", "most"), [(1 << 21, 1100), (4, 10_000)])
+def test_a_bloom_filter_loses_no_listed_row_however_full(spark, monkeypatch, words, most):
+    monkeypatch.setattr(selection, "MAX_FILTER_WORDS", words)
+    rows, listed = (spark.range(n).withColumn("key", F.xxhash64("id")) for n in (10_000, 1000))
+    passed = rows_of(selection.possibly_listed(rows, listed, "key"), "id")
+    assert passed[:1000] == rows_of(listed, "id") and len(passed) <= most
+
+
 def test_near_duplicates_of_the_sample_match_brute_force(spark, sample_dir):
     expected = plain_components(sample_rows(sample_dir, "documents", "doc_id", "text"))
     assert rows_of(queries.near_duplicates(spark, sample_dir)) == expected
