@@ -8,16 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from searoom.functions.columns import holds, total
+from searoom.functions.columns import all_of, holds, total
 from searoom.functions.times import time_bucket
 from searoom.primitives.copies import spread
+from searoom.session import shuffle_partitions
 from searoom.sources.scratch import materialize, materialize_counted
 
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_BROADCAST_BYTES = 64 << 20
 # So few ids are excluded by a filter, which unlike a broadcast is not built anew for every action.
 MAX_LISTED_IDS = 200
-LOOKUP_SALTS = 16
+# A stream's keys cannot be counted beforehand, so each of them gets this many salts.
+STREAM_SALTS = 16
+SALTS_PER_TASK = 4
 # A key is crowded if it makes more pairs than one with this many rows on both sides.
 MAX_ROWS_PER_KEY = 1_000
 BLOCK_ROWS = 250
@@ -30,8 +33,8 @@ def lookup_join(
     """Join many rows with a narrow table that has few rows per key.
 
     The lookup is computed once and measured. Up to `MAX_BROADCAST_ROWS` and `MAX_BROADCAST_BYTES`
-    it is broadcast and the rows stay where they are; beyond that the join is shuffled, each key
-    salted over several tasks, which Spark's adaptive skew join splits further if need be.
+    it is broadcast and the rows stay where they are; beyond that the join is shuffled. The rows'
+    keys are then counted first, and a busy key is salted over as many tasks as its share fills.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
@@ -68,12 +71,36 @@ def sized_join(
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffled join that copies only those rows of the lookup that belong to a busy key."""
+    if rows.isStreaming:
+        dealt, copied = (side.withColumn("_salt", F.lit(STREAM_SALTS)) for side in (rows, lookup))
+    else:
+        busy = F.broadcast(_busy_keys(rows, keys))
+        if busy.isEmpty():
+            return rows.join(lookup.hint("merge"), list(keys), how)
+        is_busy = all_of(F.col(key).eqNullSafe(F.col("_key")[key]) for key in keys)
+        dealt, copied = (side.join(busy, is_busy, "left").drop("_key") for side in (rows, lookup))
+    n_salts = F.coalesce("_salt", F.lit(1))
     # A hash of the row, unlike a random number, gives the same salt when a task is run again.
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(LOOKUP_SALTS)))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
+    dealt = dealt.withColumn("_salt", F.pmod(F.hash(*rows.columns), n_salts))
+    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each `_key` that needs several salts, with their number as `_salt`.
+
+    A fixed number of salts per shuffle partition is shared out, which bounds the number of keys.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    frequent, _, n_rows = materialize_counted(
+        sizes.where(F.col("_rows") > MAX_ROWS_PER_KEY), total("_rows")
+    )
+    n_salts = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    share = F.ceil(F.col("_rows") / max(n_rows / n_salts, MAX_ROWS_PER_KEY))
+    return frequent.where(share > 1).select(F.struct(*keys).alias("_key"), share.alias("_salt"))
+
+
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     """Mark narrow rows for broadcast if a known bound on their number allows it."""
     return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows

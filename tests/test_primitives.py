@@ -15,6 +15,7 @@ from searoom.primitives import joins, ranks, sequences
 from searoom.primitives.components import connected_components
 from searoom.primitives.copies import collapse_copies, expand_copies, thin_copies
 from searoom.primitives.proximity import close_pairs, near_circles
+from searoom.session import temporary_options
 from tests.builders import at, frame, metres_between, moved, rows_of
 
 EDGES_OF_THE_MAP = [(55.2, 14.2), (0, 0), (-30, 180), (90, 0), (-89.995, 77)]
@@ -88,6 +89,20 @@ def test_a_lookup_of_few_but_wide_rows_is_not_broadcast(spark, monkeypatch, caps
     assert rows_of(joined) == expected
 
 
+@pytest.mark.parametrize("flood", ["7", "null"])
+def test_a_large_lookup_is_salted_only_for_the_busy_key(spark, monkeypatch, low_limits, flood):
+    rows = spark.range(6000).selectExpr(f"if(id < 2000, id, {flood}) AS key", "id")
+    lookup = spark.range(0, 2000, 7).selectExpr("id AS key", "-id AS found")
+    assert [row._key.key for row in joins._busy_keys(rows, ["key"]).collect()] in ([7], [None])
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    for how in ("inner", "left_semi", "left_anti", "left"):
+        joined = joins.lookup_join(rows, lookup, ["key"], how)
+        assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
+    # Spark would merge partitions as small as these into one task.
+    with temporary_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert largest_task_share(joined) < 0.3
+
+
 def test_a_key_that_is_crowded_only_on_the_left_is_spread_too(spark, low_limits):
     left = frame(spark, [(0, x % 50) for x in range(400)], "key int, x int")
     pairs = joins.pairing_join(left, frame(spark, [(0, 1), (0, 2)], "key int, y int"), ["key"])
