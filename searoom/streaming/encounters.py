@@ -1,41 +1,56 @@
-"""Close encounters on a live feed."""
+"""Close encounters on a live feed.
+
+A stream-to-stream join would keep each report once per cell and salt in its state stores, and again
+in their change logs and snapshots. These jobs keep the reports of the last days once, in a table,
+and pair every batch with them by the batch search, which also adapts to crowded cells.
+"""
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from searoom.functions import rules
-from searoom.functions.times import seconds
+from searoom.functions.times import floor_time, seconds, time_bucket
 from searoom.operators.cleaning import area_positions
 from searoom.operators.encounters import (
     CANDIDATE_KEY,
     PAIR_POSITIONS,
     VESSEL_PAIR,
     can_meet,
-    flatten_pairs,
+    encounter_pairs,
     motion,
-    on_differing_courses,
 )
-from searoom.primitives.copies import thin_copies
-from searoom.primitives.proximity import as_probes, as_targets, keep_in_reach
 from searoom.primitives.sequences import as_span, sessions
 from searoom.session import shuffle_partitions
 from searoom.settings import Settings
 from searoom.sources.files import Files
-from searoom.streaming.job import StreamJob, is_timely, with_event_time
+from searoom.sources.scratch import materialize, materialize_counted, short_lived_scratch
+from searoom.sources.stored_table import StoredTable
+from searoom.sources.tables import literal_table
+from searoom.streaming.job import DISORDER_WARNING, MAX_DAYS_LATE, StreamJob, is_timely
 from searoom.streaming.settling import SettlingJob
+from searoom.units import DAY_S
+
+log = logging.getLogger(__name__)
 
 MIN_SALTS = 2
+_CANDIDATE_SCHEMA = (
+    "mmsi_1 bigint, mmsi_2 bigint, time_1 timestamp_ntz, time_2 timestamp_ntz, "
+    "lat_1 double, lon_1 double, lat_2 double, lon_2 double, dist_m double"
+)
 
 
 def salts_of(job: StreamJob) -> int:
-    """Into how many parts a job splits each cell. It is fixed at the first start, as state is.
+    """Into how many parts a job splits each day's kept reports. It is fixed at the first start.
 
-    The number grows only slowly with the cluster, since every part holds a copy of one side.
+    A batch reads only the parts that it adds to. The number grows only slowly with the cluster,
+    since every part is a folder of its own.
     """
     files, layout = Files(job.spark), f"{job.folder}/layout.json"
     if not files.exists(layout):
@@ -46,14 +61,12 @@ def salts_of(job: StreamJob) -> int:
     return files.read_json(layout)["salts"]
 
 
-def stream_pairs(feed: DataFrame, settings: Settings, salts: int) -> DataFrame:
-    """The pairs of timely reports that meet the encounter rules, as a stream-to-stream join.
+def eligible_reports(feed: DataFrame, settings: Settings) -> DataFrame:
+    """The timely reports that may take part in an encounter.
 
     Only rules that judge a single report apply; implied and mean speeds need a vessel's future.
-    Repeats are dropped before the join, and the watermark clears its state bucket by bucket. A
-    stream's plan cannot adapt to a crowded cell, so every cell is split into `salts` parts.
     """
-    eligible = motion(
+    return motion(
         area_positions(feed, settings, keep=["file_date"]).where(
             is_timely()
             & can_meet(settings)
@@ -61,31 +74,97 @@ def stream_pairs(feed: DataFrame, settings: Settings, salts: int) -> DataFrame:
             & ~rules.is_service_craft(settings)
         )
     )
-    reports = with_event_time(thin_copies(eligible), settings.bucket_s).distinct()
-    probes = as_probes(reports, ["event_time"], settings.max_dist_m)
-    targets = as_targets(reports, ["event_time"], settings.max_dist_m)
-    copied = probes.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    dealt = targets.withColumn("salt", F.pmod(F.hash("b"), F.lit(salts)))
-    joined = copied.join(dealt, ["event_time", "cell", "salt"])
-    pairs = keep_in_reach(joined.where(F.col("a.mmsi") < F.col("b.mmsi")), settings.max_dist_m)
-    return flatten_pairs(pairs).where(on_differing_courses(settings))
+
+
+class FeedPairing:
+    """Pairs each batch of `eligible_reports` with itself and with the job's table `recent`.
+
+    `take` gets the batch's id and all pairs of the time buckets that the batch adds to; `is_known`
+    marks those that an earlier batch has made too. After a stop it may get the same batch again.
+    """
+
+    def __init__(self, job: StreamJob, take: Callable[[DataFrame, int], None]) -> None:
+        self._job = job
+        self._take = take
+        self._part_s = math.ceil(DAY_S / salts_of(job))
+        self._recent = StoredTable(job.spark, f"{job.folder}/recent", partition_by="part")
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Hand over the pairs, and only then keep the reports, so that a repeat finds the same."""
+        if self._recent.progress.get("batch_id", -1) >= batch_id:
+            return
+        settings, part = self._job.settings, F.col("part")
+        oldest = self._recent.progress.get("oldest_part")
+        in_order = F.lit(True) if oldest is None else part >= oldest
+        part_of_bucket = time_bucket(floor_time("ts", settings.bucket_s), self._part_s)
+        with short_lived_scratch(self._job.spark):
+            arrived, _, parts, n_skipped = materialize_counted(
+                batch.distinct().withColumn("part", part_of_bucket),
+                F.collect_set(F.when(in_order, part)),
+                F.count_if(~in_order),
+            )
+            if n_skipped:
+                log.warning(DISORDER_WARNING, n_skipped)
+            reports = self._with_known(arrived.where(in_order), parts)
+            is_known = F.col("a.is_known") & F.col("b.is_known")
+            pairs = encounter_pairs(reports.drop("part"), settings)
+            self._take(pairs.withColumn("is_known", is_known), batch_id)
+            self._keep(reports.where(~F.col("is_known")).drop("is_known"), parts, batch_id)
+
+    def _with_known(self, arrived: DataFrame, parts: list[int]) -> DataFrame:
+        """The arrived reports and the kept ones of the same time buckets, each once."""
+        if not set(self._recent.partitions()) & set(map(str, parts)):
+            return arrived.withColumn("is_known", F.lit(False))
+        bucket = time_bucket("ts", self._job.settings.bucket_s)
+        buckets = F.broadcast(arrived.select(bucket.alias("bucket")).distinct())
+        known = self._recent.read(parts).join(buckets, bucket == F.col("bucket"), "left_semi")
+        may_repeat = F.col("part").isin([int(part) for part in self._recent.partitions()])
+        arrived = arrived.withColumn("is_known", F.lit(False))
+        merged = materialize(
+            arrived.where(may_repeat)
+            .unionByName(known.withColumn("is_known", F.lit(True)))
+            .groupBy(*known.columns)
+            .agg(F.bool_or("is_known").alias("is_known"))
+        )
+        return arrived.where(~may_repeat).unionByName(merged)
+
+    def _keep(self, fresh: DataFrame, parts: list[int], batch_id: int) -> None:
+        """Add the reports that a timely one can still meet, and drop the parts that none can."""
+        if not parts:
+            return
+        kept = [int(part) for part in self._recent.partitions()]
+        oldest = max(kept + parts) - math.ceil((MAX_DAYS_LATE + 1) * DAY_S / self._part_s)
+        expired = [part for part in kept if part < oldest]
+        needed = fresh.where(F.col("part") >= oldest)
+        self._recent.replace(needed, expired, batch_id=batch_id, oldest_part=oldest)
+        self._recent.discard_own_superseded()
 
 
 class EncounterCandidates(StreamJob):
     """Append each pair of close positions once, as soon as the second of them arrives."""
 
+    @property
+    def candidates(self) -> StoredTable:
+        """The table of candidates as it is now."""
+        return StoredTable(self.spark, f"{self.folder}/candidates")
+
     def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
-        identity = ["event_time", *CANDIDATE_KEY, *PAIR_POSITIONS]
-        pairs = stream_pairs(feed, self.settings, salts_of(self)).select(*identity, "dist_m")
-        candidates = pairs.dropDuplicates(identity).drop("event_time")
-        return {"candidates": self.parquet_sink(candidates, "candidates")}
+        writer = eligible_reports(feed, self.settings).writeStream
+        return {"candidates": writer.foreachBatch(FeedPairing(self, self._append).apply_batch)}
 
     def result(self) -> DataFrame:
-        return self.read_sink(
-            "candidates",
-            "mmsi_1 bigint, mmsi_2 bigint, time_1 timestamp_ntz, time_2 timestamp_ntz, "
-            "lat_1 double, lon_1 double, lat_2 double, lon_2 double, dist_m double",
-        )
+        if not self.candidates.exists:
+            return literal_table(self.spark, [], _CANDIDATE_SCHEMA)
+        return self.candidates.read()
+
+    def _append(self, pairs: DataFrame, batch_id: int) -> None:
+        if self.candidates.progress.get("batch_id", -1) < batch_id:
+            # Known positions that come again with another speed or course make no new candidate.
+            found = pairs.groupBy(*CANDIDATE_KEY, *PAIR_POSITIONS).agg(
+                F.min("dist_m").alias("dist_m"), F.bool_or("is_known").alias("is_known")
+            )
+            fresh = found.where(~F.col("is_known")).drop("is_known")
+            self.candidates.append(fresh, batch_id=batch_id)
 
 
 class EncounterEpisodes(SettlingJob):
@@ -93,9 +172,17 @@ class EncounterEpisodes(SettlingJob):
 
     newest_column = "end_ts"
 
+    def sinks(self, feed: DataFrame) -> dict[str, DataStreamWriter]:
+        def take(pairs: DataFrame, batch_id: int) -> None:
+            self.apply_batch(self.observe(pairs), batch_id)
+
+        writer = eligible_reports(feed, self.settings).writeStream
+        return {"results": writer.foreachBatch(FeedPairing(self, take).apply_batch)}
+
     def observe(self, feed: DataFrame) -> DataFrame:
+        """A batch of the feed's pairs as rows of the state; known ones are part of it already."""
         closest = F.struct(F.col("dist_m").alias("min_dist_m"), F.col("time_1").alias("closest_ts"))
-        pairs = stream_pairs(feed, self.settings, salts_of(self))
+        pairs = feed.where(~F.col("is_known"))
         return pairs.select(*VESSEL_PAIR, *as_span("time_1"), closest.alias("closest"))
 
     def merge(self, rows: DataFrame) -> DataFrame:

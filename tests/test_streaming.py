@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from searoom import Settings
 from searoom.plans import streams
 from searoom.sources.deliveries import deliver_reports
+from searoom.sources.stored_table import StoredTable
 from searoom.streaming.alerts import SilenceAlerts, SpeedAlerts
 from searoom.streaming.encounters import EncounterCandidates, EncounterEpisodes, salts_of
 from searoom.streaming.positions import FileIngest, LatestPositions, UniqueReports
@@ -178,3 +179,26 @@ def test_salts_follow_the_cluster_of_the_first_start(spark, tmp_path):
     assert [
         salts_of(EncounterCandidates(one, f"{tmp_path}/job")) for one in (large, spark)
     ] == [10, 10]
+
+
+def assert_keeps_recent_reports_once(spark, tmp_path, job_type):
+    job = job_type(spark, f"{tmp_path}/job", Settings(stream_batch_bytes=1, stream_salts=6))
+    job.run(backlog(tmp_path / "feed", [meeting(A, B, day * DAY) * 3 for day in (0, 5, 6)]))
+    assert job.result().count() == 3
+    assert not list(tmp_path.glob("job/checkpoints/*/state"))
+    recent = StoredTable(spark, f"{tmp_path}/job/recent", partition_by="part")
+    kept = [(mmsi, at(day * DAY)) for mmsi in (A, B) for day in (5, 6)]
+    assert rows_of(recent.read(), "mmsi", "ts") == kept and not recent.superseded_folders()
+
+
+def test_candidates_need_only_the_recent_reports_once_each(spark, tmp_path):
+    assert_keeps_recent_reports_once(spark, tmp_path, EncounterCandidates)
+
+
+def test_a_candidate_is_not_repeated_by_a_stop_or_by_another_speed(feed, tmp_path, caplog):
+    with stopping_before_commit(f"{tmp_path}/job/recent"), pytest.raises(StreamingQueryException):
+        feed(EncounterCandidates, meeting(A, B))
+    later = delayed(meeting(A, B, sog=11.0) + meeting(A, C)[1:], 1) + meeting(A, B, -5 * DAY)
+    job = feed(EncounterCandidates, later)
+    assert rows_of(job.result(), "mmsi_1", "mmsi_2") == [(A, B), (A, C)]
+    assert "2 rows were skipped" in caplog.text
