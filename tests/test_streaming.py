@@ -202,3 +202,7 @@ def test_a_candidate_is_not_repeated_by_a_stop_or_by_another_speed(feed, tmp_pat
     job = feed(EncounterCandidates, later)
     assert rows_of(job.result(), "mmsi_1", "mmsi_2") == [(A, B), (A, C)]
     assert "2 rows were skipped" in caplog.text
+
+
+def test_episodes_need_only_the_recent_reports_once_each(spark, tmp_path):
+    assert_keeps_recent_reports_once(spark, tmp_path, EncounterEpisodes)
