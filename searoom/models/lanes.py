@@ -1,8 +1,8 @@
 """The shipping lanes in use, traced as the ridges of the traffic's density in each direction.
 
 Tracks are first reduced to *flow elements*, one per square mile and direction. Their number
-depends on the sea area and not on the traffic, and each has a bounded number of neighbours, so the
-joins that follow stay small however much data there is.
+is bounded by the sea area, and each meets only the elements along its own strip of water, so the
+joins that follow are bounded too, however much traffic there is.
 """
 
 from __future__ import annotations
@@ -16,27 +16,34 @@ from pyspark.sql import functions as F
 
 from searoom.functions.columns import ColumnOrName, least_by, total, weighted_mean
 from searoom.functions.geo import (
+    Point,
+    Vector,
+    along_course,
     course_difference,
     destination,
     distance_nm,
     mean_course,
     plane_offset_m,
     point,
+    signed_angle,
 )
 from searoom.operators.encounters import can_meet
 from searoom.operators.tracks import POSITION, with_step
 from searoom.primitives.components import connected_components
 from searoom.primitives.copies import spread
+from searoom.primitives.joins import broadcast_if_small
 from searoom.primitives.proximity import SphereGrid, as_probes, as_targets, keep_in_reach
 from searoom.primitives.sequences import with_near_neighbours
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize, materialize_counted
-from searoom.units import METRES_PER_NM, NM_PER_DEGREE
+from searoom.units import METRES_PER_DEGREE, METRES_PER_NM, NM_PER_DEGREE
 
 N_SECTORS = 16
 # A strip is wide enough once it spans about this many standard deviations of its traffic each way.
 STRIP_DEVIATIONS = 2.5
 STRIP_SLACK = 1.05
+# Strips find their traffic in cells that are so many elements wide.
+STRIP_CELL_ELEMENTS = 2
 
 
 @dataclass(frozen=True)
@@ -151,53 +158,97 @@ def _centred_elements(elements: DataFrame, lanes: LaneSettings) -> DataFrame:
     pass by pass until the traffic falls off, so a lane may be of any width.
     """
     outgrown = _is_busy(lanes) & (F.col("strip_nm") > F.col("searched_nm") * STRIP_SLACK)
-    widest_nm, settled = lanes.half_width_nm, []
-    moving = elements.withColumn("strip_nm", F.lit(widest_nm))
-    while widest_nm:
+    grid = SphereGrid(STRIP_CELL_ELEMENTS * lanes.element_nm / NM_PER_DEGREE)
+    traffic, n_elements = materialize_counted(
+        elements.select(
+            grid.cell(point()).alias("cell"), "miles", "variance", *_with_angles("b")
+        ).orderBy("cell")
+    )
+    traffic = broadcast_if_small(traffic, n_elements)
+    moving = elements.withColumn("strip_nm", F.lit(lanes.half_width_nm))
+    n_moving, settled = n_elements, []
+    while n_moving or not settled:
         goes_on = outgrown | F.lit(len(settled) + 1 < lanes.centring_passes)
-        moved, _, widest_nm = materialize_counted(
-            _centre_on_lane(moving, elements, widest_nm, lanes),
-            F.max(F.when(goes_on, F.col("strip_nm"))),
+        moved, _, n_moving = materialize_counted(
+            _centre_on_lane(moving, _strip_traffic(moving, traffic, grid, lanes), lanes),
+            F.count_if(goes_on),
         )
         settled.append(moved.where(~goes_on))
         moving = moved.where(goes_on)
     return reduce(DataFrame.union, settled)
 
 
-def _centre_on_lane(
-    moving: DataFrame, elements: DataFrame, widest_nm: float, lanes: LaneSettings
+def _with_angles(side: str) -> list[Column]:
+    """An element's place and course, with the sines and cosines that each of its pairs needs."""
+    half_lat = F.radians("latitude") / 2
+    columns = {
+        **{name: F.col(name) for name in (*POSITION, "course")},
+        **along_course(F.lit(1.0), "course")._asdict(),
+        "half_sine": F.sin(half_lat),
+        "half_cosine": F.cos(half_lat),
+    }
+    return [column.alias(f"{side}_{name}") for name, column in columns.items()]
+
+
+def _strip_traffic(
+    moving: DataFrame, traffic: DataFrame, grid: SphereGrid, lanes: LaneSettings
 ) -> DataFrame:
+    """Per `id`, the `lane` that the traffic its way forms in its strip, if there is any."""
+    strips = grid.cover_strip(
+        spread(moving, "id").select("id", "strip_nm", *_with_angles("a")),
+        Point(F.col("a_latitude"), F.col("a_longitude")),
+        F.col("a_course"),
+        F.lit(lanes.half_length_nm * METRES_PER_NM),
+        F.col("strip_nm") * METRES_PER_NM,
+    )
+    # This is `plane_offset_m`, with the cosine of the mean latitude by the rule for sums of angles.
+    narrowing = F.expr("a_half_cosine * b_half_cosine - a_half_sine * b_half_sine")
+    degree_nm = METRES_PER_DEGREE / METRES_PER_NM
+    offset = Vector(
+        signed_angle(F.col("b_longitude") - F.col("a_longitude")) * degree_nm * narrowing,
+        (F.col("b_latitude") - F.col("a_latitude")) * degree_nm,
+    )
+    ahead = Vector(F.col("a_east"), F.col("a_north"))
+    its_way = course_difference("a_course", "b_course") <= lanes.max_course_diff
+    weight, across = F.col("weight"), F.col("across")
+    shift = weighted_mean(across, weight)
+    mean_square = weighted_mean(across * across + F.col("variance"), weight)
+    variance = F.greatest(mean_square - F.pow(shift, 2), F.lit(0.0))
+    direction = F.atan2(F.sum(weight * F.col("b_east")), F.sum(weight * F.col("b_north")))
+    lane = F.struct(
+        shift.alias("shift_nm"),
+        F.pmod(F.degrees(direction), F.lit(360.0)).alias("course"),
+        (F.sqrt(variance) * 4 * METRES_PER_NM).alias("width_m"),
+        (total(weight) / (2 * lanes.half_length_nm)).alias("n_passages"),
+        (total(weight) / F.sum("miles")).alias("share"),
+    )
+    return (
+        strips.join(traffic, "cell")
+        .where(F.abs(offset.dot(ahead)) <= lanes.half_length_nm)
+        .withColumn("across", offset.dot(Vector(ahead.north, -ahead.east)))
+        .where(F.abs(across) <= F.col("strip_nm"))
+        .withColumn("weight", F.when(its_way, F.col("miles")))
+        .groupBy("id")
+        .agg(lane.alias("lane"))
+        .where(F.col("lane.n_passages") > 0)
+    )
+
+
+def _centre_on_lane(moving: DataFrame, found: DataFrame, lanes: LaneSettings) -> DataFrame:
     """One step of mean shift: move each row sideways to the middle of the traffic its way."""
-    in_strip = (F.abs("along") <= lanes.half_length_nm) & (F.abs("across") <= F.col("a.strip_nm"))
     needed_nm = F.when(_is_busy(lanes), F.col("width_m") / 4 / METRES_PER_NM * STRIP_DEVIATIONS)
-    weight = F.when(F.col("apart") <= lanes.max_course_diff, F.col("b.miles"))
-    shift = weighted_mean("across", weight)
-    mean_square = weighted_mean(F.pow("across", 2) + F.col("b.variance"), weight)
-    variance = F.greatest(mean_square - F.pow(shift, 2), F.lit(0.0))
-    middle = destination(point("a"), F.col("a.course") + 90, F.col("shift_nm") * METRES_PER_NM)
+    middle = destination(point(), F.col("course") + 90, F.col("lane.shift_nm") * METRES_PER_NM)
     return (
-        _surroundings(moving, elements, math.hypot(lanes.half_length_nm, widest_nm))
-        .where(in_strip)
-        .groupBy("a")
-        .agg(
-            shift.alias("shift_nm"),
-            mean_course("b.course", weight).alias("course"),
-            (F.sqrt(variance) * 4 * METRES_PER_NM).alias("width_m"),
-            (total(weight) / (2 * lanes.half_length_nm)).alias("n_passages"),
-            (total(weight) / F.sum("b.miles")).alias("share"),
-        )
-        .where(F.col("n_passages") > 0)
-        .withColumns({"latitude": middle.lat, "longitude": middle.lon})
+        moving.join(found, "id")
         .select(
-            *(f"a.{name}" for name in ("id", "miles", "mean_sog")),
-            *POSITION,
-            "course",
-            "width_m",
-            "n_passages",
-            "share",
-            F.col("a.strip_nm").alias("searched_nm"),
-            F.greatest(needed_nm, F.lit(lanes.half_width_nm)).alias("strip_nm"),
+            "id",
+            "miles",
+            "mean_sog",
+            *(value.alias(name) for name, value in zip(POSITION, middle)),
+            *(f"lane.{name}" for name in ("course", "width_m", "n_passages", "share")),
+            F.col("strip_nm").alias("searched_nm"),
         )
+        .withColumn("strip_nm", F.greatest(needed_nm, F.lit(lanes.half_width_nm)))
     )
 
 
