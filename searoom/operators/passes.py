@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from searoom.functions.columns import evaluated_once, holds
+from searoom.functions.columns import evaluated_once, holds, total
 from searoom.functions.geo import (
     Point,
     course_difference,
@@ -25,13 +30,18 @@ from searoom.functions.times import (
 )
 from searoom.operators.encounters import VESSEL_PAIR, can_meet
 from searoom.operators.tracks import POSITION, each_between
+from searoom.primitives.copies import tasks_for
 from searoom.primitives.proximity import within_reach
 from searoom.primitives.sequences import as_span, sessions, with_near_neighbours
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize, materialize_counted
-from searoom.units import METRES_PER_DEGREE
+from searoom.units import EARTH_RADIUS_M, HOUR_S, METRES_PER_DEGREE
 
 PIECE_S = 30
+SLICE_S = 20 * PIECE_S
+# The pieces of a slice with more legs than this are paired by many tasks.
+MAX_LEGS_PER_SLICE = 100_000
+PAIRS_PER_BATCH = 50_000
 
 
 def passes_between_reports(
@@ -44,8 +54,6 @@ def passes_between_reports(
     Tracks are cut into pieces of at most half a minute, and only the pieces whose middles are near
     enough for a meeting are paired and followed second by second.
     """
-    pieces, _, radius_m = materialize_counted(_pieces(points, clean, settings), F.max("radius_m"))
-    reach_m = settings.max_dist_m + 2 * (radius_m or 0) + 1
     second = F.col("second")
     shared = each_between(F.greatest("a.first", "b.first"), F.least("a.last", "b.last"))
 
@@ -54,7 +62,7 @@ def passes_between_reports(
         return F.struct(place.lat.alias("latitude"), place.lon.alias("longitude")).alias(vessel)
 
     close = (
-        within_reach(pieces, pieces, ["period"], reach_m, ascending="mmsi")
+        _piece_pairs(materialize(_legs(points, clean, settings)), settings)
         .where(course_difference("a.cog", "b.cog") >= settings.min_course_diff)
         .withColumn("second", shared)
         .select(
@@ -77,11 +85,10 @@ def _place(leg: str, second: Column) -> Point:
     return interpolate(point(f"{leg}.start"), point(f"{leg}.end"), share)
 
 
-def _pieces(points: DataFrame, clean: DataFrame, settings: Settings) -> DataFrame:
-    """The legs that begin at a clean point under way, cut at the ends of each `period`.
+def _legs(points: DataFrame, clean: DataFrame, settings: Settings) -> DataFrame:
+    """The legs that begin at a clean point under way, once for each `slice` that they reach into.
 
-    A piece has its seconds from `first` to `last`, the position of its middle, and a `radius_m`
-    that it never leaves. A point without a usable next one speaks for its own second only.
+    A point without a usable next one speaks for its own second only.
     """
     elapsed = seconds_between("ts", "following.ts")
     speed_kn = knots(distance_nm(point(), point("following")), elapsed)
@@ -93,16 +100,35 @@ def _pieces(points: DataFrame, clean: DataFrame, settings: Settings) -> DataFram
         here.alias("start"),
         F.when(bridged, onward).otherwise(here).alias("end"),
     )
-    begins, ends = F.col("leg.second"), F.col("leg.second") + F.col("leg.length_s") - 1
+    # Marked while they still lie by vessel and second, the points need no shuffle for this join.
+    marks = clean.select("mmsi", "ts").distinct().withColumn("is_clean", F.lit(True))
+    marked = points.join(marks, ["mmsi", "ts"], "left")
+    return (
+        with_near_neighbours(marked, POSITION, settings.interpolation_gap_s, following=True)
+        .where(can_meet(settings) & F.col("is_clean"))
+        .select("mmsi", "cog", evaluated_once(leg.alias("leg")))
+        .withColumn("slice", each_between(*(F.floor(end / SLICE_S) for end in _leg_seconds())))
+    )
+
+
+def _leg_seconds() -> tuple[Column, Column]:
+    return F.col("leg.second"), F.col("leg.second") + F.col("leg.length_s") - 1
+
+
+def _pieces(legs: DataFrame) -> DataFrame:
+    """The part of each leg that lies in its slice, cut at the ends of each `period`.
+
+    A piece has its seconds from `first` to `last`, the position of its middle, and a `radius_m`
+    that it never leaves.
+    """
+    begins, ends = _leg_seconds()
+    slice_opens = F.col("slice") * SLICE_S
+    in_slice = F.greatest(begins, slice_opens), F.least(ends, slice_opens + SLICE_S - 1)
     opens, first, last = F.col("period") * PIECE_S, F.col("first"), F.col("last")
     middle = _place("leg", (first + last) / 2)
     radius_m = _longest_way_m(point("leg.start"), point("leg.end")) * (last - first) / 2
     return (
-        with_near_neighbours(points, POSITION, settings.interpolation_gap_s, following=True)
-        .where(can_meet(settings))
-        .join(clean, ["mmsi", "ts"], "left_semi")
-        .select("mmsi", "cog", evaluated_once(leg.alias("leg")))
-        .withColumn("period", each_between(F.floor(begins / PIECE_S), F.floor(ends / PIECE_S)))
+        legs.withColumn("period", each_between(*(F.floor(end / PIECE_S) for end in in_slice)))
         .withColumns(
             {"first": F.greatest(begins, opens), "last": F.least(ends, opens + PIECE_S - 1)}
         )
@@ -110,6 +136,67 @@ def _pieces(points: DataFrame, clean: DataFrame, settings: Settings) -> DataFram
     )
 
 
+def _piece_pairs(legs: DataFrame, settings: Settings) -> DataFrame:
+    """Pieces `a` and `b` of one period, the lower mmsi first, that are near enough for a meeting.
+
+    Legs are shuffled once, by slice, and only then cut and paired, so no piece is ever stored or
+    moved. Only a slice that is too crowded for one task is spread by a join on cells.
+    """
+    gap_m = settings.max_dist_m + 1
+    carried = ["mmsi", "cog", "leg", "first", "last"]
+    too_many = F.collect_list(F.when(F.col("count") > MAX_LEGS_PER_SLICE, F.col("slice")))
+    n_legs, crowded = legs.groupBy("slice").count().agg(total("count"), too_many).first()
+    is_crowded = F.col("slice").isin(crowded)
+
+    calm = _pieces(legs.where(~is_crowded).repartition(tasks_for(legs, n_legs), "slice"))
+    schema = calm.select(*(F.struct(*carried).alias(side) for side in "ab")).schema.toNullable()
+    side_type = to_arrow_type(schema["a"].dataType)
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = pa.Table.from_batches(batches)
+        pieces = pieces.sort_by([("period", "ascending"), ("latitude", "ascending")])
+        packed = pieces.select(carried).to_struct_array().combine_chunks().cast(side_type)
+        for lower, higher in _near_places(pieces, gap_m):
+            yield pa.record_batch({"a": packed.take(lower), "b": packed.take(higher)})
+
+    pairs = calm.groupBy("slice").applyInArrow(pair, schema)
+    if not crowded:
+        return pairs
+    busy, _, radius_m = materialize_counted(_pieces(legs.where(is_crowded)), F.max("radius_m"))
+    joined = within_reach(busy, busy, ["period"], gap_m + 2 * radius_m, ascending="mmsi")
+    narrowed = (F.struct(*(f"{side}.{name}" for name in carried)) for side in "ab")
+    return pairs.union(joined.select(*narrowed))
+
+
+def _near_places(pieces: pa.Table, gap_m: float) -> Iterator[np.ndarray]:
+    """In batches, the row numbers of two vessels' pieces whose circles are at most a gap apart.
+
+    The pieces are sorted by period and latitude, so each need only look a few rows ahead.
+    """
+    mmsi, period, latitude, longitude, radius_m = (
+        pieces[name].to_numpy() for name in ("mmsi", "period", *POSITION, "radius_m")
+    )
+    lat, lon = np.radians(latitude), np.radians(longitude)
+    in_space = np.c_[np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]
+    order = (period - period[0]) * 720 + latitude
+    reach_deg = np.minimum((gap_m + radius_m + radius_m.max()) / METRES_PER_DEGREE, 180)
+    beyond = np.searchsorted(order, order + reach_deg, "right")
+    here, ahead, found, n_found = np.arange(len(order)), 0, [], 0
+    while here.size:
+        ahead += 1
+        here = here[here + ahead < beyond[here]]
+        first = here[mmsi[here] != mmsi[here + ahead]]
+        both = np.array([first, first + ahead])
+        # A chord is never longer than its arc, so no meeting is lost.
+        chord_m = np.linalg.norm(in_space[both[0]] - in_space[both[1]], axis=1) * EARTH_RADIUS_M
+        both = both[:, chord_m <= gap_m + radius_m[both].sum(axis=0)]
+        found.append(np.where(mmsi[both[0]] < mmsi[both[1]], both, both[::-1]))
+        n_found += both.shape[1]
+        if n_found >= PAIRS_PER_BATCH or (n_found and not here.size):
+            yield np.hstack(found)
+            found, n_found = [], 0
+
+
 def _longest_way_m(start: Point, end: Point) -> Column:
     """A bound on the length of a way that is straight in degrees, which near a pole is a curve."""
     nearest_equator = F.when(start.lat * end.lat > 0, F.least(F.abs(start.lat), F.abs(end.lat)))
@@ -120,12 +207,12 @@ def _longest_way_m(start: Point, end: Point) -> Column:
 def _with_detected(passes: DataFrame, candidates: DataFrame, margin_s: int) -> DataFrame:
     """Add whether the pair has a candidate during the pass or within the margin of it."""
     earliest, latest = F.col("start_ts") - seconds(margin_s), F.col("end_ts") + seconds(margin_s)
-    # A block is shorter than any pass with its margins, so its two ends say all about it.
-    seen = candidates.groupBy(*VESSEL_PAIR, time_bucket("time_1", margin_s).alias("block")).agg(
-        F.min("time_1").alias("first_seen"), F.max("time_1").alias("last_seen")
+    # Most passes lie in one block, and a block has a bounded number of seconds.
+    seen = candidates.groupBy(*VESSEL_PAIR, time_bucket("time_1", HOUR_S).alias("block")).agg(
+        F.collect_set("time_1").alias("times")
     )
-    blocks = F.sequence(time_bucket(earliest, margin_s), time_bucket(latest, margin_s))
-    meets = holds((F.col("last_seen") >= earliest) & (F.col("first_seen") <= latest))
+    blocks = F.sequence(time_bucket(earliest, HOUR_S), time_bucket(latest, HOUR_S))
+    meets = holds(F.exists("times", lambda ts: ts.between(earliest, latest)))
     return (
         passes.withColumn("block", F.explode(blocks))
         .join(seen, [*VESSEL_PAIR, "block"], "left")
