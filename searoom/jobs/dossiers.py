@@ -14,8 +14,8 @@ from searoom.operators.cleaning import FIX
 from searoom.operators.encounters import VESSEL_PAIR, as_events, find_candidates
 from searoom.operators.episodes import EPISODE_KEY, encounter_episodes
 from searoom.operators.tracks import POSITION
-from searoom.primitives.copies import expand_copies
-from searoom.primitives.joins import window_join
+from searoom.primitives.copies import expand_in_place, tasks_for
+from searoom.primitives.joins import WINDOW_BIN_S, window_join
 from searoom.primitives.proximity import within_reach
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize
@@ -30,23 +30,26 @@ def file_dossiers(
 ) -> DataFrame:
     """Search a stored table of clean positions and write the tables `summaries` and `tracks`.
 
-    Both are sorted by episode, so a filter on the two vessels and `start_ts` reads few row groups.
-    A rerun replaces them whole. Returns one row per dossier and vessel.
+    Each of their files is sorted by episode, so a filter on the two vessels and `start_ts` reads
+    few pages. A rerun replaces them whole. Returns one row per dossier and vessel.
+
+    Dossiers overlap, so their tracks grow faster than the traffic. They are therefore written
+    once, where the join leaves them, and never shuffled.
     """
     clean = CleanStore(spark, clean_dir).counted()
     candidates = materialize(find_candidates(clean, settings))
     episodes = materialize(encounter_episodes(candidates, settings))
-    tracks = materialize(dossier_tracks(episodes, clean, settings))
+    counted = dossier_tracks(episodes, clean, settings)
 
     lines = summary_lines(as_events(_closest_rows(episodes, candidates), EPISODE_KEY), EPISODE_KEY)
     StoredTable(spark, f"{output_dir}/summaries").replace(lines.orderBy(*EPISODE_KEY, "line_no"))
-    in_order = expand_copies(tracks).orderBy(*EPISODE_KEY, "mmsi", *FIX)
-    StoredTable(spark, f"{output_dir}/tracks").replace(in_order)
+    tracks = StoredTable(spark, f"{output_dir}/tracks")
+    tracks.replace(expand_in_place(counted.sortWithinPartitions(*EPISODE_KEY, "mmsi", *FIX)))
 
     first_name = least_by("ts", "vessel_name", where=F.col("vessel_name").isNotNull())
-    return tracks.groupBy(*EPISODE_KEY, "mmsi", "role").agg(
+    return tracks.read().groupBy(*EPISODE_KEY, "mmsi", "role").agg(
         first_name["vessel_name"].alias("vessel_name"),
-        F.sum("copies").alias("n_points"),
+        F.count("*").alias("n_points"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.min("dist_m").alias("nearest_m"),
@@ -77,7 +80,9 @@ def dossier_tracks(
     windows = present.withColumn("place", F.struct(*POSITION)).drop(*POSITION)
     role = F.when(F.col("mmsi").isin(*map(F.col, VESSEL_PAIR)), "party").otherwise("witness")
     dist_m = distance_m(point("place"), point()).alias("dist_m")
-    rows = window_join(windows, clean)
+    # The join multiplies rows, so its tasks must not be merged by the size of their input.
+    n_tasks = tasks_for(clean, clean.count())
+    rows = window_join(windows, clean.repartition(n_tasks, "mmsi", time_bucket("ts", WINDOW_BIN_S)))
     return rows.select(*EPISODE_KEY, role.alias("role"), *clean.columns, dist_m)
 
 
