@@ -8,10 +8,11 @@ from __future__ import annotations
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.functions import rules
+from searoom.functions.times import time_bucket
 from searoom.jobs.merges import days_after_loading, unloaded_days
 from searoom.operators.cleaning import (
     clean_positions,
@@ -19,8 +20,14 @@ from searoom.operators.cleaning import (
     moving_traffic,
     valid_reports,
 )
-from searoom.operators.encounters import VESSEL_PAIR, find_candidates, top_encounters
+from searoom.operators.encounters import (
+    VESSEL_PAIR,
+    candidates_per_bucket,
+    find_candidates,
+    top_encounters,
+)
 from searoom.operators.places import in_watch_areas
+from searoom.primitives.joins import lookup_join
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.deliveries import of_file_dates
 from searoom.sources.scratch import materialize
@@ -71,7 +78,7 @@ def search_watch_areas(
     """
     tops = StoredTable(raw.sparkSession, f"{output_dir}/top_encounters", partition_by="area_id")
     valid = valid_reports(raw.where(rules.on_earth()), settings)
-    inside = materialize(in_watch_areas(valid, areas).select("area_id", *valid.columns))
+    inside = in_watch_areas(valid, areas).select("area_id", *valid.columns)
     clean = moving_traffic(implied_speeds(inside, settings, ["area_id"]), settings, ["area_id"])
     traffic = inside.groupBy("area_id").agg(F.count("*").alias("n_reports"))
     searched = areas.select("area_id").join(traffic, "area_id", "left").fillna(0, ["n_reports"])
@@ -90,13 +97,20 @@ def _search_each(
     The first column of `searches` tells them apart and is a column of `clean` too.
     """
     key = searches.columns[0]
-    candidates = materialize(find_candidates(clean, settings, [key]))
+    buckets = materialize(candidates_per_bucket(clean, settings, [key]))
+    # The closest candidates lie in as many closest buckets, or in those that tie with them.
+    place = F.rank().over(Window.partitionBy(key).orderBy("dist_m"))
+    best = buckets.withColumn("place", place).where(F.col("place") <= settings.top_k)
+    keys = [key, "time_bucket"]
+    bucketed = clean.withColumn("time_bucket", time_bucket("ts", settings.bucket_s))
+    contenders = materialize(lookup_join(bucketed, best.select(*keys), keys, "left_semi"))
+    candidates = find_candidates(contenders, settings, [key])
     tops.replace(top_encounters(candidates, settings.top_k, [key]), replaced)
     closest = tops.read(replaced).where(F.col("rank_no") == 1)
     event = closest.select(key, *VESSEL_PAIR, F.col("time_1").alias("event_ts"), "dist_m")
     return (
         searches.join(clean.groupBy(key).agg(F.sum("copies").alias("n_clean")), key, "left")
-        .join(candidates.groupBy(key).agg(F.count("*").alias("n_candidates")), key, "left")
+        .join(buckets.groupBy(key).agg(F.sum("n_candidates").alias("n_candidates")), key, "left")
         .join(event, key, "left")
         .fillna(0, ["n_clean", "n_candidates"])
     )
