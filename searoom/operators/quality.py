@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from searoom.functions import rules
 from searoom.functions.columns import all_of, finite, first_failed, total
 from searoom.functions.times import parse_report_time
-from searoom.operators.cleaning import FIX, REPORT_COLUMNS, implied_speeds, parse_reports
+from searoom.operators.cleaning import REPORT_COLUMNS, implied_speeds, parse_reports
 from searoom.operators.tracks import POSITION
 from searoom.operators.vessels import cleaning_totals
+from searoom.primitives.copies import count_nearby_copies, tasks_for
 from searoom.settings import DEFAULTS, STATIONARY_STATUSES, Settings
 from searoom.sources.scratch import materialize
 from searoom.sources.tables import REPORT_FIELDS
@@ -106,33 +107,30 @@ def field_quality_profile(raw: DataFrame, settings: Settings = DEFAULTS) -> Data
 
 
 def feed_delivery_report(raw: DataFrame) -> DataFrame:
-    """Per delivery day, the reports that came late or early, were repeated or contradict others."""
-    originals = (
-        raw.groupBy(*REPORT_FIELDS)
-        .agg(F.min("file_date").alias("file_date"))
-        .groupBy("file_date")
-        .agg(F.count("*").alias("n_originals"))
-    )
+    """Per delivery day, the reports that came late or early, were repeated or contradict others.
 
-    # Reduced to one row per delivery day, a vessel's second is small enough for a window.
-    located = all_of(F.col(name).isNotNull() for name in ("mmsi", *FIX))
-    sender = F.when(located, F.col("mmsi")).alias("mmsi")
-    bounds = [
-        bound(name).alias(f"{bound.__name__}_{name}")
-        for name in POSITION
-        for bound in (F.min, F.max)
-    ]
-    same_second = Window.partitionBy("mmsi", "ts")
+    One shuffle, as wide as the reports are many, brings together all that may repeat or contradict
+    each other. So no task holds more of them as the feed grows.
+    """
+    located = all_of(F.isnotnull(value) for value in ("mmsi", "ts", *map(finite, POSITION)))
+    kin = F.when(located, F.hash("mmsi", "ts")).otherwise(F.hash(*REPORT_FIELDS))
+    gathered = (
+        count_nearby_copies(raw.select(*REPORT_FIELDS, "file_date"))
+        .withColumn("ts", parse_report_time("ts_text"))
+        .withColumn("kin", kin)
+        .repartition(tasks_for(raw, raw.count()), "kin")
+        .groupBy("kin", "ts", *REPORT_FIELDS, "file_date")
+        .agg(F.sum("copies").alias("n"))
+    )
+    first_day = F.min("file_date").over(Window.partitionBy("kin", *REPORT_FIELDS))
+    same_second = Window.partitionBy("kin", "located", "mmsi", "ts")
     agree = all_of(
-        F.min(f"min_{name}").over(same_second) == F.max(f"max_{name}").over(same_second)
-        for name in POSITION
+        F.min(name).over(same_second) == F.max(name).over(same_second) for name in POSITION
     )
     days_late = F.datediff("file_date", F.to_date("ts"))
-    timing = (
-        parse_reports(raw)
-        .groupBy(sender, "ts", "file_date")
-        .agg(F.count("*").alias("n"), *bounds)
-        .withColumn("conflicting", F.col("mmsi").isNotNull() & ~agree)
+    return (
+        gathered.withColumns({"original": F.col("file_date") == first_day, "located": located})
+        .withColumn("conflicting", F.col("located") & ~agree)
         .groupBy("file_date")
         .agg(
             F.sum("n").alias("n_rows"),
@@ -141,12 +139,10 @@ def feed_delivery_report(raw: DataFrame) -> DataFrame:
             total("n", days_late > 0).alias("n_late"),
             total("n", days_late < 0).alias("n_ahead"),
             F.max(F.when(days_late > 0, days_late)).alias("max_days_late"),
+            (F.sum("n") - F.count_if("original")).alias("n_repeats"),
             total("n", F.col("conflicting")).alias("n_conflicting"),
         )
     )
-    repeats = (F.col("n_rows") - F.coalesce("n_originals", F.lit(0))).alias("n_repeats")
-    joined = timing.join(originals, "file_date", "left")
-    return joined.select(*timing.columns[:-1], repeats, "n_conflicting")
 
 
 def keyword_exclusion_audit(positions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
