@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from searoom.functions import rules
 from searoom.functions.columns import weighted_mean
 from searoom.functions.geo import along_course
+from searoom.primitives.copies import tasks_for
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.scratch import materialize
 from searoom.sources.tables import ddl, literal_table
 from searoom.units import NM_PER_DEGREE
 
 COORDINATES = ("east_nm", "north_nm", "east_kn", "north_kn")
+# So few vectors are not worth a shuffle, however they lie in their files.
+MAX_ROWS_IN_PLACE = 200_000
 _SCHEMA = ddl({"cluster_no": "int", **dict.fromkeys(COORDINATES, "double"), "n_reports": "bigint"})
 
 Centre = Sequence[float]
@@ -76,6 +79,17 @@ def _first_centres(vectors: DataFrame, k: int) -> list[Centre]:
     lowest, highest, n_rows = vectors.agg(*bounds, F.count("*")).first()
     if lowest == highest:
         return [lowest] if n_rows else []
+    if n_rows <= MAX_ROWS_IN_PLACE:
+        return _k_means(vectors, k)
+    # K-means keeps each partition as objects, several times the size of its files.
+    dealt = vectors.repartition(tasks_for(vectors, n_rows)).persist()
+    try:
+        return _k_means(dealt, k)
+    finally:
+        dealt.unpersist()
+
+
+def _k_means(vectors: DataFrame, k: int) -> list[Centre]:
     features = vectors.select(array_to_vector(F.array(*COORDINATES)).alias("features"), "copies")
     fitted = KMeans(k=k, weightCol="copies", maxIter=15, tol=0.05, seed=0).fit(features)
     return [centre.tolist() for centre in fitted.clusterCenters()]
