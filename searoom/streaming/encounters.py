@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from searoom.functions import rules
+from searoom.functions.columns import evaluated_once
 from searoom.functions.times import floor_time, seconds, time_bucket
 from searoom.operators.cleaning import area_positions
 from searoom.operators.encounters import (
@@ -108,7 +109,10 @@ class FeedPairing:
             reports = self._with_known(arrived.where(in_order), parts)
             is_known = F.col("a.is_known") & F.col("b.is_known")
             pairs = encounter_pairs(reports.drop("part"), settings)
-            self._take(pairs.withColumn("is_known", is_known), batch_id)
+            # Pruned to the fields that `take` reads, the sides of the join would no longer share
+            # one shuffle, and Spark would fail to plan the join of crowded cells.
+            whole = pairs.select(evaluated_once(*pairs.columns))
+            self._take(whole.withColumn("is_known", is_known), batch_id)
             self._keep(reports.where(~F.col("is_known")).drop("is_known"), parts, batch_id)
 
     def _with_known(self, arrived: DataFrame, parts: list[int]) -> DataFrame:

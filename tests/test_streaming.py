@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from searoom import Settings
 from searoom.plans import streams
+from searoom.primitives import joins
 from searoom.sources.deliveries import deliver_reports
 from searoom.sources.stored_table import StoredTable
 from searoom.streaming.alerts import SilenceAlerts, SpeedAlerts
@@ -206,3 +209,57 @@ def test_a_candidate_is_not_repeated_by_a_stop_or_by_another_speed(feed, tmp_pat
 
 def test_episodes_need_only_the_recent_reports_once_each(spark, tmp_path):
     assert_keeps_recent_reports_once(spark, tmp_path, EncounterEpisodes)
+
+
+def test_a_replay_holds_only_one_delivery_at_a_time(spark, tmp_path):
+    held = []
+
+    class Watched(EncounterEpisodes):
+        def deliver(self, rows, feed_dir):
+            super().deliver(rows, feed_dir)
+            held.append(spark.read.parquet(feed_dir).count())
+
+    parts = (meeting(A, B) + meeting(A, B, 1200), delayed(meeting(A, B, 600, 20), 1))
+    episodes = Watched(spark, f"{tmp_path}/job").replay(raw(spark, part) for part in parts)
+    assert rows_of(episodes, "start_ts", "end_ts", "closest_ts") == [(at(0), at(1200), at(600))]
+    assert held == [4, 2]
+
+
+def test_episodes_shuffle_the_reports_once_for_both_sides_of_a_pair(feed, capsys):
+    class Explained(EncounterEpisodes):
+        def merge(self, rows):
+            rows.collect()
+            rows.explain()
+            return super().merge(rows)
+
+    for reports in (meeting(A, B), delayed(meeting(A, C), 1)):
+        feed(Explained, reports)
+        assert "ReusedExchange [bucket" in capsys.readouterr().out.split("SortMergeJoin")[1]
+
+
+def test_the_shuffle_files_of_pairing_are_freed_within_the_batch(spark, feed):
+    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, left = shuffle_files(), []
+
+    class Watched(EncounterEpisodes):
+        def merge(self, rows):
+            rows.collect()
+            deadline = time.monotonic() + 30
+            while shuffle_files() - earlier and time.monotonic() < deadline:
+                time.sleep(0.1)
+            left.append(shuffle_files() - earlier)
+            return super().merge(rows)
+
+    feed(Watched, meeting(A, B))
+    assert left == [set()]
+
+
+@pytest.mark.parametrize("job_type", [EncounterCandidates, EncounterEpisodes])
+def test_a_crowded_cell_loses_no_meeting(feed, monkeypatch, job_type):
+    monkeypatch.setattr(joins, "MAX_ROWS_PER_KEY", 2)
+    job = feed(job_type, meeting(A, B) + meeting(A, C) + meeting(B, C, 3600))
+    assert rows_of(job.result(), "mmsi_1", "mmsi_2") == [(A, B), (A, C), (B, C)]
